@@ -1,0 +1,40 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The file system that holds ``path``, under the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        if not self._fs.exists(self._path(folder)):
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"Another writer published {path} first.")
