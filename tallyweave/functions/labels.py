@@ -79,7 +79,7 @@ def describe_match(flags: Mapping[str, Column | str], style: str = "long") -> Co
 
 def match_flag(partner_key: Column | str) -> Column:
     """Whether a link of the chain found a partner; one reached by a blank key does not count."""
-    return F.when(strip_text(partner_key) != "", MATCHED).otherwise(NOT_MATCHED)
+    return F.when(as_column(partner_key) != "", MATCHED).otherwise(NOT_MATCHED)
 
 
 def overall_status(flags: Iterable[Column | str]) -> Column:

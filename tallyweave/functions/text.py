@@ -34,7 +34,11 @@ def or_empty(column: Column | str) -> Column:
 
 def strip_text(column: Column | str) -> Column:
     """The value as text without white space at either end; null becomes ``''``."""
-    return F.btrim(or_empty(column), F.lit(WHITESPACE))
+    text = as_column(column).cast("string")
+    # Trimming by a set of characters costs ten times as much as seeing that there is no need to.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.coalesce(F.when(is_bare, text), F.btrim(text, F.lit(WHITESPACE)), F.lit(""))
 
 
 def clean_text(column: Column | str) -> Column:

@@ -11,7 +11,7 @@ from tallyweave.feeds import Locations
 from tallyweave.jobs.reports import run_chain_report, save_report
 from tallyweave.operators.rows import union_all
 from tallyweave.plans import reports
-from tallyweave.sources.commits import run_together
+from tallyweave.session import run_together
 from tallyweave.sources.reports import SavedReport
 from tallyweave.sources.tables import fingerprint, read_exports
 

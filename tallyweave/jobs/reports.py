@@ -17,7 +17,7 @@ from tallyweave.plans.cms import clean_cms
 from tallyweave.plans.gl import gl_report_lines
 from tallyweave.plans.reports import Report
 from tallyweave.plans.transactions import clean_transactions
-from tallyweave.sources.commits import run_together
+from tallyweave.session import run_together
 from tallyweave.sources.reports import CLEAN_DATA, SavedReport, read_report, to_text, write_report
 from tallyweave.sources.tables import read_exports, read_feed
 

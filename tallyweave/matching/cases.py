@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.text import strip_text
 from tallyweave.operators.components import component_roots
 from tallyweave.operators.rows import union_all
-from tallyweave.operators.skew import lookup
+from tallyweave.operators.skew import lookup, with_group_stats
 from tallyweave.plans.ledger import CHECKOUT_SOURCE, CMS_SOURCE, GL_SOURCE, SOURCES, TXN_SOURCE, Source
 from tallyweave.plans.transactions import RETRIEVAL_NUMBERS
 from tallyweave.workspace import materialize
@@ -82,7 +81,7 @@ def _members(clean: DataFrame, source: Source, *others: Column) -> DataFrame:
 
 
 def _identifier(kind: str, column: str) -> Column:
-    return F.concat(F.lit(f"{kind}:"), F.nullif(strip_text(column), F.lit("")))
+    return F.concat(F.lit(f"{kind}:"), F.nullif(column, F.lit("")))
 
 
 def _retrieval_number(column: str) -> Column:
@@ -91,11 +90,7 @@ def _retrieval_number(column: str) -> Column:
 
 
 def _anchor_links(rows: DataFrame) -> DataFrame:
-    """For each identifier seen under several anchors, links from them to the smallest."""
-    mentions = rows.select(*_MEMBER, "anchor", F.explode("identifiers").alias("identifier")).dropna()
-    bridges = (
-        mentions.groupBy("identifier")
-        .agg(F.min("anchor").alias("smallest"), F.max("anchor").alias("largest"))
-        .where("smallest != largest")
-    )
-    return lookup(mentions, bridges, ["identifier"], "inner", _MEMBER).select("anchor", "smallest")
+    """Links from every anchor under which an identifier is seen to the smallest of them."""
+    mentions = rows.select("row_id", "anchor", F.explode("identifiers").alias("identifier"))
+    linked = with_group_stats(mentions.dropna(), ["identifier"], {"smallest": F.min("anchor")})
+    return linked.select("anchor", "smallest")

@@ -27,7 +27,7 @@ from tallyweave.operators.ordered import (
     scan_groups,
 )
 from tallyweave.operators.rows import union_all
-from tallyweave.operators.skew import lookup
+from tallyweave.operators.skew import lookup, with_group_stats
 from tallyweave.plans.transactions import is_posted
 from tallyweave.workspace import materialize
 
@@ -192,12 +192,12 @@ def orphan_posting_candidates(
 
 def _on_one_side_only(rows: DataFrame) -> DataFrame:
     """The timed rows whose contract is blank or unknown to the other side."""
-    shared = (
-        rows.groupBy(*CONTRACT)
-        .agg((F.bool_or("is_posting") != F.bool_and("is_posting")).alias("on_both"))
-        .where(F.col("on_both") & (F.col("contract_number") != ""))
+    sides = {"any_posting": F.max("is_posting"), "all_postings": F.min("is_posting")}
+    return (
+        with_group_stats(rows, CONTRACT, sides)
+        .where("time is not null and (contract_number = '' or any_posting = all_postings)")
+        .drop(*sides)
     )
-    return lookup(rows.where(F.col("time").isNotNull()), shared, CONTRACT, "anti")
 
 
 def _with_amounts_in_reach(

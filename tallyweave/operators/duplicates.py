@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.skew import ROW_ID, lookup
+from tallyweave.operators.skew import ROW_ID, with_group_stats
 
 
 def dedup_keep_first(
@@ -24,5 +24,5 @@ def dedup_keep_first(
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of a repeated key, the first included, with the key's ``occurrences``."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("occurrences"))
-    return lookup(rows, counts.where(F.col("occurrences") > 1), keys, "inner")
+    counted = with_group_stats(rows, keys, {"occurrences": F.count("*")})
+    return counted.where(F.col("occurrences") > 1)

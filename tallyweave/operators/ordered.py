@@ -2,11 +2,13 @@
 
 A plain window sorts each group in one task. Here a long group is cut, along its order, into
 slices. The window runs per slice, and each slice is seeded with a summary of those before it.
-The cuts and the summaries number at most twice ``slice_limit``, whatever the size of the data.
+The cuts and summaries are broadcast. Their number is capped by ``slice_limit`` and
+``MAX_HOT_KEYS``, whatever the size of the data.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.money import or_zero
-from tallyweave.operators.skew import ROW_ID, join_on, probe, slice_limit
+from tallyweave.operators.skew import ROW_ID, find_hot_keys, join_on, one_row_in
+from tallyweave.session import slice_rows
 
 
 class Measure(NamedTuple):
@@ -71,29 +74,30 @@ def scan_groups(
     """Add ``measures``, taken within each group of ``keys`` in ascending ``order``.
 
     ``order`` must leave no ties that matter, and puts nulls first. Without ``keys`` all rows are
-    one group. ``rows`` is read three times, so materialize it if it comes out of a shuffle.
+    one group. ``rows`` is read more than once, so materialize it if it comes out of a shuffle.
     """
-    place = F.struct(*(F.col(term) if isinstance(term, str) else term for term in order))
-    placed = rows.withColumn("_place", place)
+    hot = find_hot_keys(rows, F.xxhash64(*keys or [F.lit(0)]), identity)
+    if keys and not hot:
+        return _windowed(rows, keys, order, measures)
+
+    spark, hot_slices = rows.sparkSession, max(sum(hot.sizes.values()), 1)
+    most_cuts = min(hot_slices, 2 * hot.slice_limit)
+    spacing = slice_rows(spark) * math.ceil(hot_slices / hot.slice_limit)
+    placed = rows.withColumn("_place", F.struct(*order))
+    in_long_groups = placed.where(hot.holds_row())
     cuts = (
-        probe(placed, [*keys, "_place"], identity)
+        in_long_groups.where(one_row_in(spacing, identity))
+        .orderBy(F.xxhash64(*identity), *keys, "_place")
+        .limit(most_cuts)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
-    seeds = _seeds(_sliced(placed, cuts, keys, "inner"), keys, measures)
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = {
-        name: measure.aggregate(measure.value).over(
-            in_slice.rowsBetween(Window.unboundedPreceding, measure.last_row)
-        )
-        for name, measure in measures.items()
-    }
+    seeds = _seeds(_sliced(in_long_groups, cuts, keys, most_cuts), keys, measures)
+    scanned = _windowed(_sliced(placed, cuts, keys, most_cuts), [*keys, "_slice"], order, measures)
     seeded = {
         name: measure.combine(F.col(name), F.col(f"_seed_{name}"))
         for name, measure in measures.items()
     }
-    scanned = _sliced(placed, cuts, keys, "left").withColumns(local)
     return (
         join_on(scanned, F.broadcast(seeds), [*keys, "_slice"], "left")
         .withColumns(seeded)
@@ -101,14 +105,27 @@ def scan_groups(
     )
 
 
-def _sliced(placed: DataFrame, cuts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Number each row's slice by bisecting its group's cuts."""
+def _windowed(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    group, columns = Window.partitionBy(*keys).orderBy(*order), {}
+    for name, measure in measures.items():
+        frame = group.rowsBetween(Window.unboundedPreceding, measure.last_row)
+        columns[name] = measure.combine(measure.aggregate(measure.value).over(frame), F.lit(None))
+    return rows.withColumns(columns)
+
+
+def _sliced(placed: DataFrame, cuts: DataFrame, keys: Sequence[str], most_cuts: int) -> DataFrame:
+    """Number each row's slice by bisecting its group's cuts. A group without any is slice 0."""
     if keys:
-        rows = join_on(placed, F.broadcast(cuts), keys, how)
+        rows = join_on(placed, F.broadcast(cuts), keys, "left")
     else:
         rows = placed.withColumn("_cuts", cuts.scalar())
     rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(slice_limit(placed.sparkSession).bit_length())):
+    for power in reversed(range(most_cuts.bit_length())):
         step = 2**power
         advance = f"if(get(_cuts, _slice + {step - 1}) <= _place, _slice + {step}, _slice)"
         rows = rows.withColumn("_slice", F.expr(advance))

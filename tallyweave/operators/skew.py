@@ -1,44 +1,83 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and windows that stay balanced when one key holds a large share of the rows.
 
-Blank, pooled and filler identifiers are such keys. Adaptive execution does not split them when
-the other side is an aggregate, nor on the optional side of an outer join, so they are salted here.
+Blank, pooled and filler identifiers are such keys. Adaptive execution does not split them in a
+window, in a join with an aggregate, or on the optional side of an outer join, so they are salted.
 
-A small probe of the rows tells how many slices each key needs. It decides only where a row is
-processed, never whether: every row takes part in the join.
+Each operator first runs a small probe job to find its hot keys, and without any it is the plain
+join or window. The probe decides only where a row is processed: every row takes part either way.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweave.session import shuffle_partitions, slice_rows
 
 ROW_ID = ("row_id",)
-SLICES_PER_TASK = 8
+# Any further key holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+_SLICES_PER_TASK = 4
+_MIN_SLICES = 3
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` that are too frequent for one task, each with its size in slices."""
+
+    key: Column
+    sizes: Mapping[object, int]
+    slice_limit: int
+
+    def __bool__(self) -> bool:
+        return bool(self.sizes)
+
+    def holds_row(self) -> Column:
+        """Whether a row's key is hot."""
+        return self.key.isin(list(self.sizes))
+
+    def own_slice(self, identity: Sequence[str]) -> Column:
+        """One slice of its key for each row. An ordinary key has only slice 0."""
+        # Known to be non-null, the slice is not computed again in a filter inferred from a join.
+        return F.coalesce(F.pmod(F.hash(*identity), self._slices()), F.lit(0))
+
+    def every_slice(self) -> Column:
+        """Generator: every slice of a row's key."""
+        return F.explode(F.sequence(F.lit(0), self._slices() - 1))
+
+    def _slices(self) -> Column:
+        """Sizes go up to a power of two, so that a row is placed by a few set lookups."""
+        keys_by_count = defaultdict(list)
+        for value, size in self.sizes.items():
+            keys_by_count[min(2 ** (size - 1).bit_length(), self.slice_limit)].append(value)
+        counts = (F.when(self.key.isin(keys), count) for count, keys in keys_by_count.items())
+        return F.coalesce(*counts, F.lit(1))
 
 
 def slice_limit(spark: SparkSession) -> int:
-    """The most rows a probe returns. It follows the cluster's size, not the data's."""
-    return SLICES_PER_TASK * shuffle_partitions(spark) - 1
+    """The most slices that a key is cut into. It follows the cluster's size, not the data's."""
+    return _SLICES_PER_TASK * shuffle_partitions(spark)
 
 
-def probe(rows: DataFrame, columns: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """``columns`` of about one row per slice, and of at most ``slice_limit`` rows.
+def one_row_in(rows: int, identity: Sequence[str]) -> Column:
+    """True for about one in so many rows, and for the same ones on every run."""
+    return F.xxhash64(*identity) <= -(2**63) + 2**64 // rows - 1
 
-    Rows are picked by a hash of their ``identity``, so a recomputed probe is the same probe.
+
+def find_hot_keys(rows: DataFrame, key: Column, identity: Sequence[str] = ROW_ID) -> HotKeys:
+    """Probe about one row per slice for frequent keys. ``identity`` tells the rows apart.
+
+    The filter comes before any cell is parsed, and at most ``MAX_HOT_KEYS`` values come back.
     """
-    draw = F.xxhash64(*identity)
-    ceiling = -(2**63) + 2**64 // slice_rows(rows.sparkSession) - 1
-    return (
-        rows.where(draw <= ceiling)
-        .select(draw.alias("_draw"), *columns)
-        .orderBy("_draw", *columns)
-        .limit(slice_limit(rows.sparkSession))
-        .select(*columns)
-    )
+    spark = rows.sparkSession
+    hits = rows.where(one_row_in(slice_rows(spark), identity)).groupBy(key.alias("key")).count()
+    frequent = hits.where(F.col("key").isNotNull() & (F.col("count") >= _MIN_SLICES))
+    leaders = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return HotKeys(key, dict(leaders.collect()), slice_limit(spark))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -55,14 +94,18 @@ def lookup(
     how: str = "left",
     identity: Sequence[str] = ROW_ID,
 ) -> DataFrame:
-    """``join_on`` for ``rows`` with hot keys and a ``table`` with few rows per key.
+    """Join ``rows`` with hot keys to a ``table`` with few rows per key. Null matches nothing.
 
-    ``how`` is inner, left, semi or anti. ``identity`` names columns that tell the rows apart.
+    ``how`` is inner, left, semi or anti. A hot key's rows are dealt over slices, and its few rows
+    of the table are copied to each slice.
     """
-    slices = _slices_per_key(rows, keys, identity)
-    dealt = _deal(rows, slices, keys, identity, "_slice")
-    copied = _copy(table, slices, keys, "_slice")
-    return join_on(dealt, copied, [*keys, "_slice"], how).drop("_slice")
+    hot = find_hot_keys(rows, F.xxhash64(*keys), identity)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    copied = table.withColumns(same_types).withColumn("_slice", hot.every_slice())
+    dealt = rows.withColumn("_slice", hot.own_slice(identity))
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
 def with_group_stats(
@@ -71,9 +114,21 @@ def with_group_stats(
     stats: Mapping[str, Column],
     identity: Sequence[str] = ROW_ID,
 ) -> DataFrame:
-    """Put aggregates of each group on all of its rows, without gathering a group in one task."""
-    groups = rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in stats.items()))
-    return lookup(rows, groups, keys, identity=identity)
+    """Put aggregates of each group on all of its rows, in one shuffle. Nulls are equal.
+
+    A hot group is dealt over slices, and gets its aggregates from a table with a row per hot key.
+    """
+    hot = find_hot_keys(rows, F.xxhash64(*keys), identity)
+    group = Window.partitionBy(*keys, *([hot.own_slice(identity)] if hot else []))
+    windowed = rows.withColumns({name: stat.over(group) for name, stat in stats.items()})
+    if not hot:
+        return windowed
+    named = F.struct(*(stat.alias(name) for name, stat in stats.items()))
+    of_hot_keys = rows.where(hot.holds_row()).groupBy(*keys).agg(named.alias("_whole"))
+    whole = F.col("_whole")
+    corrected = {name: F.when(whole.isNull(), F.col(name)).otherwise(whole[name]) for name in stats}
+    joined = join_on(windowed, F.broadcast(of_hot_keys), keys, "left")
+    return joined.withColumns(corrected).drop("_whole")
 
 
 def fan_out_join(
@@ -82,51 +137,27 @@ def fan_out_join(
     key: str,
     left_identity: Sequence[str],
     right_id: str,
-    left_profile: DataFrame | None = None,
+    hot_on_left: HotKeys | None = None,
 ) -> DataFrame:
     """Left outer many-to-many join in which either side may have hot keys. Null matches nothing.
 
-    A hot key's rows are sliced on each side, and each pair of slices meets in its own task.
-    Where ``left`` is costly to compute twice, pass a cheaper ``left_profile`` with the columns
-    ``row_id`` and ``key`` in which the same keys are hot.
+    A hot key's rows are sliced on each side, and each pair of slices meets in a task of its own.
+    Pass ``hot_on_left`` where ``left`` is too costly to probe.
     """
-    keys, has_key = [key], F.col(key).isNotNull()
-    right = right.where(has_key)
-    profile, profile_id = (left, left_identity) if left_profile is None else (left_profile, ROW_ID)
-    left_slices = _slices_per_key(profile.where(has_key), keys, profile_id)
-    right_slices = _slices_per_key(right, keys, [right_id])
-
-    left = _deal(left, left_slices, keys, left_identity, "_left_slice").withColumn(
-        "_left_slice", F.when(has_key, F.col("_left_slice")).otherwise(F.hash(*left_identity))
-    )
-    left = _copy(left, right_slices, keys, "_right_slice")
-    right = _deal(right, right_slices, keys, [right_id], "_right_slice")
-    right = _copy(right, left_slices, keys, "_left_slice")
-
-    # A key sliced on the right has partners, so a copy that met an empty slice is not a miss.
-    met_empty_slice = F.col("_right_slice").isNotNull() & F.col(right_id).isNull()
-    return (
-        join_on(left, right, [key, "_left_slice", "_right_slice"], "left")
-        .where(~met_empty_slice)
-        .drop("_left_slice", "_right_slice")
-    )
-
-
-def _slices_per_key(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """The keys that need several slices; fewer than ``slice_limit``, hence safe to broadcast."""
-    counts = probe(rows, keys, identity).groupBy(*keys).agg(F.count("*").cast("int").alias("_n"))
-    return F.broadcast(counts.where(F.col("_n") > 1))
-
-
-def _deal(
-    rows: DataFrame, slices: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str
-) -> DataFrame:
-    """Assign each row to one slice of its key; the slice is null for an ordinary key."""
-    chosen = F.pmod(F.hash(*identity), F.col("_n"))
-    return join_on(rows, slices, keys, "left").withColumn(name, chosen).drop("_n")
-
-
-def _copy(rows: DataFrame, slices: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Repeat each row for every slice of its key; the slice is null for an ordinary key."""
-    every = F.explode_outer(F.sequence(F.lit(0), F.col("_n") - 1))
-    return join_on(rows, slices, keys, "left").withColumn(name, every).drop("_n")
+    if hot_on_left is None:
+        hot_on_left = find_hot_keys(left, F.col(key), left_identity)
+    hot_on_right = find_hot_keys(right, F.col(key), [right_id])
+
+    # Left rows without a key still cross the shuffle, so they are scattered.
+    left_slice = F.when(F.isnull(key), F.hash(*left_identity))
+    left = left.withColumn("_left", left_slice.otherwise(hot_on_left.own_slice(left_identity)))
+    right = right.withColumn("_left", hot_on_left.every_slice())
+    if not hot_on_right:
+        return left.join(right, [key, "_left"], "left").drop("_left")
+
+    left = left.withColumn("_right", hot_on_right.every_slice())
+    right = right.withColumn("_right", hot_on_right.own_slice([right_id]))
+    # A key that is hot on the right has partners, so meeting an empty slice is not a miss.
+    met_empty_slice = hot_on_right.holds_row().eqNullSafe(True) & F.isnull(right_id)
+    joined = left.join(right, [key, "_left", "_right"], "left")
+    return joined.where(~met_empty_slice).drop("_left", "_right")

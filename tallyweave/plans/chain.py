@@ -17,7 +17,7 @@ from tallyweave.functions.labels import FULLY_MATCHED, MATCHED, match_flag, over
 from tallyweave.functions.money import or_zero
 from tallyweave.functions.text import strip_text
 from tallyweave.operators.rows import union_all
-from tallyweave.operators.skew import fan_out_join, lookup
+from tallyweave.operators.skew import HotKeys, fan_out_join, find_hot_keys, lookup
 from tallyweave.operators.summaries import kpi_table
 
 SPINES = ("gl", "transactions")
@@ -60,30 +60,27 @@ def join_cms(
     joined: DataFrame,
     cms: DataFrame,
     match_blank_keys: bool = False,
-    profile: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add the postings to each row's transaction. ``profile`` is as for ``fan_out_join``."""
-    key = _link_key(_member_column(joined, TXN, "contract_number"), match_blank_keys)
+    """Add the postings to each row's transaction. Known ``hot`` keys save probing ``joined``."""
+    key = _pairing(_key(joined, TXN), match_blank_keys)
     postings = _as_member(cms, CMS, joined.columns, match_blank_keys)
-    return _link(joined.withColumn(_LINK, key), postings, CMS, profile)
+    return _link(joined.withColumn(_LINK, key), postings, CMS, hot)
 
 
 def join_checkout(
-    joined: DataFrame, checkout: DataFrame, on: str = "way4_ref", profile: DataFrame | None = None
+    joined: DataFrame, checkout: DataFrame, on: str = "way4_ref", hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the gateway actions whose reference is the transaction's column ``on``."""
-    key = _link_key(_member_column(joined, TXN, on))
+    key = _pairing(_member_column(joined, TXN, on))
     actions = _as_member(checkout, CHECKOUT, joined.columns)
-    return _link(joined.withColumn(_LINK, key), actions, CHECKOUT, profile)
+    return _link(joined.withColumn(_LINK, key), actions, CHECKOUT, hot)
 
 
 def match_flags(joined: DataFrame, spine: str = "gl") -> DataFrame:
     """Say of each link whether it found a partner, and of the trail whether all three did."""
     partners = (TXN if spine == "gl" else GL, CMS, CHECKOUT)
-    flags = {
-        flag: match_flag(_member_column(joined, feed, _KEYS[feed.name]))
-        for flag, feed in zip(MATCH_FLAGS, partners)
-    }
+    flags = {flag: match_flag(_key(joined, feed)) for flag, feed in zip(MATCH_FLAGS, partners)}
     return joined.withColumns(flags).withColumn("overall_status", overall_status(MATCH_FLAGS))
 
 
@@ -97,11 +94,14 @@ def chain_trail(
 ) -> DataFrame:
     """One flagged row per combination of linked rows, with the columns of all four tables."""
     # Keys that are hot in the trail are hot in its tables, which are far cheaper to probe.
-    contracts = union_all([_keys_of(gl, _KEYS[GL.name]), _keys_of(txn, "contract_number")])
+    contracts = union_all([_keys_of(gl, GL), _keys_of(txn, TXN)])
+    hot_contracts = find_hot_keys(contracts, _pairing(F.col(_LINK), match_blank_keys))
+    hot_references = find_hot_keys(txn.withColumn(_LINK, _pairing(F.col("way4_ref"))), F.col(_LINK))
     joined = join_gl_transactions(gl, txn, spine, match_blank_keys)
-    joined = join_cms(joined, cms, match_blank_keys, profile=contracts)
-    joined = join_checkout(joined, checkout, profile=_keys_of(txn, "way4_ref"))
-    return match_flags(joined.withColumn("txn_amount", _member_column(joined, TXN, "amount")), spine)
+    joined = join_cms(joined, cms, match_blank_keys, hot_contracts)
+    joined = join_checkout(joined, checkout, hot=hot_references)
+    joined = joined.withColumn("txn_amount", _member_column(joined, TXN, "amount"))
+    return match_flags(joined, spine)
 
 
 def split_overall_status(trail: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +156,7 @@ def chain_fanout_audit(
     """How far the trail multiplies each journal line, worked out without building the trail."""
     reach = _reach(txn, cms, checkout).where((F.col(_LINK) != "") & (F.col("transaction_count") > 0))
     postings, actions = or_zero("posting_count"), or_zero("action_count")
-    return lookup(_keys_of(gl, _KEYS[GL.name]), reach, [_LINK]).select(
+    return lookup(_keys_of(gl, GL), reach, [_LINK]).select(
         F.col("row_id").alias("gl_row_id"),
         _LINK,
         F.coalesce(F.col("legs") * F.greatest(postings, F.lit(1)), F.lit(1)).alias("trail_rows"),
@@ -174,25 +174,25 @@ def _reach(
 
     A leg is a transaction with one of its actions, or alone if it has none.
     """
-    actions = checkout.groupBy(_link_key("reference").alias("way4_ref")).agg(
+    actions = checkout.groupBy(_pairing(_key(checkout, CHECKOUT)).alias("way4_ref")).agg(
         F.count("*").alias("actions")
     )
-    links = txn.groupBy(
-        strip_text("contract_number").alias(_LINK), strip_text("way4_ref").alias("way4_ref")
-    ).agg(F.count("*").alias("transaction_count"))
+    links = txn.groupBy(_key(txn, TXN).alias(_LINK), "way4_ref").agg(
+        F.count("*").alias("transaction_count")
+    )
     transactions = F.col("transaction_count")
     parts = [
-        lookup(links, actions, ["way4_ref"], identity=[_LINK, "way4_ref", "transaction_count"]).select(
+        lookup(links, actions, ["way4_ref"], identity=links.columns).select(
             _LINK,
             transactions,
             F.col("actions").alias("action_count"),
             (transactions * F.col("actions")).alias("action_legs"),
             (transactions * F.coalesce("actions", F.lit(1))).alias("legs"),
         ),
-        _keys_of(cms, "target_number").select(_LINK, F.lit(1).alias("posting_count")),
+        _keys_of(cms, CMS).select(_LINK, F.lit(1).alias("posting_count")),
     ]
     if gl is not None:
-        parts.append(_keys_of(gl, _KEYS[GL.name]).select(_LINK, F.lit(1).alias("lines")))
+        parts.append(_keys_of(gl, GL).select(_LINK, F.lit(1).alias("lines")))
     stacked = union_all(parts)
     sums = [or_zero(F.sum(name)).alias(name) for name in stacked.columns if name != _LINK]
     return stacked.groupBy(_LINK).agg(*sums)
@@ -213,11 +213,9 @@ def _control_totals(counts: DataFrame, value_type: str) -> DataFrame:
     return kpi_table(counts, metrics, value_type=value_type)
 
 
-def _link(
-    left: DataFrame, partners: DataFrame, feed: Feed, profile: DataFrame | None = None
-) -> DataFrame:
+def _link(left: DataFrame, partners: DataFrame, feed: Feed, hot: HotKeys | None = None) -> DataFrame:
     members = [_row_id(member) for member in FEEDS if _row_id(member) in left.columns]
-    return fan_out_join(left, partners, _LINK, members, _row_id(feed), profile).drop(_LINK)
+    return fan_out_join(left, partners, _LINK, members, _row_id(feed), hot).drop(_LINK)
 
 
 def _as_member(
@@ -226,22 +224,27 @@ def _as_member(
     """A clean table with its link key, under column names that tell it from the ``others``."""
     taken = _ALWAYS_SUFFIXED | {name.lower() for name in others}
     names = {name: name + _SUFFIXES[feed.name] for name in clean.columns if name.lower() in taken}
-    keyed = clean.withColumn(_LINK, _link_key(_KEYS[feed.name], match_blank_keys))
+    keyed = clean.withColumn(_LINK, _pairing(_key(clean, feed), match_blank_keys))
     return keyed.withColumnsRenamed({**names, "row_id": _row_id(feed)})
 
 
-def _member_column(joined: DataFrame, feed: Feed, name: str) -> Column:
+def _member_column(rows: DataFrame, feed: Feed, name: str) -> Column:
     suffixed = name + _SUFFIXES[feed.name]
-    return F.col(suffixed if suffixed in joined.columns else name)
+    return F.col(suffixed if suffixed in rows.columns else name)
+
+
+def _key(rows: DataFrame, feed: Feed) -> Column:
+    """A member's key. Of the clean tables only the ledger's keeps its padding."""
+    key = _member_column(rows, feed, _KEYS[feed.name])
+    return strip_text(key) if feed is GL else key
 
 
-def _link_key(column: Column | str, match_blank_keys: bool = False) -> Column:
-    key = strip_text(column)
-    return F.when(F.isnotnull(column), key) if match_blank_keys else F.nullif(key, F.lit(""))
+def _pairing(key: Column, match_blank_keys: bool = False) -> Column:
+    return key if match_blank_keys else F.nullif(key, F.lit(""))
 
 
-def _keys_of(clean: DataFrame, column: str) -> DataFrame:
-    return clean.select("row_id", strip_text(column).alias(_LINK))
+def _keys_of(clean: DataFrame, feed: Feed) -> DataFrame:
+    return clean.select("row_id", _key(clean, feed).alias(_LINK))
 
 
 def _row_id(feed: Feed) -> str:

@@ -54,7 +54,8 @@ def latest_action_date(
     actions: DataFrame, keys: Sequence[str] = PAYMENT_KEY, time: str = "action_date_utc"
 ) -> DataFrame:
     """Put the date of its payment's latest action on each row; null if none has a time."""
-    return with_group_stats(actions, keys, {"latest_action_date": date_text(F.max(time))})
+    latest = with_group_stats(actions, keys, {"latest_action_date": F.max(time)})
+    return latest.withColumn("latest_action_date", date_text("latest_action_date"))
 
 
 def clean_checkout(raw: DataFrame) -> DataFrame:

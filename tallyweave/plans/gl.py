@@ -14,7 +14,7 @@ from tallyweave.functions.text import clean_text, extract_reference, or_empty, r
 from tallyweave.functions.times import date_text, parse_timestamp
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.rows import drop_blank_rows, drop_total_rows
-from tallyweave.operators.skew import lookup
+from tallyweave.operators.skew import with_group_stats
 from tallyweave.operators.summaries import kpi_table
 from tallyweave.sources.tables import conform
 
@@ -78,10 +78,13 @@ def gl_by_source(gl: DataFrame) -> DataFrame:
 
 def gl_summary(lines: DataFrame) -> DataFrame:
     """Control totals of ``journal_lines`` before and after their duplicates are removed."""
+    distinct = lines.groupBy(*DUPLICATE_KEY).agg(
+        F.count("*").alias("copies"), F.min_by("debit", "row_id").alias("kept_debit")
+    )
     before, after = total("copies"), F.count("*")
     debit, credit = total("kept_debit"), total("credit")
     return kpi_table(
-        _duplicate_sets(lines),
+        distinct,
         {
             "Rows before duplicate removal": before,
             "Rows after duplicate removal": after,
@@ -98,17 +101,9 @@ def gl_removed_duplicates(lines: DataFrame) -> DataFrame:
 
     The rule ignores the debit, so ``debit_differs`` marks the removals that lose money.
     """
-    repeated = _duplicate_sets(lines).where(F.col("copies") > 1)
-    removed = lookup(lines, repeated, DUPLICATE_KEY, "inner").where("row_id != kept_row_id")
+    kept = {"kept_row_id": F.min("row_id"), "kept_debit": F.min_by("debit", "row_id")}
+    removed = with_group_stats(lines, DUPLICATE_KEY, kept).where("row_id != kept_row_id")
     differs = F.col("debit") != F.col("kept_debit")
     return removed.select(
         "row_id", "debit", "kept_row_id", "kept_debit", differs.alias("debit_differs")
     )
-
-
-def _duplicate_sets(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*DUPLICATE_KEY).agg(
-        F.count("*").alias("copies"),
-        F.min("row_id").alias("kept_row_id"),
-        F.min_by("debit", "row_id").alias("kept_debit"),
-    )

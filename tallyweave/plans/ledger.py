@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from tallyweave.feeds import Exports
 from tallyweave.functions.labels import relabel
 from tallyweave.functions.money import NET_MONEY, or_zero, to_amount
-from tallyweave.functions.text import strip_text
+from tallyweave.functions.text import or_empty, strip_text
 from tallyweave.operators.rows import union_all
 from tallyweave.plans.checkout import clean_checkout, gateway_actions
 from tallyweave.plans.cms import clean_cms
@@ -77,18 +77,19 @@ def union_sources(*ledgers: DataFrame) -> DataFrame:
     return union_all(ledgers)
 
 
-def with_match_key(ledger: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
+def with_match_key(
+    ledger: DataFrame, sources: Sequence[Source] = SOURCES, trim: bool = True
+) -> DataFrame:
     """Add each row's ``report_group`` and the ``match_key`` by which sources are compared."""
     groups = {source.report_name: source.group for source in sources}
-    return ledger.withColumns(
-        {"report_group": relabel("report_name", groups), "match_key": strip_text("reference")}
-    )
+    key = strip_text("reference") if trim else or_empty("reference")
+    return ledger.withColumns({"report_group": relabel("report_name", groups), "match_key": key})
 
 
 def build_ledger(tables: Sequence[DataFrame], sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """The ledger of one clean table per source."""
+    """The ledger of one clean table per source, whose references are trimmed already."""
     common = [to_common(clean, source) for clean, source in zip(tables, sources, strict=True)]
-    return with_match_key(union_sources(*common), sources)
+    return with_match_key(union_sources(*common), sources, trim=False)
 
 
 def common_ledger(exports: Exports) -> DataFrame:

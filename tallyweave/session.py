@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.tallyweave.sliceRows"
-DEFAULT_SLICE_ROWS = 16_384
+DEFAULT_SLICE_ROWS = 8192
 
+Result = TypeVar("Result")
+
+_CONCURRENT_JOBS = 8
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression doubles the time to build a plan.
@@ -34,3 +40,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def slice_rows(spark: SparkSession) -> int:
     """Number of rows at which a group starts to be split over several tasks."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -9,16 +9,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tallyweave.sources.filesystem import FileSystem
 
-_CONCURRENT_JOBS = 8
-
 
 class CommitLog:
     """The commits of one output folder. ``latest`` is the newest one's content, or empty."""
@@ -42,11 +37,3 @@ class CommitLog:
 
     def _file(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"
-
-
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()

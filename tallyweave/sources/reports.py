@@ -12,7 +12,8 @@ from pyspark.sql.types import AtomicType, StructType, TimestampNTZType
 
 from tallyweave.functions.times import datetime_text
 from tallyweave.operators.rows import quoted
-from tallyweave.sources.commits import CommitLog, run_together
+from tallyweave.session import run_together
+from tallyweave.sources.commits import CommitLog
 
 FORMATS = ("parquet", "csv")
 SUMMARY = "Summary"

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.rows import quoted
 from tallyweave.operators.skew import join_on
-from tallyweave.sources.commits import CommitLog, run_together
+from tallyweave.session import run_together
+from tallyweave.sources.commits import CommitLog
 
 _VERSION = "table_version"
 _REMOVED = "is_removed"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import FEEDS, Exports, Feed, Locations
 from tallyweave.operators.rows import conform_columns, union_all
+from tallyweave.session import run_together
 from tallyweave.sources.folders import scan_exports, scan_tsv
 
 _EXPORT_SUFFIXES = (".xlsx", ".xlsm", ".txt", ".tsv")
@@ -29,7 +32,8 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, inputs: Locations) -> Exports:
     """``read_feed`` for all four feeds."""
-    return Exports(*(read_feed(spark, feed, path) for feed, path in zip(FEEDS, inputs)))
+    reads = [partial(read_feed, spark, feed, path) for feed, path in zip(FEEDS, inputs)]
+    return Exports(*run_together(spark, reads))
 
 
 def fingerprint(spark: SparkSession, inputs: Locations) -> str:

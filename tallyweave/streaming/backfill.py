@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.operators.rows import union_all
-from tallyweave.sources.commits import run_together
+from tallyweave.session import run_together
 from tallyweave.sources.store import TableStore
 from tallyweave.workspace import scratch_path
 
