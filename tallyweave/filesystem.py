@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,16 @@ class FileSystem:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"Another writer published {path} first.")
+
+    def new_temporary_folder(self, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Make a folder that goes when the application ends, or when its remover is called."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        made = self._path(folder)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return folder, remove

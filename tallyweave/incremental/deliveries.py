@@ -4,28 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.times import month_text, wall_clock
+from tallyweave.functions.times import wall_clock
 from tallyweave.operators.rows import require_columns, union_all
+from tallyweave.sources.store import TableStore
 
+_UNTIL = "exported until "
 
-def monthly_deliveries(tables: Sequence[DataFrame]) -> Iterator[tuple[str, list[DataFrame]]]:
-    """Yield each month of ``exported_at``, oldest first, with its rows of every table.
 
-    A month is named as a whole, so pass only months that have ended. Tables without any rows make
-    one empty delivery.
+def pending_deliveries(
+    store: TableStore, tables: Sequence[DataFrame]
+) -> Iterator[tuple[str, Column]]:
+    """Yield a name and a row condition per month of exports that ``store`` lacks, oldest first.
+
+    A delivery is named after its last export, so a later run picks up from there even within a
+    month. Tables without rows give a new store one empty delivery, which creates its tables.
     """
     for table in tables:
         require_columns(table, ["exported_at"])
-    arrivals = union_all(table.select("exported_at") for table in tables)
-    first_days = arrivals.select(F.trunc(F.col("exported_at").cast("date"), "month").alias("day"))
-    months = sorted(row[0] for row in first_days.distinct().select(month_text("day")).collect())
-    if not months:
-        yield "no rows", list(tables)
-    for month in months:
-        start = wall_clock(f"{month}-01")
-        end = start + F.make_ym_interval(months=F.lit(1))
-        arrived = (F.col("exported_at") >= start) & (F.col("exported_at") < end)
-        yield month, [table.where(arrived) for table in tables]
+    arrival = F.col("exported_at")
+    reached = [name.removeprefix(_UNTIL) for name in store.applied if name.startswith(_UNTIL)]
+    is_pending = arrival > wall_clock(reached[-1]) if reached else F.lit(True)
+
+    arrivals = union_all(table.select(arrival) for table in tables).where(is_pending)
+    months = arrivals.groupBy(F.trunc(arrival.cast("date"), "month"))
+    last_exports = months.agg(F.max(arrival).cast("string").alias("end"))
+    ends = sorted(month.end for month in last_exports.collect())
+    if not ends and not store.applied:
+        yield "no rows", is_pending
+    for end in ends:
+        yield _UNTIL + end, is_pending & (arrival <= wall_clock(end))
+        is_pending = arrival > wall_clock(end)

@@ -23,7 +23,7 @@ _DIVISION = ("report_group", "period")
 def run_ledger_restatement(
     spark: SparkSession, inputs: Locations, output: str, closed_before: str
 ) -> DataFrame:
-    """Store the rows exported before a close, merge in the later ones, and return what they restate.
+    """Store the rows exported before a close, merge in later ones, and return what they restate.
 
     ``closed_before`` is the first day, as ``yyyy-MM-dd``, that the close does not cover.
     """

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import Exports, Locations
 from tallyweave.functions.money import TOTAL, or_zero
-from tallyweave.incremental.deliveries import monthly_deliveries
-from tallyweave.operators.rows import union_all
+from tallyweave.incremental.deliveries import pending_deliveries
+from tallyweave.operators.duplicates import dedup_keep_first
+from tallyweave.operators.rows import require_columns, union_all
 from tallyweave.operators.skew import join_on, lookup
 from tallyweave.plans.checkout import gateway_actions
 from tallyweave.plans.cms import clean_cms
-from tallyweave.plans.gl import DUPLICATE_KEY, clean_gl
-from tallyweave.plans.ledger import GL_SOURCE, SOURCES, Source, build_ledger
+from tallyweave.plans.gl import DUPLICATE_KEY, referenced_lines
+from tallyweave.plans.ledger import (
+    CHECKOUT_SOURCE,
+    CMS_SOURCE,
+    GL_SOURCE,
+    SOURCES,
+    TXN_SOURCE,
+    Source,
+    build_ledger,
+)
 from tallyweave.plans.presence import presence_flags, source_amounts, with_verdict
 from tallyweave.plans.transactions import clean_transactions
 from tallyweave.sources.store import Changes, TableStore, upsert
@@ -22,20 +33,21 @@ from tallyweave.workspace import materialize
 
 STATUS = "match_status"
 COUNTED_LINES = "counted_journal_lines"
-_LINE_COLUMNS = (*DUPLICATE_KEY, "row_id", "exported_at", "reference", "transaction_date", "amount")
 
 
 def run_match_status_upsert(spark: SparkSession, inputs: Locations, output: str) -> DataFrame:
-    """Merge every month that ``output`` has not seen yet, and return the stored status."""
+    """Merge new exports into the stored match status, month by month, and return that table."""
     exports, store = read_exports(spark, inputs), TableStore(spark, output)
-    for month, tables in monthly_deliveries(exports):
-        merge_match_status(store, month, Exports(*tables))
+    entries = _entries(exports)
+    for delivery, is_delivered in pending_deliveries(store, exports):
+        delivered = (rows.where(is_delivered) for rows in entries)
+        store.apply(delivery, partial(_changes, store, *delivered))
     return stored_match_status(store)
 
 
 def merge_match_status(store: TableStore, delivery: str, exports: Exports) -> bool:
     """Merge one named delivery of raw rows, unless it has been merged. Any order will do."""
-    return store.apply(delivery, lambda: _changes(store, exports))
+    return store.apply(delivery, lambda: _changes(store, *_entries(exports)))
 
 
 def stored_match_status(store: TableStore) -> DataFrame:
@@ -43,23 +55,46 @@ def stored_match_status(store: TableStore) -> DataFrame:
     return store.read(STATUS).drop(*map(_last_export, SOURCES))
 
 
-def _changes(store: TableStore, exports: Exports) -> Changes:
-    winners = _winning_lines(store, exports.gl)
-    lines = winners.drop("displaced_reference")
-    # A latest export time cannot be subtracted, so a key that loses a line is recounted.
-    recounted = winners.select(F.col("displaced_reference").alias("reference")).dropna().distinct()
-    counted = lines
-    if COUNTED_LINES in store.tables and not recounted.isEmpty():
-        earlier = lookup(store.read(COUNTED_LINES), recounted, ["reference"], "semi")
-        counted = lines.unionByName(join_on(earlier, lines, DUPLICATE_KEY, "anti"))
-
-    others = gateway_actions(exports.checkout), clean_transactions(exports.txn), clean_cms(exports.cms)
-    marks = recounted.select(F.col("reference").alias("match_key"), F.lit(True).alias("recount"))
-    news = union_all([build_ledger([counted, *others]), marks]).groupBy("match_key").agg(
-        *presence_flags(),
-        *source_amounts(),
-        *(F.max(F.when(s.owns_row(), F.col("exported_at"))).alias(_last_export(s)) for s in SOURCES),
-        (F.count("recount") > 0).alias("recount"),
+def _entries(exports: Exports) -> tuple[DataFrame, DataFrame]:
+    """The journal lines, still with their duplicates, and the ledger rows of the other sources."""
+    for raw in exports:
+        require_columns(raw, ["exported_at"])
+    lines = referenced_lines(exports.gl).select(
+        *DUPLICATE_KEY,
+        "row_id",
+        "exported_at",
+        "amount",
+        F.lit(GL_SOURCE.group).alias("report_group"),
+        F.col("reference").alias("match_key"),
+    )
+    others = {
+        CHECKOUT_SOURCE: gateway_actions(exports.checkout),
+        TXN_SOURCE: clean_transactions(exports.txn),
+        CMS_SOURCE: clean_cms(exports.cms),
+    }
+    return lines, build_ledger(list(others.values()), list(others))
+
+
+def _changes(store: TableStore, delivered_lines: DataFrame, others: DataFrame) -> Changes:
+    winners = _winning_lines(store, dedup_keep_first(delivered_lines, DUPLICATE_KEY))
+    lines = winners.drop("displaced_key")
+    entries = [rows.withColumn("recount", F.lit(False)) for rows in (lines, others)]
+
+    # A latest export time cannot be subtracted, so a key that loses a line has its lines recounted.
+    losers = winners.select(F.col("displaced_key").alias("match_key")).dropna()
+    if not losers.isEmpty():
+        earlier = lookup(store.read(COUNTED_LINES), losers.distinct(), ["match_key"], "semi")
+        entries.append(join_on(earlier, lines, DUPLICATE_KEY, "anti"))
+        entries.append(losers.withColumn("recount", F.lit(True)))
+
+    last_exports = [
+        F.max(F.when(source.owns_row(), F.col("exported_at"))).alias(_last_export(source))
+        for source in SOURCES
+    ]
+    news = (
+        union_all(entries)
+        .groupBy("match_key")
+        .agg(*presence_flags(), *source_amounts(), *last_exports, F.max("recount").alias("recount"))
     )
     status = with_verdict(_added_to_stored(store, news)).withColumns(
         {
@@ -73,13 +108,12 @@ def _changes(store: TableStore, exports: Exports) -> Changes:
     }
 
 
-def _winning_lines(store: TableStore, raw: DataFrame) -> DataFrame:
+def _winning_lines(store: TableStore, lines: DataFrame) -> DataFrame:
     """The delivered lines that are new or precede the stored duplicate, which they displace."""
-    lines = clean_gl(raw).select(*_LINE_COLUMNS)
     rivals = store.read_matching(COUNTED_LINES, lines).select(
         *DUPLICATE_KEY,
         F.col("row_id").alias("rival_row_id"),
-        F.col("reference").alias("displaced_reference"),
+        F.col("match_key").alias("displaced_key"),
     )
     contest = join_on(lines, rivals, DUPLICATE_KEY, "left")
     winners = contest.where("rival_row_id is null or row_id < rival_row_id").drop("rival_row_id")

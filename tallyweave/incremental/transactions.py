@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import TXN
-from tallyweave.incremental.deliveries import monthly_deliveries
+from tallyweave.incremental.deliveries import pending_deliveries
 from tallyweave.plans.transactions import TRANSACTION_KEY, clean_transactions, has_identity
 from tallyweave.sources.store import Changes, TableStore, upsert
 from tallyweave.sources.tables import read_feed
@@ -18,10 +18,10 @@ _STATE = ("exported_at", "row_id", "way4_ref", "is_way4_posted", "amount", "crea
 
 
 def run_txn_current_upsert(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Merge every month that ``output`` has not seen yet, and return the stored transactions."""
+    """Merge new exports into the stored transactions, month by month, and return that table."""
     raw, store = read_feed(spark, TXN, source), TableStore(spark, output)
-    for month, (rows,) in monthly_deliveries([raw]):
-        merge_transactions(store, month, rows)
+    for delivery, is_delivered in pending_deliveries(store, [raw]):
+        merge_transactions(store, delivery, raw.where(is_delivered))
     return current_transactions(store)
 
 

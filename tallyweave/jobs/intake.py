@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.feeds import Feed, Locations
+from tallyweave.feeds import FEEDS, Locations
 from tallyweave.jobs.reports import save_report
 from tallyweave.plans.estimates import daily_key_sketches
 from tallyweave.plans.ledger import ledger_entries
@@ -36,17 +36,18 @@ def run_file_check(spark: SparkSession, files: str, output: str) -> SavedReport:
     return write_report({FILE_CHECK: checked.verdicts(), QUARANTINE: quarantine}, output)
 
 
-def run_file_scan(spark: SparkSession, files: str, output: str, feed: Feed) -> SavedReport:
+def run_file_scan(spark: SparkSession, files: str, output: str, feed: str) -> SavedReport:
     """Save the rows of one feed's files, resent ones included, and list the files skipped."""
-    delivered = read_delivered(spark, files).where(F.col("feed") == feed.name)
-    decoded = decode_files(delivered, [feed]).saved()
-    return write_report({RAW_ROWS: decoded.rows(feed), REJECTED_FILES: decoded.rejected()}, output)
+    layout = {known.name: known for known in FEEDS}[feed]
+    decoded = decode_files(read_delivered(spark, files).where(F.col("feed") == feed)).saved()
+    tables = {RAW_ROWS: decoded.rows(layout), REJECTED_FILES: decoded.rejected()}
+    return write_report(tables, output)
 
 
 def run_presence_from_files(
     spark: SparkSession, files: str, output: str, format: str = "parquet"
 ) -> SavedReport:
-    """Save the presence reconciliation of the sound files, each counted once, and list the others."""
+    """Save the presence reconciliation of the sound files, each counted once, and list the rest."""
     delivered = read_delivered(spark, files)
     decoded = decode_files(drop_resent(delivered)).saved()
     rejected = with_verdicts(delivered, decoded.rejected())

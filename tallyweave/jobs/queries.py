@@ -119,4 +119,4 @@ def approx_distinct_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     files, output = table_path(data_dir, FILES_TABLE), scratch_path(spark, f"{feed.name}-scan")
-    return intake.run_file_scan(spark, files, output, feed).read(intake.RAW_ROWS)
+    return intake.run_file_scan(spark, files, output, feed.name).read(intake.RAW_ROWS)

@@ -1,4 +1,4 @@
-"""One job per report. Each checks its inputs first, and replaces an earlier report only when done."""
+"""One job per report. Each checks its inputs first and replaces an earlier report once done."""
 
 from __future__ import annotations
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tallyweave.operators.components import component_roots
 from tallyweave.operators.rows import union_all
 from tallyweave.operators.skew import lookup, with_group_stats
-from tallyweave.plans.ledger import CHECKOUT_SOURCE, CMS_SOURCE, GL_SOURCE, SOURCES, TXN_SOURCE, Source
+from tallyweave.plans.ledger import (
+    CHECKOUT_SOURCE,
+    CMS_SOURCE,
+    GL_SOURCE,
+    SOURCES,
+    TXN_SOURCE,
+    Source,
+)
 from tallyweave.plans.transactions import RETRIEVAL_NUMBERS
 from tallyweave.workspace import materialize
 
@@ -42,30 +49,29 @@ def linked_payment_cases(
         "case-members",
     )
     roots = component_roots(_anchor_links(rows)).withColumnRenamed("node", "anchor")
+    members = rows.select(*_MEMBER, "anchor")
+    return lookup(members, _case_of_anchor(members, roots), ["anchor"]).drop("anchor", "root")
 
-    def first_rows(row_of: dict[Source, Column]) -> list[Column]:
-        return [F.min(row).alias(source.slug) for source, row in row_of.items()]
 
-    anchors = (
-        rows.groupBy("anchor")
-        .agg(
-            F.count("*").alias("rows"),
-            *first_rows({s: F.when(s.owns_row(), F.col("row_id")) for s in SOURCES}),
-        )
+def _case_of_anchor(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The name and size of each anchor's case."""
+    first_rows = [F.min(F.when(s.owns_row(), F.col("row_id"))).alias(s.slug) for s in SOURCES]
+    anchors = materialize(
+        members.groupBy("anchor")
+        .agg(F.count("*").alias("rows"), *first_rows)
         .join(roots, "anchor", "left")
-        .withColumn("root", F.coalesce("root", "anchor"))
+        .withColumn("root", F.coalesce("root", "anchor")),
+        "case-anchors",
     )
-    anchors = materialize(anchors, "case-anchors")
-    first = {source: F.min(source.slug) for source in _BY_NAME}
+    first = {source.group: F.min(source.slug) for source in _BY_NAME}
+    groups_present = [F.when(row.isNotNull(), group) for group, row in first.items()]
     cases = anchors.groupBy("root").agg(
-        F.coalesce(*(F.when(row.isNotNull(), s.group) for s, row in first.items())).alias("case_group"),
+        F.coalesce(*groups_present).alias("case_group"),
         F.coalesce(*first.values()).alias("case_row_id"),
         F.sum("rows").alias("case_rows"),
         sum(row.isNotNull().cast("int") for row in first.values()).alias("case_sources"),
     )
-    case_of_anchor = lookup(anchors.select("anchor", "root"), cases, ["root"], identity=["anchor"])
-    members = rows.select(*_MEMBER, "anchor")
-    return lookup(members, case_of_anchor, ["anchor"], identity=_MEMBER).drop("anchor", "root")
+    return lookup(anchors.select("anchor", "root"), cases, ["root"], identity=["anchor"])
 
 
 def _members(clean: DataFrame, source: Source, *others: Column) -> DataFrame:

@@ -165,10 +165,11 @@ def orphan_posting_candidates(
         candidate.alias("candidate"),
     )
     edge = F.col("edge")
+    look_back = F.when(edge < 0, within_hours * MICROS_PER_HOUR).otherwise(0)
     window_edges = (
         _with_amounts_in_reach(orphans, transactions, tolerance)
         .withColumn("edge", F.explode(F.lit([-1, 1])))
-        .withColumn("moment", F.col("posted") + F.least(edge, F.lit(0)) * F.lit(within_hours * MICROS_PER_HOUR))
+        .withColumn("moment", F.col("posted") - look_back)
     )
     events = union_all([transactions, materialize(window_edges, "window-edges")])
     so_far = {"seen": running_count(edge == 0), "latest": running_min("candidate")}
@@ -215,7 +216,7 @@ def _with_amounts_in_reach(
         .agg(F.collect_set("amount").alias("amounts"))
     )
     banded = orphans.withColumn("band", F.floor(F.col("settl_amount") / width))
-    in_reach = F.filter("amounts", lambda amount: F.abs(amount - F.col("settl_amount")) <= tolerance)
+    in_reach = F.filter("amounts", lambda other: F.abs(other - F.col("settl_amount")) <= tolerance)
     return lookup(banded, amounts, ["band"]).select(
         *orphans.columns, F.explode_outer(in_reach).alias("amount")
     )

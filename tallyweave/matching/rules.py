@@ -68,7 +68,7 @@ def _items(clean: DataFrame, is_line: bool, key: str, day: str) -> DataFrame:
 
 
 def _number_pairs(free: DataFrame, rule: Rule) -> DataFrame:
-    """Give the two rows of each pair the same ``pair`` number within their group; others get null."""
+    """Give both rows of a pair the same ``pair`` number within their group; others get null."""
     if "amount" not in rule.fields:
         raise ValueError("Every rule must compare the amount.")
     is_line = F.col("is_line")

@@ -21,8 +21,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one orderable type.
     """
     first, second = map(F.col, edges.columns)
-    downward = edges.where(first != second).select(F.greatest(first, second), F.least(first, second))
-    links = materialize(downward.toDF(*_EDGE).distinct(), "links")
+    downward = edges.select(F.greatest(first, second), F.least(first, second)).toDF(*_EDGE)
+    links = materialize(downward.where("node != root").distinct(), "links")
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
     return links

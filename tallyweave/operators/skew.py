@@ -21,7 +21,8 @@ from tallyweave.session import shuffle_partitions, slice_rows
 ROW_ID = ("row_id",)
 # Any further key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-_SLICES_PER_TASK = 4
+# Slices fall on tasks by hash, so it takes several per task to load the tasks evenly.
+_SLICES_PER_TASK = 8
 _MIN_SLICES = 3
 
 

@@ -149,7 +149,7 @@ def match_status_changes(ledger: DataFrame, earlier_close: str) -> DataFrame:
 
 
 def late_arrivals(ledger: DataFrame) -> DataFrame:
-    """How many days after their business date each source's rows arrive, and how many have by then."""
+    """Each source's rows by the days from their business date to their arrival, and cumulated."""
     delay = F.datediff(F.col("exported_at").cast("date"), F.col("transaction_date").cast("date"))
     delays = ledger.groupBy("report_group", delay.alias("days_late")).agg(
         F.count("*").alias("row_count"), total("amount").alias("total_amount")

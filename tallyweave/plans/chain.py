@@ -154,7 +154,8 @@ def chain_fanout_audit(
     gl: DataFrame, txn: DataFrame, cms: DataFrame, checkout: DataFrame
 ) -> DataFrame:
     """How far the trail multiplies each journal line, worked out without building the trail."""
-    reach = _reach(txn, cms, checkout).where((F.col(_LINK) != "") & (F.col("transaction_count") > 0))
+    is_reachable = (F.col(_LINK) != "") & (F.col("transaction_count") > 0)
+    reach = _reach(txn, cms, checkout).where(is_reachable)
     postings, actions = or_zero("posting_count"), or_zero("action_count")
     return lookup(_keys_of(gl, GL), reach, [_LINK]).select(
         F.col("row_id").alias("gl_row_id"),
@@ -213,7 +214,9 @@ def _control_totals(counts: DataFrame, value_type: str) -> DataFrame:
     return kpi_table(counts, metrics, value_type=value_type)
 
 
-def _link(left: DataFrame, partners: DataFrame, feed: Feed, hot: HotKeys | None = None) -> DataFrame:
+def _link(
+    left: DataFrame, partners: DataFrame, feed: Feed, hot: HotKeys | None = None
+) -> DataFrame:
     members = [_row_id(member) for member in FEEDS if _row_id(member) in left.columns]
     return fan_out_join(left, partners, _LINK, members, _row_id(feed), hot).drop(_LINK)
 

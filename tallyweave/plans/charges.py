@@ -64,10 +64,11 @@ def double_charges(actions: DataFrame, within_seconds: int = 600) -> DataFrame:
         "captures": overall(running_count(F.lit(True))),
     }
     repeated = scan_groups(captures, _SAME_CHARGE, _IN_TIME_ORDER, neighbours).where("captures > 1")
+    repeated = materialize(repeated, "repeated-charges")
     opens_run = F.col("previous.payment_id") != F.col("payment_id")
     before_run = {"earlier": running_max(F.when(opens_run, F.col("previous")))}
     return (
-        scan_groups(materialize(repeated, "repeated-charges"), _SAME_CHARGE, _IN_TIME_ORDER, before_run)
+        scan_groups(repeated, _SAME_CHARGE, _IN_TIME_ORDER, before_run)
         .where(F.col("time") - F.col("earlier.time") <= within_seconds * MICROS_PER_SECOND)
         .select(
             "row_id",

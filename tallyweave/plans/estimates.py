@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import or_empty, strip_text
@@ -55,9 +55,11 @@ def pair_overlap(ledger: DataFrame) -> DataFrame:
     """Estimated keys in both and in just one of each pair of sources, from theta sketches."""
     # Sketches skip empty text, so they are given hashes, which lets the blank key count too.
     key = F.xxhash64("match_key")
-    lanes = _in_lanes(ledger).agg(
-        *(F.theta_sketch_agg(F.when(s.owns_row(), key), _SKETCH_BITS).alias(s.slug) for s in SOURCES)
-    )
+    sketches = [
+        F.theta_sketch_agg(F.when(source.owns_row(), key), _SKETCH_BITS).alias(source.slug)
+        for source in SOURCES
+    ]
+    lanes = _in_lanes(ledger).agg(*sketches)
     keys = {source: F.theta_union_agg(source.slug, _SKETCH_BITS) for source in SOURCES}
     size = F.theta_sketch_estimate
     layout = [
@@ -72,7 +74,9 @@ def pair_overlap(ledger: DataFrame) -> DataFrame:
     return aggregate_rows(lanes, layout)
 
 
-def amount_quantiles(ledger: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
+def amount_quantiles(
+    ledger: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)
+) -> DataFrame:
     """Approximate percentiles of each source's non-zero amounts. Each is an amount that occurs."""
     sizes = ledger.select("report_group", F.nullif(F.abs("amount"), F.lit(0)).alias("amount"))
     picks = F.percentile_approx("amount", [p / 100 for p in percents], _QUANTILE_ACCURACY)
@@ -102,13 +106,14 @@ def hot_keys(raw: DataFrame, columns: Sequence[str], share: float = 0.004) -> Da
         F.count("*").alias("table_rows"),
         *(_top_k("accumulate", strip_text(name), _TRACKED_VALUES).alias(name) for name in columns),
     )
+    merged = {name: _top_k("combine", F.col(name), _TRACKED_VALUES) for name in columns}
     layout = [
         {
             "column_name": F.lit(name),
             "table_rows": F.sum("table_rows"),
-            "leaders": _top_k("estimate", _top_k("combine", F.col(name), _TRACKED_VALUES), math.ceil(2 / share)),
+            "leaders": _top_k("estimate", sketch, math.ceil(2 / share)),
         }
-        for name in columns
+        for name, sketch in merged.items()
     ]
     return (
         aggregate_rows(lanes, layout)
@@ -129,7 +134,7 @@ def hot_identifiers(checkout: DataFrame, txn: DataFrame, cms: DataFrame) -> Data
     )
 
 
-def _in_lanes(rows: DataFrame):
+def _in_lanes(rows: DataFrame) -> GroupedData:
     """Group by task, so that sketches are merged in two steps and not all in one place."""
     return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane")
 

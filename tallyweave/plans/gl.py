@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tallyweave.feeds import GL
 from tallyweave.functions.labels import group_source
 from tallyweave.functions.money import TOTAL, amount_text, net_amount, to_amount, total
-from tallyweave.functions.text import clean_text, extract_reference, or_empty, recon_key, text_prefix
+from tallyweave.functions.text import (
+    clean_text,
+    extract_reference,
+    or_empty,
+    recon_key,
+    text_prefix,
+)
 from tallyweave.functions.times import date_text, parse_timestamp
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.rows import drop_blank_rows, drop_total_rows

@@ -98,7 +98,7 @@ def common_ledger(exports: Exports) -> DataFrame:
 
 
 def ledger_entries(exports: Exports) -> DataFrame:
-    """``common_ledger`` without ``recon_key``, which alone costs a shuffle of the gateway's rows."""
+    """``common_ledger`` without ``recon_key``, which costs a shuffle of the gateway's rows."""
     return _ledger_with(exports, gateway_actions(exports.checkout)).drop("recon_key")
 
 

@@ -43,7 +43,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
+    """Submit independent Spark jobs side by side, so that small ones fill the idle cores."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from tallyweave.sources.filesystem import FileSystem
+from tallyweave.filesystem import FileSystem
 
 
 class CommitLog:

@@ -83,6 +83,7 @@ def _decode(
     if not content:
         raise EOFError("the file is empty")
     records = tsv_records(content) if feed.sheet is None else sheet_rows(content, feed.sheet)
+    available: list[str] = []
     positions: dict[str, int] = {}
 
     def data_rows() -> Iterator[dict]:
@@ -90,7 +91,9 @@ def _decode(
         for number, stored in records:
             filled = {at: text for at, text in stored.items() if text not in missing_words}
             if number == feed.header_row:
-                positions.update(_header_positions(filled, feed))
+                for position, header in _headers(filled, feed):
+                    available.append(header)
+                    positions.setdefault(header, position)
                 continue
             cells = {header: filled[at] for header, at in positions.items() if at in filled}
             if not cells.keys().isdisjoint(feed.headers):
@@ -100,18 +103,16 @@ def _decode(
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         batches.append(pa.RecordBatch.from_pylist(chunk, schema))
     missing = [header for header in feed.headers if header not in positions]
-    verdict = {"missing_columns": missing, "available_columns": list(positions)}
+    verdict = {"missing_columns": missing, "available_columns": available}
     if missing:
         return {**verdict, "status": MISSING_COLUMNS}, []
     return {**verdict, "status": OK, "row_count": sum(map(len, batches))}, batches
 
 
-def _header_positions(cells: Mapping[int, str], feed: Feed) -> dict[str, int]:
-    positions: dict[str, int] = {}
+def _headers(cells: Mapping[int, str], feed: Feed) -> Iterator[tuple[int, str]]:
     for position, text in sorted(cells.items()):
         header = text.strip(WHITESPACE)
         if feed.no_break_headers:
             header = header.replace(NO_BREAK_SPACE, " ")
         if header:
-            positions.setdefault(header, position)
-    return positions
+            yield position, header

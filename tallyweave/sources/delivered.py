@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 import tallyweave.feeds
 from tallyweave.feeds import FEEDS, Exports, Feed
+from tallyweave.functions.text import or_empty
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.rows import require_columns
 from tallyweave.operators.skew import lookup
@@ -75,7 +76,8 @@ class DecodedFiles:
 
     def verdicts(self) -> DataFrame:
         """One row per file, with its status, its header names and its number of data rows."""
-        listed = {name: F.array_join(name, "|") for name in ("missing_columns", "available_columns")}
+        header_lists = ("missing_columns", "available_columns")
+        listed = {name: F.array_join(name, "|") for name in header_lists}
         verdicts = self.decoded.where(F.col("status").isNotNull())
         return verdicts.drop("line_number", "cells").withColumns(listed)
 
@@ -145,8 +147,8 @@ def with_verdicts(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def with_digest(files: DataFrame) -> DataFrame:
-    """Add the ``digest`` by which a resent file is recognised, whatever its name."""
-    return files.withColumn("digest", F.sha2("file_bytes", 256))
+    """Add the ``digest`` by which a resent file is recognised, whatever its name; never null."""
+    return files.withColumn("digest", or_empty(F.sha2("file_bytes", 256)))
 
 
 def drop_resent(files: DataFrame) -> DataFrame:

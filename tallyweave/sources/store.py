@@ -19,6 +19,7 @@ from tallyweave.operators.rows import quoted
 from tallyweave.operators.skew import join_on
 from tallyweave.session import run_together
 from tallyweave.sources.commits import CommitLog
+from tallyweave.workspace import short_lived_copies
 
 _VERSION = "table_version"
 _REMOVED = "is_removed"
@@ -80,7 +81,7 @@ class TableStore:
         return self._current(name, self._versions(name))
 
     def read_matching(self, name: str, rows: DataFrame) -> DataFrame:
-        """The current rows of a keyed table that ``rows``, which have its columns, would replace."""
+        """The current rows of a keyed table that upserting ``rows`` would replace."""
         if name not in self._tables:
             return self.read(name, like=rows)
         keys = self._tables[name]["keys"]
@@ -91,11 +92,19 @@ class TableStore:
         """Commit the changes that ``merge`` works out, unless ``delivery`` was applied before."""
         if delivery in self.applied:
             return False
-        version, tables, writes = self._log.next_version(), dict(self._tables), []
-        for name, change in merge().items():
+        with short_lived_copies():
+            tables = self._write(merge(), self._log.next_version())
+        self._log.commit({"applied": [*self.applied, delivery], "tables": tables})
+        return True
+
+    def _write(self, changes: Changes, version: str) -> dict[str, dict]:
+        """Write a new version of each changed table, and return what the commit should say."""
+        tables, writes = dict(self._tables), []
+        for name, change in changes.items():
             rows, versions = change.rows, tables.get(name, {}).get("versions", [])
             if change.keys and len(versions) >= self._compact_after:
-                history = self._versions(name).unionByName(rows.withColumn(_VERSION, F.lit(version)))
+                latest = rows.withColumn(_VERSION, F.lit(version))
+                history = self._versions(name).unionByName(latest)
                 rows, versions = _newest(history, change.keys).drop(_VERSION), []
             writer = rows.write.partitionBy(*change.partition_by)
             writes.append(partial(writer.parquet, self._location(name, version)))
@@ -105,8 +114,7 @@ class TableStore:
                 "versions": [*versions, version],
             }
         run_together(self.spark, writes)
-        self._log.commit({"applied": [*self.applied, delivery], "tables": tables})
-        return True
+        return tables
 
     def _location(self, name: str, version: str) -> str:
         return f"{self.folder}/{name}/{_VERSION}={version}"

@@ -27,6 +27,8 @@ def backfill(
     The job is started anew for every part, and resumes from its checkpoint.
     """
     spark = tables[0].sparkSession
+    if TableStore(spark, output).applied:
+        raise FileExistsError(f"{output} already holds rows, which a backfill would count again.")
     inboxes = [scratch_path(spark, "inbox") for _ in tables]
     for part in _parts(tables, order, deliveries):
         drops = [

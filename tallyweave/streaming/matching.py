@@ -95,7 +95,8 @@ def _update_alerts(store: TableStore, watched: DataFrame, postings: DataFrame) -
         if table not in store.tables:
             return []
         contracts = news.select("contract_number").distinct()
-        return [materialize(lookup(store.read(table), contracts, ["contract_number"], "semi"), table)]
+        concerned = lookup(store.read(table), contracts, ["contract_number"], "semi")
+        return [materialize(concerned, table)]
 
     to_judge = union_all(
         [watched.withColumn("is_new", F.lit(True)), *stored_on_contracts_of(ALERTS, postings)]

@@ -7,33 +7,52 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweave.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path under the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{_scratch_root(spark).rstrip('/')}/tallyweave-{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/tallyweave-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as read back.
 
-    The result outlives any executor, and gives the planner a measured size and prunable columns.
+    The copy outlives any executor, and gives the planner a measured size and prunable columns. It
+    lasts until the application ends, or until the end of the enclosing ``short_lived_copies``.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    root = _scratch_root(spark)
+    folder, remove = FileSystem(spark, root).new_temporary_folder(root, f"tallyweave-{purpose}")
+    if (cleanup := _step_cleanup.get()) is not None:
+        cleanup.callback(remove)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove the copies made within the block at its end, so that streams do not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
 
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     return _single_machine_root()
