@@ -19,36 +19,44 @@ from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.ordered import running_count, scan_groups
 from tallyweave.operators.rows import union_all
 from tallyweave.operators.skew import with_group_stats
-from tallyweave.plans.transactions import TRANSACTION_KEY
+from tallyweave.plans.transactions import distinct_payments
 from tallyweave.session import shuffle_partitions
 from tallyweave.workspace import materialize
 
 _QUEUE_BLOCK = 256
+# A true explanation has a few variants when neighbouring payments are equal. More than this many
+# are chance, and so is more than one for a whole amount, which whole payments add up to easily.
+_CREDIBLE_SETS = 8
 
 
 def lump_sum_matching(
-    gl: DataFrame, txn: DataFrame, max_parts: int = 3, span: int = 32, max_lag_days: int = 1
+    gl: DataFrame, txn: DataFrame, max_parts: int = 3, span: int = 64, max_lag_days: int = 1
 ) -> DataFrame:
     """Every unmatched line that names no contract, with the transactions that add up to it.
 
     An explanation is 2 to ``max_parts`` unbooked transactions of one sign, at most ``span`` places
     apart in the queue, of which the last came at most ``max_lag_days`` before the line. Each
     transaction explains one line at most. A line has a row per transaction if its ``status`` is
-    ``explained``, and otherwise one row: ``ambiguous`` if another line has the same day and amount,
-    else ``unexplained``. ``explanations`` counts the sets that fitted; several call for a look.
+    ``explained``, and one row if it is ``unexplained`` or ``ambiguous``. It is ambiguous if another
+    line has the same day and amount, or if so many sets fit that they say nothing.
+    ``explanations`` counts the sets that fitted; several call for a look.
     """
     lines, unbooked = _open_items(gl, txn)
-    distinct = lines.where((F.col("alike") == 1) & F.col("day").isNotNull())
-    fitting = _fitting_sets(distinct, _queue(unbooked, span), max_parts, max_lag_days)
+    has_twin = (F.col("alike") > 1) & F.col("day").isNotNull()
+    fitting = _fitting_sets(lines.where(~has_twin), _queue(unbooked, span), max_parts, max_lag_days)
     fitting = materialize(fitting, "fitting-sets")
     counts = fitting.groupBy("gl_row_id").agg(F.count("*").alias("explanations"))
+    lines = lines.join(counts, "gl_row_id", "left")
+    credible = F.when(F.col("amount") % 1 == 0, 1).otherwise(_CREDIBLE_SETS)
+    by_chance = F.col("explanations") > credible
+    chosen = _assign(fitting.join(lines.where(by_chance), "gl_row_id", "anti"))
 
     status = (
         F.when(F.col("members").isNotNull(), "explained")
-        .when((F.col("alike") > 1) & F.col("day").isNotNull(), "ambiguous")
+        .when(by_chance | has_twin, "ambiguous")
         .otherwise("unexplained")
     )
-    verdicts = lines.join(counts, "gl_row_id", "left").join(_assign(fitting), "gl_row_id", "left")
+    verdicts = lines.join(chosen, "gl_row_id", "left")
     details = unbooked.toDF("txn_row_id", "contract_number", "txn_amount", "created")
     rows = verdicts.select(
         "gl_row_id",
@@ -65,9 +73,8 @@ def lump_sum_matching(
 
 def _open_items(gl: DataFrame, txn: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What one-to-one matching leaves over on each side. A re-exported payment counts once."""
-    payments = dedup_keep_first(txn, [*TRANSACTION_KEY, "amount", "created"])
-    payments = payments.select("row_id", "contract_number", "amount", "created", "created_date")
-    payments = materialize(payments, "payments")
+    details = ("row_id", "contract_number", "amount", "created")
+    payments = materialize(distinct_payments(txn).select(*details, "created_date"), "payments")
     names_contract = F.col("description").rlike(CONTRACT_PATTERN).alias("names_contract")
     journal = materialize(
         gl.select("row_id", "reference", "amount", "gl_date", "transaction_date", names_contract),
@@ -76,11 +83,11 @@ def _open_items(gl: DataFrame, txn: DataFrame) -> tuple[DataFrame, DataFrame]:
     left = gl_txn_rule_matching(journal, payments).where("match_pass is null and amount != 0")
 
     lines = journal.where("not names_contract").withColumnRenamed("row_id", "gl_row_id")
-    lines = lines.join(left, "gl_row_id", "semi").withColumn("day", F.col("gl_date").cast("date"))
+    lines = materialize(lines.join(left, "gl_row_id", "semi"), "open-lines")
+    lines = lines.withColumn("day", F.col("gl_date").cast("date"))
     lines = with_group_stats(lines, ["day", "amount"], {"alike": F.count("*")}, ["gl_row_id"])
     unbooked = payments.join(left.select(F.col("txn_row_id").alias("row_id")), "row_id", "semi")
-    unbooked = unbooked.where(F.col("created").isNotNull()).drop("created_date")
-    return materialize(lines, "open-lines"), materialize(unbooked, "unbooked")
+    return lines, materialize(unbooked.select(*details).dropna(), "unbooked")
 
 
 def _queue(unbooked: DataFrame, span: int) -> DataFrame:

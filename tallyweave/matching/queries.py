@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.feeds import CHECKOUT
-from tallyweave.matching import cases, closest, lump_sums, near_misses, postings, rules
+from tallyweave.matching import (
+    bridges,
+    cases,
+    closest,
+    lump_sums,
+    near_misses,
+    postings,
+    refunds,
+    rules,
+)
 from tallyweave.plans.checkout import gateway_actions
 from tallyweave.plans.queries import cms_clean, gl_clean, match_status, txn_clean
 from tallyweave.sources.tables import load_raw
@@ -16,6 +25,16 @@ def near_miss_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_misses.near_miss_references(match_status(spark, data_dir))
 
 
+def bridged_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match status once gateway order numbers are translated into contracts."""
+    return bridges.bridged_match_status(*_clean_tables(spark, data_dir))
+
+
+def refund_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each processor refund traced back to the sale that it returns."""
+    return refunds.refund_trace(txn_clean(spark, data_dir))
+
+
 def gl_txn_rule_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journal lines ticked off against transactions, and what is left on both sides."""
     return rules.gl_txn_rule_matching(gl_clean(spark, data_dir), txn_clean(spark, data_dir))
@@ -48,9 +67,12 @@ def closest_pair_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_payment_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of all four systems grouped into cases by shared identifiers."""
+    return cases.linked_payment_cases(*_clean_tables(spark, data_dir))
+
+
+def _clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     actions = gateway_actions(load_raw(spark, data_dir, CHECKOUT))
-    lines = gl_clean(spark, data_dir)
-    return cases.linked_payment_cases(lines, actions, *_both_sides(spark, data_dir))
+    return gl_clean(spark, data_dir), actions, *_both_sides(spark, data_dir)
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import CHECKOUT, CMS, FEEDS, GL, TXN, Exports, Feed
@@ -69,6 +69,36 @@ def gl_footer_check(raw: DataFrame) -> DataFrame:
     return exports.withColumn("status", status)
 
 
+def export_calendar(exports: Exports) -> DataFrame:
+    """Each feed's days with an export, to spot exports that never came or came short.
+
+    ``missed_before`` counts the exports that the feed's usual rhythm expects in the gap before a
+    day. A day ``is_short`` if it has under half the rows that are usual for its weekday.
+    """
+    arrivals = union_all(
+        raw.select(F.lit(feed.name).alias("feed"), F.col("exported_at").cast("date").alias("day"))
+        for feed, raw in zip(FEEDS, exports)
+    )
+    # The windows see one row per feed and calendar day.
+    feed = Window.partitionBy("feed")
+    weekday = Window.partitionBy("feed", F.dayofweek("day"))
+    days = (
+        arrivals.groupBy("feed", "day")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("gap", F.datediff("day", F.lag("day").over(feed.orderBy("day"))))
+    )
+    missed = F.floor(F.col("gap") / F.median("gap").over(feed)) - 1
+    usual_rows = F.median("row_count").over(weekday)
+    return days.select(
+        "feed",
+        F.col("day").cast("string").alias("export_date"),
+        "row_count",
+        usual_rows.alias("usual_rows"),
+        F.greatest(missed, F.lit(0)).alias("missed_before"),
+        (2 * F.col("row_count") < usual_rows).alias("is_short"),
+    )
+
+
 def column_profile(exports: Exports) -> DataFrame:
     """Missing, padded, distinct and longest values of every exported column, all exact."""
     return union_all(map(_profile_of, exports, FEEDS))

@@ -366,6 +366,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(load_exports(spark, data_dir))
 
 
+def export_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's export days, with the exports that are missing or short."""
+    return quality.export_calendar(load_exports(spark, data_dir))
+
+
 def match_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which processor identifier really links to each other system."""
     return quality.match_key_overlap(load_exports(spark, data_dir))

@@ -9,7 +9,7 @@ from tallyweave.feeds import TXN
 from tallyweave.functions.money import to_amount, total
 from tallyweave.functions.text import recon_key, strip_text
 from tallyweave.functions.times import format_dates, parse_timestamp
-from tallyweave.operators.duplicates import duplicate_rows
+from tallyweave.operators.duplicates import dedup_keep_first, duplicate_rows
 from tallyweave.operators.rows import union_all
 from tallyweave.operators.summaries import kpi_table, totals_by
 from tallyweave.sources.tables import conform
@@ -54,6 +54,11 @@ def has_identity() -> Column:
     return (F.col("contract_number") != "") & (F.col("rrn_auth") != "")
 
 
+def distinct_payments(txn: DataFrame) -> DataFrame:
+    """The first row of each payment, without those that only export it again."""
+    return dedup_keep_first(txn, [*TRANSACTION_KEY, "amount", "created"])
+
+
 def split_posted(txn: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The posted transactions and the unposted ones."""
     return txn.where(is_posted()), txn.where(is_not_posted())

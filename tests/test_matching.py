@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tallyweave.feeds import GL, TXN
 from tallyweave.matching import queries
 from tallyweave.matching.closest_tile import Stack, match_tile
+from tallyweave.plans.ledger import SOURCES
 from tallyweave.session import SLICE_ROWS_SETTING
 from tests.support.results import bag, rows, stated
 from tests.support.tables import A, B, lines, write_folder
@@ -150,6 +151,19 @@ def test_linked_cases_of_odd_rows_with_hot_identifiers(spark, odd_data, tiny_sli
     assert bag(queries.linked_payment_cases(spark, odd_data)) == linked_cases(odd_data)
 
 
+@pytest.mark.parametrize("data", ["medium_data", "odd_data"])
+def test_order_numbers_count_under_their_contract(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    found = [
+        (source.group, key.match_key, key[source.amount_column])
+        for key in queries.bridged_match_status(spark, data_dir).collect()
+        for source in SOURCES
+        if key[source.flag_column]
+    ]
+    expected = [tuple(row.values()) for row in stated("bridged_source_keys", data_dir)]
+    assert Counter(found) == Counter(expected)
+
+
 def test_near_misses_among_keys_that_are_all_alike(spark, tmp_path):
     pick, note = random.Random(4), "AB1" * 300
     keys = sorted({"".join(pick.choices("Ab1-", k=pick.randint(1, 6))) for _ in range(250)})

@@ -11,6 +11,7 @@ WITHOUT_SQL = {
     "approx_distinct_references",
     "approx_hot_keys",
     "approx_pair_overlap",
+    "bridged_match_status",
     "capture_forecast",
     "closest_pair_matching",
     "export_file_check",
