@@ -9,9 +9,9 @@ join or window. The probe decides only where a row is processed: every row takes
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
+    def __or__(self, other: HotKeys) -> HotKeys:
+        return replace(self, sizes=Counter(self.sizes) | Counter(other.sizes))
+
     def holds_row(self) -> Column:
         """Whether a row's key is hot."""
         return self.key.isin(list(self.sizes))
@@ -59,6 +62,9 @@ class HotKeys:
         return F.coalesce(*counts, F.lit(1))
 
 
+HotSides = tuple[HotKeys, HotKeys]
+
+
 def slice_limit(spark: SparkSession) -> int:
     """The most slices that a key is cut into. It follows the cluster's size, not the data's."""
     return _SLICES_PER_TASK * shuffle_partitions(spark)
@@ -81,6 +87,17 @@ def find_hot_keys(rows: DataFrame, key: Column, identity: Sequence[str] = ROW_ID
     return HotKeys(key, dict(leaders.collect()), slice_limit(spark))
 
 
+def keys_reached_from(rows: DataFrame, hot: HotKeys, onward: Column) -> HotKeys:
+    """The commonest ``onward`` keys of rows with a hot key: a fan-out join makes them hot too."""
+    if not hot:
+        return hot
+    reached = rows.where(hot.holds_row() & onward.isNotNull()).groupBy(onward).count()
+    counts = Counter(dict(reached.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
+    slices_per_row = sum(hot.sizes.values()) / max(counts.total(), 1)
+    sizes = {value: int(count * slices_per_row) for value, count in counts.items()}
+    return replace(hot, sizes={value: n for value, n in sizes.items() if n >= _MIN_SLICES})
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named ``keys``, nulls being equal, and keep the left side's key columns."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -138,27 +155,44 @@ def fan_out_join(
     key: str,
     left_identity: Sequence[str],
     right_id: str,
-    hot_on_left: HotKeys | None = None,
+    hot: HotSides | None = None,
 ) -> DataFrame:
     """Left outer many-to-many join in which either side may have hot keys. Null matches nothing.
 
     A hot key's rows are sliced on each side, and each pair of slices meets in a task of its own.
-    Pass ``hot_on_left`` where ``left`` is too costly to probe.
+    To save probing, ``hot`` may give the keys suspected on the left and those found on the right.
     """
-    if hot_on_left is None:
+    if hot:
+        hot_on_left, hot_on_right = _without_false_alarms(*hot, left, left_identity), hot[1]
+    else:
         hot_on_left = find_hot_keys(left, F.col(key), left_identity)
-    hot_on_right = find_hot_keys(right, F.col(key), [right_id])
+        hot_on_right = find_hot_keys(right, F.col(key), [right_id])
 
     # Left rows without a key still cross the shuffle, so they are scattered.
     left_slice = F.when(F.isnull(key), F.hash(*left_identity))
     left = left.withColumn("_left", left_slice.otherwise(hot_on_left.own_slice(left_identity)))
     right = right.withColumn("_left", hot_on_left.every_slice())
-    if not hot_on_right:
-        return left.join(right, [key, "_left"], "left").drop("_left")
-
-    left = left.withColumn("_right", hot_on_right.every_slice())
-    right = right.withColumn("_right", hot_on_right.own_slice([right_id]))
-    # A key that is hot on the right has partners, so meeting an empty slice is not a miss.
-    met_empty_slice = hot_on_right.holds_row().eqNullSafe(True) & F.isnull(right_id)
-    joined = left.join(right, [key, "_left", "_right"], "left")
-    return joined.where(~met_empty_slice).drop("_left", "_right")
+    cell = [key, "_left"]
+    if hot_on_right:
+        left = left.withColumn("_right", hot_on_right.every_slice())
+        right = right.withColumn("_right", hot_on_right.own_slice([right_id]))
+        cell.append("_right")
+
+    # This is the join's own shuffle, fixed so that its tasks are not merged by size of input.
+    left = left.repartition(shuffle_partitions(left.sparkSession), *cell)
+    joined = left.join(right, cell, "left")
+    if hot_on_right:
+        # A key that is hot on the right has partners, so meeting an empty slice is not a miss.
+        joined = joined.where(~hot_on_right.holds_row().eqNullSafe(True) | F.isnotnull(right_id))
+    return joined.drop("_left", "_right")
+
+
+def _without_false_alarms(
+    suspected: HotKeys, hot_on_right: HotKeys, left: DataFrame, identity: Sequence[str]
+) -> HotKeys:
+    """Check the suspects that are hot on the right, whose many rows would be copied in vain."""
+    if suspected.sizes.keys().isdisjoint(hot_on_right.sizes):
+        return suspected
+    harmless = {key: size for key, size in suspected.sizes.items() if key not in hot_on_right.sizes}
+    confirmed = find_hot_keys(left.where(hot_on_right.holds_row()), suspected.key, identity)
+    return replace(suspected, sizes=harmless) | confirmed

@@ -9,6 +9,8 @@ Every link is a left outer join, so repeated keys multiply rows. Blank keys neve
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,15 @@ from tallyweave.functions.labels import FULLY_MATCHED, MATCHED, match_flag, over
 from tallyweave.functions.money import or_zero
 from tallyweave.functions.text import strip_text
 from tallyweave.operators.rows import union_all
-from tallyweave.operators.skew import HotKeys, fan_out_join, find_hot_keys, lookup
+from tallyweave.operators.skew import (
+    HotSides,
+    fan_out_join,
+    find_hot_keys,
+    keys_reached_from,
+    lookup,
+)
 from tallyweave.operators.summaries import kpi_table
+from tallyweave.session import run_together
 
 SPINES = ("gl", "transactions")
 MATCH_FLAGS = ("transaction_match", "cms_match", "checkout_match")
@@ -44,7 +53,11 @@ _EXACT_COUNT = "decimal(38,0)"
 
 
 def join_gl_transactions(
-    gl: DataFrame, txn: DataFrame, spine: str = "gl", match_blank_keys: bool = False
+    gl: DataFrame,
+    txn: DataFrame,
+    spine: str = "gl",
+    match_blank_keys: bool = False,
+    hot: HotSides | None = None,
 ) -> DataFrame:
     """Pair journal lines and transactions by contract, keeping every row of the ``spine``."""
     if spine not in SPINES:
@@ -53,23 +66,23 @@ def join_gl_transactions(
     (first, first_feed), (second, second_feed) = sides if spine == "gl" else sides[::-1]
     start = _as_member(first, first_feed, second.columns, match_blank_keys)
     partners = _as_member(second, second_feed, first.columns, match_blank_keys)
-    return _link(start, partners, second_feed)
+    return _link(start, partners, second_feed, hot)
 
 
 def join_cms(
     joined: DataFrame,
     cms: DataFrame,
     match_blank_keys: bool = False,
-    hot: HotKeys | None = None,
+    hot: HotSides | None = None,
 ) -> DataFrame:
-    """Add the postings to each row's transaction. Known ``hot`` keys save probing ``joined``."""
+    """Add the postings to each row's transaction."""
     key = _pairing(_key(joined, TXN), match_blank_keys)
     postings = _as_member(cms, CMS, joined.columns, match_blank_keys)
     return _link(joined.withColumn(_LINK, key), postings, CMS, hot)
 
 
 def join_checkout(
-    joined: DataFrame, checkout: DataFrame, on: str = "way4_ref", hot: HotKeys | None = None
+    joined: DataFrame, checkout: DataFrame, on: str = "way4_ref", hot: HotSides | None = None
 ) -> DataFrame:
     """Add the gateway actions whose reference is the transaction's column ``on``."""
     key = _pairing(_member_column(joined, TXN, on))
@@ -94,12 +107,23 @@ def chain_trail(
 ) -> DataFrame:
     """One flagged row per combination of linked rows, with the columns of all four tables."""
     # Keys that are hot in the trail are hot in its tables, which are far cheaper to probe.
-    contracts = union_all([_keys_of(gl, GL), _keys_of(txn, TXN)])
-    hot_contracts = find_hot_keys(contracts, _pairing(F.col(_LINK), match_blank_keys))
-    hot_references = find_hot_keys(txn.withColumn(_LINK, _pairing(F.col("way4_ref"))), F.col(_LINK))
-    joined = join_gl_transactions(gl, txn, spine, match_blank_keys)
-    joined = join_cms(joined, cms, match_blank_keys, hot_contracts)
-    joined = join_checkout(joined, checkout, hot=hot_references)
+    posting_ref = _pairing(F.col("way4_ref"))
+    by_contract = txn.withColumn(_LINK, _pairing(_key(txn, TXN), match_blank_keys))
+    keyed = [
+        gl.withColumn(_LINK, _pairing(_key(gl, GL), match_blank_keys)),
+        by_contract,
+        cms.withColumn(_LINK, _pairing(_key(cms, CMS), match_blank_keys)),
+        txn.withColumn(_LINK, posting_ref),
+        checkout.withColumn(_LINK, _pairing(_key(checkout, CHECKOUT))),
+    ]
+    probes = [partial(find_hot_keys, rows, F.col(_LINK)) for rows in keyed]
+    in_gl, in_txn, in_cms, in_refs, in_checkout = run_together(gl.sparkSession, probes)
+    in_refs |= keys_reached_from(by_contract, in_gl | in_cms, posting_ref)
+
+    first_link = (in_gl, in_txn) if spine == "gl" else (in_txn, in_gl)
+    joined = join_gl_transactions(gl, txn, spine, match_blank_keys, first_link)
+    joined = join_cms(joined, cms, match_blank_keys, (in_gl | in_txn, in_cms))
+    joined = join_checkout(joined, checkout, hot=(in_refs, in_checkout))
     joined = joined.withColumn("txn_amount", _member_column(joined, TXN, "amount"))
     return match_flags(joined, spine)
 
@@ -215,7 +239,7 @@ def _control_totals(counts: DataFrame, value_type: str) -> DataFrame:
 
 
 def _link(
-    left: DataFrame, partners: DataFrame, feed: Feed, hot: HotKeys | None = None
+    left: DataFrame, partners: DataFrame, feed: Feed, hot: HotSides | None = None
 ) -> DataFrame:
     members = [_row_id(member) for member in FEEDS if _row_id(member) in left.columns]
     return fan_out_join(left, partners, _LINK, members, _row_id(feed), hot).drop(_LINK)

@@ -106,17 +106,14 @@ def hot_keys(raw: DataFrame, columns: Sequence[str], share: float = 0.004) -> Da
         F.count("*").alias("table_rows"),
         *(_top_k("accumulate", strip_text(name), _TRACKED_VALUES).alias(name) for name in columns),
     )
-    merged = {name: _top_k("combine", F.col(name), _TRACKED_VALUES) for name in columns}
-    layout = [
-        {
-            "column_name": F.lit(name),
-            "table_rows": F.sum("table_rows"),
-            "leaders": _top_k("estimate", sketch, math.ceil(2 / share)),
-        }
-        for name, sketch in merged.items()
-    ]
+    merged = _top_k("combine", F.col("sketch"), _TRACKED_VALUES)
     return (
-        aggregate_rows(lanes, layout)
+        lanes.unpivot("table_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.sum("table_rows").alias("table_rows"),
+            _top_k("estimate", merged, math.ceil(2 / share)).alias("leaders"),
+        )
         .select("column_name", "table_rows", F.inline("leaders").alias("key_value", "row_estimate"))
         .where(F.col("row_estimate") >= share * F.col("table_rows"))
         .drop("table_rows")

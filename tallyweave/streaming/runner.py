@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.feeds import Feed
+from tallyweave.session import configured
 from tallyweave.sources.store import Changes, TableStore
 
 Merge = Callable[[TableStore, DataFrame], Changes]
@@ -23,6 +24,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def feed_stream(spark: SparkSession, feed: Feed, inbox: str) -> DataFrame:
@@ -55,18 +57,8 @@ def start_merging(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(take_in).trigger(**trigger)
-    with _state_defaults(spark):
-        return writer.start(checkpointLocation=f"{output}/_stream")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the unset state settings while a query starts, which is when it copies them."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    # A query copies the session's settings as it starts, so they need hold only that long.
+    with _STARTING:
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with configured(spark, settings):
+            return writer.start(checkpointLocation=f"{output}/_stream")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyweave.session import SLICE_ROWS_SETTING, build_session
+from tallyweave.session import SLICE_ROWS_SETTING, build_session, configured
 from tests.support.tables import odd_rows, worked_example, write_folder
 
 
@@ -28,9 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Treat a dozen rows as a hot key, so that small inputs take the paths meant for huge ones."""
-    spark.conf.set(SLICE_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    with configured(spark, {SLICE_ROWS_SETTING: "4"}):
+        yield
 
 
 @pytest.fixture(scope="session")

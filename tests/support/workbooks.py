@@ -42,7 +42,8 @@ def workbook(sheets, date1904=False):
         return Xml("", f"<v>{value}</v>")
 
     def row_xml(number, cells):
-        stored = [(at, as_xml(cell)) for at, cell in zip(ascii_uppercase, cells) if cell is not None]
+        placed = zip(ascii_uppercase, cells)
+        stored = [(at, as_xml(cell)) for at, cell in placed if cell is not None]
         inner = "".join(f'<c r="{at}{number}" {c.attributes}>{c.content}</c>' for at, c in stored)
         return f'<row r="{number}">{inner}</row>'
 

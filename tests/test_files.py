@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tallyweave.feeds import CHECKOUT, CMS, FEEDS, GL, TXN
 from tallyweave.jobs import intake, queries
 from tallyweave.operators.rows import MissingColumnsError
+from tallyweave.session import configured
 from tallyweave.sources import folders
 from tallyweave.sources.decoding import tsv_records
 from tallyweave.sources.tables import read_feed
@@ -183,7 +184,10 @@ def test_a_folder_of_exports_is_read_in_order_with_its_other_columns(spark, tmp_
 
 
 def test_any_workbook_can_be_scanned_by_header(spark, tmp_path):
-    sheets = {"banner": {5: ["Report"], 24: ["Id"], 26: [1]}, "ids": {1: ["Id", "x"], 2: ["01", 2.0]}}
+    sheets = {
+        "banner": {5: ["Report"], 24: ["Id"], 26: [1]},
+        "ids": {1: ["Id", "x"], 2: ["01", 2.0]},
+    }
     (tmp_path / "book.xlsx").write_bytes(workbook(sheets))
     path = str(tmp_path)
     assert rows(folders.scan_with_preamble(spark, path, ["Id"]), "line_number", "Id") == [(26, "1")]
@@ -203,11 +207,8 @@ def test_a_folder_scan_stops_at_an_unusable_file(spark, tmp_path):
 def test_a_large_text_file_keeps_its_order_over_splits(spark, tmp_path):
     body = "".join(f'{n}\t"1,""{n}"""\tN/A\t\r\n' for n in range(3000))
     (tmp_path / "postings.txt").write_bytes(f"{CMS_HEADER}\r\n\r\n{body}".encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
         text = folders.scan_tsv(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert text.select("row_id.file_block_start").distinct().count() > 5
     expected = [(str(n), f'1,"{n}"', None, None) for n in range(3000)]
     assert rows(text.orderBy("row_id").drop("row_id")) == expected

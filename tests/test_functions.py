@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyweave.functions import labels, money, text, times
+from tallyweave.session import configured
 
 # New York's clocks skip this time.
 SKIPPED = datetime(2024, 3, 10, 2, 23)
@@ -22,9 +23,8 @@ def assert_reads(spark, function, expected):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with configured(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 def test_white_space_is_all_that_unicode_calls_so():

@@ -11,6 +11,7 @@ from tallyweave.cli import main
 from tallyweave.feeds import FEEDS, GL
 from tallyweave.jobs import close, reports
 from tallyweave.operators.rows import MissingColumnsError
+from tallyweave.session import configured
 from tallyweave.sources.commits import CommitLog
 from tallyweave.sources.reports import SavedReport, read_report, write_report
 from tallyweave.sources.tables import load_raw, table_locations
@@ -23,9 +24,8 @@ from tests.support.workbooks import export_file
 def closed(spark, odd_data, tmp_path_factory):
     """A close whose tables are each spread over several files."""
     output = str(tmp_path_factory.mktemp("close"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    close.run_close(spark, table_locations(odd_data), output)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        close.run_close(spark, table_locations(odd_data), output)
     return output
 
 

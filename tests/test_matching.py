@@ -11,11 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyweave.feeds import GL, TXN
+from tallyweave.feeds import CMS, GL, TXN
 from tallyweave.matching import queries
 from tallyweave.matching.closest_tile import Stack, match_tile
 from tallyweave.plans.ledger import SOURCES
-from tallyweave.session import SLICE_ROWS_SETTING
+from tallyweave.session import SLICE_ROWS_SETTING, configured
 from tests.support.results import bag, rows, stated
 from tests.support.tables import A, B, lines, write_folder
 
@@ -103,14 +103,11 @@ def test_closest_pairs_of_contracts_that_span_many_tiles(spark, tmp_path):
     cms = items(A, 280) + copied * 220 + items(B, 200)
     data = write_folder(
         tmp_path,
-        txn=[dict(contract_number=c, amount=a, created=str(t)) for c, a, t in txn],
-        cms=[dict(target_number=c, settl_amount=a, trans_date=f"{t:%d/%m/%y} 0:0") for c, a, t in cms],
+        txn=lines(TXN, *(f"{key};;;;;;{amount};{time}" for key, amount, time in txn)),
+        cms=lines(CMS, *(f"{key};{amount};{time:%d/%m/%y} 0:0;" for key, amount, time in cms)),
     )
-    spark.conf.set(SLICE_ROWS_SETTING, "100")
-    try:
+    with configured(spark, {SLICE_ROWS_SETTING: "100"}):
         assert_closest_pairs(spark, data)
-    finally:
-        spark.conf.unset(SLICE_ROWS_SETTING)
 
 
 def linked_cases(data_dir):
@@ -211,9 +208,13 @@ def test_lump_sums_use_each_unbooked_transaction_once(spark, tmp_path):
     )
     data = write_folder(tmp_path, gl=gl, txn=txn + txn[:1] + booked)
     found = bag(queries.lump_sum_matching(spark, data), "gl_row_id", "status", "txn_row_id")
-    explained = [(line, "explained", part) for line, part in [(1, 1), (1, 2), (1, 4), (5, 3), (5, 5)]]
-    open_lines = [(line, "unexplained", None) for line in (2, 3, 4, 8)]
-    assert found == Counter(explained + open_lines + [(6, "ambiguous", None), (7, "ambiguous", None)])
+    expected = [
+        *((1, "explained", part) for part in (1, 2, 4)),
+        *((5, "explained", part) for part in (3, 5)),
+        *((line, "unexplained", None) for line in (2, 3, 4, 8)),
+        *((line, "ambiguous", None) for line in (6, 7)),
+    ]
+    assert found == Counter(expected)
 
 
 def test_lump_sums_add_up_and_are_the_lines_booked_as_such(spark, large_data):

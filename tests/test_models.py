@@ -56,11 +56,13 @@ def test_posting_risk_does_not_see_the_outcome(spark, odd_data, tmp_path):
     txn, is_later = txn_clean(spark, odd_data), F.col("created_date") >= "2025-04-01"
     flipped = F.when(is_later, 1 - F.col("is_way4_posted")).otherwise(F.col("is_way4_posted"))
     blanked = dict.fromkeys(("way4_ref", "rrn_auth", "rrn_capt"), F.lit(""))
-    risks = [
-        dict(rows(posting_risk.posting_failure_model(t, str(tmp_path), "2025-04-01"), "row_id", "risk"))
-        for t in (txn, txn.withColumns({"is_way4_posted": flipped, **blanked}))
-    ]
-    assert risks[0] and risks[0] == pytest.approx(risks[1])
+
+    def risks(clean):
+        scored = posting_risk.posting_failure_model(clean, str(tmp_path), "2025-04-01")
+        return dict(rows(scored, "row_id", "risk"))
+
+    altered = risks(txn.withColumns({"is_way4_posted": flipped, **blanked}))
+    assert altered and risks(txn) == pytest.approx(altered)
 
 
 def test_posting_risk_is_even_without_history(spark, tmp_path):

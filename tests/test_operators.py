@@ -11,8 +11,15 @@ from tallyweave.operators import ordered
 from tallyweave.operators.components import component_roots
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.rows import MissingColumnsError, conform_columns, drop_total_rows
-from tallyweave.operators.skew import fan_out_join, find_hot_keys, lookup, with_group_stats
-from tests.support.results import bag, rows
+from tallyweave.operators.skew import (
+    fan_out_join,
+    find_hot_keys,
+    keys_reached_from,
+    lookup,
+    with_group_stats,
+)
+from tallyweave.session import configured
+from tests.support.results import bag, physical_plan, rows
 
 SIZE = 3000
 
@@ -21,15 +28,12 @@ SIZE = 3000
 def skewed(spark, tiny_slices):
     """Half of the rows have one key and a sixth have none. Joins and windows keep their tasks."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark.range(SIZE).selectExpr(
-        "id as row_id",
-        "case when id % 2 = 0 then 'hot' when id % 3 > 0 then string(id % 997) end as key",
-        "nullif(hash(id) % 50, 7) as value",
-    )
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield spark.range(SIZE).selectExpr(
+            "id as row_id",
+            "case when id % 2 = 0 then 'hot' when id % 3 > 0 then string(id % 997) end as key",
+            "nullif(hash(id) % 50, 7) as value",
+        )
 
 
 def largest_share(frame):
@@ -70,6 +74,23 @@ def test_fan_out_join_spreads_a_key_that_is_hot_on_either_side(skewed, left_rows
     assert largest_share(found) < 0.3
 
 
+def test_a_wrongly_suspected_key_does_not_multiply_the_right_side(skewed):
+    hot, right = find_hot_keys(skewed, F.col("key")), skewed.toDF("partner", "key", "other")
+    left = skewed.where("key != 'hot'")
+    found = fan_out_join(left, right, "key", ["row_id"], "partner", (hot, hot))
+    assert bag(found) == bag(left.join(right, "key", "left"))
+    steps = physical_plan(found).splitlines()
+    (copying_right,) = [step for step in steps if "Generate" in step and "partner" in step]
+    assert "hot" not in copying_right
+
+
+def test_a_hot_key_makes_the_keys_that_it_leads_to_hot(spark, skewed):
+    links = [("hot", "a"), ("hot", "b"), ("hot", None), ("cold", "c")]
+    links = spark.createDataFrame(links, "key string, onward string")
+    reached = keys_reached_from(links, find_hot_keys(skewed, F.col("key")), F.col("onward"))
+    assert reached.sizes.keys() == {"a", "b"}
+
+
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "whole table"])
 def test_scan_equals_a_plain_window_in_several_tasks(skewed, keys):
     measures = {

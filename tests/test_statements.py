@@ -1,8 +1,11 @@
 """Every query that SQL can state returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyweave.catalog import QUERIES
+from tallyweave.session import SLICE_ROWS_SETTING, configured
 from tests.support.results import assert_as_stated
 
 # Tested elsewhere against brute force, round trips, error bounds or held-out accuracy.
@@ -54,20 +57,21 @@ def check(spark, name, data_dir):
     assert_as_stated(QUERIES[name](spark, data_dir), JOB_STATEMENTS.get(name, name), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_ordinary_exports(spark, medium_data, name):
-    check(spark, name, medium_data)
+@pytest.fixture(scope="module", params=["medium_data", "odd_data", "empty_data"])
+def checks(spark, request):
+    """All checks on one folder, run side by side. The odd rows take the paths for hot keys."""
+    data_dir = request.getfixturevalue(request.param)
+    slicing = {SLICE_ROWS_SETTING: "4"} if request.param == "odd_data" else {}
+    with configured(spark, slicing), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in WITH_SQL}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_hot_keys(spark, odd_data, tiny_slices, name):
-    check(spark, name, odd_data)
+def test_query_equals_its_statement(checks, name):
+    checks[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_data)
-    else:
-        fixed_rows = 6 if name == "approx_pair_overlap" else 0
-        assert len(QUERIES[name](spark, empty_data).collect()) == fixed_rows
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+def test_other_queries_accept_empty_tables(spark, empty_data, name):
+    fixed_rows = 6 if name == "approx_pair_overlap" else 0
+    assert len(QUERIES[name](spark, empty_data).collect()) == fixed_rows

@@ -19,7 +19,8 @@ from tests.support.tables import lines, write_folder
 
 def test_upserts_and_removals_survive_compaction(spark, tmp_path):
     store, expected = TableStore(spark, str(tmp_path), compact_after=2), {}
-    for step, changed in enumerate([{1: "a", None: "b"}, {1: None}, {2: "c"}, {1: "d", None: None}]):
+    deliveries = [{1: "a", None: "b"}, {1: None}, {2: "c"}, {1: "d", None: None}]
+    for step, changed in enumerate(deliveries):
         frame = spark.createDataFrame(list(changed.items()), "key int, value string")
         change = upsert(frame.withColumn("gone", F.isnull("value")), ["key"], remove_if="gone")
         assert store.apply(f"step {step}", {"t": change}.copy)
@@ -88,18 +89,20 @@ def test_transactions_may_be_merged_newest_first_and_twice(spark, odd_data, tmp_
 
 def test_a_later_run_picks_up_the_rest_of_a_month(spark, tmp_path):
     unposted, posted = lines(TXN, "c;1;2;;0;;5;", "c;1;2;ref;1;;5;")
-    unposted["exported_at"], posted["exported_at"] = datetime(2025, 1, 2), datetime(2025, 1, 20)
+    first = datetime(2025, 1, 2)
+    unposted["exported_at"], posted["exported_at"] = first, datetime(2025, 1, 20)
     for exported, state in (([unposted], 0), ([unposted, posted], 1)):
         source = table_locations(write_folder(tmp_path / "data", txn=exported)).txn
         current = transactions.run_txn_current_upsert(spark, source, f"{tmp_path}/out")
-        assert rows(current, "is_way4_posted", "first_exported_at") == [(state, datetime(2025, 1, 2))]
+        assert rows(current, "is_way4_posted", "first_exported_at") == [(state, first)]
 
 
 def test_the_ledger_gains_files_only_where_it_gains_rows(spark, small_data, tmp_path):
     def files():
         return set(Path(tmp_path, ledger.LEDGER).rglob("*.parquet"))
 
-    store, entries = TableStore(spark, str(tmp_path)), common_ledger(load_exports(spark, small_data))
+    store = TableStore(spark, str(tmp_path))
+    entries = common_ledger(load_exports(spark, small_data))
     is_late = (F.col("report_group") == "CMS") & F.col("transaction_date").eqNullSafe("2025-02-03")
     ledger.merge_ledger(store, "close", entries.where(~is_late))
     before = files()
@@ -108,6 +111,7 @@ def test_the_ledger_gains_files_only_where_it_gains_rows(spark, small_data, tmp_
     ledger.merge_ledger(store, "everything again", entries, closed_before="2025-04-01")
 
     assert before < after == files()
-    assert {file.parts[-3:-1] for file in after - before} == {("report_group=CMS", "period=2025-02")}
+    touched = {file.parts[-3:-1] for file in after - before}
+    assert touched == {("report_group=CMS", "period=2025-02")}
     assert rows(store.read(ledger.RESTATEMENTS), "transaction_date") == [("2025-02-03",)]
     assert bag(store.read(ledger.LEDGER), *entries.columns) == bag(entries)

@@ -53,10 +53,11 @@ def test_restarts(spark, odd_data, tmp_path, monkeypatch, start, feeds, table, s
 
 def test_undated_actions_are_quarantined_once(spark, tmp_path):
     undated = lines(CHECKOUT, "a;p;r;Capture;Approved;;USD;5;pending")
+    inbox, output = tmp_path / "in", f"{tmp_path}/out"
     for _ in range(2):
-        deliver(tmp_path / "in", raw_table(CHECKOUT, undated * 2))
-        gateway.start_hourly_settlement(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
-    store = TableStore(spark, f"{tmp_path}/out")
+        deliver(inbox, raw_table(CHECKOUT, undated * 2))
+        gateway.start_hourly_settlement(spark, str(inbox), output).awaitTermination()
+    store = TableStore(spark, output)
     assert rows(store.read(gateway.QUARANTINE), "row_id", "action_date_utc") == [(1, "pending")]
     assert store.read(gateway.HOURLY_SETTLEMENT).isEmpty()
 
