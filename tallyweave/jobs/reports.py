@@ -17,10 +17,13 @@ from tallyweave.plans.cms import clean_cms
 from tallyweave.plans.gl import gl_report_lines
 from tallyweave.plans.reports import Report
 from tallyweave.plans.transactions import clean_transactions
-from tallyweave.session import run_together
+from tallyweave.session import defaulted, run_together
 from tallyweave.sources.reports import CLEAN_DATA, SavedReport, read_report, to_text, write_report
 from tallyweave.sources.tables import read_exports, read_feed
 
+# Lets a cached frame's partitions, and so the files of its tables, follow the size of its data.
+_SIZED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def save_report(
     build: Callable[..., Report], output: str, format: str = "parquet", label: str | None = None
@@ -29,7 +32,8 @@ def save_report(
     cached: list[DataFrame] = []
 
     def share(rows: DataFrame) -> DataFrame:
-        cached.append(rows.persist())
+        with defaulted(rows.sparkSession, _SIZED_PARTITIONS):
+            cached.append(rows.persist())
         # Filled now, since tables written side by side would each compute it.
         rows.count()
         return rows

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SLICE_ROWS_SETTING = "spark.tallyweave.sliceRows"
 DEFAULT_SLICE_ROWS = 8192
 
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_DEFAULTING = Lock()
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression doubles the time to build a plan.
@@ -49,9 +52,25 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def defaulted(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for one short call that copies them, one thread at a time."""
+    with _DEFAULTING:
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+        with configured(spark, settings):
+            yield
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Number of tasks that a shuffle fans out to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Number of tasks to spread work over. If unset on a single machine, it is one per core."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def slice_rows(spark: SparkSession) -> int:

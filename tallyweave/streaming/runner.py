@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.feeds import Feed
-from tallyweave.session import configured
+from tallyweave.session import PARTITIONS_SETTING, defaulted, shuffle_partitions
 from tallyweave.sources.store import Changes, TableStore
 
 Merge = Callable[[TableStore, DataFrame], Changes]
@@ -24,7 +23,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = Lock()
 
 
 def feed_stream(spark: SparkSession, feed: Feed, inbox: str) -> DataFrame:
@@ -57,8 +55,5 @@ def start_merging(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(take_in).trigger(**trigger)
-    # A query copies the session's settings as it starts, so they need hold only that long.
-    with _STARTING:
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        with configured(spark, settings):
-            return writer.start(checkpointLocation=f"{output}/_stream")
+    with defaulted(spark, {**_STATE_DEFAULTS, PARTITIONS_SETTING: str(shuffle_partitions(spark))}):
+        return writer.start(checkpointLocation=f"{output}/_stream")
