@@ -50,11 +50,12 @@ def merge_ledger(
         rows = entries.withColumn("period", period_of("transaction_date"))
         stored = store.read(LEDGER, like=rows)
         new = rows.join(stored, _ROW_KEY, "anti")
-        tables = {LEDGER: append(new.hint("rebalance", *_DIVISION), _DIVISION)}
+        tables = {}
         if closed_before:
+            new = materialize(new, "late-rows")
             restated = _restated_days(stored, new, closed_before)
             tables[RESTATEMENTS] = append(restated.withColumn("delivery", F.lit(delivery)))
-        return tables
+        return {**tables, LEDGER: append(new.hint("rebalance", *_DIVISION), _DIVISION)}
 
     return store.apply(delivery, changes)
 

@@ -143,11 +143,12 @@ def _fitting_sets(
         # Midnight means that only the day is known.
         F.nullif("gl_date", F.col("day").cast("timestamp_ntz")).alias("booked_at"),
     )
-    sets = union_all(_sets_of(queue, parts) for parts in range(2, max_parts + 1))
+    # Joined before they are stacked, sets that fit no line are never built as rows.
+    sizes = range(2, max_parts + 1)
+    fits = union_all(_sets_of(queue, parts).join(wanted, ["day", "amount"]) for parts in sizes)
     waited = or_zero(epoch_micros("booked_at") - epoch_micros("created"))
     rank = F.struct("lag_days", waited, F.size("members"), "reach", "gl_row_id", "members")
-    fits = sets.join(wanted, ["day", "amount"]).where(waited >= 0)
-    return fits.select("gl_row_id", "members", rank.alias("rank"))
+    return fits.where(waited >= 0).select("gl_row_id", "members", rank.alias("rank"))
 
 
 def _assign(fitting: DataFrame) -> DataFrame:

@@ -114,6 +114,7 @@ def _windowed(
     group, columns = Window.partitionBy(*keys).orderBy(*order), {}
     for name, measure in measures.items():
         frame = group.rowsBetween(Window.unboundedPreceding, measure.last_row)
+        # Combining with nothing turns an empty sum into 0, as a seed would.
         columns[name] = measure.combine(measure.aggregate(measure.value).over(frame), F.lit(None))
     return rows.withColumns(columns)
 

@@ -13,6 +13,7 @@ from tallyweave.functions.text import NO_BREAK_SPACE, WHITESPACE
 
 # The cell that marks an export's footer.
 FOOTER_LABEL = "Total"
+_ADDED_BY_LOADING = ("row_id", "exported_at", "file_id", "line_number")
 
 
 class MissingColumnsError(ValueError):
@@ -65,9 +66,9 @@ def is_footer(column: str, label: str = FOOTER_LABEL) -> Column:
     return F.col(column).eqNullSafe(label)
 
 
-def drop_blank_rows(rows: DataFrame, cells: Iterable[str]) -> DataFrame:
-    """Drop the rows in which all of ``cells`` are null."""
-    return rows.where(has_any_cell(cells))
+def drop_blank_rows(rows: DataFrame, cells: Sequence[str] | None = None) -> DataFrame:
+    """Drop the rows in which all of ``cells``, by default all exported columns, are null."""
+    return rows.where(has_any_cell(cells or rows.drop(*_ADDED_BY_LOADING).columns))
 
 
 def drop_total_rows(rows: DataFrame, column: str, label: str = FOOTER_LABEL) -> DataFrame:

@@ -111,13 +111,16 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     identity: Sequence[str] = ROW_ID,
+    made_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with hot keys to a ``table`` with few rows per key. Null matches nothing.
 
     ``how`` is inner, left, semi or anti. A hot key's rows are dealt over slices, and its few rows
-    of the table are copied to each slice.
+    of the table are copied to each slice. If ``rows`` sums up a table, probing that table as
+    ``made_from`` saves computing them twice.
     """
-    hot = find_hot_keys(rows, F.xxhash64(*keys), identity)
+    probed, probed_identity = (rows, identity) if made_from is None else (made_from, ROW_ID)
+    hot = find_hot_keys(probed, F.xxhash64(*keys), probed_identity)
     if not hot:
         return rows.join(table, list(keys), how)
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}

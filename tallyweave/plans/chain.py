@@ -181,10 +181,11 @@ def chain_fanout_audit(
     is_reachable = (F.col(_LINK) != "") & (F.col("transaction_count") > 0)
     reach = _reach(txn, cms, checkout).where(is_reachable)
     postings, actions = or_zero("posting_count"), or_zero("action_count")
+    trail_rows = F.col("legs") * F.greatest(postings, F.lit(1))
     return lookup(_keys_of(gl, GL), reach, [_LINK]).select(
         F.col("row_id").alias("gl_row_id"),
         _LINK,
-        F.coalesce(F.col("legs") * F.greatest(postings, F.lit(1)), F.lit(1)).alias("trail_rows"),
+        F.coalesce(trail_rows.cast("long"), F.lit(1)).alias("trail_rows"),
         or_zero("transaction_count").alias("transaction_count"),
         postings.alias("posting_count"),
         actions.alias("action_count"),
@@ -205,11 +206,11 @@ def _reach(
     links = txn.groupBy(_key(txn, TXN).alias(_LINK), "way4_ref").agg(
         F.count("*").alias("transaction_count")
     )
-    transactions = F.col("transaction_count")
+    transactions = F.col("transaction_count").cast(_EXACT_COUNT)
     parts = [
-        lookup(links, actions, ["way4_ref"], identity=links.columns).select(
+        lookup(links, actions, ["way4_ref"], identity=links.columns, made_from=txn).select(
             _LINK,
-            transactions,
+            "transaction_count",
             F.col("actions").alias("action_count"),
             (transactions * F.col("actions")).alias("action_legs"),
             (transactions * F.coalesce("actions", F.lit(1))).alias("legs"),

@@ -20,6 +20,7 @@ from tallyweave.plans import (
     transactions,
 )
 from tallyweave.sources.tables import load_exports, load_raw
+from tallyweave.workspace import materialize
 
 _TRAIL_DETAILS = (
     "cms_row_id",
@@ -294,13 +295,13 @@ def presence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trail from each journal line to its transactions, postings and gateway actions."""
-    trail = chain.chain_trail(*_chain_tables(spark, data_dir))
+    trail = chain.chain_trail(*_joinable_tables(spark, data_dir))
     return trail.select("gl_row_id", "txn_row_id", *_TRAIL_DETAILS)
 
 
 def chain_from_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trail from each transaction, which also shows those that were never booked."""
-    trail = chain.chain_trail(*_chain_tables(spark, data_dir), spine="transactions")
+    trail = chain.chain_trail(*_joinable_tables(spark, data_dir), spine="transactions")
     return trail.select("txn_row_id", "gl_row_id", *_TRAIL_DETAILS)
 
 
@@ -316,7 +317,7 @@ def chain_summary_blank_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the chain multiplies each journal line, with one verdict per line."""
-    return chain.chain_fanout_audit(*_chain_tables(spark, data_dir))
+    return chain.chain_fanout_audit(*_joinable_tables(spark, data_dir))
 
 
 def amount_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,3 +410,9 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _chain_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [load(spark, data_dir) for load in (gl_report_lines, txn_clean, cms_clean, _actions)]
+
+
+def _joinable_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The chain's tables with the lines written down, so that a probe need not clean them again."""
+    lines, *others = _chain_tables(spark, data_dir)
+    return [materialize(lines.select(*chain.CHAIN_INPUTS[GL.name]), "lines"), *others]

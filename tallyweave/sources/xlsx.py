@@ -36,6 +36,8 @@ class _Workbook:
         self.archive = archive
         book_part = self._links("")["officeDocument"]
         self.book = ElementTree.fromstring(archive.read(book_part))
+        if not self.book.tag.endswith("workbook"):
+            raise zipfile.BadZipFile("the document is not a workbook")
         self.parts = self._links(book_part)
         self.ns = self.book.tag.removesuffix("workbook")
         self.strings = [self._text(item) for item in self._stream("sharedStrings", "si")]
