@@ -32,6 +32,10 @@ def near_miss_references(status: DataFrame) -> DataFrame:
         .withColumn("tag", F.xxhash64("source", "plain")),
         "open-keys",
     )
+    # A key that is two characters longer than all keys of the other kind cannot be near any of
+    # them. Such stray notes are spared their signatures, which cost the square of their length.
+    longest = [row[1] for row in keys.groupBy("is_orphan").agg(F.max(F.length("plain"))).collect()]
+    keys = keys.where(F.length("plain") <= min(longest, default=0) + 1)
     orphans, candidates = keys.where("is_orphan"), keys.where("not is_orphan")
 
     close = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,15 @@ _PEERS = ["peer_account", "peer_source"]
 _PRIOR_LINES = 50
 
 
-def journal_anomaly_ranking(gl: DataFrame, manual_weight: float = 1.5) -> DataFrame:
+def journal_anomaly_ranking(
+    gl: DataFrame, manual_weight: float = 1.5, materiality: float = 10_000
+) -> DataFrame:
     """Every clean line with its ``score``, its ``audit_rank`` and the ``main_reason`` for them.
 
     A line's peers share its account and source. Each of its traits costs as many bits as it is
     rare among the other peers, and so does its source on that account. The score is the sum, times
-    ``manual_weight`` for lines that a person keyed in.
+    ``manual_weight`` for lines that a person keyed in. Below ``materiality`` it fades with the
+    amount's order of magnitude, so that petty oddities do not crowd the top.
     """
     traits = _traits()
     lines = gl.select(
@@ -38,6 +43,7 @@ def journal_anomaly_ranking(gl: DataFrame, manual_weight: float = 1.5) -> DataFr
     findings.append((F.col("source_bits"), F.lit("source rare on this account")))
     rarest = F.greatest(*(F.struct(b.alias("bits"), p.alias("phrase")) for b, p in findings))
     weight = F.when(F.col("peer_source") == MANUAL.lower(), manual_weight).otherwise(1.0)
+    weight *= F.least(F.log10(F.abs("amount") + 10) / math.log10(materiality + 10), F.lit(1.0))
     scored = lookup(lines, _peer_norms(lines), _PEERS).select(
         *_SHOWN,
         F.round(weight * sum(bits for bits, _ in findings), 4).alias("score"),
