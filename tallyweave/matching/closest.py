@@ -1,9 +1,10 @@
 """Matching transactions and postings one to one within each contract, closest first.
 
-An ordinary contract is settled in one step. A contract too large for one task is sorted by amount
-and cut into tiles. Each tile takes the pairs that no row outside it can affect, and the rows left
-are tiled again until they fit. Taking pairs in order is sequential at heart, so when a pass settles
-few rows the next one uses larger tiles. The result is exact for any tile size.
+An ordinary contract is settled in one step. A contract too large for one task is sorted and cut
+into tiles. Each tile takes the pairs that no row outside it can affect, and the rows left are tiled
+again until they fit. Tiles by amount suit varied amounts, and tiles by time suit a few frequent
+ones. Taking pairs in order is sequential at heart, so where neither settles much the tiles grow.
+The result is exact for any tiling.
 """
 
 from __future__ import annotations
@@ -21,7 +22,13 @@ from tallyweave.functions.money import MONEY
 from tallyweave.functions.times import MICROS_PER_DAY, epoch_micros
 from tallyweave.matching import closest_tile
 from tallyweave.matching.postings import both_sides
-from tallyweave.operators.ordered import overall, running_count, running_min, scan_groups
+from tallyweave.operators.ordered import (
+    overall,
+    running_count,
+    running_max,
+    running_min,
+    scan_groups,
+)
 from tallyweave.operators.rows import union_all
 from tallyweave.operators.skew import lookup
 from tallyweave.session import shuffle_partitions, slice_rows
@@ -32,7 +39,9 @@ cloudpickle.register_pickle_by_value(closest_tile)
 # Money in is matched with money in, and money out with money out.
 _GROUP = ["contract_number", "is_positive"]
 _ROW = ["is_posting", "row_id"]
-_STACK = closest_tile.Stack._fields
+# The fields of a stack, in the order of each tiling.
+_BY_AMOUNT = ("amount", "time", "row_id", "is_posting", "copies")
+_BY_TIME = ("time", "amount", "row_id", "is_posting", "copies", "least_gap")
 # A pass that settles this many rows has done well enough for its tiles to stay as they are.
 _GOOD_PASS_ROWS = 250_000
 
@@ -50,7 +59,7 @@ def closest_pair_matching(txn: DataFrame, cms: DataFrame, within_days: int = 14)
     free = materialize(rows, "items").where(
         "contract_number != '' and amount != 0 and time is not null"
     )
-    tile_rows, pairs, left_before = slice_rows(txn.sparkSession), [], None
+    tile_rows, by_time, pairs, left_before = slice_rows(txn.sparkSession), False, [], None
     while True:
         sizes = free.groupBy(*_GROUP).count()
         large = materialize(sizes.where(F.col("count") > tile_rows), "large-contracts")
@@ -60,10 +69,10 @@ def closest_pair_matching(txn: DataFrame, cms: DataFrame, within_days: int = 14)
         pairs.append(_match_whole(lookup(free, large, _GROUP, "anti", _ROW), window))
 
         if left_before and left_before - left < min(left_before / 4, _GOOD_PASS_ROWS):
-            tile_rows = 2 * tile_rows + 1
+            tile_rows, by_time = (4 * tile_rows + 1, False) if by_time else (tile_rows, True)
         contenders = _with_partner_in_time(lookup(free, large, _GROUP, "semi", _ROW), window)
         stacked = materialize(_stack_copies(contenders, tile_rows), "stacked-items")
-        taken = materialize(_match_in_tiles(stacked, tile_rows, window), "pairs")
+        taken = materialize(_match_in_tiles(stacked, tile_rows, by_time, window), "pairs")
         pairs.append(taken)
         free = materialize(contenders.join(_members(taken), _ROW, "anti"), "items")
         left_before = left
@@ -71,7 +80,7 @@ def closest_pair_matching(txn: DataFrame, cms: DataFrame, within_days: int = 14)
 
 def _match_whole(rows: DataFrame, window: int) -> DataFrame:
     """Match contracts that each fit in a task. One with a single row on a side needs no Python."""
-    stack, is_posting = F.struct(*_STACK), F.col("is_posting")
+    stack, is_posting = F.struct(*_BY_AMOUNT), F.col("is_posting")
     contracts = (
         rows.withColumn("copies", F.lit(1))
         .groupBy(*_GROUP)
@@ -139,11 +148,31 @@ def _stack_copies(rows: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _match_in_tiles(stacked: DataFrame, tile_rows: int, window: int) -> DataFrame:
-    numbering = {"position": running_count(F.lit(True))}
-    placed = scan_groups(stacked.where("place = 0"), _GROUP, _STACK, numbering, _ROW)
+def _with_least_gap(stacks: DataFrame) -> DataFrame:
+    """Add the gap to the nearest amount of the other side, looking first down and then up."""
+    is_posting = F.col("is_posting")
+    stacks = stacks.withColumn("least_gap", F.lit(None).cast(MONEY))
+    for level in (F.col("amount"), -F.col("amount")):
+        passed = {
+            "txn_level": running_max(F.when(~is_posting, level)),
+            "posting_level": running_max(F.when(is_posting, level)),
+        }
+        gap = level - F.when(is_posting, F.col("txn_level")).otherwise(F.col("posting_level"))
+        # The sides swap places between the scans, so each sees the other at its own amount.
+        order = [level, is_posting == (level > 0)]
+        scanned = scan_groups(stacks, _GROUP, order, passed, _ROW)
+        nearer = scanned.withColumn("least_gap", F.least("least_gap", gap)).drop(*passed)
+        stacks = materialize(nearer, "stacks")
+    return stacks
+
+
+def _match_in_tiles(stacked: DataFrame, tile_rows: int, by_time: bool, window: int) -> DataFrame:
+    stacks, order = stacked.where("place = 0"), _BY_AMOUNT
+    if by_time:
+        stacks, order = _with_least_gap(stacks), _BY_TIME
+    placed = scan_groups(stacks, _GROUP, order, {"position": running_count(F.lit(True))}, _ROW)
     placed = materialize(placed.withColumn("tile", _whole_steps("position", tile_rows)), "tiles")
-    tile, stack = [*_GROUP, "tile"], F.struct(*_STACK)
+    tile, stack = [*_GROUP, "tile"], F.struct(*order)
 
     def beyond(extreme: Callable[..., Column], order: Column) -> list[Column]:
         others = Window.partitionBy(*_GROUP).orderBy(order)

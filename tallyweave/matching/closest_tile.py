@@ -13,13 +13,17 @@ import pyarrow as pa
 
 
 class Stack(NamedTuple):
-    """Rows of one side that are equal in amount and time, named after the first of them."""
+    """Rows of one side that are equal in amount and time, named after the first of them.
+
+    ``least_gap`` is set if tiles are cut by time: the gap to the other side's nearest amount.
+    """
 
     amount: Decimal
     time: int
     row_id: int
     is_posting: bool
     copies: int
+    least_gap: Decimal | None = None
 
 
 def match_tiles(
@@ -107,5 +111,7 @@ def _bound(stack: Stack, fence: Stack) -> tuple:
     """The least distance from ``stack`` to a partner at or beyond ``fence``."""
     if fence.is_posting == stack.is_posting:
         return math.inf, 0
-    gap = abs(fence.amount - stack.amount)
-    return gap, 0 if gap else abs(fence.time - stack.time)
+    gap, apart = abs(fence.amount - stack.amount), abs(fence.time - stack.time)
+    if stack.least_gap is not None:
+        return stack.least_gap, apart
+    return gap, 0 if gap else apart

@@ -73,9 +73,12 @@ def scan_groups(
 ) -> DataFrame:
     """Add ``measures``, taken within each group of ``keys`` in ascending ``order``.
 
-    ``order`` must leave no ties that matter, and puts nulls first. Without ``keys`` all rows are
-    one group. ``rows`` is read more than once, so materialize it if it comes out of a shuffle.
+    Nulls come first. Ties go by ``identity``, so that even a long run of equal rows can be cut.
+    Without ``keys`` all rows are one group. ``rows`` is read more than once, so materialize it if
+    it comes out of a shuffle.
     """
+    named = [term for term in order if isinstance(term, str)]
+    order = [*order, *(column for column in identity if column not in named)]
     hot = find_hot_keys(rows, F.xxhash64(*keys or [F.lit(0)]), identity)
     if keys and not hot:
         return _windowed(rows, keys, order, measures)

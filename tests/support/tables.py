@@ -49,9 +49,10 @@ def write_folder(folder, files=(), reviews=(), **rows):
 
 
 def deliver(inbox, table):
-    """Drop one more Parquet file into a stream's inbox."""
+    """Drop one more Parquet file into a stream's inbox, where it appears whole."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(table, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(table, inbox / "_draft")
+    (inbox / "_draft").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def lines(feed, *texts):

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyweave.feeds import CMS, GL, TXN
-from tallyweave.matching import queries
+from tallyweave.matching import closest, queries
 from tallyweave.matching.closest_tile import Stack, match_tile
 from tallyweave.plans.ledger import SOURCES
 from tallyweave.session import SLICE_ROWS_SETTING, configured
@@ -58,12 +58,20 @@ def assert_closest_pairs(spark, data_dir):
     st.integers(0, 8),
     st.integers(0, 30),
     st.booleans(),
+    st.booleans(),
 )
-def test_a_tile_takes_only_pairs_of_the_whole_matching(items, start, end, stack_copies):
+def test_a_tile_takes_only_pairs_of_the_whole_matching(items, start, end, stack_copies, by_time):
     window, members = 3, defaultdict(list)
     for row_id, item in enumerate(items):
         members[(*item, None if stack_copies else row_id)].append(row_id)
     stacks = sorted(Stack(a, t, ids[0], side, len(ids)) for (a, t, side, _), ids in members.items())
+
+    def with_least_gap(stack):
+        gaps = (abs(s.amount - stack.amount) for s in stacks if s.is_posting != stack.is_posting)
+        return stack._replace(least_gap=min(gaps, default=None))
+
+    if by_time:
+        stacks = sorted(map(with_least_gap, stacks), key=lambda stack: stack.time)
     fences = [
         next(stack for stack in outside if stack.is_posting == side)
         for outside in (stacks[:start][::-1], stacks[end:])
@@ -110,6 +118,25 @@ def test_closest_pairs_of_contracts_that_span_many_tiles(spark, tmp_path):
         assert_closest_pairs(spark, data)
 
 
+def test_postings_that_all_fall_short_are_matched_in_small_tiles(spark, tmp_path, monkeypatch):
+    pick, tile_sizes, match_in_tiles = random.Random(3), set(), closest._match_in_tiles
+
+    def recording(stacked, tile_rows, *rest):
+        tile_sizes.add(tile_rows)
+        return match_in_tiles(stacked, tile_rows, *rest)
+
+    times = [datetime(2025, 1, 1) + timedelta(minutes=pick.randrange(10**5)) for _ in range(1200)]
+    data = write_folder(
+        tmp_path,
+        txn=lines(TXN, *(f"{A};;;;;;300;{time - timedelta(minutes=20)}" for time in times)),
+        cms=lines(CMS, *(f"{A};299.50;{time:%d/%m/%y %H:%M};" for time in times)),
+    )
+    monkeypatch.setattr(closest, "_match_in_tiles", recording)
+    with configured(spark, {SLICE_ROWS_SETTING: "200"}):
+        assert_closest_pairs(spark, data)
+    assert tile_sizes == {200}
+
+
 def linked_cases(data_dir):
     labels = {
         (row["report_group"], row["row_id"]): {("reference", row["match_key"])}

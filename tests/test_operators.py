@@ -116,6 +116,13 @@ def test_scan_equals_a_plain_window_in_several_tasks(skewed, keys):
     assert largest_share(found) < 0.4 < largest_share(plain)
 
 
+def test_scan_spreads_rows_that_all_tie(skewed):
+    ranks = {"rank": ordered.running_count(F.lit(True))}
+    found = ordered.scan_groups(skewed.where("key = 'hot'"), ["key"], [F.length("key")], ranks)
+    assert sorted(rows(found, "rank", "row_id")) == list(enumerate(range(0, SIZE, 2), start=1))
+    assert largest_share(found) < 0.4
+
+
 def test_dedup_keeps_the_first_row_however_rows_are_partitioned(skewed):
     firsts = bag(skewed.groupBy("key").agg(F.min("row_id")))
     once = dedup_keep_first(skewed.repartition(5, "value"), ["key"])

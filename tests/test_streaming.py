@@ -51,6 +51,24 @@ def test_restarts(spark, odd_data, tmp_path, monkeypatch, start, feeds, table, s
     assert_as_stated(TableStore(spark, output).read(table).select(*columns), statement, odd_data)
 
 
+def test_a_polling_job_supersedes_a_payment_as_its_actions_arrive(spark, tmp_path):
+    inbox, output = tmp_path / "in", f"{tmp_path}/out"
+    inbox.mkdir()
+    steps = [
+        ("a;p;r;Refund;Approved;;;2;2025-01-05", ("r|p|2025-01-05", "refunded")),
+        ("b;p;r;Capture;Approved;;;5;2025-01-09", ("r|p|2025-01-09", "captured_and_refunded")),
+    ]
+    job = gateway.start_payment_recon(spark, str(inbox), output, every="100 milliseconds")
+    try:
+        for action, state in steps:
+            deliver(inbox, raw_table(CHECKOUT, lines(CHECKOUT, action)))
+            job.processAllAvailable()
+            payments = TableStore(spark, output).read(gateway.PAYMENTS)
+            assert rows(payments, "recon_key", "payment_state") == [state]
+    finally:
+        job.stop()
+
+
 def test_undated_actions_are_quarantined_once(spark, tmp_path):
     undated = lines(CHECKOUT, "a;p;r;Capture;Approved;;USD;5;pending")
     inbox, output = tmp_path / "in", f"{tmp_path}/out"
