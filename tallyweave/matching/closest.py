@@ -53,12 +53,8 @@ def closest_pair_matching(txn: DataFrame, cms: DataFrame, within_days: int = 14)
     the gap in amount, then in time, then by the transaction's and the posting's row id.
     """
     window = within_days * MICROS_PER_DAY
-    rows = both_sides(txn, cms).withColumns(
-        {"time": epoch_micros("time"), "is_positive": F.col("amount") > 0}
-    )
-    free = materialize(rows, "items").where(
-        "contract_number != '' and amount != 0 and time is not null"
-    )
+    rows = both_sides(txn, cms).where("contract_number != '' and amount != 0 and time is not null")
+    free = rows.withColumns({"time": epoch_micros("time"), "is_positive": F.col("amount") > 0})
     tile_rows, by_time, pairs, left_before = slice_rows(txn.sparkSession), False, [], None
     while True:
         sizes = free.groupBy(*_GROUP).count()

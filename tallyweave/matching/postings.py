@@ -63,6 +63,7 @@ def with_next_posting(awaiting: DataFrame, postings: DataFrame) -> DataFrame:
     )
     is_awaiting = F.col("posting").isNull()
     latest_first = [-epoch_micros("start"), is_awaiting]
+    events = materialize(events, "posting-events")
     scanned = scan_groups(events, CONTRACT, latest_first, {"next": running_min("posting")})
     return scanned.where(is_awaiting).select(*awaiting.columns, "next.*")
 
@@ -70,7 +71,7 @@ def with_next_posting(awaiting: DataFrame, postings: DataFrame) -> DataFrame:
 def posting_lag(txn: DataFrame, cms: DataFrame) -> DataFrame:
     """For each posted transaction, the next posting to its contract and how long that took."""
     waited = epoch_micros("posted_at") - epoch_micros("start")
-    return with_next_posting(awaiting_posting(txn), dated_postings(cms)).select(
+    return with_next_posting(awaiting_posting(txn).drop("amount"), dated_postings(cms)).select(
         F.col("row_id").alias("txn_row_id"),
         "contract_number",
         "cms_row_id",
@@ -79,13 +80,16 @@ def posting_lag(txn: DataFrame, cms: DataFrame) -> DataFrame:
 
 
 def both_sides(txn: DataFrame, cms: DataFrame) -> DataFrame:
-    """Transactions and postings as rows of ``is_posting``, id, contract, amount and time."""
+    """Transactions and postings as rows of ``is_posting``, id, contract, amount and time.
+
+    They are written down, since reading five typed columns again is cheaper than parsing again.
+    """
     columns = ("is_posting", "row_id", "contract_number", "amount", "time")
     sides = [
         txn.select(F.lit(False), "row_id", "contract_number", "amount", "created"),
         cms.select(F.lit(True), "row_id", "target_number", "settl_amount", "trans_date"),
     ]
-    return union_all(side.toDF(*columns) for side in sides)
+    return materialize(union_all(side.toDF(*columns) for side in sides), "items")
 
 
 def posting_allocation(txn: DataFrame, cms: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def one_row_in(rows: int, identity: Sequence[str]) -> Column:
 def find_hot_keys(rows: DataFrame, key: Column, identity: Sequence[str] = ROW_ID) -> HotKeys:
     """Probe about one row per slice for frequent keys. ``identity`` tells the rows apart.
 
-    The filter comes before any cell is parsed, and at most ``MAX_HOT_KEYS`` values come back.
+    Only the probed rows have their key computed, and at most ``MAX_HOT_KEYS`` values come back.
     """
     spark = rows.sparkSession
     hits = rows.where(one_row_in(slice_rows(spark), identity)).groupBy(key.alias("key")).count()

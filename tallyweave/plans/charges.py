@@ -56,8 +56,8 @@ def double_charges(actions: DataFrame, within_seconds: int = 600) -> DataFrame:
         & (F.col("amount") > 0)
         & (F.col("reference") != "")
         & (F.col("payment_id") != "")
-        & F.col("action_date_utc").isNotNull()
     ).select("row_id", "payment_id", *_SAME_CHARGE, epoch_micros("action_date_utc").alias("time"))
+    captures = materialize(captures, "captures").where(F.col("time").isNotNull())
 
     neighbours = {
         "previous": before(running_max(F.struct(*_IN_TIME_ORDER, "payment_id"))),

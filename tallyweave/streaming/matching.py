@@ -95,8 +95,7 @@ def _update_alerts(store: TableStore, watched: DataFrame, postings: DataFrame) -
         if table not in store.tables:
             return []
         contracts = news.select("contract_number").distinct()
-        concerned = lookup(store.read(table), contracts, ["contract_number"], "semi")
-        return [materialize(concerned, table)]
+        return [lookup(store.read(table), contracts, ["contract_number"], "semi")]
 
     to_judge = union_all(
         [watched.withColumn("is_new", F.lit(True)), *stored_on_contracts_of(ALERTS, postings)]
