@@ -28,6 +28,8 @@ def run_query(
     as_of: str | None = None,
 ) -> SavedReport | DataFrame:
     """Run a named query on a data folder, and save its result or show the first rows."""
+    if as_of and "as_of" not in inspect.signature(QUERIES[name]).parameters:
+        raise SystemExit(f"{name} does not depend on a date, so it takes no --as-of")
     rows = QUERIES[name](spark, data_dir, **({"as_of": as_of} if as_of else {}))
     return write_report({name: rows}, output, format) if output else rows
 

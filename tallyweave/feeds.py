@@ -19,6 +19,8 @@ class Feed:
         sheet: Name or position of the workbook sheet; ``None`` for tab-separated text.
         header_row: The sheet row, counted from 1, that holds the headers.
         no_break_headers: Whether headers may be written with no-break spaces.
+        iso_times: The columns that hold times in ISO form.
+        details: The columns that presence matching can do without.
     """
 
     name: str
@@ -26,6 +28,8 @@ class Feed:
     sheet: str | int | None = None
     header_row: int = 1
     no_break_headers: bool = False
+    iso_times: tuple[str, ...] = ()
+    details: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
@@ -53,6 +57,8 @@ GL = Feed(
     sheet=0,
     header_row=24,
     no_break_headers=True,
+    iso_times=("gl_date",),
+    details=("journal_source",),
 )
 CHECKOUT = Feed(
     name="checkout",
@@ -68,6 +74,8 @@ CHECKOUT = Feed(
         "Action Date UTC": "action_date_utc",
     },
     sheet="in",
+    iso_times=("action_date_utc",),
+    details=("action_id", "payment_method_name", "currency_symbol"),
 )
 TXN = Feed(
     name="txn",
@@ -82,6 +90,8 @@ TXN = Feed(
         "Created": "created",
     },
     sheet="CKO Transactions",
+    iso_times=("created",),
+    details=("rrn_auth", "is_way4_posted", "payment_type"),
 )
 CMS = Feed(
     name="cms",

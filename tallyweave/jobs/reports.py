@@ -81,9 +81,15 @@ def run_presence_report(
     output: str,
     format: str = "parquet",
     overviews: bool = False,
+    lenient: bool = False,
 ) -> SavedReport:
-    """Save the presence reconciliation of four raw exports."""
-    build = partial(reports.presence_report, read_exports(spark, inputs), overviews=overviews)
+    """Save the presence reconciliation of four raw exports.
+
+    ``overviews`` adds the tier sizes and source coverage. ``lenient`` accepts exports that lack
+    the columns which only the source reports use.
+    """
+    exports = read_exports(spark, inputs, lenient)
+    build = partial(reports.presence_report, exports, overviews=overviews)
     return save_report(build, output, format)
 
 

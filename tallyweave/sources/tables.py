@@ -2,37 +2,52 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import FEEDS, Exports, Feed, Locations
+from tallyweave.functions.times import parse_timestamp
 from tallyweave.operators.rows import conform_columns, union_all
 from tallyweave.session import run_together
 from tallyweave.sources.folders import scan_exports, scan_tsv
 
+# Further layouts of times, such as "M/d/yyyy H:mm", separated by semicolons.
+TIME_FORMATS_SETTING = "spark.tallyweave.timeFormats"
+
 _EXPORT_SUFFIXES = (".xlsx", ".xlsm", ".txt", ".tsv")
 # Text files beyond this size are split over tasks rather than decoded whole.
 _LARGE_TEXT_BYTES = 256 * 2**20
 
 
-def conform(raw: DataFrame, feed: Feed, source: str | None = None) -> DataFrame:
+def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     """A feed's rows under its column names; raises if ``row_id`` or one of its cells is missing."""
-    return conform_columns(raw, feed.headers, ["row_id", *feed.cells], source or feed.table)
+    return conform_columns(raw, feed.headers, ["row_id", *feed.cells], feed.table)
 
 
-def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, feed: Feed, path: str, lenient: bool = False) -> DataFrame:
     """Read a feed's raw rows from a Parquet table or from its export files.
 
     Raises if the path or a required column is missing, so that a job stops before it writes.
+    ``lenient`` lets the feed's detail columns be missing, and fills them with nulls.
     """
-    return conform(_read_any(spark, feed, path), feed, path)
+    optional = feed.details if lenient else ()
+    needed = replace(feed, headers={h: c for h, c in feed.headers.items() if c not in optional})
+    raw = _read_any(spark, needed, path)
+    raw = conform_columns(raw, feed.headers, ["row_id", *needed.cells], path)
+
+    cells = {name: F.lit(None).cast("string") for name in optional if name not in raw.columns}
+    if formats := spark.conf.get(TIME_FORMATS_SETTING, ""):
+        for name in feed.iso_times:
+            cells[name] = F.coalesce(parse_timestamp(name, formats.split(";")).cast("string"), name)
+    return raw.withColumns(cells) if cells else raw
 
 
-def read_exports(spark: SparkSession, inputs: Locations) -> Exports:
+def read_exports(spark: SparkSession, inputs: Locations, lenient: bool = False) -> Exports:
     """``read_feed`` for all four feeds."""
-    reads = [partial(read_feed, spark, feed, path) for feed, path in zip(FEEDS, inputs)]
+    reads = [partial(read_feed, spark, feed, path, lenient) for feed, path in zip(FEEDS, inputs)]
     return Exports(*run_together(spark, reads))
 
 

@@ -47,9 +47,11 @@ def _land(store: TableStore, files: DataFrame) -> Changes:
         F.when(resent, F.col("first_file_id")).alias("original_file_id"),
         F.when(rejected | resent, 0).otherwise(F.col("row_count")).alias("rows_loaded"),
     )
+    contents = files.select("file_id", "file_bytes")
+    set_aside = judged.where(rejected).drop("row_count").join(contents, "file_id")
     return {
         **{feed.table: append(decoded.raw(feed)) for feed in FEEDS},
         LOAD_LOG: append(log),
-        QUARANTINE: append(judged.where(rejected).drop("row_count")),
+        QUARANTINE: append(set_aside),
         SEEN_CONTENTS: append(verdicts),
     }

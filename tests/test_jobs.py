@@ -8,13 +8,13 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyweave.cli import main
-from tallyweave.feeds import FEEDS, GL
+from tallyweave.feeds import FEEDS, GL, TXN
 from tallyweave.jobs import close, reports
 from tallyweave.operators.rows import MissingColumnsError
 from tallyweave.session import configured
 from tallyweave.sources.commits import CommitLog
 from tallyweave.sources.reports import SavedReport, read_report, write_report
-from tallyweave.sources.tables import load_raw, table_locations
+from tallyweave.sources.tables import TIME_FORMATS_SETTING, load_raw, table_locations
 from tests.support.results import assert_as_stated, bag, rows, stated
 from tests.support.tables import worked_example, write_folder
 from tests.support.workbooks import export_file
@@ -121,6 +121,26 @@ def test_other_input_columns_reach_the_clean_table(spark, example_data, tmp_path
     assert rows(clean, "row_id", "`Cost. Centre`") == [(1, "north"), (3, "north")]
 
 
+def test_presence_can_do_without_the_detail_columns(spark, example_data, tmp_path):
+    source = tmp_path / "processor.xlsx"
+    essentials = [header for header, name in TXN.headers.items() if name not in TXN.details]
+    source.write_bytes(export_file(TXN, worked_example()["txn"], essentials))
+    inputs, output = table_locations(example_data)._replace(txn=str(source)), f"{tmp_path}/out"
+    with pytest.raises(MissingColumnsError, match="RRNAuth"):
+        reports.run_presence_report(spark, inputs, output)
+    saved = reports.run_presence_report(spark, inputs, output, overviews=True, lenient=True)
+    assert_as_stated(saved.read("Summary"), "presence_summary", example_data)
+    assert_as_stated(saved.read("Source_Coverage"), "source_coverage", example_data)
+
+
+def test_exports_may_print_times_in_a_named_layout(spark, tmp_path):
+    cells = ["3/10/2024 2:23", "2024-03-11", "pending"]
+    data = write_folder(tmp_path, txn=[{"created": cell} for cell in cells])
+    with configured(spark, {TIME_FORMATS_SETTING: "dd.MM.yyyy;M/d/yyyy H:mm"}):
+        created = rows(load_raw(spark, data, TXN), "created")
+    assert created == [("2024-03-10 02:23:00",), ("2024-03-11 00:00:00",), ("pending",)]
+
+
 def test_a_close_checks_every_input_before_it_writes(spark, example_data, tmp_path):
     inputs, output = table_locations(example_data), tmp_path / "out"
     spark.read.parquet(inputs.cms).drop("trans_date").write.parquet(f"{tmp_path}/undated")
