@@ -29,10 +29,10 @@ def closed(spark, odd_data, tmp_path_factory):
     return output
 
 
-def as_written(report, table):
+def as_written(report, table, columns):
     """A saved table's rows in the order of its files."""
     files = sorted(Path(report.location(table)).glob("*.parquet"))
-    return [row for file in files for row in pq.read_table(file).to_pylist()]
+    return [row for file in files for row in pq.read_table(file, columns=columns).to_pylist()]
 
 
 @pytest.mark.parametrize(
@@ -76,7 +76,8 @@ def test_saved_tables_hold_their_rows_in_order(
     spark, closed, odd_data, report, table, name, order, only
 ):
     expected = [row for row in stated(name, odd_data) if only.items() <= row.items()]
-    written = as_written(SavedReport(spark, f"{closed}/{report}_report"), table)
+    columns = list({*expected[0], order} - {None})
+    written = as_written(SavedReport(spark, f"{closed}/{report}_report"), table, columns)
     found = [{column: row[column] for column in expected[0]} for row in written]
     assert sorted(map(str, found)) == sorted(map(str, expected))
     if order:
@@ -85,7 +86,7 @@ def test_saved_tables_hold_their_rows_in_order(
 
 
 def test_the_presence_summary_is_saved_in_reading_order(spark, closed):
-    summary = as_written(SavedReport(spark, f"{closed}/presence_report"), "Summary")
+    summary = as_written(SavedReport(spark, f"{closed}/presence_report"), "Summary", ["label"])
     totals = ["CKO Transaction", "CMS Posted", "Checkout", "GL / Account", "Grand Total"]
     assert [row["label"] for row in summary[:7]] == [*totals, "GL vs CMS", "GL vs Transactions"]
 
