@@ -6,10 +6,13 @@ WITH keys AS (
     GROUP BY match_key),
 shortened AS (
     SELECT *, hash(left(plain, cut) || substr(plain, cut + 2)) AS rest
-    FROM (SELECT *, unnest(range(length(plain) + 1)) AS cut FROM keys WHERE plain <> ''))
-SELECT DISTINCT o.match_key AS orphan_key, c.match_key AS candidate_key,
-       o.holders[1] AS orphan_source, damerau_levenshtein(o.plain, c.plain)::INT AS distance
-FROM shortened o
-JOIN shortened c USING (rest)
-WHERE len(o.holders) = 1 AND len(c.holders) > 1 AND NOT list_contains(c.holders, o.holders[1])
-  AND distance <= 1
+    FROM (SELECT *, unnest(range(length(plain) + 1)) AS cut FROM keys WHERE plain <> '')),
+pairs AS MATERIALIZED (
+    SELECT DISTINCT o.match_key AS orphan_key, c.match_key AS candidate_key,
+           o.holders[1] AS orphan_source, o.plain AS typed, c.plain AS meant
+    FROM shortened o
+    JOIN shortened c USING (rest)
+    WHERE len(o.holders) = 1 AND len(c.holders) > 1 AND NOT list_contains(c.holders, o.holders[1]))
+SELECT orphan_key, candidate_key, orphan_source, damerau_levenshtein(typed, meant)::INT AS distance
+FROM pairs
+WHERE distance <= 1
