@@ -20,7 +20,9 @@ def pending_deliveries(
     """Yield a name and a row condition per month of exports that ``store`` lacks, oldest first.
 
     A delivery is named after its last export, so a later run picks up from there even within a
-    month. Tables without rows give a new store one empty delivery, which creates its tables.
+    month. That takes tables which grow in order of ``exported_at``; rows that are loaded out of
+    order must be merged as a delivery of their own. Tables without rows give a new store one empty
+    delivery, which creates its tables.
     """
     for table in tables:
         require_columns(table, ["exported_at"])
