@@ -183,7 +183,8 @@ def fan_out_join(
 
     # This is the join's own shuffle, fixed so that its tasks are not merged by size of input.
     left = left.repartition(shuffle_partitions(left.sparkSession), *cell)
-    joined = left.join(right, cell, "left")
+    # Compressed on disk, a fact table can look small enough to broadcast when it is not.
+    joined = left.join(right.hint("merge"), cell, "left")
     if hot_on_right:
         # A key that is hot on the right has partners, so meeting an empty slice is not a miss.
         joined = joined.where(~hot_on_right.holds_row().eqNullSafe(True) | F.isnotnull(right_id))
