@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.skew import lookup, with_group_stats
-from tallyweave.workspace import materialize
+from tallyweave.workspace import LoopState
 
 _EDGE = ("node", "root")
+_LINKS_PER_TASK = 100_000
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -22,10 +23,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     first, second = map(F.col, edges.columns)
     downward = edges.select(F.greatest(first, second), F.least(first, second)).toDF(*_EDGE)
-    links = materialize(downward.where("node != root").distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
-    return links
+    links = LoopState(downward.where("node != root").distinct(), "links")
+    tasks = links.rows.count() // _LINKS_PER_TASK + 1
+    while not _are_stars(links.rows):
+        for step in (_large_star, _small_star):
+            links.replace(step(links.rows).coalesce(tasks))
+    return links.rows
 
 
 def _large_star(links: DataFrame) -> DataFrame:

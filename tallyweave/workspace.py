@@ -7,7 +7,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -32,23 +32,57 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The copy outlives any executor, and gives the planner a measured size and prunable columns. It
     lasts until the application ends, or until the end of the enclosing ``short_lived_copies``.
     """
-    spark = rows.sparkSession
-    root = _scratch_root(spark)
-    folder, remove = FileSystem(spark, root).new_temporary_folder(root, f"tallyweave-{purpose}")
-    if (cleanup := _step_cleanup.get()) is not None:
-        cleanup.callback(remove)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _copy(rows, purpose)[0]
+
+
+def materialize_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the copies that it made on the way."""
+    with ExitStack() as cleanup:
+        with _collecting_copies(cleanup):
+            rows = build()
+        return materialize(rows, purpose)
+
+
+class LoopState:
+    """The rows that a loop carries from pass to pass. Only their newest copy stays on disk."""
+
+    def __init__(self, rows: DataFrame, purpose: str) -> None:
+        self._purpose = purpose
+        self.rows, self._remove = _copy(rows, purpose)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Materialize ``rows``, which may derive from the current ones, in their place."""
+        remove_previous = self._remove
+        self.rows, self._remove = _copy(rows, self._purpose)
+        remove_previous()
 
 
 @contextmanager
 def short_lived_copies() -> Iterator[None]:
     """Remove the copies made within the block at its end, so that streams do not pile them up."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+    with ExitStack() as cleanup, _collecting_copies(cleanup):
         yield
 
 
+@contextmanager
+def _collecting_copies(cleanup: ExitStack) -> Iterator[None]:
+    enclosing = _step_cleanup.set(cleanup)
+    try:
+        yield
+    finally:
+        _step_cleanup.reset(enclosing)
+
+
+def _copy(rows: DataFrame, purpose: str) -> tuple[DataFrame, Callable[[], None]]:
+    spark = rows.sparkSession
+    root = _scratch_root(spark)
+    folder, remove = FileSystem(spark, root).new_temporary_folder(root, f"tallyweave-{purpose}")
+    if (cleanup := _step_cleanup.get()) is not None:
+        cleanup.callback(remove)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), remove
+
+
 def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
