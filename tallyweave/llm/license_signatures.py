@@ -31,7 +31,7 @@ class Signature(NamedTuple):
     @property
     def keywords(self) -> list[str]:
         """The words that every match contains, the longest first."""
-        outline = self.regex
+        outline = self.regex.replace(" ?", "#")
         while _GROUP.search(outline):
             outline = _GROUP.sub("#", outline)
         words = {word for word in outline.split(" ") if word.isalnum() and "|" not in outline}
@@ -49,8 +49,8 @@ mit                 mit license
 
 # Sentences from the licenses' own texts and standard notices.
 _WORDINGS = """
-0bsd                distribute this software for any purpose with or without fee is hereby granted the
-agpl-3.0            specifically designed to ensure cooperation with the community in the case of network
+0bsd                for any purpose with or without fee is hereby granted the software is provided
+agpl-3.0            ensure cooperation with the community in the case of network
 apache-1.1          this product includes software developed by the apache software foundation
 apache-2.0          terms and conditions for use reproduction and distribution
 apache-2.0          licensed to the apache software foundation asf under one or more contributor
@@ -321,7 +321,9 @@ _GNU_FAMILIES = {
     "gpl": ("general public", ("1.0", "2.0", "3.0")),
     "lgpl": ("(?:lesser|library) general public", ("2.0", "2.1", "3.0")),
 }
-_OR_LATER = "(?:of the licen[sc]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
+_OR_LATER = (
+    "(?:of the licen[sc]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
+)
 _COMMONS_TERMS = {
     "by": "attribution",
     "nc": "non ?commercial",
@@ -359,7 +361,11 @@ def _creative_commons(versions: tuple[str, ...], confidence: float) -> list[Sign
     found = []
     for code in _COMMONS_LICENSES:
         short, name = code.replace("-", " "), " ".join(map(_COMMONS_TERMS.get, code.split("-")))
-        spellings = (f"cc {short}", f"creative commons {name}", f"creativecommons org licenses {short}")
+        spellings = (
+            f"cc {short}",
+            f"creative commons {name}",
+            f"creativecommons org licenses {short}",
+        )
         for version in versions:
             label, number = f"cc-{code}-{version}".rstrip("-"), version.replace(".", " ")
             ending = f" (?:licen[sc]e )?@{number}" if version else ""

@@ -1,8 +1,9 @@
 """Detecting license statements by ordered signature rules. Built-in functions only.
 
 A text is searched only for the signatures whose keywords it has, which for most texts is none. The
-matches become intervals of words. An interval inside another gives way to it, so that "CC BY" is not
-reported within "CC BY-NC 4.0". Of the rest, one that overlaps a match of higher priority goes too.
+matches become intervals of words. An interval inside another gives way to it, so that "CC BY" is
+not reported within "CC BY-NC 4.0". Of the rest, one that overlaps a match of higher priority goes
+too.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ _RULES_TYPE = (
 def find_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """One row per license statement: its ``label``, ``first_word``, ``last_word``, ``confidence``.
 
-    Words are runs of ASCII letters and digits and of anything beyond ASCII. They are compared without
-    case and numbered from 0. Earlier ``signatures`` have the higher priority. Null and empty texts
-    have no statements, and repeated rows count once.
+    Words are runs of ASCII letters and digits and of anything beyond ASCII. They are compared
+    without case and numbered from 0. Earlier ``signatures`` have the higher priority. Null and
+    empty texts have no statements, and repeated rows count once.
     """
     stated = _detections(_scanned(docs, signatures)).where("stands")
     return stated.select("document.doc_id", "label", "first_word", "last_word", "confidence")
@@ -40,10 +41,11 @@ def find_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """For every row of ``docs``: its number of words and a summary of its license statements.
 
-    ``n_base`` counts the places of base phrases, suppressed or not. ``first_word`` and ``last_word``
-    are their smallest and largest start, else null, and ``base_labels`` their labels. ``labels`` has
-    those of ``find_licenses`` as well. Both are sorted and joined by commas. ``score`` is the highest
-    confidence, or 0 if nothing is found, as in a null or empty text. Repeated rows get equal results.
+    ``n_base`` counts the places of base phrases, suppressed or not. ``first_word`` and
+    ``last_word`` are their smallest and largest start, else null, and ``base_labels`` their labels.
+    ``labels`` has those of ``find_licenses`` as well. Both are sorted and joined by commas.
+    ``score`` is the highest confidence, or 0 if nothing is found, as in a null or empty text.
+    Repeated rows get equal results.
     """
     scanned = materialize(_scanned(docs, signatures), "license-matches")
     base, label, start = F.col("base"), F.col("label"), F.col("first_word")
@@ -55,7 +57,9 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
             F.count_if(base).alias("n_base"),
             F.min(F.when(base, start)).alias("first_word"),
             F.max(F.when(base, start)).alias("last_word"),
-            F.array_join(F.sort_array(F.collect_set(F.when(base, label))), ",").alias("base_labels"),
+            F.array_join(
+                F.sort_array(F.collect_set(F.when(base, label))), ","
+            ).alias("base_labels"),
             F.array_join(F.sort_array(F.collect_set(label)), ",").alias("labels"),
             F.max("confidence").alias("score"),
         )
@@ -77,7 +81,12 @@ def _scanned(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
         {
             "keywords": each.keywords,
             "regex": f" (?:{each.regex})(?= )",
-            "about": {"rank": rank, "label": each.label, "confidence": each.confidence, "base": each.base},
+            "about": {
+                "rank": rank,
+                "label": each.label,
+                "confidence": each.confidence,
+                "base": each.base,
+            },
         }
         for rank, each in enumerate(signatures)
     ]
@@ -90,7 +99,9 @@ def _scanned(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
 
     def search(rule: Column) -> Column:
         runs = F.split(F.regexp_replace(spaced, rule["regex"], F.lit(";$0;")), ";")
-        lengths = F.transform(runs, lambda run: F.octet_length(run) - F.octet_length(F.replace(run, F.lit(" "))))
+        lengths = F.transform(
+            runs, lambda run: F.octet_length(run) - F.octet_length(F.replace(run, F.lit(" ")))
+        )
         return F.struct(rule["about"].alias("about"), lengths.alias("runs"))
 
     gated = F.filter(_constant(rules, _RULES_TYPE), is_open)
@@ -126,7 +137,7 @@ def _detections(scanned: DataFrame) -> DataFrame:
     is_outer = F.coalesce(reach < last, F.lit(True))
     intervals = intervals.where("run % 2 = 1").withColumn("is_outer", is_outer).drop("run", "words")
 
-    # Each word goes to the best outer match that covers it. A match stands if it gets all its words.
+    # Each word goes to the best outer match on it. A match stands if it gets all its words.
     winner = F.min(F.when(F.col("is_outer"), rank)).over(Window.partitionBy("document", "word"))
     return (
         intervals.withColumn("word", F.explode(F.sequence(first, last)))
