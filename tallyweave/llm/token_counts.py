@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from string import punctuation
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +75,9 @@ def count_document_tokens(blocks: DataFrame, separator: int, dtype: str = "<u2")
     marks = F.array_prepend(separators, F.coalesce("separator_before", F.lit(-1)))
     has_tail = (F.col("end_token") == file_end) & (F.element_at(marks, -1) + 1 < file_end)
     ends = F.when(has_tail, F.array_append(separators, file_end)).otherwise(separators)
-    spans = F.posexplode(F.arrays_zip(marks.alias("mark"), ends.alias("end"))).alias("place", "span")
+    spans = F.posexplode(
+        F.arrays_zip(marks.alias("mark"), ends.alias("end"))
+    ).alias("place", "span")
     mark, end = F.col("span.mark"), F.col("span.end")
     return (
         stitched.select("file", "docs_before", "file_end", spans)
@@ -103,7 +107,7 @@ def _read_ranges(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, first_token in zip(*batch.to_pydict().values()):
-            store, path = pa.fs.FileSystem.from_uri(file)
+            store, path = FileSystem.from_uri(quote(file, safe=punctuation))
             with store.open_input_file(path) as source:
                 content = source.read_at(block_tokens * width, first_token * width)
             yield _block(file, first_token, content)
