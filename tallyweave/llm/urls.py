@@ -1,4 +1,4 @@
-"""Allowing and blocking URLs: by a curated list, and beyond it by rules mined from labelled URLs."""
+"""Allowing and blocking URLs: by a curated list, and beyond it by rules mined from labels."""
 
 from __future__ import annotations
 
@@ -32,16 +32,18 @@ class ListRule(NamedTuple):
 def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with its ``host``, ``path``, ``rule`` and ``verdict``.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and the
-    path from there to ``?`` or ``#``. Both are empty for a null URL and one without ``://``. Of the
-    rules that fit, the longest wins, and of equally long ones that with the longer host. Rule and
-    verdict are null if none fits.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and
+    the path from there to ``?`` or ``#``. Both are empty for a null URL and one without ``://``. Of
+    the rules that fit, the longest wins, and of equally long ones that with the longer host. Rule
+    and verdict are null if none fits.
     """
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     located = pages.select(
         "page_id",
         "url",
-        F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower()).alias("host"),
+        F.translate(
+            F.regexp_extract(url, _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower()
+        ).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
 
@@ -64,19 +66,30 @@ def mine_rules(
     ``min_confidence`` of those that have its tokens, and beat every rule that lacks one of its
     tokens. Rows with a null are ignored, and a repeated URL counts once per verdict.
 
-    A URL takes part with the ``basket`` frequent tokens that say most about the verdict. That bounds
-    the number of combinations, which doubles with each token of a much-used URL template.
+    A URL is mined with the ``basket`` frequent tokens that say most about the verdict. That bounds
+    the number of combinations, which doubles with each token of a much-used URL template. Support
+    and confidence are then counted again on all tokens.
     """
 
     def mine() -> DataFrame:
-        examples = labelled.select("url", "verdict").dropna().distinct()
-        examples = materialize(examples.select(url_tokens("url").alias("tokens"), "verdict"), "urls")
-        total = examples.count()
+        distinct = labelled.select("url", "verdict").dropna().distinct()
+        examples = distinct.select(url_tokens("url"), "verdict").toDF("present", "label")
+        examples = materialize(examples, "urls")
+        total, tasks = examples.count(), shuffle_partitions(labelled.sparkSession)
         frequent = _frequent_tokens(examples, min_support * total)
-        miner = FPGrowth(minSupport=min_support, numPartitions=shuffle_partitions(labelled.sparkSession))
         baskets = materialize(_baskets(examples, frequent, basket), "baskets")
-        itemsets = miner.fit(baskets).freqItemsets if total else baskets.withColumn("freq", F.lit(0))
-        return _confident_rules(materialize(itemsets, "itemsets"), total, min_confidence)
+        itemsets = baskets.withColumn("freq", F.lit(0))
+        if total:
+            miner = FPGrowth(minSupport=min_support, numPartitions=tasks)
+            itemsets = materialize(miner.fit(baskets).freqItemsets, "itemsets")
+        proposed = materialize(_confident_rules(itemsets, min_confidence), "url-rules")
+        agreeing = F.count_if(F.col("label") == F.col("verdict"))
+        return (
+            _matches(examples, proposed)
+            .groupBy(*proposed.columns)
+            .agg((agreeing / total).alias("support"), (agreeing / F.count("*")).alias("confidence"))
+            .where(F.col("confidence") >= min_confidence)
+        )
 
     return materialize_result(mine, "url-rules")
 
@@ -115,11 +128,11 @@ def url_tokens(url: str) -> Column:
 
 
 def _frequent_tokens(examples: DataFrame, min_count: float) -> DataFrame:
-    """The tokens that can be part of a rule, with how far each one's blocked share is from usual."""
-    is_blocked = (F.col("verdict") == BLOCK).cast("double")
+    """The tokens that can be part of a rule, with how unusual their blocked share is."""
+    is_blocked = (F.col("label") == BLOCK).cast("double")
     (usual,) = examples.agg(F.avg(is_blocked)).first()
     return (
-        examples.select(F.explode("tokens").alias("token"), "verdict")
+        examples.select(F.explode("present").alias("token"), "label")
         .groupBy("token")
         .agg(F.count("*").alias("uses"), F.abs(F.avg(is_blocked) - F.lit(usual)).alias("telling"))
         .where(F.col("uses") >= min_count)
@@ -129,15 +142,15 @@ def _frequent_tokens(examples: DataFrame, min_count: float) -> DataFrame:
 def _baskets(examples: DataFrame, frequent: DataFrame, basket: int) -> DataFrame:
     """Each example's most telling tokens and its verdict, as the ``items`` of one transaction.
 
-    There are at most the mean number of tokens over the support threshold of frequent tokens, however
-    many URLs there are. FP-growth holds the same list on every machine.
+    There are at most the mean number of tokens over the support threshold of frequent tokens,
+    however many URLs there are. FP-growth holds the same list on every machine.
     """
     ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    chosen = F.slice(F.array_intersect(frequent.agg(ranked).scalar(), "tokens"), 1, basket)
-    return examples.select(F.array_append(chosen, F.col("verdict")).alias("items"))
+    chosen = F.slice(F.array_intersect(frequent.agg(ranked).scalar(), "present"), 1, basket)
+    return examples.select(F.array_append(chosen, F.col("label")).alias("items"))
 
 
-def _confident_rules(itemsets: DataFrame, total: int, min_confidence: float) -> DataFrame:
+def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     verdicts = F.lit([ALLOW, BLOCK])
     sets = itemsets.select(
         F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
@@ -148,16 +161,11 @@ def _confident_rules(itemsets: DataFrame, total: int, min_confidence: float) ->
     rules = (
         sets.where(F.isnotnull("verdict"))
         .join(covered, "tokens")
-        .select(
-            "tokens",
-            "verdict",
-            (F.col("freq") / total).alias("support"),
-            (F.col("freq") / F.col("covered")).alias("confidence"),
-        )
+        .select("tokens", "verdict", (F.col("freq") / F.col("covered")).alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
     )
     token_uses = covered.where(F.size("tokens") == 1).select(F.col("tokens")[0], "covered")
-    shorter = rules.select("tokens", "verdict", "confidence").toDF("rest", "verdict", "to_beat")
+    shorter = rules.toDF("rest", "verdict", "to_beat")
     return (
         rules.withColumn("token", F.explode("tokens"))
         .withColumn("rest", F.array_remove("tokens", F.col("token")))
@@ -166,19 +174,21 @@ def _confident_rules(itemsets: DataFrame, total: int, min_confidence: float) ->
         .groupBy(*rules.columns)
         .agg(F.max("to_beat").alias("to_beat"), F.min(F.struct("uses", "token")).alias("rarest"))
         .where(F.coalesce(F.col("confidence") > F.col("to_beat"), F.lit(True)))
-        .select(*rules.columns, F.col("rarest.token").alias("rarest_token"))
+        .select("tokens", "verdict", F.col("rarest.token").alias("rarest_token"))
     )
 
 
-def _best_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """Look each URL's tokens up in an index that lists every rule under its rarest token."""
-    index = F.broadcast(mined) if mined.count() <= MAX_BROADCAST_RULES else mined
-    rank = (-F.col("confidence"), -F.col("support"), "tokens", "verdict", "confidence")
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look the tokens ``present`` up in an index that lists every rule under its rarest token."""
+    index = F.broadcast(rules) if rules.count() <= MAX_BROADCAST_RULES else rules
     return (
-        urls.withColumn("present", url_tokens("url"))
-        .withColumn("rarest_token", F.explode("present"))
+        urls.withColumn("rarest_token", F.explode("present"))
         .join(index, "rarest_token")
         .where(F.size(F.array_except("tokens", "present")) == 0)
-        .groupBy("url")
-        .agg(F.min(F.struct(*rank)).alias("best"))
     )
+
+
+def _best_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    rank = (-F.col("confidence"), -F.col("support"), "tokens", "verdict", "confidence")
+    matches = _matches(urls.withColumn("present", url_tokens("url")), mined)
+    return matches.groupBy("url").agg(F.min(F.struct(*rank)).alias("best"))
