@@ -146,13 +146,17 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     def rejected() -> DataFrame:
         return _judged(docs, rules, ()).where(F.isnotnull("rejected_by")).select("document")
 
-    return keyed_rows(docs).join(settled(docs, rejected, "junk"), "document", "anti").select("row.*")
+    return keyed_rows(docs).join(
+        settled(docs, rejected, "junk"), "document", "anti"
+    ).select("row.*")
 
 
 def _judged(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]) -> DataFrame:
     counts = "".join(f"{name} long, " for name in report)
     cascade = partial(_run_cascade, order_rules(docs, rules, report), report)
-    return map_texts(keyed_texts(docs), cascade, f"document {DOCUMENT_TYPE}, {counts}rejected_by string")
+    return map_texts(
+        keyed_texts(docs), cascade, f"document {DOCUMENT_TYPE}, {counts}rejected_by string"
+    )
 
 
 def _run_cascade(
