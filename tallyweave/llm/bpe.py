@@ -52,13 +52,17 @@ def encode_documents(
     shared = settled(docs, partial(_shared_chunks, texts, chunk_chars), "shared-chunks")
     sharers = shared.select("document.text_hash").distinct()
     may_share = broadcast_bloom_filter(sharers, F.col("text_hash"))
-    sharing = map_texts(texts, partial(_sharing, may_share), f"document {DOCUMENT_TYPE}, text string")
+    sharing = map_texts(
+        texts, partial(_sharing, may_share), f"document {DOCUMENT_TYPE}, text string"
+    )
     reused = settled(docs, partial(_reused_chunks, sharing, shared, codec), "encoded-chunks")
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
     with_chunks = sharing.join(reused, "document", "left")
     assembled = map_texts(with_chunks, partial(_assemble, codec, round_trip), schema)
-    return assembled.union(map_texts(texts, partial(_encode_others, may_share, codec, round_trip), schema))
+    return assembled.union(
+        map_texts(texts, partial(_encode_others, may_share, codec, round_trip), schema)
+    )
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -166,7 +170,9 @@ def _result(
     codec: Codec, round_trip: bool, rows: pa.RecordBatch, packed: list[bytes]
 ) -> dict[str, object]:
     offsets = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
-    ids = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), ID_TYPE))
+    ids = pa.ListArray.from_arrays(
+        offsets.astype(np.int32), np.frombuffer(b"".join(packed), ID_TYPE)
+    )
     columns = {"doc_id": rows["document"].field("doc_id"), "ids": ids}
     return {**columns, "decoded": codec.decode(ids)} if round_trip else columns
 
@@ -174,4 +180,6 @@ def _result(
 def _decode(codec: Broadcast[Codec], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(batch, batch["ids"].value_lengths().fill_null(0), _IDS_AT_ONCE):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "text": codec.value.decode(rows["ids"])})
+            yield pa.record_batch(
+                {"doc_id": rows["doc_id"], "text": codec.value.decode(rows["ids"])}
+            )

@@ -67,7 +67,7 @@ def map_texts(
 
 
 def bounded_slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the ``sizes`` of a slice's rows, its first aside, stay under ``limit``."""
+    """Cut a batch so that each slice's ``sizes``, its first aside, sum to under ``limit``."""
     ends = np.cumsum(sizes.to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
     for start, stop in pairwise([*starts.tolist(), batch.num_rows]):

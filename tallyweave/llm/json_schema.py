@@ -1,4 +1,4 @@
-"""Validating JSON values against a JSON Schema, by compiling the schema into a column expression."""
+"""Validating JSON values against a JSON Schema, by compiling it into a column expression."""
 
 from __future__ import annotations
 
@@ -67,7 +67,9 @@ def _violations(value: Column, schema: Schema, path: str, placeholder: str | Non
     none = F.array().cast("array<string>")
     if "items" in schema:
         each = F.transform(
-            _elements(value), lambda item: _violations(item, schema["items"], f"{path}[]", placeholder)
+            _elements(value), lambda item: _violations(
+                item, schema["items"], f"{path}[]", placeholder
+            )
         )
         found.append(F.coalesce(F.flatten(each), none))
     is_known = ~text.rlike(placeholder) if placeholder else value.isNotNull()

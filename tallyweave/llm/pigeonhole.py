@@ -2,7 +2,8 @@
 
 Cut the bits into ``blocks`` blocks. Fingerprints that differ in ``radius`` bits or fewer are equal
 in all but ``radius`` of the blocks. So there is one table for each choice of the equal blocks, and
-their bits are its bucket key. See Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007).
+their bits are its bucket key. See Manku et al., "Detecting Near-Duplicates for Web Crawling"
+(2007).
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each page's URL. The list's verdicts are the labels that rules are mined from."""
+    """A verdict on each page's URL. The list's verdicts are the labels for mining rules."""
     pages = load(spark, data_dir, "pages")
     return urls.judge_urls(pages, URL_LIST, urls.mine_rules(urls.apply_list(pages, URL_LIST)))
 
@@ -70,7 +70,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    encoded = bpe.encode_documents(load(spark, data_dir, "documents"), tokenizer_file(), round_trip=True)
+    encoded = bpe.encode_documents(
+        load(spark, data_dir, "documents"), tokenizer_file(), round_trip=True
+    )
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

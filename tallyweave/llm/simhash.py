@@ -71,7 +71,9 @@ def drop_near_duplicates(
     return kept.withColumn("listing", listing).where("listing = 1").select("row.*")
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Links between distinct values of ``fingerprint`` that connect all those within ``radius``."""
     masks = _masks(fingerprints.count(), radius)
     members = fingerprints.select("fingerprint", buckets("fingerprint", masks))

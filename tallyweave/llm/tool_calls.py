@@ -31,18 +31,18 @@ _TEXT, _CALLED, _ANSWERED = "text", "call", "result"
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per message: a turn's text, a call or a result, at its ``position`` from 0.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, and ``tools`` the JSON Schema of each
-    tool's arguments. A turn's text comes first. Its calls follow in waves, each call after all that
-    it depends on, and each wave is followed by its results, wherever they were logged. If an id is
-    used again, its second call gets its second result, and so on.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, and ``tools`` the JSON Schema of
+    each tool's arguments. A turn's text comes first. Its calls follow in waves, each call after all
+    that it depends on, and each wave is followed by its results, wherever they were logged. If an
+    id is used again, its second call gets its second result, and so on.
 
     ``message`` is JSON with sorted keys, no spaces and plain numbers. Nothing faulty is dropped:
     ``problems`` lists the schema violations of a call and any of ``malformed``, ``unknown_tool``,
     ``unanswered``, ``unknown_dependency``, ``cyclic_dependency`` and, for a result, ``orphan``.
 
     Rows equal in all four columns are one turn. Turns with the same number are ordered by a hash of
-    their content, and a null number comes first. A null text is empty, a null role stays null in the
-    message, and the rows without a ``conv_id`` form one conversation.
+    their content, and a null number comes first. A null text is empty, a null role stays null in
+    the message, and the rows without a ``conv_id`` form one conversation.
     """
     messages = settled(turns, lambda: _messages(turns, tools), "messages")
     earlier = {"position": before(running_count(F.lit(True)))}
@@ -52,13 +52,15 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 
 def transcripts(messages: DataFrame, part_messages: int = 256) -> DataFrame:
-    """Join linked messages into one JSON ``transcript`` per conversation, and say if it ``is_clean``.
+    """Join linked messages into one JSON ``transcript`` per conversation.
 
-    A conversation of more than ``part_messages`` messages continues in further rows, by ``part``.
+    It ``is_clean`` if no message has a problem. A conversation of more than ``part_messages``
+    messages continues in further rows, by ``part``.
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "message")))["message"]
     transcript = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
-    return messages.groupBy("conv_id", F.floor(F.col("position") / part_messages).alias("part")).agg(
+    part = F.floor(F.col("position") / part_messages).alias("part")
+    return messages.groupBy("conv_id", part).agg(
         transcript.alias("transcript"), F.every(F.size("problems") == 0).alias("is_clean")
     )
 
@@ -128,7 +130,9 @@ def _waves(calls: Column) -> Column:
             )
             return F.struct(waves.alias("waves"), F.array_contains(waves, wave).alias("moved"))
 
-        waiting = F.zip_with(calls, state["waves"], lambda c, known: F.when(known.isNull(), c["call_id"]))
+        waiting = F.zip_with(
+            calls, state["waves"], lambda c, known: F.when(known.isNull(), c["call_id"])
+        )
         # Passing the pending ids through a one-element array computes them once per wave.
         released = F.transform(F.array(F.array_compact(waiting)), release)[0]
         return F.when(state["moved"], released).otherwise(state)
@@ -180,7 +184,9 @@ def _with_unknown_dependencies(calls: DataFrame) -> DataFrame:
 
 def _text_messages(turns: DataFrame) -> DataFrame:
     has_calls = F.col("role").eqNullSafe("assistant") & F.col("text").contains("<tool_call>")
-    content = F.when(has_calls, _stripped(F.regexp_replace("text", _CALL, ""))).otherwise(F.col("text"))
+    content = F.when(
+        has_calls, _stripped(F.regexp_replace("text", _CALL, ""))
+    ).otherwise(F.col("text"))
     return turns.where(~has_calls | (content != "")).select(
         "conv_id",
         _slot(F.col("said"), F.lit(0), False, F.lit(0)),
@@ -192,7 +198,9 @@ def _text_messages(turns: DataFrame) -> DataFrame:
 
 
 def _call_messages(linked: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    calls = linked.where(F.isnotnull("call")).select("call.*", F.isnull("result").alias("unanswered"))
+    calls = linked.where(F.isnotnull("call")).select(
+        "call.*", F.isnull("result").alias("unanswered")
+    )
     tool, arguments = F.col("tool"), F.col("parsed")
     is_malformed = F.isnull("call_id") | tool.isNull()
     problems = {
@@ -207,7 +215,9 @@ def _call_messages(linked: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         for name, schema in tools.items()
     )
     call = F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), tool.alias("name"))
-    shown = F.when(is_malformed, F.col("block").cast("variant")).otherwise(F.to_variant_object(call))
+    shown = F.when(
+        is_malformed, F.col("block").cast("variant")
+    ).otherwise(F.to_variant_object(call))
     return calls.withColumn("parsed", F.try_parse_json("arguments")).select(
         "conv_id",
         _slot(F.col("said"), F.col("wave"), False, F.col("index")),
@@ -232,7 +242,9 @@ def _result_messages(linked: DataFrame) -> DataFrame:
         call_id,
         "call.tool",
         _problems({"malformed": call_id.isNull(), "orphan": call.isNull()}).alias("problems"),
-        _canonical(role=F.lit("tool"), content=F.try_parse_json("result.content"), tool_call_id=call_id),
+        _canonical(
+            role=F.lit("tool"), content=F.try_parse_json("result.content"), tool_call_id=call_id
+        ),
     )
 
 

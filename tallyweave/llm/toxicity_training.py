@@ -56,7 +56,9 @@ def train_toxicity(
             return _lexicon(counts.where(F.col("fold") != fold), totals.tolist(), max_lexicon)
 
         spark = docs.sparkSession
-        *of_folds, whole = run_together(spark, [partial(lexicon_without, f) for f in range(_FOLDS + 1)])
+        *of_folds, whole = run_together(
+            spark, [partial(lexicon_without, f) for f in range(_FOLDS + 1)]
+        )
         scan = partial(_scan_unseen, share(spark, of_folds))
         unseen = map_texts(examples, scan, f"toxic boolean, n_words long, segments {SEGMENTS_TYPE}")
         unseen = materialize(unseen, "segments")
@@ -87,7 +89,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
 
 def _word_counts(examples: DataFrame) -> DataFrame:
     """For each word and fold, the documents of each class that hold it, and its uses in them."""
-    counted = map_texts(examples, _count_words, "word string, fold int, toxic boolean, docs long, uses long")
+    counted = map_texts(
+        examples, _count_words, "word string, fold int, toxic boolean, docs long, uses long"
+    )
     toxic = F.col("toxic")
     return counted.groupBy("word", "fold").agg(
         *(
@@ -114,7 +118,9 @@ def _lexicon(counts: DataFrame, totals: list[int], max_lexicon: int) -> Lexicon:
     marked = (
         counts.groupBy("word")
         .agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))
-        .withColumns({"gain": log_odds, "deviance": deviance(toxic, share) + deviance(clean, 1 - share)})
+        .withColumns(
+            {"gain": log_odds, "deviance": deviance(toxic, share) + deviance(clean, 1 - share)}
+        )
         .where((F.col("gain") >= _MIN_LOG_ODDS) & (F.col("deviance") >= _MIN_DEVIANCE))
         .orderBy(F.desc("deviance"), "word")
         .limit(max_lexicon)
@@ -180,7 +186,13 @@ def _count_words(rows: pa.RecordBatch) -> dict[str, object]:
         .aggregate([("uses", "count"), ("uses", "sum")])
     )
     code, fold, toxic, docs, uses = (column.combine_chunks() for column in counts.columns)
-    return {"word": words.vocabulary.take(code), "fold": fold, "toxic": toxic, "docs": docs, "uses": uses}
+    return {
+        "word": words.vocabulary.take(code),
+        "fold": fold,
+        "toxic": toxic,
+        "docs": docs,
+        "uses": uses,
+    }
 
 
 def _scan_unseen(lexicons: Broadcast[list[Lexicon]], rows: pa.RecordBatch) -> dict[str, object]:
