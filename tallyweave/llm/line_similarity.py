@@ -1,13 +1,16 @@
-"""SimHash and edit similarity of lines, as column expressions."""
+"""SimHash and edit similarity of lines, in built-in functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FINGERPRINT_BITS = 63
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+_RUN, _NARROW_ONES = 7, sum(1 << bit for bit in range(0, FINGERPRINT_BITS, 3))
+_WIDE_BITS, _STRIDE = 30, 33
+_WIDE_ONES = 1 + (1 << _STRIDE)
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
 
 
@@ -17,10 +20,34 @@ def word_hashes(line: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def simhash(hashes: Column) -> Column:
-    """The low 63 bits that are set in over half of ``hashes``, which should be a plain column."""
-    narrow = (F.when(F.size(hashes) < 2**width, _majority(hashes, width)) for width in (7, 9, 21))
-    return F.coalesce(*narrow, _majority(hashes, FINGERPRINT_BITS))
+def with_simhash(rows: DataFrame, hashes: str) -> DataFrame:
+    """Replace an array of ``hashes`` by the ``fingerprint``: the low 63 bits set in over half.
+
+    Rows without hashes go, and equal rows may be merged. Votes are counted in generated code, many
+    counters to a long: first of seven hashes in counters of 3 bits, then of all in counters of 30.
+    """
+    keys = [name for name in rows.columns if name != hashes]
+    size, start = F.size(hashes), F.col("start")
+    starts = F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_RUN))))
+    members = {f"hash_{n}": F.coalesce(F.get(hashes, start + n), F.lit(0)) for n in range(_RUN)}
+    narrow = {
+        f"run_{bit}": sum(F.shiftright(member, bit).bitwiseAND(_NARROW_ONES) for member in members)
+        for bit in range(3)
+    }
+    runs = rows.withColumn("start", starts).withColumns(members).withColumns(narrow)
+
+    # Each counter starts where just over half the votes carry into its top bit.
+    votes = F.sum(F.least(size - start, F.lit(_RUN)))
+    head_start = (2 ** (_WIDE_BITS - 1) - 1 - F.shiftright(votes, 1)) * _WIDE_ONES
+
+    def majority(bit: int) -> Column:
+        counted = F.shiftright(f"run_{bit % 3}", bit - bit % 3).bitwiseAND(_RUN * _WIDE_ONES)
+        won = F.shiftright(F.sum(counted) + head_start, _WIDE_BITS - 1).bitwiseAND(_WIDE_ONES)
+        return F.shiftleft(won, bit)
+
+    # Tasks are kept apart, so that not even a row repeated all over a table fills its counters.
+    grouped = runs.withColumn("task", F.spark_partition_id()).groupBy(*keys, "task")
+    return grouped.agg(sum(map(majority, range(_STRIDE))).alias("fingerprint")).drop("task")
 
 
 def edit_similar(first: Column, second: Column, similarity: float) -> Column:
@@ -30,7 +57,8 @@ def edit_similar(first: Column, second: Column, similarity: float) -> Column:
     edits in one place. The others are spelled with a character per word and measured in full; there
     two different words pass for equal about once in a million times.
     """
-    shorter, longer = F.least(F.size(first), F.size(second)), F.greatest(F.size(first), F.size(second))
+    sizes = (F.size(first), F.size(second))
+    shorter, longer = F.least(*sizes), F.greatest(*sizes)
     allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
     from_left = _equal_places(first, second)
     from_right = _equal_places(F.reverse(first), F.reverse(second))
@@ -44,25 +72,6 @@ def edit_similar(first: Column, second: Column, similarity: float) -> Column:
     )
 
 
-def _majority(hashes: Column, width: int) -> Column:
-    """Count the votes on several bits at once, in counters of ``width`` bits packed into a long.
-
-    Each counter starts where just over half the votes carry into its top bit. Pass ``shift`` counts
-    the bits ``shift``, ``shift + width`` and so on.
-    """
-    ones = F.lit(sum(1 << bit for bit in range(0, FINGERPRINT_BITS, width))).cast("long")
-    start = (2 ** (width - 1) - 1 - F.shiftright(F.size(hashes), 1)) * ones
-
-    def with_pass(fingerprint: Column, shift: Column) -> Column:
-        def with_votes(counters: Column, value: Column) -> Column:
-            return counters + F.call_function("shiftright", value, shift).bitwiseAND(ones)
-
-        won = F.shiftright(F.aggregate(hashes, start, with_votes), width - 1).bitwiseAND(ones)
-        return fingerprint.bitwiseOR(F.call_function("shiftleft", won, shift))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), F.lit(0).cast("long"), with_pass)
-
-
 def _equal_places(first: Column, second: Column) -> Column:
     return F.zip_with(first, second, lambda one, other: one.eqNullSafe(other))
 

@@ -1,29 +1,39 @@
 """Removing lines that repeat across a corpus, exactly or nearly. Built-in functions only.
 
 A line is read as its words: runs of letters, marks and digits, in lower case. Its fingerprint is a
-63-bit SimHash of its distinct words. Two lines are linked if their fingerprints meet in a pigeonhole
-bucket, differ in few bits, and few word edits turn one into the other. Of each connected group the
-first occurrence stays.
+63-bit SimHash of its distinct words. Two lines are linked if their fingerprints meet in a
+pigeonhole bucket, differ in few bits, and few word edits turn one into the other. Of each connected
+group the first occurrence stays.
 
-Exact copies collapse before anything is paired. Each line is then verified against one likely
-partner, and only the candidates that still lie in different groups after that are verified as well.
-That gives the groups of all links, while a cloud of near copies costs one check per line.
+Exact copies collapse before anything is paired. Each line is then verified against the leaders of
+its buckets, and only the candidates that still lie in different groups after that are paired at
+all. That gives the groups of all links, while a cloud of near copies costs a few checks per line.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm.corpus import keyed_rows, keyed_texts, settled
-from tallyweave.llm.line_similarity import FINGERPRINT_BITS, WORD, edit_similar, simhash, word_hashes
+from tallyweave.llm.line_similarity import (
+    FINGERPRINT_BITS,
+    WORD,
+    edit_similar,
+    with_simhash,
+    word_hashes,
+)
+from tallyweave.llm.membership import possibly_among
 from tallyweave.llm.pigeonhole import buckets, table_masks
 from tallyweave.operators.components import component_roots
-from tallyweave.operators.skew import lookup
-from tallyweave.workspace import materialize
+from tallyweave.operators.skew import find_hot_keys, with_group_stats
+from tallyweave.workspace import materialize, materialize_result
+
+# What makes a line a likely partner: how often its fingerprint occurs, then how often it does.
+_STANDING = ("weight", "copies", "line", "fingerprint")
 
 
 @dataclass(frozen=True)
@@ -43,7 +53,7 @@ class LineMatching:
 
 
 def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The ``doc_id`` and ``line_no``, from 0, of every line that ``remove_duplicate_lines`` drops."""
+    """The ``doc_id`` and ``line_no``, from 0, of each line that ``remove_duplicate_lines`` cuts."""
     removed = settled(docs, partial(_removals, docs, matching), "duplicate-lines")
     return removed.select("document.doc_id", F.explode("removed").alias("line_no"))
 
@@ -88,108 +98,135 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     A distinct ``line`` is named by the place of its first occurrence, so the smallest line of a
     group is the occurrence that stays.
     """
-    texts, content = keyed_texts(docs), ["fingerprint", "line_hash"]
-    occurrences = materialize(_occurrences(texts), "line-occurrences")
-    lines = occurrences.groupBy(*content).agg(
-        F.min("place").alias("line"), F.count("*").alias("copies")
-    )
-    lines = materialize(lines, "lines")
-    near = materialize(_near_fingerprints(lines, matching), "near-fingerprints")
-    suspects = materialize(_with_words(lines.join(near, "fingerprint", "semi"), texts), "suspects")
-
-    roots = component_roots(_verified(_likely_pairs(suspects, near), suspects, matching))
-    bridges = _verified(_pairs_across_groups(suspects, near, roots), suspects, matching)
-    bridges = materialize(bridges, "bridges")
+    texts = keyed_texts(docs)
+    occurrences = materialize_result(partial(_occurrences, texts), "line-occurrences")
+    crowded = materialize(_crowded_buckets(occurrences.where("is_first"), matching), "buckets")
+    suspects = materialize(_suspects(occurrences, crowded, texts), "suspects")
+
+    likely = _likely_pairs(suspects, crowded, matching)
+    roots = component_roots(_verified(likely, suspects, matching))
+    remaining = _pairs_across_groups(suspects, crowded, roots, matching)
+    bridges = materialize(_verified(remaining, suspects, matching), "bridges")
     if not bridges.isEmpty():
         roots = roots.union(component_roots(bridges))
 
-    copies = lookup(occurrences, lines.where("copies > 1"), content, "inner", ["place"])
-    later_copies = copies.where(F.col("place") != F.col("line")).select("place")
-    return (
-        later_copies.union(roots.select("node"))
-        .groupBy("place.document")
-        .agg(F.collect_set("place.line_no").alias("removed"))
-    )
+    later = occurrences.where("not is_first")
+    copies = later.where("is_mixed").join(suspects, F.col("place") == F.col("line"), "anti")
+    places = later.where("not is_mixed").union(copies).select("place").union(roots.select("node"))
+    return places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("removed"))
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    return (
-        lines.where(F.col("text").rlike(WORD))
+    """Each line that has words. Its fingerprint ``is_mixed`` if different lines share it."""
+    place, line_hash = F.col("place"), F.col("line_hash")
+    lines = (
+        texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .withColumn("words", word_hashes(F.col("text")))
-        .withColumn("features", F.array_distinct("words"))
-        .select(
-            F.struct("document", "line_no").alias("place"),
-            simhash(F.col("features")).alias("fingerprint"),
-            F.xxhash64("words").alias("line_hash"),
-        )
+        .select("document.*", "line_no", F.xxhash64("words"), F.array_distinct("words"))
+        .toDF("doc_id", "text_hash", "line_no", "line_hash", "features")
+    )
+    placed = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no").alias("place")
+    marked = with_simhash(lines, "features").select(placed, line_hash, "fingerprint")
+    stats = {
+        "first": F.min(place),
+        "weight": F.count("*"),
+        "lowest": F.min(line_hash),
+        "highest": F.max(line_hash),
+    }
+    return with_group_stats(materialize(marked, "lines"), ["fingerprint"], stats, ["place"]).select(
+        *marked.columns,
+        "weight",
+        (place == F.col("first")).alias("is_first"),
+        (F.col("lowest") != F.col("highest")).alias("is_mixed"),
     )
 
 
-def _near_fingerprints(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``fingerprint`` with every ``neighbour``, and with itself if it has several lines."""
-    distinct = lines.groupBy("fingerprint").count()
+def _crowded_buckets(firsts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``bucket`` in which a ``fingerprint`` meets a close one, or has several lines itself."""
     masks = table_masks(FINGERPRINT_BITS, matching.blocks, matching.radius)
-    members = distinct.select("fingerprint", buckets("fingerprint", masks))
-    own, other = F.col("fingerprint"), F.col("neighbour")
-    is_close = (own < other) & (F.bit_count(own.bitwiseXOR(other)) <= matching.max_bits)
-    met = lookup(members, members.toDF("neighbour", "bucket"), ["bucket"], "inner", ["fingerprint"])
-    pairs = met.where(is_close).select(own, other).distinct()
-    mirrored = pairs.select(F.stack(F.lit(2), own, other, other, own))
-    return mirrored.union(distinct.where("count > 1").select(own, own)).toDF(*pairs.columns)
-
-
-def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Read the few lines that need verifying back from their documents."""
-    wanted = F.collect_list(F.struct("line", "fingerprint", "copies")).alias("wanted")
-    by_document = lines.groupBy("line.document").agg(wanted)
+    members, mixed = (
+        rows.select("fingerprint", buckets("fingerprint", masks))
+        for rows in (firsts, firsts.where("is_mixed"))
+    )
+    is_other = F.col("fingerprint") != F.col("neighbour")
+    met = _meet(members, members.toDF("neighbour", "its_bucket"), is_other, "semi", matching)
+    return met.union(mixed).distinct()
+
+
+def _suspects(occurrences: DataFrame, crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct lines that need verifying, with their ``words`` read back from the documents."""
+    lines = (
+        possibly_among(occurrences, crowded, F.col("fingerprint"))
+        .groupBy("fingerprint", "weight", "line_hash")
+        .agg(F.min("place").alias("line"), F.count("*").alias("copies"))
+        .join(crowded, "fingerprint", "semi")
+    )
+    wanted = F.collect_list(F.struct(*_STANDING)).alias("wanted")
+    by_document = materialize(lines.groupBy("line.document").agg(wanted), "wanted-lines")
 
-    def with_text(line: Column) -> Column:
-        return line.withField("text", F.col("lines")[line["line"]["line_no"]])
+    def with_words(line: Column) -> Column:
+        return line.withField("words", word_hashes(F.col("lines")[line["line"]["line_no"]]))
 
     return (
-        texts.join(by_document, "document")
+        possibly_among(texts, by_document, F.col("document.text_hash"))
+        .dropDuplicates(["document"])
+        .join(by_document, "document")
+        # As a generator the text is split once, and not again for each wanted line.
         .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-        .select(F.inline(F.transform("wanted", with_text)))
-        .distinct()
-        .select("line", "fingerprint", "copies", word_hashes(F.col("text")).alias("words"))
+        .select(F.inline(F.transform("wanted", with_words)))
     )
 
 
-def _likely_pairs(suspects: DataFrame, near: DataFrame) -> DataFrame:
-    """Pair each line with the commonest of its fingerprint, and that with the commonest nearby."""
-    commonest = F.max(F.struct("copies", "line"))["line"].alias("head")
-    heads = suspects.groupBy("fingerprint").agg(F.sum("copies").alias("weight"), commonest)
-    heads = materialize(heads, "heads")
-    within = suspects.join(heads, "fingerprint").select("line", "head")
-    beside = (
-        near.where("fingerprint != neighbour")
-        .join(heads.withColumnRenamed("fingerprint", "neighbour"), "neighbour")
-        .groupBy("fingerprint")
-        .agg(F.max(F.struct("weight", "head"))["head"].alias("partner"))
-        .join(heads, "fingerprint")
-        .select("head", "partner")
+def _likely_pairs(suspects: DataFrame, crowded: DataFrame, matching: LineMatching) -> DataFrame:
+    """Pair each line with the commonest line of each of its buckets, if that is close."""
+    members = materialize(suspects.drop("words").join(crowded, "fingerprint"), "members")
+    leader = {"leader": F.max(F.struct(*_STANDING))}
+    return (
+        with_group_stats(members, ["bucket"], leader, ["line"])
+        .withColumn("neighbour", F.col("leader.fingerprint"))
+        .where(_are_close(matching) & (F.col("line") != F.col("leader.line")))
+        .select("line", F.col("leader.line").alias("partner"))
+        .distinct()
+        .withColumns({"from": F.col("line"), "to": F.col("partner")})
     )
-    pairs = within.union(beside).where("line != head")
-    return pairs.select("line", "head", "line", "head").toDF("line", "partner", "from", "to")
 
 
-def _pairs_across_groups(suspects: DataFrame, near: DataFrame, roots: DataFrame) -> DataFrame:
-    """Every pair of lines with near fingerprints that the links so far do not connect."""
+def _pairs_across_groups(
+    suspects: DataFrame, crowded: DataFrame, roots: DataFrame, matching: LineMatching
+) -> DataFrame:
+    """Every pair of close lines in a bucket that the links so far do not connect."""
     members = suspects.join(roots.toDF("line", "root"), "line", "left")
     members = members.select("fingerprint", F.coalesce("root", "line").alias("from"), "line")
     members = materialize(members, "members")
-    groups = members.select("fingerprint", "from").distinct()
-    apart = (
-        near.join(groups, "fingerprint")
-        .join(groups.toDF("neighbour", "to"), "neighbour")
-        .where(F.col("from") < F.col("to"))
-    )
-    return apart.join(members, ["fingerprint", "from"]).join(
-        members.toDF("neighbour", "to", "partner"), ["neighbour", "to"]
+    groups = members.select("fingerprint", "from").distinct().join(crowded, "fingerprint")
+    groups = materialize(groups, "groups")
+    facing = groups.toDF("neighbour", "to", "its_bucket")
+    return (
+        _meet(groups, facing, F.col("from") < F.col("to"), "inner", matching)
+        .select("fingerprint", "from", "neighbour", "to")
+        .distinct()
+        .join(members, ["fingerprint", "from"])
+        .join(members.toDF("neighbour", "to", "partner"), ["neighbour", "to"])
     )
 
 
+def _meet(
+    members: DataFrame, facing: DataFrame, condition: Column, how: str, matching: LineMatching
+) -> DataFrame:
+    """Join close fingerprints within their buckets. A hot bucket's members are dealt over tasks."""
+    hot = find_hot_keys(members, F.col("bucket"), ["fingerprint"])
+    meets = [F.col("bucket") == F.col("its_bucket"), _are_close(matching), condition]
+    if not hot:
+        return members.join(facing, meets, how)
+    dealt = members.withColumn("slice", hot.own_slice(["fingerprint"]))
+    copied = facing.withColumn("its_slice", replace(hot, key=F.col("its_bucket")).every_slice())
+    return dealt.join(copied, [*meets, F.col("slice") == F.col("its_slice")], how).drop("slice")
+
+
+def _are_close(matching: LineMatching) -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("neighbour"))) <= matching.max_bits
+
+
 def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """The link ``from``, ``to`` of each pair whose ``line`` and ``partner`` are similar."""
     words = suspects.select("line", "words")
