@@ -15,9 +15,17 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._path(path))
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
-        if not self._fs.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 

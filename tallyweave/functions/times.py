@@ -7,6 +7,7 @@ built from casts and subtraction on ``timestamp_ntz``, which do not.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,17 +30,37 @@ _ISO_TIME = (
 # day/month/year hour:minute, as in 23/08/24 2:23. The second branch consumes any other text.
 _DAY_FIRST_TIME = r"(?s)\A(?:(\d\d?)/(\d\d?)/(\d\d) (\d\d?:\d\d?)|.*)\z"
 _FIRST_YEAR_OF_1900S = "69"
+_DATE_FIELDS = {
+    "yyyy": r"((?!0000)\d{4})",
+    **dict.fromkeys(("MM", "dd"), r"(\d\d)"),
+    **dict.fromkeys(("M", "d"), r"(\d\d?)"),
+}
 
 
 def parse_timestamp(column: Column | str, formats: Sequence[str] = ()) -> Column:
     """The cell as an ISO time, or else by the first of ``formats`` that fits, or else null."""
-    text = as_column(column).cast("string")
-    iso = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    others = [
-        F.when(F.try_to_timestamp(text, layout).isNotNull(), F.to_timestamp_ntz(text, layout))
-        for layout in map(F.lit, formats)
-    ]
-    return F.coalesce(iso, *others)
+    iso = F.regexp_extract(as_column(column).cast("string"), _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return F.coalesce(iso, *(parse_layout(column, layout) for layout in formats))
+
+
+def parse_layout(column: Column | str, layout: str) -> Column:
+    """The whole trimmed cell as a real time in ``layout``, or null.
+
+    A date in digits, such as ``d/M/yyyy``, may be followed by a space and ``H:mm`` or ``H:mm:ss``.
+    Any other layout is a Spark datetime pattern.
+    """
+    text, pieces = strip_text(column), re.split(r"([A-Za-z]+)", layout)
+    fields = pieces[1::2]
+    initials = [field[0] for field in fields]
+    if sorted(initials) != sorted("yMd") or not _DATE_FIELDS.keys() >= set(fields):
+        pattern = F.lit(layout)
+        fits = F.try_to_timestamp(text, pattern).isNotNull()
+        return F.when(fits, F.to_timestamp_ntz(text, pattern))
+    day = "".join(_DATE_FIELDS.get(piece, re.escape(piece)) for piece in pieces)
+    # The second branch consumes any other text.
+    whole = rf"(?s)\A(?:{day}( \d\d?:\d\d(?::\d\d)?)?|.*)\z"
+    year_first = "-".join(f"${initials.index(initial) + 1}" for initial in "yMd")
+    return F.regexp_replace(text, whole, f"{year_first}$4").try_cast("timestamp_ntz")
 
 
 def parse_day_first(column: Column | str) -> Column:

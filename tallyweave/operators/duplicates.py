@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.operators.rows import with_derived
 from tallyweave.operators.skew import ROW_ID, with_group_stats
 
 
@@ -24,5 +25,5 @@ def dedup_keep_first(
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of a repeated key, the first included, with the key's ``occurrences``."""
-    counted = with_group_stats(rows, keys, {"occurrences": F.count("*")})
-    return counted.where(F.col("occurrences") > 1)
+    repeated = with_group_stats(rows, keys, {"_copies": F.count("*")}).where("_copies > 1")
+    return with_derived(repeated, {"occurrences": F.col("_copies")}).drop("_copies")

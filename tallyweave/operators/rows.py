@@ -56,6 +56,18 @@ def conform_columns(
     return conformed
 
 
+def with_derived(rows: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+    """Add new columns. An exported column that has one of their names stays, with a number."""
+    taken = {name.lower() for name in (*derived, *rows.columns)}
+    columns = []
+    for position, name in enumerate(rows.columns, start=1):
+        if name.lower() in map(str.lower, derived):
+            while name.lower() in taken:
+                name = f"{name}_{position}"
+        columns.append(name)
+    return (rows if columns == rows.columns else rows.toDF(*columns)).withColumns(dict(derived))
+
+
 def has_any_cell(cells: Iterable[str]) -> Column:
     """Whether any of the named columns is not null."""
     return reduce(operator.or_, (quoted(cell).isNotNull() for cell in cells))

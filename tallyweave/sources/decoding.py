@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import re
-import zipfile
-import zlib
 from collections.abc import Collection, Iterator, Mapping
 from itertools import islice
-from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 
@@ -25,18 +22,7 @@ Records = Iterator[tuple[int, dict[int, str]]]
 
 _ROWS_PER_BATCH = 10_000
 # A quoted part, whatever follows it, and the tab or line end that closes the field.
-_TSV_FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"?)?([^\t\n]*?)(\t|\r?\n|\Z)')
-# What the zip, XML and text decoders raise on bytes that are not what they claim to be.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+_TSV_FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"?)?([^\t\n]*?)(\t|\r?\n|\r?\Z)')
 
 
 def decode_batches(
@@ -57,7 +43,10 @@ def decode_batches(
                     verdict, rows = _decode(file, content, feed, missing_words, schema)
             except MissingSheetError:
                 verdict = {"status": MISSING_SHEET}
-            except _DAMAGE:
+            except MemoryError:
+                raise
+            except Exception:
+                # Damaged bytes make the zip, XML and text decoders raise errors of every kind.
                 verdict = {"status": UNREADABLE}
             yield from rows
             yield pa.RecordBatch.from_pylist([{"row_count": 0, **file, **verdict}], schema)
@@ -66,7 +55,7 @@ def decode_batches(
 def tsv_records(content: bytes) -> Records:
     """Yield each record's number and its fields by position. Empty lines are not records."""
     number, fields = 0, []
-    for field in _TSV_FIELD.finditer(content.decode("utf-8-sig")):
+    for field in _TSV_FIELD.finditer(content.decode("utf-8-sig").removesuffix("\n")):
         enclosed, bare, end = field.groups()
         if fields or field[0] != end or end == "\t":
             fields.append(enclosed.replace('""', '"') + bare if enclosed else bare)
@@ -87,7 +76,7 @@ def _decode(
     positions: dict[str, int] = {}
 
     def data_rows() -> Iterator[dict]:
-        origin = {"file_id": file["file_id"], "feed": file["feed"]}
+        origin = {name: file.get(name) for name in ("file_id", "exported_at", "feed")}
         for number, stored in records:
             filled = {at: text for at, text in stored.items() if text not in missing_words}
             if number == feed.header_row:

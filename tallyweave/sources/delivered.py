@@ -25,6 +25,7 @@ from tallyweave.operators.skew import lookup
 from tallyweave.session import shuffle_partitions
 from tallyweave.sources import decoding, xlsx
 from tallyweave.sources.decoding import OK
+from tallyweave.sources.time_layouts import with_iso_times
 from tallyweave.workspace import materialize
 
 # Whole cells that stand for a missing value in a file: the defaults of pandas' readers.
@@ -57,6 +58,7 @@ _DECODED = """
     status string, missing_columns array<string>, available_columns array<string>, row_count bigint,
     line_number bigint, cells map<string, string>
 """
+_ORIGIN = ("exported_at", "file_id", "line_number")
 _LINES_PER_FILE = 10**10
 
 # The decoders travel with the tasks, so executors need no copy of this package.
@@ -79,7 +81,7 @@ class DecodedFiles:
         header_lists = ("missing_columns", "available_columns")
         listed = {name: F.array_join(name, "|") for name in header_lists}
         verdicts = self.decoded.where(F.col("status").isNotNull())
-        return verdicts.drop("line_number", "cells").withColumns(listed)
+        return verdicts.drop("exported_at", "line_number", "cells").withColumns(listed)
 
     def rejected(self) -> DataFrame:
         """The verdicts of the files that cannot be used."""
@@ -91,19 +93,26 @@ class DecodedFiles:
 
     def rows(self, feed: Feed, other_headers: Sequence[str] = ()) -> DataFrame:
         """A feed's cells as text, with the ``file_id`` and ``line_number`` they came from."""
-        names = {**feed.headers, **{header: header for header in other_headers}}
-        cells = [F.col("cells")[header].alias(name) for header, name in names.items()]
-        is_row = (F.col("feed") == feed.name) & F.col("line_number").isNotNull()
-        return self.decoded.where(is_row).select("file_id", "line_number", *cells)
+        return self._select(feed, other_headers, ["file_id", "line_number"])
 
     def raw(self, feed: Feed, other_headers: Sequence[str] = ()) -> DataFrame:
-        """``rows`` with a ``row_id`` in file order: the file id, then ten digits for the line."""
+        """``rows`` with a ``row_id`` in file order, and ``exported_at`` if the files had one.
+
+        The id is the file's, then ten digits for the line.
+        """
         row_id = F.col("file_id").cast("decimal(20,0)") * _LINES_PER_FILE + F.col("line_number")
-        return self.rows(feed, other_headers).select(row_id.alias("row_id"), "*")
+        origin = [name for name in _ORIGIN if name in self.decoded.columns]
+        return self._select(feed, other_headers, [row_id.alias("row_id"), *origin])
 
     def exports(self) -> Exports:
-        """The raw rows of all four feeds."""
-        return Exports(*map(self.raw, FEEDS))
+        """The raw rows of all four feeds, with their times read by the configured layouts."""
+        return Exports(*(with_iso_times(self.raw(feed), feed) for feed in FEEDS))
+
+    def _select(self, feed: Feed, other_headers: Sequence[str], leading: list) -> DataFrame:
+        names = {**feed.headers, **{header: header for header in other_headers}}
+        cells = [F.col("cells")[header].alias(name) for header, name in names.items()]
+        is_row = (F.col("feed") == feed.name) & F.col("line_number").isNotNull()
+        return self.decoded.where(is_row).select(*leading, *cells)
 
 
 def read_delivered(spark: SparkSession, path: str) -> DataFrame:
@@ -117,20 +126,27 @@ def decode_files(
     files: DataFrame,
     feeds: Iterable[Feed] = FEEDS,
     na_values: Collection[str] = MISSING_VALUE_WORDS,
+    chosen: DataFrame | None = None,
 ) -> DecodedFiles:
     """Decode files in parallel, binding columns by header name in each file.
 
-    Files are first spread over all tasks: moving their bytes is cheap next to decoding them.
+    Files are first spread over all tasks: moving their bytes is cheap next to decoding them. If
+    some of ``first_copies`` are ``chosen``, the same move picks those out.
     """
-    schema = StructType.fromDDL(_DECODED)
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_id")
+    if chosen is None:
+        spread = with_digest(spread)
+    else:
+        spread = spread.join(chosen.select("file_id", "digest").hint("shuffle_hash"), "file_id")
+    arrival = [field for field in files.schema if field.name == "exported_at"]
+    schema = StructType([*StructType.fromDDL(_DECODED), *arrival])
     decode = partial(
         decoding.decode_batches,
         feeds={feed.name: feed for feed in feeds},
         na_values=na_values,
         schema=to_arrow_schema(schema),
     )
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_id")
-    named = with_digest(spread).select("file_id", "file_name", *CONTENT_KEY, "file_bytes")
+    named = spread.select("digest", *(name for name in FILE_COLUMNS if name in files.columns))
     return DecodedFiles(named.mapInArrow(decode, schema))
 
 
@@ -151,6 +167,7 @@ def with_digest(files: DataFrame) -> DataFrame:
     return files.withColumn("digest", or_empty(F.sha2("file_bytes", 256)))
 
 
-def drop_resent(files: DataFrame) -> DataFrame:
-    """Keep the first to arrive of the files that are equal in feed and bytes."""
-    return dedup_keep_first(with_digest(files), CONTENT_KEY, ["file_id"])
+def first_copies(files: DataFrame) -> DataFrame:
+    """The id, feed and digest of the first to arrive of the files equal in feed and bytes."""
+    digests = with_digest(files).select("file_id", *CONTENT_KEY)
+    return dedup_keep_first(digests, CONTENT_KEY, ["file_id"])

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyweave.feeds import GL, Feed
 from tallyweave.operators.ordered import running_count, scan_groups
-from tallyweave.operators.rows import MissingColumnsError, quoted
+from tallyweave.operators.rows import MissingColumnsError
 from tallyweave.sources.decoding import MISSING_COLUMNS
+from tallyweave.sources.delimited import decode_text_files
 from tallyweave.sources.delivered import MISSING_VALUE_WORDS, DecodedFiles, decode_files
 from tallyweave.workspace import materialize
 
@@ -37,14 +38,18 @@ def scan_exports(
     """Decode every file under ``path`` as ``feed``, and stop if one of them is unusable.
 
     ``keep_others`` also returns the columns that the feed does not name, under their headers.
+    Like all of Spark's readers it passes over files of no bytes.
     """
-    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
-    numbering = {"file_id": running_count(F.lit(True))}
-    ids = scan_groups(files.select("file_name"), [], ["file_name"], numbering, ["file_name"])
-    numbered = files.join(materialize(ids, "file-ids"), "file_name").select(
-        "file_id", "file_name", F.lit(feed.name).alias("feed"), F.col("content").alias("file_bytes")
-    )
-    decoded = decode_files(numbered, [feed], na_values).saved()
+    files = spark.read.format("binaryFile").load(path)
+    files = files.withColumn("file_name", F.col("_metadata.file_path"))
+    names, numbering = files.select("file_name"), {"file_id": running_count(F.lit(True))}
+    ids = materialize(scan_groups(names, [], ["file_name"], numbering, ["file_name"]), "file-ids")
+    if feed.sheet is None:
+        decoded = decode_text_files(path, ids, feed, na_values)
+    else:
+        numbered = files.withColumnRenamed("content", "file_bytes").join(ids, "file_name")
+        numbered = numbered.withColumn("feed", F.lit(feed.name))
+        decoded = decode_files(numbered, [feed], na_values).saved()
     _stop_at_unusable_file(decoded)
     return decoded.raw(feed, _other_headers(decoded, feed) if keep_others else ())
 
@@ -78,29 +83,10 @@ def scan_text_ids(spark: SparkSession, path: str, columns: Columns, sheet: str |
 
 
 def scan_tsv(
-    spark: SparkSession,
-    path: str,
-    na_values: Collection[str] = MISSING_VALUE_WORDS,
-    multi_line: bool = False,
+    spark: SparkSession, path: str, na_values: Collection[str] = MISSING_VALUE_WORDS
 ) -> DataFrame:
-    """Read tab-separated files of one layout and of any size with Spark's own reader.
-
-    Large files are split over tasks, unless ``multi_line`` says that fields hold line ends.
-    """
-    text = spark.read.csv(
-        path, sep="\t", header=True, escape='"', enforceSchema=False, multiLine=multi_line
-    )
-    place = F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
-    cells = [
-        F.when(~quoted(name).isin("", *na_values), quoted(name)).alias(name)
-        for name in text.columns
-    ]
-    # Generated ids hold only for one reading, so they are written down before anything uses them.
-    return materialize(text.select(place.alias("row_id"), *cells), "text-rows")
+    """Read tab-separated files of any size under their own headers, splitting them over tasks."""
+    return scan_exports(spark, path, Feed("text", {}), na_values)
 
 
 def _workbook_layout(columns: Columns, sheet: str | int, header_row: int) -> Feed:

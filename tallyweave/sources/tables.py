@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -9,17 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import FEEDS, Exports, Feed, Locations
-from tallyweave.functions.times import parse_timestamp
 from tallyweave.operators.rows import conform_columns, union_all
 from tallyweave.session import run_together
-from tallyweave.sources.folders import scan_exports, scan_tsv
-
-# Further layouts of times, such as "M/d/yyyy H:mm", separated by semicolons.
-TIME_FORMATS_SETTING = "spark.tallyweave.timeFormats"
+from tallyweave.sources.folders import scan_exports
+from tallyweave.sources.time_layouts import with_iso_times
 
 _EXPORT_SUFFIXES = (".xlsx", ".xlsm", ".txt", ".tsv")
-# Text files beyond this size are split over tasks rather than decoded whole.
-_LARGE_TEXT_BYTES = 256 * 2**20
 
 
 def conform(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -27,22 +23,26 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     return conform_columns(raw, feed.headers, ["row_id", *feed.cells], feed.table)
 
 
-def read_feed(spark: SparkSession, feed: Feed, path: str, lenient: bool = False) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    feed: Feed,
+    path: str,
+    lenient: bool = False,
+    only_files: Sequence[str] | None = None,
+) -> DataFrame:
     """Read a feed's raw rows from a Parquet table or from its export files.
 
     Raises if the path or a required column is missing, so that a job stops before it writes.
     ``lenient`` lets the feed's detail columns be missing, and fills them with nulls.
+    ``only_files`` are the URIs of those files of a Parquet table that need to be read.
     """
     optional = feed.details if lenient else ()
     needed = replace(feed, headers={h: c for h, c in feed.headers.items() if c not in optional})
-    raw = _read_any(spark, needed, path)
+    raw = _read_any(spark, needed, path, only_files)
     raw = conform_columns(raw, feed.headers, ["row_id", *needed.cells], path)
 
     cells = {name: F.lit(None).cast("string") for name in optional if name not in raw.columns}
-    if formats := spark.conf.get(TIME_FORMATS_SETTING, ""):
-        for name in feed.iso_times:
-            cells[name] = F.coalesce(parse_timestamp(name, formats.split(";")).cast("string"), name)
-    return raw.withColumns(cells) if cells else raw
+    return with_iso_times(raw.withColumns(cells) if cells else raw, feed)
 
 
 def read_exports(spark: SparkSession, inputs: Locations, lenient: bool = False) -> Exports:
@@ -54,7 +54,7 @@ def read_exports(spark: SparkSession, inputs: Locations, lenient: bool = False)
 def fingerprint(spark: SparkSession, inputs: Locations) -> str:
     """A text that changes when an input file is added, removed or rewritten. Reads no content."""
     listings = [
-        _listing(spark, path).select(
+        list_files(spark, path).select(
             F.xxhash64(F.lit(feed.name), "path", "length", "modificationTime").alias("mark")
         )
         for feed, path in zip(FEEDS, inputs)
@@ -63,6 +63,11 @@ def fingerprint(spark: SparkSession, inputs: Locations) -> str:
     return f"{count} files, {marks}"
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of an input's files."""
+    return spark.read.format("binaryFile").load(path).drop("content")
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table."""
     return f"{data_dir}/{table}.parquet"
@@ -83,17 +88,11 @@ def load_exports(spark: SparkSession, data_dir: str) -> Exports:
     return read_exports(spark, table_locations(data_dir))
 
 
-def _read_any(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    if path.endswith(".parquet"):
-        return spark.read.parquet(path)
+def _read_any(
+    spark: SparkSession, feed: Feed, path: str, only_files: Sequence[str] | None
+) -> DataFrame:
     is_export = F.lower(F.regexp_extract("path", r"\.\w+$", 0)).isin(*_EXPORT_SUFFIXES)
-    (largest,) = _listing(spark, path).where(is_export).agg(F.max("length")).first()
-    if largest is None:
-        return spark.read.parquet(path)
-    if feed.sheet is None and largest > _LARGE_TEXT_BYTES:
-        return scan_tsv(spark, path)
-    return scan_exports(spark, path, feed)
-
-
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).drop("content")
+    if not path.endswith(".parquet") and not list_files(spark, path).where(is_export).isEmpty():
+        return scan_exports(spark, path, feed)
+    rows = spark.read.parquet(path)
+    return rows if only_files is None else rows.where(F.col("_metadata.file_path").isin(only_files))

@@ -26,6 +26,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/tallyweave-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed at the end of the block."""
+    folder, remove = _new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as read back.
 
@@ -75,14 +85,18 @@ def _collecting_copies(cleanup: ExitStack) -> Iterator[None]:
 
 def _copy(rows: DataFrame, purpose: str) -> tuple[DataFrame, Callable[[], None]]:
     spark = rows.sparkSession
-    root = _scratch_root(spark)
-    folder, remove = FileSystem(spark, root).new_temporary_folder(root, f"tallyweave-{purpose}")
+    folder, remove = _new_folder(spark, purpose)
     if (cleanup := _step_cleanup.get()) is not None:
         cleanup.callback(remove)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), remove
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
+    root = _scratch_root(spark)
+    return FileSystem(spark, root).new_temporary_folder(root, f"tallyweave-{purpose}")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

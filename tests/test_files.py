@@ -1,22 +1,28 @@
 """Decoding export files. All of them, sound or damaged, are made up here."""
 
+import io
 import random
+import zipfile
 from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyweave.feeds import CHECKOUT, CMS, FEEDS, GL, TXN
+from tallyweave.feeds import CHECKOUT, CMS, FEEDS, GL, TXN, Locations
 from tallyweave.jobs import intake, queries
+from tallyweave.jobs.close import run_close
 from tallyweave.operators.rows import MissingColumnsError
 from tallyweave.session import configured
 from tallyweave.sources import folders
 from tallyweave.sources.decoding import tsv_records
+from tallyweave.sources.store import TableStore
 from tallyweave.sources.tables import read_feed
+from tallyweave.sources.time_layouts import TIME_FORMATS_SETTING
 from tallyweave.sources.xlsx import sheet_rows
+from tallyweave.streaming import landing
 from tests.support.results import assert_as_stated, rows
-from tests.support.tables import odd_rows, worked_example, write_folder
+from tests.support.tables import deliver, files_table, odd_rows, worked_example, write_folder
 from tests.support.workbooks import Xml, export_file, workbook
 
 SCANS = (
@@ -152,17 +158,34 @@ def test_every_file_gets_the_first_verdict_that_applies(spark, tmp_path):
     assert quarantined == [case[:3] for case in cases if case[2] != "ok"]
 
 
-def test_no_damage_stops_the_check(spark, tmp_path):
+def repacked(content, method):
+    target = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(target, "w", method) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+    return target.getvalue()
+
+
+def test_no_damage_stops_the_check_or_the_stream(spark, tmp_path):
     pick, sound = random.Random(5), export_file(TXN, worked_example()["txn"])
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    packings = [repacked(sound, method) for method in methods]
 
     def damaged():
-        content = bytearray(sound)
+        content = bytearray(pick.choice(packings))
         for _ in range(3):
-            content[-pick.randrange(1, 600)] = pick.randrange(256)
+            content[-pick.randrange(1, pick.choice([600, len(content)]))] = pick.randrange(256)
         return "txn", bytes(content)
 
-    data = write_folder(tmp_path, files=[damaged() for _ in range(2000)])
-    assert queries.export_file_check(spark, data).count() == 2000
+    huge_row = workbook({TXN.sheet: {1: list(TXN.headers), 10**30: ["x"]}})
+    files = [("txn", huge_row), ("txn", sound), *(damaged() for _ in range(2000))]
+    data = write_folder(tmp_path, files=files)
+    checked = dict(rows(queries.export_file_check(spark, data), "file_id", "status"))
+    assert len(checked) == 2002 and (checked[1], checked[2]) == ("unreadable", "ok")
+
+    deliver(tmp_path / "inbox", files_table(files[:200]))
+    landing.start_export_landing(spark, f"{data}/inbox", f"{data}/landed").awaitTermination()
+    assert TableStore(spark, f"{data}/landed").read(landing.LOAD_LOG).count() == 200
 
 
 def test_the_check_and_the_scans_agree_on_delivered_files(spark, medium_data):
@@ -204,11 +227,54 @@ def test_a_folder_scan_stops_at_an_unusable_file(spark, tmp_path):
         read_feed(spark, TXN, str(tmp_path))
 
 
+@pytest.mark.parametrize("split_bytes", [150, 2**27])
+def test_text_reads_alike_however_it_is_split(spark, tmp_path, split_bytes):
+    pick, expected = random.Random(6), []
+    marks = ["a", "é", "NA", " ", '"', '"', '""', "\t", "\t", "\n", "\n", "\r\n", "\r"]
+    for file_id in range(1, 13):
+        headers = pick.sample([*CMS.headers, '"Desk\nNo."', "TRANS_TYPE ", ""], 7)
+        body = "".join(pick.choices(marks, k=pick.choice([0, 9, 900, 900])))
+        content = ("\ufeff\n" + "\t".join(headers) + "\r\n" + body).encode()
+        (tmp_path / f"{file_id:02} of 12.txt").write_bytes(content)
+        places = [list(map(str.strip, headers)).index(header) + 1 for header in CMS.headers]
+        for number, fields in list(tsv_records(content))[1:]:
+            cells = [None if fields.get(at) in ("", "NA") else fields.get(at) for at in places]
+            expected += [(file_id, number, *cells)] * any(cells)
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        raw = read_feed(spark, CMS, str(tmp_path))
+    assert rows(raw.orderBy("row_id"), "file_id", "line_number", *CMS.cells) == expected
+    assert raw.columns[-1] == "Desk\nNo." and len(expected) > 100
+
+
 def test_a_large_text_file_keeps_its_order_over_splits(spark, tmp_path):
     body = "".join(f'{n}\t"1,""{n}"""\tN/A\t\r\n' for n in range(3000))
     (tmp_path / "postings.txt").write_bytes(f"{CMS_HEADER}\r\n\r\n{body}".encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
         text = folders.scan_tsv(spark, str(tmp_path))
-    assert text.select("row_id.file_block_start").distinct().count() > 5
     expected = [(str(n), f'1,"{n}"', None, None) for n in range(3000)]
-    assert rows(text.orderBy("row_id").drop("row_id")) == expected
+    assert rows(text.orderBy("row_id"), *CMS.headers) == expected
+
+
+def test_a_garbled_text_file_is_refused(spark, tmp_path):
+    (tmp_path / "postings.txt").write_bytes(CMS_HEADER.encode() + b"\nkey\xff")
+    with pytest.raises(folders.UnusableExportError, match="postings.txt: unreadable"):
+        read_feed(spark, CMS, str(tmp_path))
+
+
+def test_the_close_runs_on_workbooks_and_split_text_and_follows_the_layouts(spark, tmp_path):
+    tables, paths = worked_example(), []
+    tables["cms"] *= 200
+    tables["txn"][1]["created"] = "30.08.2024"
+    for feed in FEEDS:
+        paths.append(tmp_path / f"{feed.name}.{'txt' if feed is CMS else 'xlsx'}")
+        paths[-1].write_bytes(export_file(feed, tables[feed.name]))
+
+    for layouts, dated_days in (("", 1), ("dd.MM.yyyy", 2)):
+        settings = {"spark.sql.files.maxPartitionBytes": "4000", TIME_FORMATS_SETTING: layouts}
+        with configured(spark, settings):
+            saved = run_close(spark, Locations(*map(str, paths)), f"{tmp_path}/close")
+        sizes = {(report, table): size for report, table, size in rows(saved)}
+        assert sizes["cms_report", "Clean_Data"] == 400
+        assert sizes["presence_report", "All_Clean_Data"] == 408
+        assert sizes["transaction_report", "Daily_Summary"] == dated_days

@@ -14,7 +14,8 @@ from tallyweave.operators.rows import MissingColumnsError
 from tallyweave.session import configured
 from tallyweave.sources.commits import CommitLog
 from tallyweave.sources.reports import SavedReport, read_report, write_report
-from tallyweave.sources.tables import TIME_FORMATS_SETTING, load_raw, table_locations
+from tallyweave.sources.tables import load_raw, table_locations
+from tallyweave.sources.time_layouts import TIME_FORMATS_SETTING
 from tests.support.results import assert_as_stated, bag, rows, stated
 from tests.support.tables import worked_example, write_folder
 from tests.support.workbooks import export_file
