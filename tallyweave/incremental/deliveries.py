@@ -1,41 +1,81 @@
-"""Cutting a history of exports into monthly deliveries, to load or catch up a stored table."""
+"""Finding the rows that a stored table has not taken in yet, and merging them in deliveries.
+
+The store remembers, per feed, the files that it has read and the ids of the rows that it has
+merged. So feeds may land in any order and at any time, only new and rewritten files are read, and
+no row counts twice. A ``row_id`` must keep naming the same row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.times import wall_clock
+from tallyweave.feeds import Feed
+from tallyweave.functions.times import month_text
 from tallyweave.operators.rows import require_columns, union_all
-from tallyweave.sources.store import TableStore
+from tallyweave.session import run_together
+from tallyweave.sources.store import Changes, TableStore, append
+from tallyweave.sources.tables import list_files, read_feed
+
+MERGED_FILES = "merged_files"
+MERGED_ROWS = "merged_rows"
 
-_UNTIL = "exported until "
 
+class _News(NamedTuple):
+    feed: Feed
+    files: DataFrame
+    rows: DataFrame
 
-def pending_deliveries(
-    store: TableStore, tables: Sequence[DataFrame]
-) -> Iterator[tuple[str, Column]]:
-    """Yield a name and a row condition per month of exports that ``store`` lacks, oldest first.
 
-    A delivery is named after its last export, so a later run picks up from there even within a
-    month. That takes tables which grow in order of ``exported_at``; rows that are loaded out of
-    order must be merged as a delivery of their own. Tables without rows give a new store one empty
-    delivery, which creates its tables.
+def merge_pending(
+    store: TableStore,
+    sources: Sequence[tuple[Feed, str]],
+    merge: Callable[..., Changes],
+    cut: Column | None = None,
+) -> None:
+    """Commit ``merge(store, *rows)``, with the new raw rows of each source, once per delivery.
+
+    A delivery is a value of ``cut``, by default a month of ``exported_at``, smallest first. Sources
+    without rows give a new store one empty delivery, which creates its tables.
     """
-    for table in tables:
-        require_columns(table, ["exported_at"])
-    arrival = F.col("exported_at")
-    reached = [name.removeprefix(_UNTIL) for name in store.applied if name.startswith(_UNTIL)]
-    is_pending = arrival > wall_clock(reached[-1]) if reached else F.lit(True)
-
-    arrivals = union_all(table.select(arrival) for table in tables).where(is_pending)
-    months = arrivals.groupBy(F.trunc(arrival.cast("date"), "month"))
-    last_exports = months.agg(F.max(arrival).cast("string").alias("end"))
-    ends = sorted(month.end for month in last_exports.collect())
-    if not ends and not store.applied:
-        yield "no rows", is_pending
-    for end in ends:
-        yield _UNTIL + end, is_pending & (arrival <= wall_clock(end))
-        is_pending = arrival > wall_clock(end)
+    cut = month_text("exported_at") if cut is None else cut
+    news = run_together(store.spark, [partial(_news, store, *source) for source in sources])
+    cuts = union_all(each.rows.select(cut.alias("cut")) for each in news).distinct()
+    pending = sorted((row.cut for row in cuts.collect()), key=lambda value: (value is None, value))
+    if not pending and not store.deliveries:
+        pending = [None]
+
+    def changes(value: object) -> Changes:
+        delivered = [each.rows.where(cut.eqNullSafe(value)) for each in news]
+        ids = union_all(
+            rows.select(F.lit(each.feed.name).alias("feed"), "row_id")
+            for each, rows in zip(news, delivered)
+        )
+        record = {MERGED_ROWS: append(ids)}
+        if value == pending[-1]:
+            record[MERGED_FILES] = append(union_all(each.files for each in news))
+        return {**merge(store, *delivered), **record}
+
+    for value in pending:
+        store.apply(f"delivery {store.deliveries + 1}: {value}", partial(changes, value))
+
+
+def _news(store: TableStore, feed: Feed, path: str) -> _News:
+    spark, described = store.spark, ("file_path", "file_size", "file_modification_time")
+    files = list_files(spark, path).select(*(f"_metadata.{name}" for name in described))
+    files = files.withColumn("feed", F.lit(feed.name))
+    if MERGED_FILES in store.tables:
+        files = files.join(store.read(MERGED_FILES), files.columns, "anti")
+    # Listed before the rows are, so a file that lands meanwhile is never recorded unread.
+    unread = [row.file_path for row in files.collect()] if MERGED_FILES in store.tables else None
+    rows = read_feed(spark, feed, path, only_files=unread)
+    require_columns(rows, ["exported_at"], f"{path}, unless loaded with load-files,")
+    if MERGED_ROWS in store.tables:
+        low, high = map(F.lit, rows.agg(F.min("row_id"), F.max("row_id")).first())
+        is_near = (F.col("feed") == feed.name) & F.col("row_id").between(low, high)
+        rows = rows.join(store.read(MERGED_ROWS).where(is_near), "row_id", "anti")
+    return _News(feed, files, rows)

@@ -5,19 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.feeds import Locations
+from tallyweave.feeds import FEEDS, Exports, Locations
 from tallyweave.functions.money import total
+from tallyweave.functions.text import recon_key
 from tallyweave.functions.times import period_of, wall_clock
-from tallyweave.operators.rows import require_columns, union_all
-from tallyweave.plans.ledger import common_ledger
-from tallyweave.sources.store import Changes, TableStore, append
-from tallyweave.sources.tables import fingerprint, read_exports
+from tallyweave.incremental.deliveries import merge_pending
+from tallyweave.operators.rows import union_all
+from tallyweave.operators.skew import lookup
+from tallyweave.plans.checkout import PAYMENT_KEY, gateway_actions
+from tallyweave.plans.cms import clean_cms
+from tallyweave.plans.gl import DUPLICATE_KEY, clean_gl
+from tallyweave.plans.ledger import CHECKOUT_SOURCE, GL_SOURCE, Source, build_ledger
+from tallyweave.plans.transactions import clean_transactions
+from tallyweave.sources.store import Changes, TableStore, append, upsert
 from tallyweave.workspace import materialize
 
 LEDGER = "ledger"
-RESTATEMENTS = "restatements"
-_ROW_KEY = ["report_group", "row_id"]
+PAYMENTS = "payments"
+ARRIVALS = "arrivals"
+_ROW_KEY = ("report_group", "row_id")
 _DIVISION = ("report_group", "period")
+# What later deliveries need to know of a stored row: its duplicate key, or its payment.
+_MEMORY = ("line_key", "payment_id")
 
 
 def run_ledger_restatement(
@@ -27,52 +36,110 @@ def run_ledger_restatement(
 
     ``closed_before`` is the first day, as ``yyyy-MM-dd``, that the close does not cover.
     """
-    exports, store = read_exports(spark, inputs), TableStore(spark, output)
-    for raw in exports:
-        require_columns(raw, ["exported_at"])
-    ledger = materialize(common_ledger(exports), "ledger")
+    store = TableStore(spark, output)
     in_time = F.col("exported_at") < wall_clock(closed_before)
-    late_delivery = f"exported from {closed_before}, {fingerprint(spark, inputs)}"
-    merge_ledger(store, f"exported before {closed_before}", ledger.where(in_time))
-    merge_ledger(store, late_delivery, ledger.where(~in_time), closed_before)
-    return store.read(RESTATEMENTS).where(F.col("delivery") == late_delivery).drop("delivery")
+    lateness = F.when(in_time, "before the close").otherwise("since the close")
+    merge_pending(store, list(zip(FEEDS, inputs)), _changes, lateness)
+    return restated_days(store, closed_before)
 
 
-def merge_ledger(
-    store: TableStore, delivery: str, entries: DataFrame, closed_before: str | None = None
-) -> bool:
-    """Add the ledger rows that are not stored yet, as new files in their source and month.
+def merge_ledger(store: TableStore, delivery: str, exports: Exports) -> bool:
+    """Merge one named delivery of raw rows, unless it has been merged. Any order will do.
 
-    With ``closed_before``, the same commit records the earlier days whose totals they change.
+    Beside adding rows, it removes the journal lines that its own displace as duplicates, and renews
+    the ``recon_key`` of the earlier actions of its payments. No other month is read or written.
     """
+    return store.apply(delivery, lambda: _changes(store, *exports))
 
-    def changes() -> Changes:
-        rows = entries.withColumn("period", period_of("transaction_date"))
-        stored = store.read(LEDGER, like=rows)
-        new = rows.join(stored, _ROW_KEY, "anti")
-        tables = {}
-        if closed_before:
-            new = materialize(new, "late-rows")
-            restated = _restated_days(stored, new, closed_before)
-            tables[RESTATEMENTS] = append(restated.withColumn("delivery", F.lit(delivery)))
-        return {**tables, LEDGER: append(new.hint("rebalance", *_DIVISION), _DIVISION)}
 
-    return store.apply(delivery, changes)
+def stored_ledger(store: TableStore) -> DataFrame:
+    """The common ledger of all rows merged so far, with each row's ``period``."""
+    return store.read(LEDGER).drop(*_MEMORY)
 
 
-def _restated_days(stored: DataFrame, new: DataFrame, closed_before: str) -> DataFrame:
-    is_closed, is_new = F.col("transaction_date") < closed_before, F.col("is_new")
-    periods = [row.period for row in new.where(is_closed).select("period").distinct().collect()]
-    before = stored.where(F.col("period").isin(periods)).withColumn("is_new", F.lit(False))
+def restated_days(store: TableStore, closed_before: str) -> DataFrame:
+    """The closed days that rows exported since the close add to, with totals before and after."""
+    is_late = F.col("exported_at") >= wall_clock(closed_before)
+    reopened = store.read(ARRIVALS).where(is_late & (F.col("period") < closed_before))
     return (
-        union_all([before, new.withColumn("is_new", F.lit(True))])
-        .where(is_closed)
+        store.read(LEDGER)
+        .where(F.col("period").isin(_periods(reopened)))
+        .where(F.col("transaction_date") < closed_before)
         .groupBy("report_group", "transaction_date")
         .agg(
-            F.count_if(~is_new).alias("rows_before"),
-            total("amount", ~is_new).alias("amount_before"),
+            F.count_if(~is_late).alias("rows_before"),
+            total("amount", ~is_late).alias("amount_before"),
             F.count("*").alias("rows_after"),
             total("amount").alias("amount_after"),
         )
         .where("rows_after > rows_before")
     )
+
+
+def _changes(
+    store: TableStore, gl: DataFrame, checkout: DataFrame, txn: DataFrame, cms: DataFrame
+) -> Changes:
+    lines = clean_gl(gl).withColumn("line_key", F.struct(*DUPLICATE_KEY))
+    clean = [lines, gateway_actions(checkout), clean_transactions(txn), clean_cms(cms)]
+    new = build_ledger(clean, also=_MEMORY).withColumn("period", period_of("transaction_date"))
+    new = materialize(new, "ledger-news")
+    is_line, is_action = GL_SOURCE.owns_row(), CHECKOUT_SOURCE.owns_row()
+
+    payments = materialize(_merged_payments(store, new.where(is_action)), "payments")
+    parts = [
+        new.where(~is_line & ~is_action).withColumn("is_displaced", F.lit(False)),
+        _contested_lines(store, new.where(is_line)),
+        _keyed_actions(store, new.where(is_action), payments),
+    ]
+    changed = union_all(parts).fillna({"is_displaced": False}).hint("rebalance", *_DIVISION)
+    return {
+        LEDGER: upsert(changed, _ROW_KEY, "is_displaced", _DIVISION, found_by=()),
+        PAYMENTS: upsert(payments.drop("outdated"), PAYMENT_KEY),
+        ARRIVALS: append(new.groupBy("period").agg(F.max("exported_at").alias("exported_at"))),
+    }
+
+
+def _contested_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """The new lines that precede any stored duplicate, and the stored ones that they displace."""
+    if LEDGER not in store.tables:
+        return lines
+    stored = _stored(store, GL_SOURCE, lines).select("line_key", F.struct("*").alias("rival"))
+    contest = lines.join(stored, "line_key", "left")
+    winners = materialize(contest.where("rival is null or row_id < rival.row_id"), "winning-lines")
+    displaced = winners.where("rival is not null").select("rival.*")
+    return union_all([winners.drop("rival"), displaced.withColumn("is_displaced", F.lit(True))])
+
+
+def _merged_payments(store: TableStore, actions: DataFrame) -> DataFrame:
+    """Each delivered payment's latest date and periods, and those where its key is ``outdated``."""
+    news = actions.groupBy(*PAYMENT_KEY).agg(
+        F.max("transaction_date").alias("latest"), F.collect_set("period").alias("periods")
+    )
+    stored = store.read_matching(PAYMENTS, news).toDF(*PAYMENT_KEY, "known", "stored_in")
+    latest = F.greatest("latest", "known")
+    return news.join(stored, list(PAYMENT_KEY), "left").select(
+        *PAYMENT_KEY,
+        latest.alias("latest"),
+        F.coalesce(F.array_union("periods", "stored_in"), "periods").alias("periods"),
+        F.when(~latest.eqNullSafe(F.col("known")), F.col("stored_in")).alias("outdated"),
+    )
+
+
+def _keyed_actions(store: TableStore, actions: DataFrame, payments: DataFrame) -> DataFrame:
+    def keyed(rows: DataFrame, by: DataFrame) -> DataFrame:
+        dated = lookup(rows, by.select(*PAYMENT_KEY, "latest"), PAYMENT_KEY, "inner")
+        return dated.withColumn("recon_key", recon_key(*PAYMENT_KEY, "latest")).drop("latest")
+
+    if LEDGER not in store.tables:
+        return keyed(actions, payments)
+    moved = payments.where("outdated is not null")
+    earlier = _stored(store, CHECKOUT_SOURCE, moved.select(F.explode("outdated").alias("period")))
+    return union_all([keyed(actions, payments), keyed(earlier, moved)])
+
+
+def _stored(store: TableStore, source: Source, dated: DataFrame) -> DataFrame:
+    return store.read(LEDGER).where(source.owns_row() & F.col("period").isin(_periods(dated)))
+
+
+def _periods(dated: DataFrame) -> list[str]:
+    return [row.period for row in dated.select("period").distinct().collect()]

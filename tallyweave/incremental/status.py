@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.feeds import Exports, Locations
+from tallyweave.feeds import FEEDS, Exports, Locations
 from tallyweave.functions.money import TOTAL, or_zero
-from tallyweave.incremental.deliveries import pending_deliveries
+from tallyweave.incremental.deliveries import merge_pending
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.rows import require_columns, union_all
 from tallyweave.operators.skew import join_on, lookup
@@ -28,7 +26,6 @@ from tallyweave.plans.ledger import (
 from tallyweave.plans.presence import presence_flags, source_amounts, with_verdict
 from tallyweave.plans.transactions import clean_transactions
 from tallyweave.sources.store import Changes, TableStore, upsert
-from tallyweave.sources.tables import read_exports
 from tallyweave.workspace import materialize
 
 STATUS = "match_status"
@@ -37,17 +34,14 @@ COUNTED_LINES = "counted_journal_lines"
 
 def run_match_status_upsert(spark: SparkSession, inputs: Locations, output: str) -> DataFrame:
     """Merge new exports into the stored match status, month by month, and return that table."""
-    exports, store = read_exports(spark, inputs), TableStore(spark, output)
-    entries = _entries(exports)
-    for delivery, is_delivered in pending_deliveries(store, exports):
-        delivered = (rows.where(is_delivered) for rows in entries)
-        store.apply(delivery, partial(_changes, store, *delivered))
+    store = TableStore(spark, output)
+    merge_pending(store, list(zip(FEEDS, inputs)), _changes)
     return stored_match_status(store)
 
 
 def merge_match_status(store: TableStore, delivery: str, exports: Exports) -> bool:
     """Merge one named delivery of raw rows, unless it has been merged. Any order will do."""
-    return store.apply(delivery, lambda: _changes(store, *_entries(exports)))
+    return store.apply(delivery, lambda: _changes(store, *exports))
 
 
 def stored_match_status(store: TableStore) -> DataFrame:
@@ -75,7 +69,8 @@ def _entries(exports: Exports) -> tuple[DataFrame, DataFrame]:
     return lines, build_ledger(list(others.values()), list(others))
 
 
-def _changes(store: TableStore, delivered_lines: DataFrame, others: DataFrame) -> Changes:
+def _changes(store: TableStore, *delivered: DataFrame) -> Changes:
+    delivered_lines, others = _entries(Exports(*delivered))
     winners = _winning_lines(store, dedup_keep_first(delivered_lines, DUPLICATE_KEY))
     lines = winners.drop("displaced_key")
     entries = [rows.withColumn("recount", F.lit(False)) for rows in (lines, others)]

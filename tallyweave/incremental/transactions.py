@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import TXN
-from tallyweave.incremental.deliveries import pending_deliveries
+from tallyweave.incremental.deliveries import merge_pending
 from tallyweave.plans.transactions import TRANSACTION_KEY, clean_transactions, has_identity
 from tallyweave.sources.store import Changes, TableStore, upsert
-from tallyweave.sources.tables import read_feed
 
 CURRENT = "transactions"
 QUARANTINE = "quarantine"
@@ -19,9 +18,8 @@ _STATE = ("exported_at", "row_id", "way4_ref", "is_way4_posted", "amount", "crea
 
 def run_txn_current_upsert(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge new exports into the stored transactions, month by month, and return that table."""
-    raw, store = read_feed(spark, TXN, source), TableStore(spark, output)
-    for delivery, is_delivered in pending_deliveries(store, [raw]):
-        merge_transactions(store, delivery, raw.where(is_delivered))
+    store = TableStore(spark, output)
+    merge_pending(store, [(TXN, source)], _changes)
     return current_transactions(store)
 
 
@@ -30,29 +28,29 @@ def merge_transactions(store: TableStore, delivery: str, raw: DataFrame) -> bool
 
     Rows without a contract or an authorisation number go to the quarantine instead.
     """
-
-    def changes() -> Changes:
-        txn = clean_transactions(raw)
-        rows = txn.where(has_identity()).select(
-            *TRANSACTION_KEY, *_STATE, F.col("exported_at").alias("first_exported_at")
-        )
-        merged = (
-            rows.unionByName(store.read_matching(CURRENT, rows))
-            .groupBy(*TRANSACTION_KEY)
-            .agg(
-                F.max(F.struct(*_STATE)).alias("newest"),
-                F.min("first_exported_at").alias("first_exported_at"),
-            )
-            .select(*TRANSACTION_KEY, "newest.*", "first_exported_at")
-        )
-        return {
-            CURRENT: upsert(merged, TRANSACTION_KEY),
-            QUARANTINE: upsert(txn.where(~has_identity()), ["row_id"]),
-        }
-
-    return store.apply(delivery, changes)
+    return store.apply(delivery, lambda: _changes(store, raw))
 
 
 def current_transactions(store: TableStore) -> DataFrame:
     """The latest row of every transaction, with the time at which it was first exported."""
     return store.read(CURRENT).drop("exported_at")
+
+
+def _changes(store: TableStore, raw: DataFrame) -> Changes:
+    txn = clean_transactions(raw)
+    rows = txn.where(has_identity()).select(
+        *TRANSACTION_KEY, *_STATE, F.col("exported_at").alias("first_exported_at")
+    )
+    merged = (
+        rows.unionByName(store.read_matching(CURRENT, rows))
+        .groupBy(*TRANSACTION_KEY)
+        .agg(
+            F.max(F.struct(*_STATE)).alias("newest"),
+            F.min("first_exported_at").alias("first_exported_at"),
+        )
+        .select(*TRANSACTION_KEY, "newest.*", "first_exported_at")
+    )
+    return {
+        CURRENT: upsert(merged, TRANSACTION_KEY),
+        QUARANTINE: upsert(txn.where(~has_identity()), ["row_id"]),
+    }

@@ -59,12 +59,12 @@ SOURCES = (GL_SOURCE, CHECKOUT_SOURCE, TXN_SOURCE, CMS_SOURCE)
 _CARRIED = ("row_id", "exported_at", "recon_key")
 
 
-def to_common(clean: DataFrame, source: Source) -> DataFrame:
-    """A clean table in the ledger's layout, with whichever of its identifying columns it has."""
+def to_common(clean: DataFrame, source: Source, also: Sequence[str] = ()) -> DataFrame:
+    """A clean table in the ledger's layout, with its identifying columns and any of ``also``."""
     is_typed = isinstance(clean.schema[source.amount].dataType, DecimalType)
     amount = (or_zero if is_typed else to_amount)(source.amount)
     return clean.select(
-        *(name for name in _CARRIED if name in clean.columns),
+        *(name for name in (*_CARRIED, *also) if name in clean.columns),
         F.lit(source.report_name).alias("report_name"),
         F.col(source.reference).alias("reference"),
         F.col(source.date).alias("transaction_date"),
@@ -86,9 +86,11 @@ def with_match_key(
     return ledger.withColumns({"report_group": relabel("report_name", groups), "match_key": key})
 
 
-def build_ledger(tables: Sequence[DataFrame], sources: Sequence[Source] = SOURCES) -> DataFrame:
+def build_ledger(
+    tables: Sequence[DataFrame], sources: Sequence[Source] = SOURCES, also: Sequence[str] = ()
+) -> DataFrame:
     """The ledger of one clean table per source, whose references are trimmed already."""
-    common = [to_common(clean, source) for clean, source in zip(tables, sources, strict=True)]
+    common = [to_common(*pair, also) for pair in zip(tables, sources, strict=True)]
     return with_match_key(union_sources(*common), sources, trim=False)
 
 

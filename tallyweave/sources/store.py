@@ -6,22 +6,25 @@ all of the folder's tables, and records the delivery as applied. A folder has on
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyweave.filesystem import FileSystem
 from tallyweave.operators.duplicates import dedup_keep_first
-from tallyweave.operators.rows import quoted
+from tallyweave.operators.rows import quoted, union_all
 from tallyweave.operators.skew import join_on
 from tallyweave.session import run_together
 from tallyweave.sources.commits import CommitLog
 from tallyweave.workspace import short_lived_copies
 
 _VERSION = "table_version"
+_BUCKET = "key_bucket"
 _REMOVED = "is_removed"
 
 
@@ -31,39 +34,57 @@ class Change(NamedTuple):
     rows: DataFrame
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    found_by: Sequence[str] = ()
 
 
 Changes = Mapping[str, Change]
 
 
-def append(rows: DataFrame, partition_by: Sequence[str] = ()) -> Change:
-    """Add ``rows``, leaving all existing files as they are."""
-    return Change(rows, partition_by=partition_by)
+def append(
+    rows: DataFrame, partition_by: Sequence[str] = (), found_by: Sequence[str] = ()
+) -> Change:
+    """Add ``rows``. ``found_by`` are the columns by which ``read_matching`` looks them up."""
+    return Change(rows, (), partition_by, found_by)
 
 
-def upsert(rows: DataFrame, keys: Sequence[str], remove_if: str | None = None) -> Change:
-    """Insert or replace one row per key, or remove the key where the column ``remove_if`` holds."""
+def upsert(
+    rows: DataFrame,
+    keys: Sequence[str],
+    remove_if: str | None = None,
+    partition_by: Sequence[str] = (),
+    found_by: Sequence[str] | None = None,
+) -> Change:
+    """Insert or replace one row per key, or remove the key where the column ``remove_if`` holds.
+
+    A key's ``partition_by`` and ``found_by`` columns, by default the key itself, must never change.
+    """
     if remove_if:
-        return Change(rows.withColumnRenamed(remove_if, _REMOVED), keys)
-    return Change(rows.withColumn(_REMOVED, F.lit(False)), keys)
+        rows = rows.withColumnRenamed(remove_if, _REMOVED)
+    else:
+        rows = rows.withColumn(_REMOVED, F.lit(False))
+    return Change(rows, keys, partition_by, keys if found_by is None else found_by)
 
 
 class TableStore:
     """The stored tables of one job.
 
-    A keyed table is the newest row of each key over its versions. When it has ``compact_after``
-    of them, the next delivery folds them into one, which bounds the cost of reading it.
+    A table is a list of versions, and a keyed one the newest row of each key over them. Once it has
+    ``max_versions``, the newest are folded together with all older ones of about their size, so a
+    row is rewritten only a logarithmic number of times. A version of more than ``bucket_bytes`` is
+    cut into buckets of that size by a hash of its keys, and a lookup reads only its keys' buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, max_versions: int = 16, bucket_bytes: int = 2**26
+    ) -> None:
         self.spark, self.folder = spark, folder
-        self._compact_after = compact_after
-        self._log = CommitLog(spark, folder)
+        self._max_versions, self._bucket_bytes = max_versions, bucket_bytes
+        self._files, self._log = FileSystem(spark, folder), CommitLog(spark, folder)
 
     @property
-    def applied(self) -> list[str]:
-        """The deliveries taken in so far, oldest first."""
-        return self._log.latest.get("applied", [])
+    def deliveries(self) -> int:
+        """The number of deliveries taken in so far."""
+        return self._log.latest.get("deliveries", 0)
 
     @property
     def tables(self) -> list[str]:
@@ -74,68 +95,116 @@ class TableStore:
     def _tables(self) -> dict[str, dict]:
         return self._log.latest.get("tables", {})
 
+    def has_applied(self, delivery: str) -> bool:
+        """The newest delivery is named in its commit, and each earlier one has a receipt."""
+        is_newest = delivery == self._log.latest.get("delivery")
+        return is_newest or self._files.exists(self._receipt(delivery))
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Before its first delivery: none, with the columns of ``like``."""
-        if name not in self._tables and like is not None:
+        if name not in self._tables:
+            if like is None:
+                raise FileNotFoundError(f"{self.folder} has no table {name}; found {self.tables}")
             return self.spark.createDataFrame([], like.schema).limit(0)
-        return self._current(name, self._versions(name))
+        table = self._tables[name]
+        return _current(table, self._scan(table, table["versions"]))
 
     def read_matching(self, name: str, rows: DataFrame) -> DataFrame:
-        """The current rows of a keyed table that upserting ``rows`` would replace."""
+        """The current rows that equal one of ``rows`` in the columns that the table is found by."""
         if name not in self._tables:
             return self.read(name, like=rows)
-        keys = self._tables[name]["keys"]
-        wanted = rows.select(*keys).distinct()
-        return self._current(name, join_on(self._versions(name), wanted, keys, "semi"))
+        table = self._tables[name]
+        types, keys = StructType.fromJson(table["schema"]), table["found_by"]
+        wanted = rows.select(*(F.col(key).cast(types[key].dataType) for key in keys))
+        finest, buckets = max(version["buckets"] for version in table["versions"]), None
+        if finest > 1:
+            buckets = [row[0] for row in wanted.select(_bucket(keys, finest)).distinct().collect()]
+        candidates = self._scan(table, table["versions"], buckets)
+        return _current(table, join_on(candidates, wanted.distinct(), keys, "semi"))
 
     def apply(self, delivery: str, merge: Callable[[], Changes]) -> bool:
         """Commit the changes that ``merge`` works out, unless ``delivery`` was applied before."""
-        if delivery in self.applied:
+        if self.has_applied(delivery):
             return False
         with short_lived_copies():
-            tables = self._write(merge(), self._log.next_version())
-        self._log.commit({"applied": [*self.applied, delivery], "tables": tables})
+            changes, version = merge(), self._log.next_version()
+            writes = [partial(self._changed, name, changes[name], version) for name in changes]
+            tables = self._tables | dict(zip(changes, run_together(self.spark, writes)))
+        previous = self._log.latest.get("delivery")
+        if previous is not None and not self._files.exists(self._receipt(previous)):
+            self._files.publish_text(self._receipt(previous), previous)
+        self._log.commit(
+            {"delivery": delivery, "deliveries": self.deliveries + 1, "tables": tables}
+        )
         return True
 
-    def _write(self, changes: Changes, version: str) -> dict[str, dict]:
-        """Write a new version of each changed table, and return what the commit should say."""
-        tables, writes = dict(self._tables), []
-        for name, change in changes.items():
-            rows, versions = change.rows, tables.get(name, {}).get("versions", [])
-            if change.keys and len(versions) >= self._compact_after:
-                latest = rows.withColumn(_VERSION, F.lit(version))
-                history = self._versions(name).unionByName(latest)
-                rows, versions = _newest(history, change.keys).drop(_VERSION), []
-            writer = rows.write.partitionBy(*change.partition_by)
-            writes.append(partial(writer.parquet, self._location(name, version)))
-            tables[name] = {
-                "schema": rows.schema.jsonValue(),
-                "keys": list(change.keys),
-                "versions": [*versions, version],
-            }
-        run_together(self.spark, writes)
-        return tables
-
-    def _location(self, name: str, version: str) -> str:
-        return f"{self.folder}/{name}/{_VERSION}={version}"
-
-    def _versions(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            raise FileNotFoundError(f"{self.folder} has no table {name}; found {self.tables}")
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"]).add(_VERSION, "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
-        rows = reader.parquet(*(self._location(name, version) for version in table["versions"]))
-        return rows.select(*map(quoted, schema.names))
-
-    def _current(self, name: str, versions: DataFrame) -> DataFrame:
-        table = self._tables[name]
-        if table["keys"] and len(table["versions"]) > 1:
-            versions = _newest(versions, table["keys"])
-        elif table["keys"]:
-            versions = versions.where(~F.col(_REMOVED))
-        return versions.drop(_VERSION, _REMOVED)
-
-
-def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return dedup_keep_first(versions, keys, [F.desc(_VERSION)]).where(~F.col(_REMOVED))
+    def _changed(self, name: str, change: Change, version: str) -> dict:
+        """Write a table's next version, and return what the commit should say of the table."""
+        table = {
+            "name": name,
+            "schema": change.rows.schema.jsonValue(),
+            **{field: list(getattr(change, field)) for field in Change._fields[1:]},
+        }
+        versions = list(self._tables.get(name, {}).get("versions", ()))
+        if len(versions) >= max(self._max_versions, 2):
+            folded = [versions.pop(), versions.pop()]
+            while versions and versions[-1]["bytes"] <= 2 * sum(each["bytes"] for each in folded):
+                folded.append(versions.pop())
+            rows = self._scan(table, folded)
+            if change.keys:
+                # A removal is remembered for as long as an older version may hold its key.
+                rows = _newest(table, rows).where(~F.col(_REMOVED) | bool(versions))
+            rows = rows.drop(_VERSION).hint("rebalance", *change.partition_by)
+            versions.append(self._write(table, rows, f"{version}-folded"))
+        return {**table, "versions": [*versions, self._write(table, change.rows, f"{version}-new")]}
+
+    def _write(self, table: dict, rows: DataFrame, version: str) -> dict:
+        rows.write.partitionBy(*table["partition_by"]).parquet(self._location(table, version))
+        size = self._files.size(self._location(table, version))
+        written = {"name": version, "bytes": size, "buckets": 1}
+        if size <= self._bucket_bytes or not table["found_by"]:
+            return written
+        # As powers of two, the buckets of different versions nest.
+        count = 2 ** (size // self._bucket_bytes).bit_length()
+        rows = self._scan(table, [written]).drop(_VERSION)
+        rows = rows.withColumn(_BUCKET, _bucket(table["found_by"], count)).repartition(_BUCKET)
+        writer = rows.write.partitionBy(_BUCKET, *table["partition_by"])
+        writer.parquet(self._location(table, f"{version}-cut"))
+        return {"name": f"{version}-cut", "bytes": size, "buckets": count}
+
+    def _scan(
+        self, table: dict, versions: Sequence[dict], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        schema, parts = StructType.fromJson(table["schema"]).add(_VERSION, "string"), []
+        for count in {version["buckets"] for version in versions}:
+            paths = [self._location(table, v["name"]) for v in versions if v["buckets"] == count]
+            if buckets is not None and count > 1:
+                wanted = {f"{_BUCKET}={bucket % count}" for bucket in buckets}
+                paths = [f"{p}/{name}" for p in paths for name in wanted & {*self._files.names(p)}]
+            base = f"{self.folder}/{table['name']}"
+            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+            parts.append(rows.select(*map(quoted, schema.names)))
+        return union_all(parts)
+
+    def _location(self, table: dict, version: str) -> str:
+        return f"{self.folder}/{table['name']}/{_VERSION}={version}"
+
+    def _receipt(self, delivery: str) -> str:
+        return f"{self.folder}/_applied/{hashlib.sha256(delivery.encode()).hexdigest()}"
+
+
+def _bucket(keys: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(count))
+
+
+def _current(table: dict, versions: DataFrame) -> DataFrame:
+    if table["keys"]:
+        versions = _newest(table, versions) if len(table["versions"]) > 1 else versions
+        versions = versions.where(~F.col(_REMOVED))
+    return versions.drop(_VERSION, _REMOVED)
+
+
+def _newest(table: dict, versions: DataFrame) -> DataFrame:
+    """With the partition columns in the key, a filter on them reaches the scan."""
+    keys = list(dict.fromkeys([*table["keys"], *table["partition_by"]]))
+    return dedup_keep_first(versions, keys, [F.desc(_VERSION)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweave.operators.rows import union_all
 from tallyweave.session import run_together
 from tallyweave.sources.store import TableStore
-from tallyweave.workspace import scratch_path
+from tallyweave.workspace import temporary_folder
 
 
 def backfill(
@@ -27,16 +28,17 @@ def backfill(
     The job is started anew for every part, and resumes from its checkpoint.
     """
     spark = tables[0].sparkSession
-    if TableStore(spark, output).applied:
+    if TableStore(spark, output).deliveries:
         raise FileExistsError(f"{output} already holds rows, which a backfill would count again.")
-    inboxes = [scratch_path(spark, "inbox") for _ in tables]
-    for part in _parts(tables, order, deliveries):
-        drops = [
-            partial(table.where(part).write.parquet, inbox, mode="append")
-            for table, inbox in zip(tables, inboxes)
-        ]
-        run_together(spark, drops)
-        start_job(spark, *inboxes, output).awaitTermination()
+    with ExitStack() as cleanup:
+        inboxes = [cleanup.enter_context(temporary_folder(spark, "inbox")) for _ in tables]
+        for part in _parts(tables, order, deliveries):
+            drops = [
+                partial(table.where(part).write.parquet, inbox, mode="append")
+                for table, inbox in zip(tables, inboxes)
+            ]
+            run_together(spark, drops)
+            start_job(spark, *inboxes, output).awaitTermination()
     return TableStore(spark, output)
 
 

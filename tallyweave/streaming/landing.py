@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.feeds import FEEDS
+from tallyweave.operators.rows import union_all
 from tallyweave.operators.skew import join_on
 from tallyweave.sources.decoding import OK
-from tallyweave.sources.delivered import CONTENT_KEY, decode_files, drop_resent, with_verdicts
+from tallyweave.sources.delivered import CONTENT_KEY, decode_files, first_copies, with_verdicts
 from tallyweave.sources.store import Changes, TableStore, append
 from tallyweave.streaming.runner import files_stream, start_merging
 from tallyweave.workspace import materialize
@@ -30,12 +31,11 @@ def start_export_landing(
 
 
 def _land(store: TableStore, files: DataFrame) -> Changes:
-    unseen = drop_resent(files)
-    if SEEN_CONTENTS in store.tables:
-        unseen = join_on(unseen, store.read(SEEN_CONTENTS), CONTENT_KEY, "anti")
-    decoded = decode_files(unseen).saved()
+    firsts = materialize(first_copies(files), "first-copies")
+    seen = store.read_matching(SEEN_CONTENTS, firsts)
+    decoded = decode_files(files, chosen=join_on(firsts, seen, CONTENT_KEY, "anti")).saved()
     verdicts = decoded.verdicts()
-    known = verdicts.unionByName(store.read(SEEN_CONTENTS, like=verdicts))
+    known = union_all([verdicts, seen])
     judged = materialize(with_verdicts(files, known), "judged-files")
 
     rejected = F.col("status") != OK
@@ -53,5 +53,5 @@ def _land(store: TableStore, files: DataFrame) -> Changes:
         **{feed.table: append(decoded.raw(feed)) for feed in FEEDS},
         LOAD_LOG: append(log),
         QUARANTINE: append(set_aside),
-        SEEN_CONTENTS: append(verdicts),
+        SEEN_CONTENTS: append(verdicts, found_by=CONTENT_KEY),
     }

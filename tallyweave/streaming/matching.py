@@ -10,7 +10,6 @@ from tallyweave.feeds import CHECKOUT, CMS, GL, TXN
 from tallyweave.functions.labels import available_count
 from tallyweave.matching.postings import awaiting_posting, dated_postings, with_next_posting
 from tallyweave.operators.rows import union_all
-from tallyweave.operators.skew import lookup
 from tallyweave.plans.checkout import gateway_actions
 from tallyweave.plans.cms import clean_cms
 from tallyweave.plans.gl import referenced_lines
@@ -23,6 +22,7 @@ from tallyweave.workspace import materialize
 COMPLETION = "match_completion"
 ALERTS = "open_alerts"
 POSTINGS = "postings"
+_CONTRACT = ("contract_number",)
 
 
 def start_match_completion(
@@ -92,10 +92,7 @@ def open_alerts(store: TableStore) -> DataFrame:
 
 def _update_alerts(store: TableStore, watched: DataFrame, postings: DataFrame) -> Changes:
     def stored_on_contracts_of(table: str, news: DataFrame) -> list[DataFrame]:
-        if table not in store.tables:
-            return []
-        contracts = news.select("contract_number").distinct()
-        return [lookup(store.read(table), contracts, ["contract_number"], "semi")]
+        return [store.read_matching(table, news)] if table in store.tables else []
 
     to_judge = union_all(
         [watched.withColumn("is_new", F.lit(True)), *stored_on_contracts_of(ALERTS, postings)]
@@ -108,6 +105,6 @@ def _update_alerts(store: TableStore, watched: DataFrame, postings: DataFrame) -
         .select(*watched.columns, settled.alias("settled"))
     )
     return {
-        ALERTS: upsert(opened_or_withdrawn, ["row_id"], remove_if="settled"),
-        POSTINGS: append(postings),
+        ALERTS: upsert(opened_or_withdrawn, ["row_id"], "settled", found_by=_CONTRACT),
+        POSTINGS: append(postings, found_by=_CONTRACT),
     }

@@ -10,9 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweave.feeds import Feed
 from tallyweave.session import PARTITIONS_SETTING, defaulted, shuffle_partitions
 from tallyweave.sources.store import Changes, TableStore
+from tallyweave.sources.time_layouts import with_iso_times
 
 Merge = Callable[[TableStore, DataFrame], Changes]
 
+# A backlog is taken in by batches of about this many bytes.
+BATCH_BYTES_SETTING = "spark.tallyweave.maxBytesPerTrigger"
+_BATCH_BYTES_PER_TASK = 2**27
+
 _FILES_SCHEMA = (
     "file_id bigint, exported_at timestamp_ntz, feed string, file_name string, file_bytes binary"
 )
@@ -29,12 +34,12 @@ def feed_stream(spark: SparkSession, feed: Feed, inbox: str) -> DataFrame:
     """The raw rows of a feed, as Parquet files of them appear in ``inbox``."""
     cells = ", ".join(f"{cell} string" for cell in feed.cells)
     schema = f"row_id bigint, exported_at timestamp_ntz, {cells}"
-    return spark.readStream.schema(schema).parquet(inbox)
+    return with_iso_times(_inbox(spark, inbox, schema), feed)
 
 
 def files_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """Delivered files, as Parquet files of them appear in ``inbox``."""
-    return spark.readStream.schema(_FILES_SCHEMA).parquet(inbox)
+    return _inbox(spark, inbox, _FILES_SCHEMA)
 
 
 def start_merging(
@@ -46,9 +51,9 @@ def start_merging(
     arrived and ends. A commit records its batch, so one repeated after a restart changes nothing.
     """
     spark = stream.sparkSession
+    store = TableStore(spark, output)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(spark, output)
         if not store.apply(f"batch {batch_id}", lambda: merge(store, batch)):
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -57,3 +62,9 @@ def start_merging(
     writer = stream.writeStream.outputMode("update").foreachBatch(take_in).trigger(**trigger)
     with defaulted(spark, {**_STATE_DEFAULTS, PARTITIONS_SETTING: str(shuffle_partitions(spark))}):
         return writer.start(checkpointLocation=f"{output}/_stream")
+
+
+def _inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    usual = shuffle_partitions(spark) * _BATCH_BYTES_PER_TASK
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(inbox)

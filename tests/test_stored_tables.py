@@ -1,24 +1,26 @@
 """Merging deliveries: any split, order, replay or stop must end in the same stored tables."""
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.feeds import GL, TXN, Exports
+from tallyweave.feeds import CHECKOUT, GL, TXN, Exports
 from tallyweave.incremental import ledger, status, transactions
 from tallyweave.plans.ledger import common_ledger
 from tallyweave.sources.commits import CommitLog
 from tallyweave.sources.store import TableStore, append, upsert
 from tallyweave.sources.tables import load_exports, load_raw, table_locations
 from tests.support.results import assert_as_stated, bag, rows, stated
-from tests.support.tables import lines, write_folder
+from tests.support.tables import A, lines, raw_table, write_folder
 
 
 def test_upserts_and_removals_survive_compaction(spark, tmp_path):
-    store, expected = TableStore(spark, str(tmp_path), compact_after=2), {}
+    store, expected = TableStore(spark, str(tmp_path), max_versions=2), {}
     deliveries = [{1: "a", None: "b"}, {1: None}, {2: "c"}, {1: "d", None: None}]
     for step, changed in enumerate(deliveries):
         frame = spark.createDataFrame(list(changed.items()), "key int, value string")
@@ -28,6 +30,33 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path):
         assert bag(TableStore(spark, str(tmp_path)).read("t")) == Counter(expected.items())
 
 
+def test_small_deliveries_read_and_rewrite_little_of_a_large_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_versions=3, bucket_bytes=30_000)
+    history = spark.range(50_000).withColumn("value", F.xxhash64("id"))
+    store.apply("history", lambda: {"t": upsert(history, ["id"])})
+    large = set(store.read("t").inputFiles())
+
+    for key in range(8):
+        news = spark.range(key, key + 1, 1, 1).selectExpr("id", "-1L value", "id % 2 = 0 gone")
+        store.apply(f"key {key}", {"t": upsert(news, ["id"], remove_if="gone")}.copy)
+    found = store.read_matching("t", spark.createDataFrame([(0,), (1,)], "id int"))
+    assert rows(found) == [(1, -1)] and store.read("t").count() == 49_996
+    assert len(large) >= 16 and len(large & set(found.inputFiles())) <= 2
+    assert large < set(store.read("t").inputFiles())
+    assert rows(store.read_matching("t", spark.range(0))) == []
+
+
+def test_a_hundred_batches_leave_a_short_commit_and_are_all_remembered(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for batch in range(100):
+        store.apply(f"batch {batch}", {"t": append(spark.range(batch, batch + 1, 1, 1))}.copy)
+    reopened = TableStore(spark, str(tmp_path))
+    assert bag(reopened.read("t")) == bag(spark.range(100))
+    assert len(reopened.read("t").inputFiles()) <= 16
+    assert max(file.stat().st_size for file in tmp_path.glob("_commits/*.json")) < 2000
+    assert [reopened.has_applied(f"batch {n}") for n in (0, 98, 99, 100)] == [True] * 3 + [False]
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.apply("a", lambda: {"t": append(spark.range(1))})
@@ -62,7 +91,7 @@ def test_a_stopped_merge_leaves_the_table_readable_and_resumes(
     inputs, output, commit = table_locations(odd_data), str(tmp_path), CommitLog.commit
 
     def stop_at_the_second_delivery(log, content):
-        if len(content["applied"]) == 2:
+        if content["deliveries"] == 2:
             raise KeyboardInterrupt
         commit(log, content)
 
@@ -74,7 +103,7 @@ def test_a_stopped_merge_leaves_the_table_readable_and_resumes(
 
     resumed = status.run_match_status_upsert(spark, inputs, output)
     assert_as_stated(resumed, "match_status_with_last_export", odd_data)
-    assert len(TableStore(spark, output).applied) == 2
+    assert TableStore(spark, output).deliveries == 2
 
 
 def test_transactions_may_be_merged_newest_first_and_twice(spark, odd_data, tmp_path):
@@ -101,17 +130,82 @@ def test_the_ledger_gains_files_only_where_it_gains_rows(spark, small_data, tmp_
     def files():
         return set(Path(tmp_path, ledger.LEDGER).rglob("*.parquet"))
 
-    store = TableStore(spark, str(tmp_path))
-    entries = common_ledger(load_exports(spark, small_data))
-    is_late = (F.col("report_group") == "CMS") & F.col("transaction_date").eqNullSafe("2025-02-03")
-    ledger.merge_ledger(store, "close", entries.where(~is_late))
+    store, exports = TableStore(spark, str(tmp_path)), load_exports(spark, small_data)
+    is_late = F.col("trans_date").startswith("03/02/25").eqNullSafe(True)
+    late = Exports(*(raw.limit(0) for raw in exports))._replace(cms=exports.cms.where(is_late))
+    ledger.merge_ledger(store, "close", exports._replace(cms=exports.cms.where(~is_late)))
     before = files()
-    ledger.merge_ledger(store, "everything", entries, closed_before="2025-04-01")
+    assert ledger.merge_ledger(store, "late", late)
     after = files()
-    ledger.merge_ledger(store, "everything again", entries, closed_before="2025-04-01")
+    assert not ledger.merge_ledger(store, "late", late)
 
     assert before < after == files()
     touched = {file.parts[-3:-1] for file in after - before}
     assert touched == {("report_group=CMS", "period=2025-02")}
-    assert rows(store.read(ledger.RESTATEMENTS), "transaction_date") == [("2025-02-03",)]
-    assert bag(store.read(ledger.LEDGER), *entries.columns) == bag(entries)
+    assert_is_common_ledger(store, exports)
+
+
+def assert_is_common_ledger(store, exports):
+    entries = common_ledger(exports)
+    assert bag(ledger.stored_ledger(store), *entries.columns) == bag(entries)
+
+
+def growing_inputs(folder):
+    """Rewrite a data folder again and again, with rows that a mere high-water mark would lose."""
+    march, april = datetime(2025, 3, 31), datetime(2025, 4, 3)
+    steps = [
+        [
+            (CHECKOUT, 5, march, f"a1;p1;{A};Capture;Approved;;;100;2025-03-30"),
+            (GL, 5, march, "1;Rev 401-T-80000002;;70;;2025-03-01;"),
+            (TXN, 5, april, f"{A};1;;;1;;100;2025-03-30"),
+        ],
+        # An equal export time, a feed that lags, a later action and a line that displaces another.
+        [
+            (GL, 6, april, f"1;{A};;100;;2025-03-30;"),
+            (TXN, 6, datetime(2025, 1, 9), f"{A};2;;;0;;30;2025-01-08"),
+            (CHECKOUT, 6, april, f"a2;p1;{A};Refund;Approved;;;40;2025-04-02"),
+            (GL, 1, april, "1;Rev 401-T-80000003;;5;;2025-03-01;"),
+        ],
+        [],
+    ]
+    tables = defaultdict(list)
+    for step in steps:
+        for feed, row_id, exported_at, text in step:
+            (row,) = lines(feed, text)
+            tables[feed.name].append({**row, "row_id": row_id, "exported_at": exported_at})
+        yield write_folder(folder, **tables)
+
+
+def test_the_match_status_is_exact_after_every_run(spark, tmp_path):
+    for data in growing_inputs(tmp_path / "data"):
+        merged = status.run_match_status_upsert(spark, table_locations(data), f"{tmp_path}/out")
+        assert_as_stated(merged, "match_status_with_last_export", data)
+
+
+def test_the_current_transactions_are_exact_after_every_run(spark, tmp_path):
+    for data in growing_inputs(tmp_path / "data"):
+        source = table_locations(data).txn
+        merged = transactions.run_txn_current_upsert(spark, source, f"{tmp_path}/out")
+        assert_as_stated(merged, "current_transactions", data)
+
+
+def test_the_ledger_is_exact_after_every_run(spark, tmp_path):
+    output = f"{tmp_path}/out"
+    for data in growing_inputs(tmp_path / "data"):
+        restated = ledger.run_ledger_restatement(spark, table_locations(data), output, "2025-04-01")
+        assert_as_stated(restated, "restated_days", data)
+        assert_is_common_ledger(TableStore(spark, output), load_exports(spark, data))
+
+
+def test_a_merged_file_is_not_read_again(spark, tmp_path):
+    inbox, output = tmp_path / "txn_raw.parquet", f"{tmp_path}/out"
+    first, second = lines(TXN, "c;1;;;;;5;", "c;2;;;;;6;")
+    inbox.mkdir()
+    pq.write_table(raw_table(TXN, [first]), merged := inbox / "b.parquet")
+    transactions.run_txn_current_upsert(spark, str(inbox), output)
+
+    seen = merged.stat()
+    merged.write_bytes(bytes(seen.st_size))
+    os.utime(merged, ns=(seen.st_atime_ns, seen.st_mtime_ns))
+    pq.write_table(raw_table(TXN, [{**second, "row_id": 2}]), inbox / "a.parquet")
+    assert transactions.run_txn_current_upsert(spark, str(inbox), output).count() == 2
