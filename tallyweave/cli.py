@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweave.catalog import QUERIES
 from tallyweave.feeds import FEEDS, Locations
 from tallyweave.incremental import ledger, status, transactions
-from tallyweave.jobs import close, intake, reports
-from tallyweave.plans.chain import SPINES
+from tallyweave.jobs import close, intake, raw_tables, reports
+from tallyweave.plans.chain import GATEWAY_KEYS, SPINES
 from tallyweave.session import build_session
 from tallyweave.sources.reports import FORMATS, SUMMARY, SavedReport, write_report
 from tallyweave.streaming import gateway, journal, landing, matching
@@ -42,9 +42,12 @@ COMMANDS: dict[str, Callable] = {
     "cms-report": reports.run_cms_report,
     "presence-report": reports.run_presence_report,
     "chain-report": reports.run_chain_report,
+    "choose-gateway-key": reports.run_gateway_key_choice,
+    "statement": reports.run_statement,
     "text-handover": reports.run_text_handover,
     "check-files": intake.run_file_check,
     "scan-files": intake.run_file_scan,
+    "load-files": raw_tables.run_raw_table_load,
     "presence-from-files": intake.run_presence_from_files,
     "quarantine-cells": intake.run_cell_quarantine,
     "sketch-keys": intake.run_key_sketches,
@@ -62,6 +65,7 @@ COMMANDS: dict[str, Callable] = {
 _CHOICES = {
     "format": FORMATS,
     "spine": SPINES,
+    "gateway_key": GATEWAY_KEYS,
     "feed": [feed.name for feed in FEEDS],
     "name": QUERIES,
 }

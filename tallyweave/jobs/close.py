@@ -14,6 +14,7 @@ from tallyweave.plans import reports
 from tallyweave.session import run_together
 from tallyweave.sources.reports import SavedReport
 from tallyweave.sources.tables import fingerprint, read_exports
+from tallyweave.sources.time_layouts import configured_layouts
 
 SOURCE_REPORTS = Locations("gl_report", "checkout_report", "transaction_report", "cms_report")
 PRESENCE_REPORT = "presence_report"
@@ -25,11 +26,11 @@ def run_close(
 ) -> DataFrame:
     """Save each report in its own folder under ``output``, and list every table with its size.
 
-    A report records which input files it was made from. A restart keeps those that finished on
-    the same files and redoes the rest, so a close never mixes two states of its inputs.
+    A report records the input files and time layouts that it was made from. A restart keeps those
+    that finished on the same ones and redoes the rest, so a close never mixes two states of them.
     """
     exports = read_exports(spark, inputs)
-    label = f"{format} from {fingerprint(spark, inputs)}"
+    label = f"{format} from {fingerprint(spark, inputs)}, times {configured_layouts(spark)}"
 
     def is_finished(report: str) -> bool:
         return SavedReport(spark, f"{output}/{report}").label == label
@@ -42,7 +43,7 @@ def run_close(
         SOURCE_REPORTS.cms: partial(reports.cms_report, exports.cms),
     }
     unfinished = [
-        partial(save_report, build, f"{output}/{report}", format, label)
+        partial(save_report, spark, build, f"{output}/{report}", format, label)
         for report, build in independent.items()
         if not is_finished(report)
     ]

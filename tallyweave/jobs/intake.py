@@ -14,7 +14,7 @@ from tallyweave.plans.reports import Report, Share, presence_report
 from tallyweave.sources.delivered import (
     check_files,
     decode_files,
-    drop_resent,
+    first_copies,
     read_delivered,
     with_verdicts,
 )
@@ -49,13 +49,13 @@ def run_presence_from_files(
 ) -> SavedReport:
     """Save the presence reconciliation of the sound files, each counted once, and list the rest."""
     delivered = read_delivered(spark, files)
-    decoded = decode_files(drop_resent(delivered)).saved()
+    decoded = decode_files(delivered, chosen=first_copies(delivered)).saved()
     rejected = with_verdicts(delivered, decoded.rejected())
 
     def build(share: Share) -> Report:
         return {**presence_report(decoded.exports(), share), REJECTED_FILES: rejected}
 
-    return save_report(build, output, format)
+    return save_report(spark, build, output, format)
 
 
 def run_cell_quarantine(spark: SparkSession, inputs: Locations, output: str) -> SavedReport:

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyweave.feeds import CHECKOUT, CMS, GL, TXN, Feed
-from tallyweave.jobs import close, intake, reports
+from tallyweave.feeds import CHECKOUT, CMS, FEEDS, GL, TXN, Exports, Feed
+from tallyweave.functions.text import recon_key
+from tallyweave.jobs import close, intake, raw_tables, reports
+from tallyweave.operators.rows import union_all
 from tallyweave.plans.estimates import distinct_references
-from tallyweave.sources.delivered import FILES_TABLE
+from tallyweave.plans.quality import file_times
+from tallyweave.sources.delivered import FILES_TABLE, decode_files, first_copies, read_delivered
 from tallyweave.sources.reports import CLEAN_DATA, SUMMARY
 from tallyweave.sources.tables import table_locations, table_path
 from tallyweave.workspace import scratch_path
 
+_USUAL_LAYOUTS = ("M/d/yyyy", "d/M/yyyy", "yyyy/M/d")
+
 
 def gl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ledger report and return its summary."""
@@ -50,6 +58,18 @@ def chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_chain_report(spark, clean, f"{output}/chain").read(SUMMARY)
 
 
+def chain_gateway_key_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the chain under the better gateway key, and return its totals under both."""
+    output = scratch_path(spark, "chain-report")
+    return reports.run_gateway_key_choice(spark, table_locations(data_dir), output)
+
+
+def reconciliation_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return the walk from the ledger's monthly totals to each other system's."""
+    output = scratch_path(spark, "statement")
+    return reports.run_statement(spark, table_locations(data_dir), output).read("Statement")
+
+
 def full_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all six reports and return the size of every table."""
     return close.run_close(spark, table_locations(data_dir), scratch_path(spark, "close"))
@@ -77,6 +97,30 @@ def presence_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.run_presence_from_files(spark, files, output).read("Match_Status_All")
 
 
+def raw_tables_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files into a new data folder and return its rows, their cells joined."""
+    output = scratch_path(spark, "raw-tables")
+    raw_tables.run_raw_table_load(spark, table_path(data_dir, FILES_TABLE), output)
+    return union_all(
+        spark.read.parquet(table_path(output, feed.table)).select(
+            F.lit(feed.name).alias("feed"),
+            *("file_id", "line_number", "row_id", "exported_at"),
+            recon_key(*feed.cells).alias("cells"),
+        )
+        for feed in FEEDS
+    )
+
+
+def intake_time_layouts(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = _USUAL_LAYOUTS
+) -> DataFrame:
+    """The time of each delivered workbook row, read by the date layout that suits its file."""
+    files = read_delivered(spark, table_path(data_dir, FILES_TABLE))
+    workbooks = files.where(F.col("feed") != CMS.name)
+    decoded = decode_files(workbooks, chosen=first_copies(workbooks)).saved()
+    return file_times(Exports(*map(decoded.raw, FEEDS)), layouts)
+
+
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file, quarantine the bad ones, and return the verdicts."""
     files, output = table_path(data_dir, FILES_TABLE), scratch_path(spark, "file-check")

@@ -6,19 +6,27 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweave.feeds import CHECKOUT, CMS, FEEDS, GL, TXN, Feed, Locations
-from tallyweave.operators.rows import require_columns
+from tallyweave.operators.rows import require_columns, union_all
 from tallyweave.operators.summaries import order_report
 from tallyweave.plans import reports
-from tallyweave.plans.chain import CHAIN_INPUTS
+from tallyweave.plans.chain import CHAIN_INPUTS, chain_summary_by_counting, shared_gateway_keys
 from tallyweave.plans.checkout import clean_checkout
 from tallyweave.plans.cms import clean_cms
 from tallyweave.plans.gl import gl_report_lines
 from tallyweave.plans.reports import Report
 from tallyweave.plans.transactions import clean_transactions
 from tallyweave.session import defaulted, run_together
-from tallyweave.sources.reports import CLEAN_DATA, SavedReport, read_report, to_text, write_report
+from tallyweave.sources.reports import (
+    CLEAN_DATA,
+    ReportDraft,
+    SavedReport,
+    read_report,
+    to_text,
+    write_report,
+)
 from tallyweave.sources.tables import read_exports, read_feed
 
 # Lets a cached frame's partitions, and so the files of its tables, follow the size of its data.
@@ -26,20 +34,26 @@ _SIZED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def save_report(
-    build: Callable[..., Report], output: str, format: str = "parquet", label: str | None = None
+    spark: SparkSession,
+    build: Callable[..., Report],
+    output: str,
+    format: str = "parquet",
+    label: str | None = None,
 ) -> SavedReport:
     """Save the report that ``build`` lays out, caching its shared frames for that long only."""
-    cached: list[DataFrame] = []
+    draft, cached = ReportDraft(spark, output, format), []
 
-    def share(rows: DataFrame) -> DataFrame:
-        with defaulted(rows.sparkSession, _SIZED_PARTITIONS):
+    def share(rows: DataFrame, table: str | None = None) -> DataFrame:
+        if table:
+            return draft.write(table, rows)
+        with defaulted(spark, _SIZED_PARTITIONS):
             cached.append(rows.persist())
         # Filled now, since tables written side by side would each compute it.
         rows.count()
         return rows
 
     try:
-        return write_report(build(share=share), output, format, label)
+        return draft.publish(build(share=share), label)
     finally:
         for rows in reversed(cached):
             rows.unpersist()
@@ -49,7 +63,8 @@ def run_gl_report(
     spark: SparkSession, source: str, output: str, format: str = "parquet"
 ) -> SavedReport:
     """Save the ledger report."""
-    return save_report(partial(reports.gl_report, read_feed(spark, GL, source)), output, format)
+    raw = read_feed(spark, GL, source)
+    return save_report(spark, partial(reports.gl_report, raw), output, format)
 
 
 def run_checkout_report(
@@ -57,7 +72,7 @@ def run_checkout_report(
 ) -> SavedReport:
     """Save the gateway report."""
     raw = read_feed(spark, CHECKOUT, source)
-    return save_report(partial(reports.checkout_report, raw), output, format)
+    return save_report(spark, partial(reports.checkout_report, raw), output, format)
 
 
 def run_transaction_report(
@@ -65,14 +80,15 @@ def run_transaction_report(
 ) -> SavedReport:
     """Save the processor report."""
     raw = read_feed(spark, TXN, source)
-    return save_report(partial(reports.transaction_report, raw), output, format)
+    return save_report(spark, partial(reports.transaction_report, raw), output, format)
 
 
 def run_cms_report(
     spark: SparkSession, source: str, output: str, format: str = "parquet"
 ) -> SavedReport:
     """Save the report of posted settlements."""
-    return save_report(partial(reports.cms_report, read_feed(spark, CMS, source)), output, format)
+    raw = read_feed(spark, CMS, source)
+    return save_report(spark, partial(reports.cms_report, raw), output, format)
 
 
 def run_presence_report(
@@ -90,7 +106,7 @@ def run_presence_report(
     """
     exports = read_exports(spark, inputs, lenient)
     build = partial(reports.presence_report, exports, overviews=overviews)
-    return save_report(build, output, format)
+    return save_report(spark, build, output, format)
 
 
 def run_cleaning(spark: SparkSession, inputs: Locations, output: str) -> Locations:
@@ -113,22 +129,64 @@ def run_chain_report(
     format: str = "parquet",
     spine: str = "gl",
     match_blank_keys: bool = False,
+    gateway_key: str = "way4_ref",
     label: str | None = None,
 ) -> SavedReport:
-    """Save the chain reconciliation of the clean tables that the four source reports saved."""
+    """Save the chain reconciliation of the clean tables that the four source reports saved.
+
+    ``gateway_key`` is the transaction column that a gateway action's reference must equal. Unless
+    given another, the report's label records it.
+    """
+    tables = _chain_inputs(spark, source_reports)
+    build = partial(reports.chain_report, *tables, spine, match_blank_keys, gateway_key)
+    return save_report(spark, build, output, format, label or f"gateway key {gateway_key}")
 
-    def clean_data(feed: Feed) -> DataFrame:
-        folder = getattr(source_reports, feed.name)
-        rows = read_report(spark, folder, CLEAN_DATA)
-        require_columns(rows, CHAIN_INPUTS[feed.name], f"{CLEAN_DATA} in {folder}")
-        return rows
 
-    tables = [clean_data(feed) for feed in (GL, TXN, CMS, CHECKOUT)]
-    build = partial(reports.chain_report, *tables, spine, match_blank_keys)
-    return save_report(build, output, format, label)
+def run_gateway_key_choice(
+    spark: SparkSession, inputs: Locations, output: str, gateway_key: str | None = None
+) -> DataFrame:
+    """Save the chain report under one gateway key, and return the chain's totals under each.
+
+    Unless a key is named, the one that shares most values with the gateway's references is taken,
+    on a tie the posting reference. The totals come from counts per key, without a second trail.
+    """
+    folders = run_cleaning(spark, inputs, f"{output}/clean")
+    lines, txn, postings, actions = _chain_inputs(spark, folders)
+    shared = shared_gateway_keys(txn, actions)
+    chosen = gateway_key or max(shared, key=shared.get)
+    run_chain_report(spark, folders, output, gateway_key=chosen)
+    return union_all(
+        chain_summary_by_counting(lines, txn, postings, actions, gateway_key=key).select(
+            F.lit(key).alias("gateway_key"),
+            "position",
+            "particulars",
+            F.col("value").cast("long"),
+            F.lit(count).cast("long").alias("shared_keys"),
+            F.lit(key == chosen).alias("chosen"),
+        )
+        for key, count in shared.items()
+    )
+
+
+def run_statement(
+    spark: SparkSession, inputs: Locations, output: str, format: str = "parquet"
+) -> SavedReport:
+    """Save the month-end statement for sign-off, with its supporting items."""
+    build = partial(reports.statement_report, read_exports(spark, inputs))
+    return save_report(spark, build, output, format)
 
 
 def run_text_handover(spark: SparkSession, source: str, output: str) -> SavedReport:
     """Save the ledger's clean table as comma-separated text, for a stage that reads only text."""
     lines = order_report(gl_report_lines(read_feed(spark, GL, source)), ["row_id"])
     return write_report({CLEAN_DATA: to_text(lines)}, output, "csv")
+
+
+def _chain_inputs(spark: SparkSession, source_reports: Locations) -> list[DataFrame]:
+    def clean_data(feed: Feed) -> DataFrame:
+        folder = getattr(source_reports, feed.name)
+        rows = read_report(spark, folder, CLEAN_DATA)
+        require_columns(rows, CHAIN_INPUTS[feed.name], f"{CLEAN_DATA} in {folder}")
+        return rows
+
+    return [clean_data(feed) for feed in (GL, TXN, CMS, CHECKOUT)]

@@ -30,6 +30,8 @@ from tallyweave.operators.summaries import kpi_table
 from tallyweave.session import run_together
 
 SPINES = ("gl", "transactions")
+# The transaction columns that a gateway reference may stand for.
+GATEWAY_KEYS = ("way4_ref", "contract_number")
 MATCH_FLAGS = ("transaction_match", "cms_match", "checkout_match")
 # The columns that the chain needs of each clean table.
 CHAIN_INPUTS = {
@@ -58,15 +60,22 @@ def join_gl_transactions(
     spine: str = "gl",
     match_blank_keys: bool = False,
     hot: HotSides | None = None,
+    cms: DataFrame | None = None,
 ) -> DataFrame:
-    """Pair journal lines and transactions by contract, keeping every row of the ``spine``."""
+    """Pair journal lines and transactions by contract, keeping every row of the ``spine``.
+
+    Given postings without a hot contract, ``cms`` does what ``join_cms`` would, in the same tasks.
+    """
     if spine not in SPINES:
         raise ValueError(f"spine must be one of {SPINES}, not {spine!r}")
     sides = [(gl, GL), (txn, TXN)]
     (first, first_feed), (second, second_feed) = sides if spine == "gl" else sides[::-1]
     start = _as_member(first, first_feed, second.columns, match_blank_keys)
     partners = _as_member(second, second_feed, first.columns, match_blank_keys)
-    return _link(start, partners, second_feed, hot)
+    if cms is not None:
+        joined_columns = [name for name in (*start.columns, *partners.columns) if name != _LINK]
+        cms = _as_member(cms, CMS, joined_columns, match_blank_keys)
+    return _link(start, partners, second_feed, hot, cms)
 
 
 def join_cms(
@@ -104,10 +113,14 @@ def chain_trail(
     checkout: DataFrame,
     spine: str = "gl",
     match_blank_keys: bool = False,
+    gateway_key: str = "way4_ref",
 ) -> DataFrame:
-    """One flagged row per combination of linked rows, with the columns of all four tables."""
+    """One flagged row per combination of linked rows, with the columns of all four tables.
+
+    ``gateway_key`` is the transaction column that a gateway action's reference must equal.
+    """
     # Keys that are hot in the trail are hot in its tables, which are far cheaper to probe.
-    posting_ref = _pairing(F.col("way4_ref"))
+    posting_ref = _pairing(F.col(gateway_key))
     by_contract = txn.withColumn(_LINK, _pairing(_key(txn, TXN), match_blank_keys))
     keyed = [
         gl.withColumn(_LINK, _pairing(_key(gl, GL), match_blank_keys)),
@@ -121,9 +134,14 @@ def chain_trail(
     in_refs |= keys_reached_from(by_contract, in_gl | in_cms, posting_ref)
 
     first_link = (in_gl, in_txn) if spine == "gl" else (in_txn, in_gl)
-    joined = join_gl_transactions(gl, txn, spine, match_blank_keys, first_link)
-    joined = join_cms(joined, cms, match_blank_keys, (in_gl | in_txn, in_cms))
-    joined = join_checkout(joined, checkout, hot=(in_refs, in_checkout))
+    if in_cms and not by_contract.where(in_cms.holds_row()).isEmpty():
+        joined = join_gl_transactions(gl, txn, spine, match_blank_keys, first_link)
+        joined = join_cms(joined, cms, match_blank_keys, (in_gl | in_txn, in_cms))
+    else:
+        # Pooled targets that no transaction has cannot be reached.
+        reachable = cms.where(~_key(cms, CMS).isin(list(in_cms.sizes)))
+        joined = join_gl_transactions(gl, txn, spine, match_blank_keys, first_link, reachable)
+    joined = join_checkout(joined, checkout, gateway_key, (in_refs, in_checkout))
     joined = joined.withColumn("txn_amount", _member_column(joined, TXN, "amount"))
     return match_flags(joined, spine)
 
@@ -151,11 +169,13 @@ def chain_summary_by_counting(
     cms: DataFrame,
     checkout: DataFrame,
     match_blank_keys: bool = False,
+    gateway_key: str = "way4_ref",
 ) -> DataFrame:
     """``chain_summary`` from counts per key, for a trail that is too large to build.
 
     Pairing blank keys gives such a trail: it grows with the cube of the data.
     """
+    txn = txn.withColumn("way4_ref", F.col(gateway_key))
     reach = _reach(txn, cms, checkout, gl).where(F.col("lines") > 0)
     named = F.col(_LINK) != ""
     linked = (F.col("transaction_count") > 0) & (named | F.lit(match_blank_keys))
@@ -174,6 +194,16 @@ def chain_summary_by_counting(
     return _control_totals(counts, _EXACT_COUNT)
 
 
+def shared_gateway_keys(txn: DataFrame, checkout: DataFrame) -> dict[str, int]:
+    """For each of ``GATEWAY_KEYS``, how many of its distinct values are a gateway reference."""
+    sides = [*((txn, name) for name in GATEWAY_KEYS), (checkout, _KEYS[CHECKOUT.name])]
+    values = union_all(rows.select(F.lit(name), name).toDF("side", "value") for rows, name in sides)
+    held = values.where("value != ''").groupBy("value")
+    held = held.agg(*(F.bool_or(F.col("side") == name).alias(name) for _, name in sides))
+    shared = held.where(_KEYS[CHECKOUT.name]).agg(*map(F.count_if, GATEWAY_KEYS))
+    return dict(zip(GATEWAY_KEYS, shared.first()))
+
+
 def chain_fanout_audit(
     gl: DataFrame, txn: DataFrame, cms: DataFrame, checkout: DataFrame
 ) -> DataFrame:
@@ -240,10 +270,14 @@ def _control_totals(counts: DataFrame, value_type: str) -> DataFrame:
 
 
 def _link(
-    left: DataFrame, partners: DataFrame, feed: Feed, hot: HotSides | None = None
+    left: DataFrame,
+    partners: DataFrame,
+    feed: Feed,
+    hot: HotSides | None = None,
+    onward: DataFrame | None = None,
 ) -> DataFrame:
     members = [_row_id(member) for member in FEEDS if _row_id(member) in left.columns]
-    return fan_out_join(left, partners, _LINK, members, _row_id(feed), hot).drop(_LINK)
+    return fan_out_join(left, partners, _LINK, members, _row_id(feed), hot, onward).drop(_LINK)
 
 
 def _as_member(

@@ -23,11 +23,13 @@ from tallyweave.functions.money import (
 )
 from tallyweave.functions.text import or_empty, recon_key, strip_text
 from tallyweave.functions.times import date_text, month_text, parse_timestamp
+from tallyweave.operators.rows import with_derived
 from tallyweave.operators.skew import with_group_stats
 from tallyweave.operators.summaries import kpi_table
 from tallyweave.sources.tables import conform
 
 PAYMENT_KEY = ("reference", "payment_id")
+CONTROL_COLUMNS = ("actions", "captured", "refunded")
 _LABELS = ("action_type", "response_description", "payment_method_name", "currency_symbol")
 
 
@@ -41,12 +43,13 @@ def gateway_actions(raw: DataFrame) -> DataFrame:
         }
     )
     approved = is_approved("response_description")
-    return typed.withColumns(
+    return with_derived(
+        typed,
         {
             "action_date": date_text("action_date_utc"),
             "is_approved": approved,
             "settlement_amount": settlement_amount("action_type", approved, "amount"),
-        }
+        },
     )
 
 
@@ -54,14 +57,14 @@ def latest_action_date(
     actions: DataFrame, keys: Sequence[str] = PAYMENT_KEY, time: str = "action_date_utc"
 ) -> DataFrame:
     """Put the date of its payment's latest action on each row; null if none has a time."""
-    latest = with_group_stats(actions, keys, {"latest_action_date": F.max(time)})
-    return latest.withColumn("latest_action_date", date_text("latest_action_date"))
+    latest = with_group_stats(actions, keys, {"_latest": F.max(time)})
+    return with_derived(latest, {"latest_action_date": date_text("_latest")}).drop("_latest")
 
 
 def clean_checkout(raw: DataFrame) -> DataFrame:
     """Every action, typed and keyed by its payment and that payment's latest action date."""
     dated = latest_action_date(gateway_actions(raw))
-    return dated.withColumn("recon_key", recon_key(*PAYMENT_KEY, "latest_action_date"))
+    return with_derived(dated, {"recon_key": recon_key(*PAYMENT_KEY, "latest_action_date")})
 
 
 def is_approved_action(action_type: str) -> Column:
@@ -71,6 +74,11 @@ def is_approved_action(action_type: str) -> Column:
 
 def payment_recon(actions: DataFrame) -> DataFrame:
     """One row per payment: money in and out by sign, its first currency and its time span."""
+    return payment_totals(actions).drop(*CONTROL_COLUMNS)
+
+
+def payment_totals(actions: DataFrame) -> DataFrame:
+    """``payment_recon`` with the ``CONTROL_COLUMNS`` from which ``payments_summary`` is made."""
     latest = date_text(F.max("action_date_utc"))
     return actions.groupBy(*PAYMENT_KEY).agg(
         recon_key(*PAYMENT_KEY, latest).alias("recon_key"),
@@ -80,6 +88,9 @@ def payment_recon(actions: DataFrame) -> DataFrame:
         F.count("action_id").alias("total_rows"),
         F.min("action_date_utc").alias("first_date"),
         F.max("action_date_utc").alias("last_date"),
+        F.count("*").alias("actions"),
+        total("amount", is_approved_action(CAPTURE)).alias("captured"),
+        total("amount", is_approved_action(REFUND)).alias("refunded"),
     )
 
 
@@ -120,14 +131,11 @@ def checkout_daily(actions: DataFrame) -> DataFrame:
 
 def checkout_summary(actions: DataFrame) -> DataFrame:
     """Control totals. Here captures and refunds go by action type, whatever the amount's sign."""
-    payments = actions.groupBy(*PAYMENT_KEY).agg(
-        F.count("*").alias("actions"),
-        total("amount", is_approved_action(CAPTURE)).alias("captured"),
-        total("amount", is_approved_action(REFUND)).alias("refunded"),
-        F.bool_or(F.col("settlement_amount") > 0).alias("paid_in"),
-        F.bool_or(F.col("settlement_amount") < 0).alias("paid_out"),
-    )
-    paid_in, paid_out = F.col("paid_in"), F.col("paid_out")
+    return payments_summary(payment_totals(actions))
+
+
+def payments_summary(payments: DataFrame) -> DataFrame:
+    """``checkout_summary`` from ``payment_totals``."""
     return kpi_table(
         payments,
         {
@@ -135,8 +143,8 @@ def checkout_summary(actions: DataFrame) -> DataFrame:
             "Approved capture amount": total("captured"),
             "Approved refund amount": total("refunded"),
             "Net settlement amount": total("captured") - total("refunded"),
-            "Unmatched capture payments": F.count_if(paid_in & ~paid_out),
-            "Unmatched refund payments": F.count_if(paid_out & ~paid_in),
+            "Unmatched capture payments": F.count_if(_only("capture_amount", "refund_amount")),
+            "Unmatched refund payments": F.count_if(_only("refund_amount", "capture_amount")),
         },
     )
 

@@ -10,6 +10,7 @@ from tallyweave.functions.money import parse_formatted_amount, total
 from tallyweave.functions.text import strip_text
 from tallyweave.functions.times import datetime_text, format_dates, parse_day_first
 from tallyweave.operators.duplicates import duplicate_rows
+from tallyweave.operators.rows import with_derived
 from tallyweave.operators.summaries import kpi_table, totals_by
 from tallyweave.sources.tables import conform
 
@@ -25,12 +26,13 @@ def clean_cms(raw: DataFrame) -> DataFrame:
         }
     )
     day, moment = format_dates("trans_date")
-    return typed.withColumns(
+    return with_derived(
+        typed,
         {
             "transaction_date": day,
             "transaction_datetime": moment,
             "recon_key": F.col("target_number"),
-        }
+        },
     )
 
 

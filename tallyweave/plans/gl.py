@@ -19,7 +19,7 @@ from tallyweave.functions.text import (
 )
 from tallyweave.functions.times import date_text, parse_timestamp
 from tallyweave.operators.duplicates import dedup_keep_first
-from tallyweave.operators.rows import drop_blank_rows, drop_total_rows
+from tallyweave.operators.rows import drop_blank_rows, drop_total_rows, union_all, with_derived
 from tallyweave.operators.skew import with_group_stats
 from tallyweave.operators.summaries import kpi_table
 from tallyweave.sources.tables import conform
@@ -41,20 +41,26 @@ def journal_lines(raw: DataFrame, clean_description: bool = True) -> DataFrame:
             "debit": to_amount("debit"),
             "credit": to_amount("credit"),
             "gl_date": parse_timestamp("gl_date"),
-            "source_group": group_source("journal_source"),
         }
     )
-    return typed.withColumn("description_first_14", text_prefix("description"))
+    return with_derived(
+        typed,
+        {
+            "source_group": group_source("journal_source"),
+            "description_first_14": text_prefix("description"),
+        },
+    )
 
 
 def referenced_lines(raw: DataFrame, clean_description: bool = True) -> DataFrame:
     """``journal_lines`` with each one's payment reference, net amount and day. Accepts a stream."""
-    return journal_lines(raw, clean_description).withColumns(
+    return with_derived(
+        journal_lines(raw, clean_description),
         {
             "reference": extract_reference("description"),
             "amount": net_amount("debit", "credit"),
             "transaction_date": date_text("gl_date"),
-        }
+        },
     )
 
 
@@ -82,15 +88,21 @@ def gl_by_source(gl: DataFrame) -> DataFrame:
     )
 
 
-def gl_summary(lines: DataFrame) -> DataFrame:
-    """Control totals of ``journal_lines`` before and after their duplicates are removed."""
-    distinct = lines.groupBy(*DUPLICATE_KEY).agg(
-        F.count("*").alias("copies"), F.min_by("debit", "row_id").alias("kept_debit")
-    )
-    before, after = total("copies"), F.count("*")
-    debit, credit = total("kept_debit"), total("credit")
+def gl_summary(lines: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Control totals of ``journal_lines`` before and after their duplicates are removed.
+
+    If the lines that are ``kept`` are at hand, the others are only counted and not parsed.
+    """
+    if kept is None:
+        parts = lines.groupBy(*DUPLICATE_KEY).agg(
+            F.count("*").alias("copies"), F.min_by("debit", "row_id").alias("debit")
+        )
+    else:
+        parts = union_all([lines.select(F.lit(1).alias("copies")), kept.select("debit", "credit")])
+    before, after = total("copies"), F.count("debit")
+    debit, credit = total("debit"), total("credit")
     return kpi_table(
-        distinct,
+        parts,
         {
             "Rows before duplicate removal": before,
             "Rows after duplicate removal": after,

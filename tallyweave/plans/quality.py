@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,10 @@ from tallyweave.functions.money import or_zero, to_amount, total, try_formatted_
 from tallyweave.functions.text import strip_text
 from tallyweave.functions.times import parse_day_first, parse_timestamp
 from tallyweave.operators.rows import has_any_cell, is_footer, union_all
+from tallyweave.operators.skew import with_group_stats
 from tallyweave.operators.summaries import aggregate_rows
-from tallyweave.plans.gl import clean_gl, gl_report_lines
+from tallyweave.plans.gl import DUPLICATE_KEY, clean_gl, gl_report_lines, journal_lines
+from tallyweave.sources.time_layouts import read_file_times
 
 # Per feed, each typed cell with what it should hold and how it is read.
 _TYPED_CELLS = {
@@ -69,11 +72,13 @@ def gl_footer_check(raw: DataFrame) -> DataFrame:
     return exports.withColumn("status", status)
 
 
-def export_calendar(exports: Exports) -> DataFrame:
+def export_calendar(exports: Exports, as_of: str | None = None) -> DataFrame:
     """Each feed's days with an export, to spot exports that never came or came short.
 
     ``missed_before`` counts the exports that the feed's usual rhythm expects in the gap before a
-    day. A day ``is_short`` if it has under half the rows that are usual for its weekday.
+    day. On a feed's last day, ``missed_after`` counts those expected from then up to ``as_of``, by
+    default the latest day of any feed. A day ``is_short`` if it has under half the rows that are
+    usual for its weekday.
     """
     arrivals = union_all(
         raw.select(F.lit(feed.name).alias("feed"), F.col("exported_at").cast("date").alias("day"))
@@ -87,7 +92,10 @@ def export_calendar(exports: Exports) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("gap", F.datediff("day", F.lag("day").over(feed.orderBy("day"))))
     )
-    missed = F.floor(F.col("gap") / F.median("gap").over(feed)) - 1
+    rhythm = F.median("gap").over(feed)
+    missed = F.floor(F.col("gap") / rhythm) - 1
+    until = F.lit(as_of).cast("date") if as_of else F.max("day").over(Window.partitionBy())
+    silence = F.when(F.col("day") == F.max("day").over(feed), F.datediff(until, "day"))
     usual_rows = F.median("row_count").over(weekday)
     return days.select(
         "feed",
@@ -95,10 +103,32 @@ def export_calendar(exports: Exports) -> DataFrame:
         "row_count",
         usual_rows.alias("usual_rows"),
         F.greatest(missed, F.lit(0)).alias("missed_before"),
+        F.greatest(F.floor(silence / rhythm), F.lit(0)).alias("missed_after"),
         (2 * F.col("row_count") < usual_rows).alias("is_short"),
     )
 
 
+def file_times(exports: Exports, layouts: Sequence[str]) -> DataFrame:
+    """The time of every workbook row, and the layout of its file by which it was read.
+
+    Footers are left out. ``is_duplicate`` marks the journal lines that cleaning would remove, given
+    these times.
+    """
+    parts = []
+    for feed, raw in zip(FEEDS, exports):
+        for cell in feed.iso_times:
+            rows = raw.where(~is_footer("invoice_description")) if feed is GL else raw
+            rows, is_duplicate = read_file_times(rows, cell, layouts, "read"), F.lit(False)
+            if feed is GL:
+                lines = journal_lines(rows).withColumn(cell, F.col("read.time"))
+                rows = with_group_stats(lines, DUPLICATE_KEY, {"kept_row_id": F.min("row_id")})
+                is_duplicate = F.col("row_id") != F.col("kept_row_id")
+            place = (F.lit(feed.name), "file_id", "line_number")
+            parts.append(rows.select(*place, "read.time", "read.layout", is_duplicate))
+    names = ("feed", "file_id", "line_number", "event_time", "layout", "is_duplicate")
+    return union_all(part.toDF(*names) for part in parts)
+
+
 def column_profile(exports: Exports) -> DataFrame:
     """Missing, padded, distinct and longest values of every exported column, all exact."""
     return union_all(map(_profile_of, exports, FEEDS))

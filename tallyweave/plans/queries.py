@@ -367,9 +367,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(load_exports(spark, data_dir))
 
 
-def export_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_calendar(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Each feed's export days, with the exports that are missing or short."""
-    return quality.export_calendar(load_exports(spark, data_dir))
+    return quality.export_calendar(load_exports(spark, data_dir), as_of)
 
 
 def match_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

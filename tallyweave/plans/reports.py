@@ -1,8 +1,9 @@
-"""The six reports, each as an ordered set of named tables.
+"""The reports, each as an ordered set of named tables.
 
-Detail tables are in file order and grouped tables ascend by key. A builder passes every frame
-that several tables use through ``share``, with which a job can have it computed only once.
-Frames are sorted before they are shared, so tables that only filter them need no sort of their own.
+A source's detail tables are in file order and grouped tables ascend by key. A builder passes every
+frame that several tables use through ``share``, with which a job can have it computed only once.
+If the frame is itself a table that needs no order, the builder gives its name, and the job writes
+that table first and derives the others from its files.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyweave.feeds import Exports
 from tallyweave.operators.summaries import order_report
-from tallyweave.plans import chain, checkout, cms, gl, presence, transactions
-from tallyweave.plans.ledger import SOURCES, common_ledger
+from tallyweave.plans import chain, checkout, cms, gl, presence, signoff, transactions
+from tallyweave.plans.ledger import common_ledger, ledger_entries
 
 Report = dict[str, DataFrame]
-Share = Callable[[DataFrame], DataFrame]
+Share = Callable[..., DataFrame]
 
 
-def unshared(rows: DataFrame) -> DataFrame:
+def unshared(rows: DataFrame, table: str | None = None) -> DataFrame:
     """Leave a frame lazy, which suits a caller who wants only one of a report's tables."""
     return rows
 
@@ -30,7 +31,7 @@ def gl_report(raw: DataFrame, share: Share = unshared) -> Report:
     """Control totals, totals by journal source, and the deduplicated lines."""
     lines = share(_in_file_order(gl.gl_report_lines(raw)))
     return {
-        "Summary": gl.gl_summary(gl.journal_lines(raw, clean_description=False)),
+        "Summary": gl.gl_summary(gl.journal_lines(raw, clean_description=False), lines),
         "By_Source": order_report(gl.gl_by_source(lines), ["source_group"]),
         "Clean_Data": lines,
     }
@@ -38,12 +39,14 @@ def gl_report(raw: DataFrame, share: Share = unshared) -> Report:
 
 def checkout_report(raw: DataFrame, share: Share = unshared) -> Report:
     """Settlement totals, payments, one-sided payments, breakdowns, and the clean actions."""
-    actions = share(_in_file_order(checkout.clean_checkout(raw)))
+    # Unsorted, the actions are still partitioned by payment.
+    actions = share(checkout.clean_checkout(raw))
     payment_order = ["recon_key", *checkout.PAYMENT_KEY]
-    payments = share(order_report(checkout.payment_recon(actions), payment_order))
+    totals = share(order_report(checkout.payment_totals(actions), payment_order))
+    payments = totals.drop(*checkout.CONTROL_COLUMNS)
     one_sided = checkout.unmatched_payments(payments)
     return {
-        "Summary": checkout.checkout_summary(actions),
+        "Summary": checkout.payments_summary(totals),
         "Payment_Recon": payments,
         "Unmatched_Captures": checkout.unmatched_captures(one_sided),
         "Unmatched_Refunds": checkout.unmatched_refunds(one_sided),
@@ -54,7 +57,7 @@ def checkout_report(raw: DataFrame, share: Share = unshared) -> Report:
             checkout.checkout_by_payment_method(actions), ["payment_method_name"]
         ),
         "Daily_Summary": order_report(checkout.checkout_daily(actions), ["action_date"]),
-        "Clean_Data": actions,
+        "Clean_Data": _in_file_order(actions),
     }
 
 
@@ -95,8 +98,7 @@ def presence_report(exports: Exports, share: Share = unshared, overviews: bool =
 
     ``overviews`` adds the sizes of the tiers and each source's coverage as two more tables.
     """
-    source_order = F.array_position(F.lit([s.group for s in SOURCES]), F.col("report_group"))
-    ledger = share(order_report(common_ledger(exports), [source_order, "row_id"]))
+    ledger = share(common_ledger(exports), "All_Clean_Data")
     status = share(order_report(presence.match_status(ledger), ["match_key"]))
     in_all, in_some, in_one = presence.split_match_tiers(status)
     report = {
@@ -120,10 +122,12 @@ def chain_report(
     actions: DataFrame,
     spine: str = "gl",
     match_blank_keys: bool = False,
+    gateway_key: str = "way4_ref",
     share: Share = unshared,
 ) -> Report:
     """The trail through the four source reports' clean tables, whole and split by outcome."""
-    trail = share(chain.chain_trail(lines, txn, postings, actions, spine, match_blank_keys))
+    trail = chain.chain_trail(lines, txn, postings, actions, spine, match_blank_keys, gateway_key)
+    trail = share(trail, "Full_Left_Join")
     fully_matched, others = chain.split_overall_status(trail)
     return {
         "Summary": chain.chain_summary(lines, trail),
@@ -133,5 +137,16 @@ def chain_report(
     }
 
 
+def statement_report(exports: Exports, share: Share = unshared) -> Report:
+    """The month-end statement, and every item of it on which the two systems do not agree."""
+    items = share(signoff.statement_items(ledger_entries(exports)))
+    line_order = F.array_position(F.lit(list(signoff.LINES)), F.col("line_name"))
+    statement = signoff.reconciliation_statement(items)
+    return {
+        "Statement": order_report(statement, ["other_source", "month", line_order]),
+        "Supporting_Items": items.where(F.col("cause") != signoff.AGREED),
+    }
+
+
 def _in_file_order(rows: DataFrame) -> DataFrame:
     return order_report(rows, ["row_id"])

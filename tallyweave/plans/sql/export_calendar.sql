@@ -9,5 +9,8 @@ days AS (
 SELECT feed, day::VARCHAR AS export_date, row_count,
        median(row_count) OVER (PARTITION BY feed, dayofweek(day)) AS usual_rows,
        greatest(floor(gap / median(gap) OVER (PARTITION BY feed)) - 1, 0)::BIGINT AS missed_before,
+       if(day < max(day) OVER (PARTITION BY feed), 0,
+          greatest(floor((max(day) OVER () - day) / median(gap) OVER (PARTITION BY feed)), 0))::BIGINT
+           AS missed_after,
        2 * row_count < usual_rows AS is_short
 FROM days

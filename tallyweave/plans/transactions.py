@@ -10,7 +10,7 @@ from tallyweave.functions.money import to_amount, total
 from tallyweave.functions.text import recon_key, strip_text
 from tallyweave.functions.times import format_dates, parse_timestamp
 from tallyweave.operators.duplicates import dedup_keep_first, duplicate_rows
-from tallyweave.operators.rows import union_all
+from tallyweave.operators.rows import union_all, with_derived
 from tallyweave.operators.summaries import kpi_table, totals_by
 from tallyweave.sources.tables import conform
 
@@ -30,12 +30,13 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         }
     )
     day, moment = format_dates("created")
-    return typed.withColumns(
+    return with_derived(
+        typed,
         {
             "created_date": day,
             "created_datetime": moment,
             "recon_key": recon_key("contract_number", "rrn_capt", "way4_ref"),
-        }
+        },
     )
 
 

@@ -56,34 +56,45 @@ class SavedReport:
 
     def read(self, table: str) -> DataFrame:
         """A table with the types that it was saved with."""
-        location = self.location(table)
-        reader = self._spark.read.schema(StructType.fromJson(self._commit["tables"][table]))
-        if self._commit["format"] == "parquet":
-            return reader.parquet(location)
-        # Spark reads a quoted '' as null unless its word for null is one that no cell holds.
-        return reader.options(**_CSV_OPTIONS, nullValue=uuid.uuid4().hex).csv(location)
+        location, schema = self.location(table), self._commit["tables"][table]
+        return _read(self._spark, location, self._commit["format"], StructType.fromJson(schema))
+
+
+class ReportDraft:
+    """A report being written under ``path``. Readers see none of it until it is published."""
+
+    def __init__(self, spark: SparkSession, path: str, format: str = "parquet") -> None:
+        if format not in FORMATS:
+            raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
+        self._spark, self._path, self._format = spark, path, format
+        self._log = CommitLog(spark, path)
+        self._run = f"run-{self._log.next_version()}"
+        self._schemas: dict[str, StructType] = {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write one table now, and return it as read back for others to be derived from."""
+        is_text, location = self._format == "csv", f"{self._path}/{self._run}/{name}"
+        rows = _without_nesting(rows) if is_text else rows
+        rows.write.save(location, self._format, **(_CSV_OPTIONS if is_text else {}))
+        self._schemas[name] = rows.schema
+        return _read(self._spark, location, self._format, rows.schema)
+
+    def publish(self, tables: Mapping[str, DataFrame], label: str | None = None) -> SavedReport:
+        """Write those of ``tables`` that are not written yet, and replace any earlier report."""
+        unwritten = [name for name in tables if name not in self._schemas]
+        run_together(self._spark, [partial(self.write, name, tables[name]) for name in unwritten])
+        schemas = {name: self._schemas[name].jsonValue() for name in tables}
+        commit = {"run": self._run, "format": self._format, "label": label, "tables": schemas}
+        self._log.commit(commit)
+        return SavedReport(self._spark, self._path)
 
 
 def write_report(
     tables: Mapping[str, DataFrame], path: str, format: str = "parquet", label: str | None = None
 ) -> SavedReport:
     """Save ``tables`` under ``path``. Once all are written they replace any earlier report."""
-    if format not in FORMATS:
-        raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
-    if format == "csv":
-        tables = {name: _without_nesting(rows) for name, rows in tables.items()}
     spark = next(iter(tables.values())).sparkSession
-    log = CommitLog(spark, path)
-    run = f"run-{log.next_version()}"
-    options = _CSV_OPTIONS if format == "csv" else {}
-    writes = [
-        partial(rows.write.save, f"{path}/{run}/{name}", format, **options)
-        for name, rows in tables.items()
-    ]
-    run_together(spark, writes)
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-    log.commit({"run": run, "format": format, "label": label, "tables": schemas})
-    return SavedReport(spark, path)
+    return ReportDraft(spark, path, format).publish(tables, label)
 
 
 def read_report(
@@ -103,6 +114,14 @@ def to_text(rows: DataFrame) -> DataFrame:
     return rows.select(*columns)
 
 
+def _read(spark: SparkSession, location: str, format: str, schema: StructType) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if format == "parquet":
+        return reader.parquet(location)
+    # Spark reads a quoted '' as null unless its word for null is one that no cell holds.
+    return reader.options(**_CSV_OPTIONS, nullValue=uuid.uuid4().hex).csv(location)
+
+
 def _without_nesting(rows: DataFrame) -> DataFrame:
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
     return rows.withColumns({name: F.to_json(quoted(name)) for name in nested})

@@ -1,10 +1,14 @@
 """Properties of the physical plans on which their cost at scale depends."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tallyweave.plans import queries
+from tallyweave.jobs.reports import save_report
+from tallyweave.plans import queries, reports
+from tallyweave.sources.reports import ReportDraft
+from tallyweave.sources.tables import load_exports
 from tests.support.results import physical_plan
 
 
@@ -44,3 +48,35 @@ def test_scans_read_only_the_cells_that_are_used(spark, small_data):
 )
 def test_hot_keys_bring_no_nested_loops(spark, odd_data, tiny_slices, query):
     assert not re.search("NestedLoop|Cartesian", physical_plan(query(spark, odd_data)))
+
+
+def test_both_contract_joins_of_the_chain_share_one_partitioning(spark, small_data):
+    plan = physical_plan(queries.chain_rows(spark, small_data))
+    # Each of the four tables moves once to be joined, and the trail once more for the gateway.
+    assert len(re.findall(r"Exchange hashpartitioning\(\w*chain_key", plan)) == 5
+
+
+@pytest.mark.parametrize(
+    "build, source, table, keyed_shuffles",
+    [
+        (reports.gl_report, "gl", "Summary", 0),
+        (reports.checkout_report, "checkout", "Summary", 0),
+        (reports.checkout_report, "checkout", "Payment_Recon", 0),
+        (reports.presence_report, None, "All_Clean_Data", 2),
+    ],
+)
+def test_report_tables_reuse_what_their_report_has_computed(
+    spark, small_data, tmp_path, monkeypatch, build, source, table, keyed_shuffles
+):
+    plans, write, exports = {}, ReportDraft.write, load_exports(spark, small_data)
+
+    def recording(draft, name, rows):
+        plans[name] = physical_plan(rows.select("*"))
+        return write(draft, name, rows)
+
+    monkeypatch.setattr(ReportDraft, "write", recording)
+    raw = getattr(exports, source) if source else exports
+    save_report(spark, partial(build, raw), str(tmp_path))
+    own_work = plans[table].split("InMemoryRelation")[0]
+    assert len(re.findall("Exchange (hash|range)partitioning", own_work)) == keyed_shuffles
+    assert not re.search(r"Exchange hashpartitioning\(reference.*\n.*partial_min_by", plans[table])

@@ -18,11 +18,14 @@ WITHOUT_SQL = {
     "capture_forecast",
     "closest_pair_matching",
     "export_file_check",
+    "intake_time_layouts",
     "journal_anomaly_ranking",
     "linked_payment_cases",
     "lump_sum_matching",
+    "pooled_capture_resolution",
     "posting_failure_model",
     "presence_report_from_files",
+    "raw_tables_from_files",
     "review_match_model",
     "scan_checkout_workbooks",
     "scan_cms_text",
