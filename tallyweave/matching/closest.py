@@ -3,13 +3,14 @@
 An ordinary contract is settled in one step. A contract too large for one task is sorted and cut
 into tiles. Each tile takes the pairs that no row outside it can affect, and the rows left are tiled
 again until they fit. Tiles by amount suit varied amounts, and tiles by time suit a few frequent
-ones. Taking pairs in order is sequential at heart, so where neither settles much the tiles grow.
+ones. Taking pairs in order is sequential at heart, so where neither settles much the tiles grow, up
+to a ceiling. There, mutually closest pairs are also taken across tiles, which always makes headway.
 The result is exact for any tiling.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark import cloudpickle
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from tallyweave.functions.money import MONEY
 from tallyweave.functions.times import MICROS_PER_DAY, epoch_micros
 from tallyweave.matching import closest_tile
+from tallyweave.matching.mutual import mutual_pairs
 from tallyweave.matching.postings import both_sides
 from tallyweave.operators.ordered import (
     overall,
@@ -32,10 +34,12 @@ from tallyweave.operators.ordered import (
 from tallyweave.operators.rows import union_all
 from tallyweave.operators.skew import lookup
 from tallyweave.session import shuffle_partitions, slice_rows
-from tallyweave.workspace import materialize
+from tallyweave.workspace import LoopState, materialize, materialize_result
 
 cloudpickle.register_pickle_by_value(closest_tile)
 
+MAX_TILE_GROWTH = 16
+
 # Money in is matched with money in, and money out with money out.
 _GROUP = ["contract_number", "is_positive"]
 _ROW = ["is_posting", "row_id"]
@@ -52,26 +56,58 @@ def closest_pair_matching(txn: DataFrame, cms: DataFrame, within_days: int = 14)
     A pair has one contract, one sign and times at most ``within_days`` apart. Closeness goes by
     the gap in amount, then in time, then by the transaction's and the posting's row id.
     """
-    window = within_days * MICROS_PER_DAY
-    rows = both_sides(txn, cms).where("contract_number != '' and amount != 0 and time is not null")
+    return closest_pairs(both_sides(txn, cms), within_days * MICROS_PER_DAY)
+
+
+def closest_pairs(sides: DataFrame, window: int) -> DataFrame:
+    """``closest_pair_matching`` on the rows of ``both_sides``, with a ``window`` in microseconds.
+
+    No task gets more than ``MAX_TILE_GROWTH`` times the rows of a slice.
+    """
+    rows = sides.where("contract_number != '' and amount != 0 and time is not null")
     free = rows.withColumns({"time": epoch_micros("time"), "is_positive": F.col("amount") > 0})
-    tile_rows, by_time, pairs, left_before = slice_rows(txn.sparkSession), False, [], None
+    methods = _methods(slice_rows(sides.sparkSession))
+    (tile_rows, method), pairs, left_before, state = next(methods), [], None, None
     while True:
         sizes = free.groupBy(*_GROUP).count()
         large = materialize(sizes.where(F.col("count") > tile_rows), "large-contracts")
         (left,) = large.agg(F.sum("count")).first()
         if not left:
             return union_all([*pairs, _match_whole(free, window)])
-        pairs.append(_match_whole(lookup(free, large, _GROUP, "anti", _ROW), window))
-
         if left_before and left_before - left < min(left_before / 4, _GOOD_PASS_ROWS):
-            tile_rows, by_time = (4 * tile_rows + 1, False) if by_time else (tile_rows, True)
-        contenders = _with_partner_in_time(lookup(free, large, _GROUP, "semi", _ROW), window)
-        stacked = materialize(_stack_copies(contenders, tile_rows), "stacked-items")
-        taken = materialize(_match_in_tiles(stacked, tile_rows, by_time, window), "pairs")
-        pairs.append(taken)
-        free = materialize(contenders.join(_members(taken), _ROW, "anti"), "items")
-        left_before = left
+            tile_rows, method = next(methods)
+        one_pass = partial(_one_pass, free, large, tile_rows, method, window)
+        pairs.append(materialize_result(one_pass, "pairs"))
+
+        rest = lookup(free, large, _GROUP, "semi", _ROW).join(_members(pairs[-1]), _ROW, "anti")
+        if state is None:
+            state = LoopState(rest, "items")
+        else:
+            state.replace(rest)
+        state.replace(_with_partner_in_time(state.rows, window))
+        free, left_before = state.rows, left
+
+
+def _methods(tile_rows: int) -> Iterator[tuple[int, str]]:
+    """Tile sizes and ways to match, each to be kept for as long as it settles enough."""
+    ceiling = MAX_TILE_GROWTH * tile_rows
+    while True:
+        yield from ((tile_rows, "by amount"), (tile_rows, "by time"))
+        if tile_rows == ceiling:
+            yield tile_rows, "mutual"
+        tile_rows = min(4 * tile_rows + 1, ceiling)
+
+
+def _one_pass(
+    free: DataFrame, large: DataFrame, tile_rows: int, method: str, window: int
+) -> DataFrame:
+    """All pairs of the contracts that fit in a task, and some of those of the ``large`` ones."""
+    whole = _match_whole(lookup(free, large, _GROUP, "anti", _ROW), window)
+    contenders = materialize(lookup(free, large, _GROUP, "semi", _ROW), "contenders")
+    if method == "mutual":
+        return whole.unionByName(_as_pairs(mutual_pairs(contenders, _GROUP, window)))
+    stacked = materialize(_stack_copies(contenders, tile_rows), "stacked-items")
+    return whole.unionByName(_match_in_tiles(stacked, tile_rows, method == "by time", window))
 
 
 def _match_whole(rows: DataFrame, window: int) -> DataFrame:
@@ -113,7 +149,7 @@ def _match_whole(rows: DataFrame, window: int) -> DataFrame:
 
 def _with_partner_in_time(rows: DataFrame, window: int) -> DataFrame:
     """The rows that some free row of the other side is near enough in time to pair with."""
-    rows = materialize(rows, "contenders").withColumn("span", _whole_steps("time", window))
+    rows = rows.withColumn("span", _whole_steps("time", window))
     spans = rows.groupBy(*_GROUP, "is_posting", "span").agg(
         F.array(F.min("time"), F.max("time")).alias("ends")
     )
@@ -126,8 +162,7 @@ def _with_partner_in_time(rows: DataFrame, window: int) -> DataFrame:
     keys = [*_GROUP, "is_posting", "span"]
     nearby = facing.groupBy(*keys).agg(F.flatten(F.collect_list("ends")).alias("ends"))
     has_partner = F.exists("ends", lambda end: F.abs(end - F.col("time")) <= window)
-    kept = lookup(rows, nearby, keys, "inner", _ROW).where(has_partner).drop("span", "ends")
-    return materialize(kept, "contenders")
+    return lookup(rows, nearby, keys, "inner", _ROW).where(has_partner).drop("span", "ends")
 
 
 def _stack_copies(rows: DataFrame, tile_rows: int) -> DataFrame:

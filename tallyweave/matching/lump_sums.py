@@ -1,171 +1,165 @@
 """Explaining journal lines that book several payments as one sum.
 
 Among thousands of payments some set adds up to any amount by chance, so an exact sum is evidence
-only together with how lump sums arise: receipts queue up unbooked, and a few that lie close
-together in the queue are booked as one soon after the last of them. That is the rule applied here,
-and every set that meets it is found. The work per transaction does not grow with the data.
+only within the pool that a lump sum is booked from: the unbooked payments of its till batch. Every
+set of any size in that pool is considered, and the pools are searched in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyweave.functions.money import NET_MONEY, or_zero
-from tallyweave.functions.text import CONTRACT_PATTERN
-from tallyweave.functions.times import epoch_micros
-from tallyweave.matching.rules import gl_txn_rule_matching
+from tallyweave.functions.text import CONTRACT_PATTERN, or_empty
+from tallyweave.functions.times import MICROS_PER_DAY, epoch_micros
+from tallyweave.matching import subset_sums
+from tallyweave.matching.rules import RULES, gl_txn_rule_matching
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.ordered import running_count, scan_groups
 from tallyweave.operators.rows import union_all
-from tallyweave.operators.skew import with_group_stats
+from tallyweave.operators.skew import join_on
 from tallyweave.plans.transactions import distinct_payments
 from tallyweave.session import shuffle_partitions
-from tallyweave.workspace import materialize
+from tallyweave.workspace import LoopState, materialize
+
+cloudpickle.register_pickle_by_value(subset_sums)
 
-_QUEUE_BLOCK = 256
-# A true explanation has a few variants when neighbouring payments are equal. More than this many
-# are chance, and so is more than one for a whole amount, which whole payments add up to easily.
-_CREDIBLE_SETS = 8
+_TILL = ["batch_id", "is_positive"]
+_POOL = [*_TILL, "day"]
+_LINES_PER_TASK = 256
+_END_OF_TIME = 2**62
 
 
 def lump_sum_matching(
-    gl: DataFrame, txn: DataFrame, max_parts: int = 3, span: int = 64, max_lag_days: int = 1
+    gl: DataFrame,
+    txn: DataFrame,
+    gl_batches: DataFrame | None = None,
+    txn_batches: DataFrame | None = None,
+    max_lag_days: int = 1,
 ) -> DataFrame:
     """Every unmatched line that names no contract, with the transactions that add up to it.
 
-    An explanation is 2 to ``max_parts`` unbooked transactions of one sign, at most ``span`` places
-    apart in the queue, of which the last came at most ``max_lag_days`` before the line. Each
-    transaction explains one line at most. A line has a row per transaction if its ``status`` is
-    ``explained``, and one row if it is ``unexplained`` or ``ambiguous``. It is ambiguous if another
-    line has the same day and amount, or if so many sets fit that they say nothing.
-    ``explanations`` counts the sets that fitted; several call for a look.
+    The batch tables give the ``batch_id`` of a ``gl_row_id`` and of a ``txn_row_id``. A line draws
+    on the unbooked transactions of its batch and sign that are not known to be later than it. A
+    line without a batch draws on those without one, from at most ``max_lag_days`` before its day.
+
+    A line is ``explained`` if one choice of amounts fits with fewer parts than any other, and
+    ``ambiguous`` if several tie, of which one is shown. It then has a row per transaction, and each
+    transaction explains one line at most. It is ``unexplained``, with one row, if no set of the
+    transactions left fits.
     """
+    gl, txn = _in_batches(gl, gl_batches, "gl_row_id"), _in_batches(txn, txn_batches, "txn_row_id")
     lines, unbooked = _open_items(gl, txn)
-    has_twin = (F.col("alike") > 1) & F.col("day").isNotNull()
-    fitting = _fitting_sets(lines.where(~has_twin), _queue(unbooked, span), max_parts, max_lag_days)
-    fitting = materialize(fitting, "fitting-sets")
-    counts = fitting.groupBy("gl_row_id").agg(F.count("*").alias("explanations"))
-    lines = lines.join(counts, "gl_row_id", "left")
-    credible = F.when(F.col("amount") % 1 == 0, 1).otherwise(_CREDIBLE_SETS)
-    by_chance = F.col("explanations") > credible
-    chosen = _assign(fitting.join(lines.where(by_chance), "gl_row_id", "anti"))
-
-    status = (
-        F.when(F.col("members").isNotNull(), "explained")
-        .when(by_chance | has_twin, "ambiguous")
-        .otherwise("unexplained")
-    )
-    verdicts = lines.join(chosen, "gl_row_id", "left")
-    details = unbooked.toDF("txn_row_id", "contract_number", "txn_amount", "created")
-    rows = verdicts.select(
-        "gl_row_id",
+    searchable = lines.where("gl_date is not null or batch_id is not null")
+    chosen = _assign(searchable, unbooked, max_lag_days)
+
+    status = F.when(F.col("is_tied"), "ambiguous").when(~F.col("is_tied"), "explained")
+    rows = lines.join(chosen, "row_id", "left").select(
+        F.col("row_id").alias("gl_row_id"),
         "reference",
         "gl_date",
+        "batch_id",
         F.col("amount").alias("gl_amount"),
-        status.alias("status"),
-        or_zero("explanations").alias("explanations"),
+        status.otherwise("unexplained").alias("status"),
         F.explode_outer("members").alias("txn_row_id"),
     )
+    details = unbooked.select("row_id", "contract_number", "amount", "created")
+    details = details.toDF("txn_row_id", "contract_number", "txn_amount", "created")
     explained = F.col("txn_row_id").isNotNull()
     return union_all([rows.where(~explained), rows.where(explained).join(details, "txn_row_id")])
 
 
+def _in_batches(rows: DataFrame, batches: DataFrame | None, row_id: str) -> DataFrame:
+    if batches is None:
+        return rows.withColumn("batch_id", F.lit(None).cast("long"))
+    batches = batches.select(F.col(row_id).alias("row_id"), "batch_id")
+    return rows.drop("batch_id").join(batches, "row_id", "left")
+
+
 def _open_items(gl: DataFrame, txn: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What one-to-one matching leaves over on each side. A re-exported payment counts once."""
-    details = ("row_id", "contract_number", "amount", "created")
-    payments = materialize(distinct_payments(txn).select(*details, "created_date"), "payments")
+    """What matching one to one within each batch leaves over. A re-exported payment counts once."""
+    common = ("row_id", "amount", "batch_id", or_empty("batch_id").alias("batch"))
+    payments = distinct_payments(txn).select(*common, "contract_number", "created", "created_date")
     names_contract = F.col("description").rlike(CONTRACT_PATTERN).alias("names_contract")
-    journal = materialize(
-        gl.select("row_id", "reference", "amount", "gl_date", "transaction_date", names_contract),
-        "journal",
+    journal = gl.select(*common, "reference", "gl_date", "transaction_date", names_contract)
+    journal, payments = materialize(journal, "journal"), materialize(payments, "payments")
+    rules = [rule._replace(fields=(*rule.fields, "batch")) for rule in RULES]
+    left = gl_txn_rule_matching(journal, payments, rules).where(
+        "match_pass is null and amount != 0"
     )
-    left = gl_txn_rule_matching(journal, payments).where("match_pass is null and amount != 0")
 
-    lines = journal.where("not names_contract").withColumnRenamed("row_id", "gl_row_id")
-    lines = materialize(lines.join(left, "gl_row_id", "semi"), "open-lines")
-    lines = lines.withColumn("day", F.col("gl_date").cast("date"))
-    lines = with_group_stats(lines, ["day", "amount"], {"alike": F.count("*")}, ["gl_row_id"])
-    unbooked = payments.join(left.select(F.col("txn_row_id").alias("row_id")), "row_id", "semi")
-    return lines, materialize(unbooked.select(*details).dropna(), "unbooked")
+    def left_over(rows: DataFrame, row_id: str) -> DataFrame:
+        rows = rows.join(left.select(F.col(row_id).alias("row_id")), "row_id", "semi")
+        signed = rows.withColumns({"is_positive": F.col("amount") > 0, "size": F.abs("amount")})
+        return materialize(signed, "open-items")
 
+    lines = left_over(journal.where("not names_contract"), "gl_row_id")
+    return lines, left_over(payments, "txn_row_id")
 
-def _queue(unbooked: DataFrame, span: int) -> DataFrame:
-    """Each transaction with the ids and amounts of the ``span`` before it, nearest first.
 
-    The queue is cut into blocks, and each block also gets the tail of the one before.
+def _assign(lines: DataFrame, unbooked: DataFrame, max_lag_days: int) -> DataFrame:
+    """Give each line a set. Where sets overlap, the surer and then the older line goes first.
+
+    A line that loses is searched again among the transactions that are left.
     """
-    signed = unbooked.withColumn("is_positive", F.col("amount") > 0)
-    numbering = {"position": running_count(F.lit(True))}
-    queue = scan_groups(signed, ["is_positive"], ["created", "row_id"], numbering)
-
-    position, size = F.col("position"), max(_QUEUE_BLOCK, span)
-    own_block, reached = F.floor(position / size), F.floor((position + span) / size)
-    blocks = queue.withColumn("block", F.explode(F.sequence(own_block, reached))).repartition(
-        shuffle_partitions(queue.sparkSession), "is_positive", "block"
-    )
-    behind = Window.partitionBy("is_positive", "block").orderBy("position").rowsBetween(-span, -1)
-    earlier = {
-        "earlier_ids": F.reverse(F.collect_list("row_id").over(behind)),
-        "earlier_amounts": F.reverse(F.collect_list("amount").over(behind)),
-    }
-    return blocks.withColumns(earlier).where(F.col("block") == own_block)
-
-
-def _sets_of(queue: DataFrame, parts: int) -> DataFrame:
-    """The sets of ``parts`` transactions that end at each transaction, with their sums."""
-    sets, members, amounts, reach = queue, ["row_id"], [F.col("amount")], F.lit(-1)
-    for part in range(1, parts):
-        place, amount = f"place_{part}", f"amount_{part}"
-        sets = sets.select("*", F.posexplode("earlier_amounts").alias(place, amount))
-        sets, reach = sets.where(F.col(place) > reach), F.col(place)
-        members.append(F.get("earlier_ids", reach))
-        amounts.append(F.col(amount))
-    return sets.select(
-        F.col("created").cast("date").alias("day"),
-        sum(amounts).try_cast(NET_MONEY).alias("amount"),
-        "created",
-        reach.alias("reach"),
-        F.array(*members).alias("members"),
+    waiting, taken = LoopState(lines, "open-lines"), []
+    rank = F.struct("is_tied", "gl_date", "row_id").alias("rank")
+    while True:
+        sets = _smallest_sets(waiting.rows, unbooked, max_lag_days).join(waiting.rows, "row_id")
+        sets = materialize(sets, "fitting-sets")
+        claims = sets.select(rank, F.explode("members").alias("member"))
+        granted = dedup_keep_first(claims, ["member"], ["rank"]).groupBy("rank.row_id").count()
+        won = sets.join(granted, "row_id").where(F.col("count") == F.size("members"))
+        taken.append(materialize(won.select("row_id", "members", "is_tied"), "sets"))
+
+        waiting.replace(sets.join(taken[-1], "row_id", "anti").select(*lines.columns))
+        if waiting.rows.isEmpty():
+            return union_all(taken)
+        used = taken[-1].select(F.explode("members").alias("row_id"))
+        contested = join_on(unbooked, waiting.rows.select(*_TILL), _TILL, "semi")
+        unbooked = materialize(contested.join(used, "row_id", "anti"), "unbooked")
+
+
+def _smallest_sets(lines: DataFrame, unbooked: DataFrame, max_lag_days: int) -> DataFrame:
+    # Midnight means that only the day of booking is known.
+    booked = epoch_micros("gl_date")
+    until = F.when(booked % MICROS_PER_DAY == 0, booked + MICROS_PER_DAY - 1).otherwise(booked)
+    until = F.coalesce(until, F.lit(_END_OF_TIME))
+    lines = lines.withColumns({"day": F.col("gl_date").cast("date"), "until": until})
+    numbered = scan_groups(lines, _POOL, ["row_id"], {"place": running_count(F.lit(True))})
+    tasks = numbered.groupBy(*_POOL, F.floor(F.col("place") / _LINES_PER_TASK).alias("task")).agg(
+        F.collect_list(F.struct("row_id", "size", "until")).alias("lines")
     )
+    pools = join_on(tasks, _candidates(lines, unbooked, max_lag_days), _POOL, "inner")
+    pools = pools.repartition(shuffle_partitions(lines.sparkSession), *_POOL, "task")
 
-
-def _fitting_sets(
-    lines: DataFrame, queue: DataFrame, max_parts: int, max_lag_days: int
-) -> DataFrame:
-    """The sets that explain each line, ranked: sooner booked, then fewer, then closer together."""
-    lags = lines.withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
-    wanted = lags.select(
-        "gl_row_id",
-        "amount",
-        "lag_days",
-        F.date_sub("day", F.col("lag_days")).alias("day"),
-        # Midnight means that only the day is known.
-        F.nullif("gl_date", F.col("day").cast("timestamp_ntz")).alias("booked_at"),
-    )
-    # Joined before they are stacked, sets that fit no line are never built as rows.
-    sizes = range(2, max_parts + 1)
-    fits = union_all(_sets_of(queue, parts).join(wanted, ["day", "amount"]) for parts in sizes)
-    waited = or_zero(epoch_micros("booked_at") - epoch_micros("created"))
-    rank = F.struct("lag_days", waited, F.size("members"), "reach", "gl_row_id", "members")
-    return fits.where(waited >= 0).select("gl_row_id", "members", rank.alias("rank"))
+    line_id, txn_id = (rows.schema["row_id"].dataType.simpleString() for rows in (lines, unbooked))
+    schema = StructType.fromDDL(f"row_id {line_id}, members array<{txn_id}>, is_tied boolean")
+    search = partial(subset_sums.explain_pools, schema=to_arrow_schema(schema))
+    return pools.select("lines", "payments").mapInArrow(search, schema)
 
 
-def _assign(fitting: DataFrame) -> DataFrame:
-    """Take sets best first, skipping any whose line or transactions are taken.
+def _candidates(lines: DataFrame, unbooked: DataFrame, max_lag_days: int) -> DataFrame:
+    """Each pool's ``payments``: of every amount, as many as fit into the pool's largest line.
 
-    A set that is the best for its line and for each of its transactions is sure to be taken, so
-    each pass takes all of those at once.
+    So a pool's size is bounded by that line's amount, however many transactions share its batch.
     """
-    taken = [fitting.limit(0)]
-    while not fitting.isEmpty():
-        claims = fitting.withColumn("member", F.explode("members"))
-        unrivalled = dedup_keep_first(claims, ["member"], ["rank"]).groupBy("rank").count()
-        best = dedup_keep_first(fitting, ["gl_row_id"], ["rank"]).join(unrivalled, "rank")
-        best = materialize(best.where(F.col("count") == F.size("members")).drop("count"), "sets")
-        taken.append(best)
-
-        spoiled = claims.join(best.select(F.explode("members").alias("member")), "member", "semi")
-        remaining = fitting.join(best, "gl_row_id", "anti").join(spoiled, "rank", "anti")
-        fitting = materialize(remaining, "fitting-sets")
-    return union_all(taken).select("gl_row_id", "members")
+    pools = lines.groupBy(*_POOL).agg(F.max("size").alias("largest"))
+    made, has_batch = F.col("created").cast("date"), F.col("batch_id").isNotNull()
+    batched = unbooked.join(pools, _TILL).where(F.coalesce(made <= F.col("day"), F.lit(True)))
+    days = F.explode(F.sequence(made, F.date_add(made, max_lag_days)))
+    loose = join_on(unbooked.where(~has_batch).withColumn("day", days), pools, _POOL, "inner")
+    fitting = materialize(union_all([batched, loose]).where("size < largest"), "candidates")
+    copies = {"copy": running_count(F.lit(True))}
+    payment = F.struct("size", F.coalesce(epoch_micros("created"), F.lit(-_END_OF_TIME)), "row_id")
+    return (
+        scan_groups(fitting, [*_POOL, "size"], ["created"], copies)
+        .where(F.col("copy") * F.col("size") <= F.col("largest"))
+        .groupBy(*_POOL)
+        .agg(F.collect_list(payment).alias("payments"))
+    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.feeds import CHECKOUT
+from tallyweave.filesystem import FileSystem
 from tallyweave.matching import (
     bridges,
     cases,
     closest,
+    kiosks,
     lump_sums,
     near_misses,
     postings,
@@ -17,7 +19,7 @@ from tallyweave.matching import (
 )
 from tallyweave.plans.checkout import gateway_actions
 from tallyweave.plans.queries import cms_clean, gl_clean, match_status, txn_clean
-from tallyweave.sources.tables import load_raw
+from tallyweave.sources.tables import load_raw, table_path
 
 
 def near_miss_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,17 @@ def gl_txn_rule_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lump_sum_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines booked as one sum, with the unbooked transactions that add up to each."""
-    return lump_sums.lump_sum_matching(gl_clean(spark, data_dir), txn_clean(spark, data_dir))
+    paths = [table_path(data_dir, table) for table in ("gl_batches", "txn_batches")]
+    has_batches = all(map(FileSystem(spark, data_dir).exists, paths))
+    batches = map(spark.read.parquet, paths) if has_batches else ()
+    gl, txn = gl_clean(spark, data_dir), txn_clean(spark, data_dir)
+    return lump_sums.lump_sum_matching(gl, txn, *batches)
+
+
+def pooled_capture_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction and contract behind each capture that the kiosks pool."""
+    actions = gateway_actions(load_raw(spark, data_dir, CHECKOUT))
+    return kiosks.pooled_capture_resolution(actions, txn_clean(spark, data_dir))
 
 
 def posting_lag(spark: SparkSession, data_dir: str) -> DataFrame:

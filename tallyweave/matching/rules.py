@@ -31,12 +31,14 @@ RULES = (
 def gl_txn_rule_matching(gl: DataFrame, txn: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Pairs with the number of the rule that made them, then every row left over, once each.
 
-    Blank keys, missing dates and zero amounts match nothing.
+    Blank keys, missing dates and zero amounts match nothing. Beside ``key``, ``amount`` and
+    ``day``, a rule may compare any column that both inputs have.
     """
+    further = sorted({field for rule in rules for field in rule.fields} - {"key", "amount", "day"})
     free = union_all(
         [
-            _items(gl, True, "reference", "transaction_date"),
-            _items(txn, False, "contract_number", "created_date"),
+            _items(gl, True, "reference", "transaction_date", further),
+            _items(txn, False, "contract_number", "created_date", further),
         ]
     )
     free = materialize(free, "items")
@@ -57,13 +59,14 @@ def gl_txn_rule_matching(gl: DataFrame, txn: DataFrame, rules: Sequence[Rule] =
     return union_all([*results, leftovers])
 
 
-def _items(clean: DataFrame, is_line: bool, key: str, day: str) -> DataFrame:
+def _items(clean: DataFrame, is_line: bool, key: str, day: str, further: list[str]) -> DataFrame:
     return clean.select(
         F.lit(is_line).alias("is_line"),
         "row_id",
         F.nullif(key, F.lit("")).alias("key"),
         F.col("amount").cast(NET_MONEY).alias("amount"),
         F.col(day).alias("day"),
+        *further,
     )
 
 

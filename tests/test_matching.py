@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +14,8 @@ from hypothesis import strategies as st
 from tallyweave.feeds import CMS, GL, TXN
 from tallyweave.matching import closest, queries
 from tallyweave.matching.closest_tile import Stack, match_tile
+from tallyweave.matching.mutual import mutual_pairs
+from tallyweave.matching.subset_sums import smallest_sets
 from tallyweave.plans.ledger import SOURCES
 from tallyweave.session import SLICE_ROWS_SETTING, configured
 from tests.support.results import bag, rows, stated
@@ -137,6 +139,48 @@ def test_postings_that_all_fall_short_are_matched_in_small_tiles(spark, tmp_path
     assert tile_sizes == {200}
 
 
+def test_widening_gaps_are_matched_without_a_tile_above_the_ceiling(spark, tmp_path, monkeypatch):
+    amounts, largest, solve = [n * (n + 1) // 2 + 1 for n in range(100)], [], closest._solve
+
+    def measuring(tiles, *rest):
+        largest.extend(size for (size,) in rows(tiles.selectExpr("size(stacks)")))
+        return solve(tiles, *rest)
+
+    data = write_folder(
+        tmp_path,
+        txn=lines(TXN, *(f"{A};;;;;;{amount};2025-01-01" for amount in amounts[::2])),
+        cms=lines(CMS, *(f"{A};{amount};1/1/25 0:00;" for amount in amounts[1::2])),
+    )
+    monkeypatch.setattr(closest, "_solve", measuring)
+    monkeypatch.setattr(closest, "MAX_TILE_GROWTH", 1)
+    with configured(spark, {SLICE_ROWS_SETTING: "25"}):
+        assert_closest_pairs(spark, data)
+    assert max(largest) <= 25
+
+
+def test_mutual_pairs_are_each_others_closest(spark):
+    pick, window = random.Random(8), 5
+    items = [
+        (
+            pick.randrange(40),
+            n % 2 == 1,
+            n // 2,
+            Decimal(pick.randrange(5)),
+            pick.randrange(-12, 12),
+        )
+        for n in range(600)
+    ]
+    ranked = [
+        (abs(t[3] - p[3]), abs(t[4] - p[4]), t[2], p[2])
+        for t, p in product(items[::2], items[1::2])
+        if t[0] == p[0] and abs(t[4] - p[4]) <= window
+    ]
+    best = [{pair[side]: pair for pair in sorted(ranked, reverse=True)} for side in (2, 3)]
+    schema = "contract int, is_posting boolean, row_id long, amount decimal(20,4), time long"
+    found = mutual_pairs(spark.createDataFrame(items, schema), ["contract"], window)
+    assert bag(found.drop("contract")) == Counter({*best[0].values()} & {*best[1].values()})
+
+
 def linked_cases(data_dir):
     labels = {
         (row["report_group"], row["row_id"]): {("reference", row["match_key"])}
@@ -217,6 +261,30 @@ def test_near_misses_among_keys_that_are_all_alike(spark, tmp_path):
     assert bag(queries.near_miss_references(spark, data)) == Counter(expected)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([1, 2, 3, 5, 8, 20, 9999, 10_001]), max_size=9), st.data())
+def test_smallest_sets_equal_trying_every_subset(sizes, data):
+    sizes.sort()
+    subsets = [each for n in range(1, len(sizes) + 1) for each in combinations(sizes, n)]
+    target = data.draw(st.sampled_from([4, 17, *map(sum, subsets)]))
+    fitting = [subset for subset in subsets if sum(subset) == target]
+    found = [
+        tuple(sizes[at] for at in sorted({*places})) for places in smallest_sets(sizes, target)
+    ]
+    assert sorted(found) == sorted({each for each in fitting if len(each) == len(fitting[0])})
+
+
+def test_lump_sums_may_have_many_parts_that_lie_far_apart(spark, tmp_path):
+    def payments(day, amounts):
+        return [f"c;{day}{n};;;1;;{a};2025-01-{day} 09:{n // 2:02}" for n, a in enumerate(amounts)]
+
+    txn = payments(10, [1.5, 20, 300, 4000]) + payments(20, [7.25, *[900] * 70, 11])
+    gl = lines(GL, "1;four;;4321.5;;2025-01-10;", "1;far apart;;18.25;;2025-01-20;")
+    found = queries.lump_sum_matching(spark, write_folder(tmp_path, gl=gl, txn=lines(TXN, *txn)))
+    parts = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 76)]
+    assert bag(found.where("status = 'explained'"), "gl_row_id", "txn_row_id") == Counter(parts)
+
+
 def test_lump_sums_use_each_unbooked_transaction_once(spark, tmp_path):
     payments = [(10, "09:00"), (25, "10:00"), (7, "10:30"), (300, "11:00"), (4000, "15:00")]
     txn = lines(TXN, *(f"c{n};{n};;;1;;{n};2025-01-02 {at}" for n, at in payments))
@@ -228,18 +296,20 @@ def test_lump_sums_use_each_unbooked_transaction_once(spark, tmp_path):
         "1;needs a booked part;;57;;2025-01-02;",
         "1;booked too early;;4007;;2025-01-02 14:00;",
         "1;next day;;4007;;2025-01-03;",
-        "1;twin one;;17;;2025-01-02;",
-        "1;twin two;;17;;2025-01-02;",
+        "1;twin one;;17;;2025-02-02;",
+        "1;twin two;;17;;2025-02-02;",
         "1;;;35;;;",
         f"1;{A};;50;;2025-01-02;",
     )
-    data = write_folder(tmp_path, gl=gl, txn=txn + txn[:1] + booked)
+    twins = lines(TXN, *(f"c;t{n};;;1;;{n};2025-02-01" for n in (2, 3, 14, 15)))
+    data = write_folder(tmp_path, gl=gl, txn=txn + txn[:1] + booked + twins)
     found = bag(queries.lump_sum_matching(spark, data), "gl_row_id", "status", "txn_row_id")
     expected = [
         *((1, "explained", part) for part in (1, 2, 4)),
         *((5, "explained", part) for part in (3, 5)),
         *((line, "unexplained", None) for line in (2, 3, 4, 8)),
-        *((line, "ambiguous", None) for line in (6, 7)),
+        *((6, "ambiguous", part) for part in (10, 13)),
+        *((7, "explained", part) for part in (11, 12)),
     ]
     assert found == Counter(expected)
 
