@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyweave.functions.money import CAPTURE, or_zero, total
@@ -17,12 +17,13 @@ def capture_forecast(
     first_day: str,
     days: int = 14,
     min_history_days: int = 28,
-    history_weeks: int = 16,
+    half_life_weeks: float = 26,
 ) -> DataFrame:
     """Forecast and actual captures per currency for ``days`` days from ``first_day``.
 
-    A day's forecast is its weekday's mean over the last ``history_weeks``, times a factor for its
-    part of the month, as loans are paid near payday. Days without captures count as 0.
+    A day's forecast is its weekday's mean, times a factor for its part of the month, as loans are
+    paid near payday. Both are learnt from every earlier week in which the currency had captures,
+    where days without any count as 0. A week's weight halves with each ``half_life_weeks`` of them.
     Currencies with captures on fewer than ``min_history_days`` earlier days are left out.
     """
     start, day = F.lit(first_day).cast("date"), F.col("day")
@@ -32,33 +33,41 @@ def capture_forecast(
         .agg(total("amount").alias("amount"))
     )
     # From here on there is one row per currency and calendar day, whatever the number of actions.
-    earliest, latest = F.date_sub(start, 7 * history_weeks), F.date_add(start, days - 1)
-    in_range = F.when(day.between(earliest, latest), F.struct(day, "amount"))
-    series = daily.groupBy("currency_symbol").agg(
+    currency = Window.partitionBy("currency_symbol")
+    # Weeks count back from the first day of the forecast, whose own days are all in week 0.
+    week = F.greatest(F.ceil(F.datediff(start, day) / 7), F.lit(0)).cast("int")
+    coming = F.sequence(start, F.date_add(start, days - 1))
+    series = daily.where(day.isNotNull()).groupBy("currency_symbol")
+    series = series.agg(
         F.count_if(day < start).alias("history_days"),
-        F.greatest(F.min(day), earliest).alias("since"),
-        F.map_from_entries(F.collect_list(in_range)).alias("sums"),
+        F.min(day).alias("since"),
+        F.sort_array(F.array_union(F.collect_set(week), F.lit([0]))).alias("weeks"),
     )
+    week_start = F.date_sub(start, 7 * F.col("week"))
+    of_week = F.when(F.col("week") > 0, F.sequence(week_start, F.date_add(week_start, 6)))
     calendar = (
         series.where(F.col("history_days") >= min_history_days)
-        .withColumn("day", F.explode(F.sequence("since", latest)))
-        .withColumn("actual_amount", or_zero(F.try_element_at("sums", day)))
+        .select("currency_symbol", "since", F.posexplode("weeks").alias("age", "week"))
+        .withColumn("day", F.explode(of_week.otherwise(coming)))
+        .where(day >= F.least("since", start))
+        .join(daily, ["currency_symbol", "day"], "left")
+        .withColumn("actual_amount", or_zero("amount"))
     )
+    weight = F.when(day < start, F.pow(0.5, F.col("age") / half_life_weeks))
 
-    def past(value: Column) -> Column:
-        return F.when(day < start, value.cast("double"))
+    def weighted(value: Column, peers: WindowSpec) -> Column:
+        return or_zero(F.sum(weight * value.cast("double")).over(peers))
 
-    actual, usual = past(F.col("actual_amount")), F.col("usual")
-    currency = Window.partitionBy("currency_symbol")
+    def mean(value: Column, peers: WindowSpec) -> Column:
+        return F.try_divide(weighted(value, peers), weighted(F.lit(1), peers))
+
+    actual, usual = F.col("actual_amount"), F.col("usual")
     weekday = Window.partitionBy("currency_symbol", F.dayofweek(day))
     month_part = Window.partitionBy("currency_symbol", _part_of_month(day))
-    prior = _PRIOR_DAYS * F.avg(past(usual)).over(currency)
-    factor = F.try_divide(
-        or_zero(F.sum(actual).over(month_part)) + prior,
-        or_zero(F.sum(past(usual)).over(month_part)) + prior,
-    )
+    prior = _PRIOR_DAYS * mean(usual, currency)
+    factor = F.try_divide(weighted(actual, month_part) + prior, weighted(usual, month_part) + prior)
     return (
-        calendar.withColumn("usual", F.greatest(F.avg(actual).over(weekday), F.lit(0.0)))
+        calendar.withColumn("usual", F.greatest(mean(actual, weekday), F.lit(0.0)))
         .withColumn("forecast_amount", F.greatest(usual * factor, F.lit(0.0)))
         .where(day >= start)
         .select(

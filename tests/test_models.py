@@ -92,13 +92,13 @@ def test_the_forecast_repeats_a_weekly_pattern_whatever_comes_later(spark, tmp_p
 
     texts = [capture("", back, 100 * (back % 7)) for back in range(1, 43) if back % 7]
     texts += [capture("NEW", back, 5) for back in range(-3, 28)]
-    texts += [capture("OLD", back, 5) for back in range(900, 930)]
+    texts += [capture("OLD", back, 5) for back in range(897, 932)]
     texts += [capture("NEG", back, -5) for back in range(1, 30)]
     data = write_folder(tmp_path, checkout=lines(CHECKOUT, *texts, capture("", 0, 10**9)))
 
     found = sorted(rows(queries.capture_forecast(spark, data)))
     assert Counter(row[0] for row in found) == {"": 14, "NEG": 14, "OLD": 14}
-    expected = [100 * (-ahead % 7) for ahead in range(14)] + [0] * 28
+    expected = [100 * (-ahead % 7) for ahead in range(14)] + [0] * 14 + [5] * 14
     assert [row[3] for row in found] == pytest.approx(expected)
     assert [row[2] for row in found[:2]] == [10**9, 0]
 
