@@ -32,7 +32,8 @@ _PRIOR_COUNT = 2.0
 _MIN_DEVIANCE = 10.83
 _MIN_LOG_ODDS = math.log(2)
 _MAX_BACKGROUND = -1e-3
-_FAMILY_SHINGLE = [0, 1, 2, 3, 4]
+_SHINGLE = [0, 1, 2, 3, 4]
+_BANDS = 6
 
 
 def train_toxicity(
@@ -67,7 +68,7 @@ def train_toxicity(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """The ``text``, label and ``fold`` of one document per family and label."""
+    """The ``text``, label and ``fold`` of the documents that are first in all their bands."""
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -77,12 +78,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     )
     texts = keyed_texts(docs, "doc_id")
     labelled = texts.join(F.broadcast(chosen), "doc_id")
-    schema = f"document {DOCUMENT_TYPE}, toxic boolean, family long"
+    schema = f"document {DOCUMENT_TYPE}, toxic boolean, band long"
     firsts = (
-        map_texts(labelled, _families, schema)
-        .groupBy("family", "toxic")
+        map_texts(labelled, _bands, schema)
+        .groupBy("band", "toxic")
         .agg(F.min("document").alias("document"))
-        .select("document", "toxic", F.pmod(F.hash("family"), _FOLDS).alias("fold"))
+        .groupBy("document", "toxic")
+        .count()
+        .where(F.col("count") == _BANDS)
+        .select("document", "toxic", F.pmod(F.hash("document.text_hash"), _FOLDS).alias("fold"))
     )
     return texts.join(F.broadcast(materialize(firsts, "examples")), "document")
 
@@ -163,16 +167,21 @@ def _calibration(unseen: DataFrame, chance: ChanceLaw) -> tuple[float, float]:
     return float(weights[0]), max(float(weights[1]), 0.0)
 
 
-def _families(rows: pa.RecordBatch) -> dict[str, object]:
-    """A family is a text's smallest shingle hash, which its near copies mostly share."""
+def _bands(rows: pa.RecordBatch) -> dict[str, object]:
+    """A band is a pair of min-hashes of a text's shingles. Near copies almost surely share one."""
     words = Words.of(rows["text"])
-    slots = np.arange(len(words.codes)) + words.owners * _FAMILY_SHINGLE[-1]
-    stream = np.zeros(len(slots) + rows.num_rows * _FAMILY_SHINGLE[-1], np.uint64)
+    slots = np.arange(len(words.codes)) + words.owners * _SHINGLE[-1]
+    stream = np.zeros(len(slots) + rows.num_rows * _SHINGLE[-1], np.uint64)
     stream[slots] = words.hashes()
-    families = np.full(rows.num_rows, np.iinfo(np.int64).max)
-    shingles = pattern_hashes(stream, _FAMILY_SHINGLE)[slots]
-    np.minimum.at(families, words.owners, shingles.view(np.int64))
-    return {"document": rows["document"], "toxic": rows["toxic"], "family": families}
+    shingles = pattern_hashes(stream, _SHINGLE)[slots]
+    smallest = np.full((2 * _BANDS, rows.num_rows), 2**64 - 1, np.uint64)
+    for of_texts in smallest:
+        shingles = pattern_hashes(shingles, [0])
+        np.minimum.at(of_texts, words.owners, shingles)
+    bands = smallest[0::2] + smallest[1::2] + np.arange(_BANDS, dtype=np.uint64)[:, None]
+    owners = np.tile(np.arange(rows.num_rows), _BANDS)
+    labels = {name: rows[name].take(owners) for name in ("document", "toxic")}
+    return {**labels, "band": bands.ravel().view(np.int64)}
 
 
 def _count_words(rows: pa.RecordBatch) -> dict[str, object]:
