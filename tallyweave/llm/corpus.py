@@ -27,6 +27,7 @@ from tallyweave.workspace import materialize_result
 
 DOCUMENT_TYPE = "struct<doc_id: long, text_hash: long>"
 
+Columns = dict[str, object]
 Value = TypeVar("Value")
 
 _SLICE_BYTES = 2**19
@@ -49,9 +50,9 @@ def with_doc_id(rows: DataFrame) -> DataFrame:
 
 
 def map_texts(
-    texts: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object]], schema: str
+    texts: DataFrame, work: Callable[[pa.RecordBatch], Columns | Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Turn slices of rows into the columns of ``schema``, on the executors.
+    """Turn slices of rows into the columns of ``schema``, at once or in parts, on the executors.
 
     A slice holds about half a megabyte of ``text``, or one longer text. That bounds the memory of
     ``work`` however Spark sizes its batches.
@@ -61,7 +62,9 @@ def map_texts(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES):
-                yield pa.RecordBatch.from_pydict(work(rows), fields)
+                made = work(rows)
+                for columns in [made] if isinstance(made, dict) else made:
+                    yield pa.RecordBatch.from_pydict(columns, fields)
 
     return texts.mapInArrow(run, schema)
 

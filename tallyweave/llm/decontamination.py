@@ -8,6 +8,7 @@ et al., "Multiseed Lossless Filtration" (2005).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -32,6 +33,7 @@ from tallyweave.workspace import materialize
 
 # Seeds have a fixed width, so this many take about 50 MB. More are joined through a shuffle.
 MAX_BROADCAST_SEEDS = 300_000
+_SEEDS_AT_ONCE = 2**16
 # What stands beyond the ends of a text. The two differ, so that they never match each other.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
 
@@ -189,30 +191,28 @@ def _seeds(
 
 def _slice_seeds(
     scheme: SeedScheme, beyond: int, wanted: Broadcast[BloomFilter] | None, rows: pa.RecordBatch
-) -> dict[str, object]:
+) -> Iterator[dict[str, object]]:
     """Lay the texts end to end, a window apart, and slide each mask over all of them at once."""
     words = Words.of(rows["text"])
     slots = np.arange(len(words.codes)) + (words.owners + 1) * scheme.window
     stream = np.full(len(slots) + (rows.num_rows + 1) * scheme.window, beyond, np.uint64)
     stream[slots] = words.hashes()
+    positions, context = words.positions(), np.arange(-scheme.lead, scheme.window)
 
-    starts, seeds = [], []
     for salt, mask in enumerate(scheme.masks):
-        hashes = pattern_hashes(stream, _ones(mask), salt)[slots]
-        kept = wanted.value.possible_members(hashes) if wanted else np.arange(len(slots))
+        seeds = pattern_hashes(stream, _ones(mask), salt)[slots].view(np.int64)
+        kept = wanted.value.possible_members(seeds) if wanted else np.arange(len(slots))
         kept = kept[stream[slots[kept] + len(mask) - 1] != beyond]
-        starts.append(kept)
-        seeds.append(hashes[kept])
-    starts = np.concatenate(starts)
-
-    around = stream[slots[starts, None] + np.arange(-scheme.lead, scheme.window)]
-    offsets = np.arange(len(starts) + 1, dtype=np.int32) * scheme.context
-    return {
-        "document": rows["document"].take(words.owners[starts]),
-        "word": words.positions()[starts],
-        "seed": np.concatenate(seeds).view(np.int64),
-        "context": pa.ListArray.from_arrays(offsets, around.astype(np.int32).ravel()),
-    }
+        for first in range(0, len(kept), _SEEDS_AT_ONCE):
+            starts = kept[first : first + _SEEDS_AT_ONCE]
+            around = stream[slots[starts, None] + context].astype(np.int32)
+            offsets = np.arange(len(starts) + 1, dtype=np.int32) * scheme.context
+            yield {
+                "document": rows["document"].take(words.owners[starts]),
+                "word": positions[starts],
+                "seed": seeds[starts],
+                "context": pa.ListArray.from_arrays(offsets, around.ravel()),
+            }
 
 
 def _any_bits(masks: list[Column]) -> Column:

@@ -60,6 +60,7 @@ def count_document_tokens(blocks: DataFrame, separator: int, dtype: str = "<u2")
     Two separators in a row enclose an empty document. Tokens after a file's last separator are a
     document that is not ``terminated``, and stray bytes after its last whole token are ignored. An
     empty file has no documents. Blocks with a null are skipped, and a repeated block counts once.
+    The blocks are read once, before this returns.
     """
     blocks = blocks.select("file", F.col("first_token").cast("long"), "content").dropna()
     searched = blocks.mapInArrow(partial(_find_separators, np.dtype(dtype), separator), _SEARCHED)
