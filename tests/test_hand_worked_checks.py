@@ -229,3 +229,11 @@ def test_the_calendar_notices_gaps_short_days_and_a_feed_that_stopped(spark, tmp
     )
     later = queries.export_calendar(spark, data, as_of="2025-01-22").where(flagged)
     assert dict(rows(later, "feed", "missed_after")) == {"txn": 17, "gl": 1}
+
+
+def test_the_profile_tells_null_blank_and_padded_apart(spark, tmp_path):
+    cells = [None, "", "\xa0", " a", "a", "A", "🧾b\t "]
+    data = write_folder(tmp_path, cms=[{"trans_type": cell} for cell in cells])
+    profile = rows(queries.column_profile(spark, data))
+    assert len(profile) == 28 and ("gl_raw", "debit", 0, 0, 0, 0, 0, 0) in profile
+    assert ("cms_raw", "trans_type", 7, 1, 2, 2, 3, 4) in profile

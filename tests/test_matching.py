@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import combinations, product
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,12 +15,13 @@ from hypothesis import strategies as st
 from tallyweave.feeds import CMS, GL, TXN
 from tallyweave.matching import closest, queries
 from tallyweave.matching.closest_tile import Stack, match_tile
+from tallyweave.matching.kiosks import POOLED_REFERENCE
 from tallyweave.matching.mutual import mutual_pairs
 from tallyweave.matching.subset_sums import smallest_sets
 from tallyweave.plans.ledger import SOURCES
 from tallyweave.session import SLICE_ROWS_SETTING, configured
 from tests.support.results import bag, rows, stated
-from tests.support.tables import A, B, lines, write_folder
+from tests.support.tables import A, B, lines, raw_table, write_folder
 
 
 def take_in_order(ranked):
@@ -314,8 +316,50 @@ def test_lump_sums_use_each_unbooked_transaction_once(spark, tmp_path):
     assert found == Counter(expected)
 
 
-def test_lump_sums_add_up_and_are_the_lines_booked_as_such(spark, large_data):
-    found = queries.lump_sum_matching(spark, large_data)
+def test_pooled_captures_equal_taking_pairs_in_order(spark, medium_data):
+    actions, payments, firsts = stated("checkout_clean", medium_data), defaultdict(list), {}
+    for action in actions:
+        if action["is_approved"] and action["reference"] == POOLED_REFERENCE:
+            payments[action["payment_id"] or action["row_id"]].append(action)
+    for txn in sorted(stated("txn_clean", medium_data), key=lambda txn: txn["row_id"]):
+        firsts.setdefault((txn["contract_number"], txn["rrn_capt"], txn["amount"]), txn)
+    claimed = {action["reference"] for action in actions} - {"", POOLED_REFERENCE}
+    unclaimed = [t for t in firsts.values() if t["created"] and t["way4_ref"] not in claimed]
+
+    candidates, captures = [], []
+    for own in payments.values():
+        first = min(action["row_id"] for action in own)
+        time = min(filter(None, (action["action_date_utc"] for action in own)), default=None)
+        captured = [action for action in own if action["action_type"] == "Capture"]
+        amount = sum(part for part, _ in {(a["amount"], a["action_date_utc"]) for a in captured})
+        captures += [(action["row_id"], amount, first) for action in captured]
+        for txn in unclaimed if time and amount > 0 else ():
+            if txn["amount"] == amount and abs(txn["created"] - time) <= timedelta(seconds=300):
+                candidates.append((abs(txn["created"] - time), first, txn["row_id"]))
+    partners = {first: txn for first, txn, _ in take_in_order(candidates)}
+
+    found = queries.pooled_capture_resolution(spark, medium_data)
+    expected = Counter((row_id, amount, partners.get(first)) for row_id, amount, first in captures)
+    assert partners and bag(found, "checkout_row_id", "payment_amount", "txn_row_id") == expected
+
+
+def with_unrelated_payments(data_dir, folder, count):
+    """A copy of a data folder's lump-sum tables, with made-up unbooked payments of no batch."""
+    for name in ("gl_raw", "gl_batches", "txn_batches"):
+        (folder / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    pick, txn = random.Random(9), pq.read_table(f"{data_dir}/txn_raw.parquet").to_pylist()
+    for number in range(count):
+        created = datetime(2025, 1, 1) + timedelta(minutes=pick.randrange(120 * 1440))
+        (row,) = lines(TXN, f"other{number};;;;1;;{pick.randrange(2000, 300_000) / 100};{created}")
+        txn.append({**row, "row_id": -1 - number})
+    pq.write_table(raw_table(TXN, txn), folder / "txn_raw.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("unrelated", [0, 100_000])
+def test_lump_sums_add_up_and_are_the_lines_booked_as_such(spark, large_data, tmp_path, unrelated):
+    data = with_unrelated_payments(large_data, tmp_path, unrelated)
+    found = queries.lump_sum_matching(spark, data)
     parts, labelled = defaultdict(list), set()
     columns = ("gl_row_id", "gl_amount", "reference", "txn_row_id", "txn_amount")
     for line, amount, reference, txn, part in rows(found, *columns):
