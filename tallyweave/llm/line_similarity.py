@@ -36,18 +36,24 @@ def with_simhash(rows: DataFrame, hashes: str) -> DataFrame:
     }
     runs = rows.withColumn("start", starts).withColumns(members).withColumns(narrow)
 
+    wide = (
+        F.sum(F.shiftright(f"run_{bit % 3}", bit - bit % 3).bitwiseAND(_RUN * _WIDE_ONES))
+        for bit in reversed(range(_STRIDE))
+    )
     # Each counter starts where just over half the votes carry into its top bit.
     votes = F.sum(F.least(size - start, F.lit(_RUN)))
     head_start = (2 ** (_WIDE_BITS - 1) - 1 - F.shiftright(votes, 1)) * _WIDE_ONES
+    totals = F.struct(F.array(*wide).alias("counters"), head_start.alias("head_start"))
 
-    def majority(bit: int) -> Column:
-        counted = F.shiftright(f"run_{bit % 3}", bit - bit % 3).bitwiseAND(_RUN * _WIDE_ONES)
-        won = F.shiftright(F.sum(counted) + head_start, _WIDE_BITS - 1).bitwiseAND(_WIDE_ONES)
-        return F.shiftleft(won, bit)
+    def with_next_bits(fingerprint: Column, counters: Column) -> Column:
+        won = F.shiftright(counters + F.col("head_start"), _WIDE_BITS - 1).bitwiseAND(_WIDE_ONES)
+        return F.shiftleft(fingerprint, 1).bitwiseOR(won)
 
     # Tasks are kept apart, so that not even a row repeated all over a table fills its counters.
     grouped = runs.withColumn("task", F.spark_partition_id()).groupBy(*keys, "task")
-    return grouped.agg(sum(map(majority, range(_STRIDE))).alias("fingerprint")).drop("task")
+    counted = grouped.agg(totals.alias("totals")).select(*keys, F.inline(F.array("totals")))
+    fingerprint = F.aggregate("counters", F.lit(0).cast("long"), with_next_bits)
+    return counted.select(*keys, fingerprint.alias("fingerprint"))
 
 
 def edit_similar(first: Column, second: Column, similarity: float) -> Column:

@@ -12,13 +12,13 @@ all. That gives the groups of all links, while a cloud of near copies costs a fe
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.corpus import keyed_rows, keyed_texts, settled
+from tallyweave.llm.corpus import keyed_rows, settled
 from tallyweave.llm.line_similarity import (
     FINGERPRINT_BITS,
     WORD,
@@ -98,7 +98,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     A distinct ``line`` is named by the place of its first occurrence, so the smallest line of a
     group is the occurrence that stays.
     """
-    texts = keyed_texts(docs)
+    texts = keyed_rows(docs).select("document", "row.text")
     occurrences = materialize_result(partial(_occurrences, texts), "line-occurrences")
     crowded = materialize(_crowded_buckets(occurrences.where("is_first"), matching), "buckets")
     suspects = materialize(_suspects(occurrences, crowded, texts), "suspects")
@@ -148,8 +148,8 @@ def _crowded_buckets(firsts: DataFrame, matching: LineMatching) -> DataFrame:
         rows.select("fingerprint", buckets("fingerprint", masks))
         for rows in (firsts, firsts.where("is_mixed"))
     )
-    is_other = F.col("fingerprint") != F.col("neighbour")
-    met = _meet(members, members.toDF("neighbour", "its_bucket"), is_other, "semi", matching)
+    is_other = F.col("own.fingerprint") != F.col("other.fingerprint")
+    met = _meet(members, is_other, "semi", matching).select(*members.columns)
     return met.union(mixed).distinct()
 
 
@@ -183,8 +183,8 @@ def _likely_pairs(suspects: DataFrame, crowded: DataFrame, matching: LineMatchin
     leader = {"leader": F.max(F.struct(*_STANDING))}
     return (
         with_group_stats(members, ["bucket"], leader, ["line"])
-        .withColumn("neighbour", F.col("leader.fingerprint"))
-        .where(_are_close(matching) & (F.col("line") != F.col("leader.line")))
+        .where(_are_close("fingerprint", "leader.fingerprint", matching))
+        .where(F.col("line") != F.col("leader.line"))
         .select("line", F.col("leader.line").alias("partner"))
         .distinct()
         .withColumns({"from": F.col("line"), "to": F.col("partner")})
@@ -200,31 +200,29 @@ def _pairs_across_groups(
     members = materialize(members, "members")
     groups = members.select("fingerprint", "from").distinct().join(crowded, "fingerprint")
     groups = materialize(groups, "groups")
-    facing = groups.toDF("neighbour", "to", "its_bucket")
     return (
-        _meet(groups, facing, F.col("from") < F.col("to"), "inner", matching)
-        .select("fingerprint", "from", "neighbour", "to")
+        _meet(groups, F.col("own.from") < F.col("other.from"), "inner", matching)
+        .select("own.fingerprint", "own.from", "other.fingerprint", "other.from")
+        .toDF("fingerprint", "from", "neighbour", "to")
         .distinct()
         .join(members, ["fingerprint", "from"])
         .join(members.toDF("neighbour", "to", "partner"), ["neighbour", "to"])
     )
 
 
-def _meet(
-    members: DataFrame, facing: DataFrame, condition: Column, how: str, matching: LineMatching
-) -> DataFrame:
-    """Join close fingerprints within their buckets. A hot bucket's members are dealt over tasks."""
-    hot = find_hot_keys(members, F.col("bucket"), ["fingerprint"])
-    meets = [F.col("bucket") == F.col("its_bucket"), _are_close(matching), condition]
-    if not hot:
-        return members.join(facing, meets, how)
-    dealt = members.withColumn("slice", hot.own_slice(["fingerprint"]))
-    copied = facing.withColumn("its_slice", replace(hot, key=F.col("its_bucket")).every_slice())
-    return dealt.join(copied, [*meets, F.col("slice") == F.col("its_slice")], how).drop("slice")
-
-
-def _are_close(matching: LineMatching) -> Column:
-    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("neighbour"))) <= matching.max_bits
+def _meet(members: DataFrame, condition: Column, how: str, matching: LineMatching) -> DataFrame:
+    """Join a bucket's members (``own``) with the close ones (``other``), in slices if it is hot."""
+    own, other, keys = members, members, ["bucket"]
+    if hot := find_hot_keys(members, F.col("bucket"), ["fingerprint"]):
+        own = members.withColumn("slice", hot.own_slice(["fingerprint"]))
+        other, keys = members.withColumn("slice", hot.every_slice()), ["bucket", "slice"]
+    meets = [F.col(f"own.{key}") == F.col(f"other.{key}") for key in keys]
+    meets += [_are_close("own.fingerprint", "other.fingerprint", matching), condition]
+    return own.alias("own").join(other.alias("other"), meets, how)
+
+
+def _are_close(first: str, second: str, matching: LineMatching) -> Column:
+    return F.bit_count(F.col(first).bitwiseXOR(F.col(second))) <= matching.max_bits
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
