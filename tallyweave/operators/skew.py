@@ -159,14 +159,14 @@ def fan_out_join(
     left_identity: Sequence[str],
     right_id: str,
     hot: HotSides | None = None,
-    onward: DataFrame | None = None,
+    onward: tuple[DataFrame, Column] | None = None,
 ) -> DataFrame:
     """Left outer many-to-many join in which either side may have hot keys. Null matches nothing.
 
     A hot key's rows are sliced on each side, and each pair of slices meets in a task of its own.
     To save probing, ``hot`` may give the keys suspected on the left and those found on the right.
-    The rows that find a partner are then joined to ``onward`` on the same key, without moving
-    again. That table must have no hot keys.
+    ``onward`` is a table without hot keys and a condition. The joined rows that meet the condition
+    are then joined to that table on the same key, without moving again.
     """
     if hot:
         hot_on_left, hot_on_right = _without_false_alarms(*hot, left, left_identity), hot[1]
@@ -192,13 +192,14 @@ def fan_out_join(
         # A key that is hot on the right has partners, so meeting an empty slice is not a miss.
         joined = joined.where(~hot_on_right.holds_row().eqNullSafe(True) | F.isnotnull(right_id))
     if onward is not None:
-        onward = onward.withColumn("_left", hot_on_left.every_slice())
+        third, goes_on = onward
+        third = third.withColumn("_left", hot_on_left.every_slice())
         if hot_on_right:
-            onward = onward.withColumn("_right", hot_on_right.every_slice())
+            third = third.withColumn("_right", hot_on_right.every_slice())
         twins = {name: f"_onward{name}" for name in cell}
-        meets = [F.isnotnull(right_id), *(F.col(name) == F.col(twins[name]) for name in cell)]
-        onward = onward.withColumnsRenamed(twins).hint("merge")
-        joined = joined.join(onward, meets, "left").drop(*twins.values())
+        meets = [goes_on, *(F.col(name) == F.col(twins[name]) for name in cell)]
+        third = third.withColumnsRenamed(twins).hint("merge")
+        joined = joined.join(third, meets, "left").drop(*twins.values())
     return joined.drop("_left", "_right")
 
 

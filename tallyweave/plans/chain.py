@@ -274,9 +274,10 @@ def _link(
     partners: DataFrame,
     feed: Feed,
     hot: HotSides | None = None,
-    onward: DataFrame | None = None,
+    postings: DataFrame | None = None,
 ) -> DataFrame:
     members = [_row_id(member) for member in FEEDS if _row_id(member) in left.columns]
+    onward = None if postings is None else (postings, F.isnotnull(_row_id(TXN)))
     return fan_out_join(left, partners, _LINK, members, _row_id(feed), hot, onward).drop(_LINK)
 
 

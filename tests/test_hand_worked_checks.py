@@ -237,3 +237,13 @@ def test_the_profile_tells_null_blank_and_padded_apart(spark, tmp_path):
     profile = rows(queries.column_profile(spark, data))
     assert len(profile) == 28 and ("gl_raw", "debit", 0, 0, 0, 0, 0, 0) in profile
     assert ("cms_raw", "trans_type", 7, 1, 2, 2, 3, 4) in profile
+
+
+def test_an_unbooked_transaction_reaches_its_posting_and_a_lone_line_does_not(spark, tmp_path):
+    postings = [{"target_number": A}, {"target_number": B}]
+    data = write_folder(
+        tmp_path, gl=[{"description": A}], txn=[{"contract_number": B}], cms=postings
+    )
+    members = ("gl_row_id", "txn_row_id", "cms_row_id")
+    assert rows(queries.chain_from_transactions(spark, data), *members) == [(None, 1, 2)]
+    assert rows(queries.chain_rows(spark, data), *members) == [(1, None, None)]
