@@ -66,7 +66,9 @@ def drop_near_duplicates(
         grouped = _grouped(docs, shingle_words, radius)
         return grouped.where(F.col("document") == F.col("first")).select("document").distinct()
 
-    kept = keyed_rows(docs).join(settled(docs, first_documents, "originals"), "document", "semi")
+    # With the stored keys' very type the join needs no cast, and the window no shuffle of its own.
+    rows = keyed_rows(docs).withColumn("document", F.col("document").cast(DOCUMENT_TYPE))
+    kept = rows.join(settled(docs, first_documents, "originals"), "document")
     listing = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return kept.withColumn("listing", listing).where("listing = 1").select("row.*")
 

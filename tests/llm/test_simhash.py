@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 
 from tallyweave.llm import queries, simhash
 from tallyweave.llm.bit_planes import group_leaders
+from tallyweave.session import configured
 from tests.llm.support import corpus, odd_documents, prose, smallest_connected, stored, swapped
-from tests.support.results import bag, rows
+from tests.support.results import bag, physical_plan, rows
 
 
 def fingerprint(text):
@@ -98,6 +99,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert {1, 70, 9005} <= {doc_id for (doc_id,) in rows(kept, "doc_id")}
 
 
+def test_dropping_duplicates_moves_the_texts_once(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(simhash.drop_near_duplicates(corpus(spark, [(1, "one")])))
+    # Once the rows, and once the keys of those that stay.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
 def test_empty_table(spark):
     assert rows(simhash.near_duplicate_groups(corpus(spark, []))) == []
 
