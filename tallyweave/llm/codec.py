@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +17,36 @@ _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 _PIECE_START = re.compile(f"(?<=[^{_SPACES}])[{_SPACES}]")
 _PROBE = "It's  a test.\n\n 12 345 caf\u00e9 \u0301x \u03a3\u03a3\t<|endoftext|> end \n"
+# Latin, Greek and Cyrillic, whose letters do not combine with each other.
+_ALPHABETS = range(0x530)
+_WORDLIKE = re.compile(r"[\w .,]+")
 _REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED = 40
 _FIRST_REACH = 12
 
 
 class _Pieces(dict):
-    """The packed ids of recently seen pieces."""
+    """The packed ids of recently seen pieces.
+
+    Most new pieces are plain words. Those skip the tokenizer's normalizing and splitting, which
+    take longer than its merging, by a table of what those steps make of each letter.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.symbols = _letter_symbols(tokenizer)
+        letters = re.escape("".join(map(chr, self.symbols)).replace(" ", ""))
+        self.plain = re.compile(f" ?[{letters}]+([.,])?" if letters else "(?!)").fullmatch
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = np.array(ids, ID_TYPE).tobytes()
-        if len(self) == _REMEMBERED_PIECES:
+        if not (plain := self.plain(piece)):
+            packed = _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        elif plain[1]:
+            packed = self[piece[:-1]] + self[piece[-1]]
+        else:
+            tokens = self.model.tokenize(piece.translate(self.symbols))
+            packed = _packed([token.id for token in tokens])
+        if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_REMEMBERED:
             self[piece] = packed
@@ -63,7 +79,8 @@ class Codec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Unknown ids are skipped."""
-        flat, owners = ids.flatten().fill_null(-1).to_numpy(), pc.list_parent_indices(ids).to_numpy()
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        owners = pc.list_parent_indices(ids).to_numpy()
         known = (flat >= 0) & (flat < len(self._tokens))
         offsets = np.searchsorted(owners[known], np.arange(len(ids) + 1)).astype(np.int32)
         if self._tokenizer.decoder is None:
@@ -73,7 +90,7 @@ class Codec:
         return pa.array([self._tokenizer.decode(each, False) for each in lists], pa.string())
 
     def append(self, ids: bytearray, text: str, cut: int, end: int, following: bytes) -> None:
-        """Turn ``ids`` of ``text[:cut]`` into those of ``text[:end]``, given the ``following`` ones.
+        """Turn ``ids`` of ``text[:cut]`` into those of ``text[:end]``, given those ``following``.
 
         The two sides were encoded apart, so their tokens next to the cut may be wrong. A window of
         whole pieces around the cut is encoded again, and widened until it starts and ends with the
@@ -99,3 +116,22 @@ class Codec:
 def _piece_start(text: str, earliest: int, limit: int) -> int:
     found = _PIECE_START.search(text, earliest, limit)
     return found.start() if found else limit
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
+def _letter_symbols(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model sees of each letter within a word, and of the space before one."""
+
+    def seen(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(_WORDLIKE.fullmatch(each.content) for each in added):
+        return {}
+    within = {code: seen(f"a{chr(code)}a") for code in _ALPHABETS if chr(code).isalpha()}
+    symbols = {code: words[0][1:-1] for code, words in within.items() if len(words) == 1}
+    return {**symbols, ord(" "): "".join(seen(" a"))[:-1]}
