@@ -52,7 +52,13 @@ def near_duplicate_groups(
     their fingerprints differ in ``radius`` bits or fewer, and ``component_id`` is the smallest
     non-null ``doc_id`` that links lead to. Repeated rows get the same result.
     """
-    grouped = settled(docs, partial(_grouped, docs, shingle_words, radius), "near-duplicates")
+
+    def with_component_ids() -> DataFrame:
+        rooted = materialize(_rooted(docs, shingle_words, radius), "groups")
+        smallest = {"component_id": F.min("document.doc_id")}
+        return with_group_stats(rooted, ["root"], smallest, ["document"]).drop("root")
+
+    grouped = settled(docs, with_component_ids, "near-duplicates")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return grouped.select("document.doc_id", digits.alias("fingerprint"), "component_id")
 
@@ -63,8 +69,8 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of the first document of each near-duplicate group."""
 
     def first_documents() -> DataFrame:
-        grouped = _grouped(docs, shingle_words, radius)
-        return grouped.where(F.col("document") == F.col("first")).select("document").distinct()
+        groups = _rooted(docs, shingle_words, radius).groupBy("root")
+        return groups.agg(F.min("document").alias("document")).select("document")
 
     # With the stored keys' very type the join needs no cast, and the window no shuffle of its own.
     rows = keyed_rows(docs).withColumn("document", F.col("document").cast(DOCUMENT_TYPE))
@@ -91,16 +97,15 @@ def fingerprint_links(
     return cells.select("members").mapInArrow(partial(_links, radius), "member long, leader long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+def _rooted(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """Each row's ``document``, its ``fingerprint`` and the smallest of its group, the ``root``."""
     schema = f"document {DOCUMENT_TYPE}, fingerprint long"
     marked = map_texts(keyed_texts(docs), partial(_fingerprints, shingle_words), schema)
     marked = materialize(marked, "fingerprints")
     distinct = materialize(marked.select("fingerprint").distinct(), "fingerprints")
     roots = component_roots(fingerprint_links(distinct, radius)).toDF("fingerprint", "root")
     rooted = lookup(marked, roots, ["fingerprint"], identity=["document"])
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "groups")
-    smallest = {"component_id": F.min("document.doc_id"), "first": F.min("document")}
-    return with_group_stats(rooted, ["root"], smallest, ["document"])
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _masks(count: int, radius: int) -> list[int]:
