@@ -19,14 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.corpus import (
-    DOCUMENT_TYPE,
-    keyed_rows,
-    keyed_texts,
-    map_texts,
-    settled,
-    with_doc_id,
-)
+from tallyweave.llm.corpus import DOCUMENT_TYPE, keyed_rows, keyed_texts, map_texts, settled
 from tallyweave.llm.membership import BloomFilter, broadcast_bloom_filter
 from tallyweave.llm.words import Words, pattern_hashes
 from tallyweave.workspace import materialize
@@ -89,9 +82,10 @@ def find_overlaps(
     A place beyond the end of either text counts as a substitution. So null and empty texts, and
     those shorter than ``window - substitutions`` words, overlap nothing. Repeated rows count once.
     """
-    overlaps = _overlaps(docs, benchmark, scheme)
-    return with_doc_id(overlaps.withColumn("item", F.col("item.doc_id"))).withColumnRenamed(
-        "item", "item_id"
+    ids = _listed_items(benchmark).select("document.*").distinct().toDF("item_id", "item_hash")
+    overlaps = _overlaps(docs, benchmark, scheme).join(ids, F.expr("item.text_hash = item_hash"))
+    return overlaps.select(
+        "document.doc_id", "item_id", "first_word", "last_word", "matches", "item_first_word"
     )
 
 
@@ -108,8 +102,10 @@ def flag_contamination(
     def summarize() -> DataFrame:
         return (
             _overlaps(docs, benchmark, scheme)
+            .groupBy("document", "item", "copies")
+            .agg(earliest.alias("earliest"))
             .groupBy("document")
-            .agg(F.count_distinct("item").alias("n_items"), earliest.alias("earliest"))
+            .agg(F.sum("copies").alias("n_items"), F.min("earliest").alias("earliest"))
         )
 
     found = settled(docs, summarize, "contamination")
@@ -137,17 +133,30 @@ def drop_contaminated(
     return keyed_rows(docs).join(contaminated, "document", "anti").select("row.*")
 
 
+def _listed_items(benchmark: DataFrame) -> DataFrame:
+    return keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+
+
+def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The seeds of each distinct text, under its first ``item`` and with its number of ``copies``.
+
+    So a much-quoted text that is listed many times does not pair each quote with each listing.
+    """
+    first, copies = F.min("document").alias("document"), F.count_distinct("document")
+    items = _listed_items(benchmark).groupBy("text").agg(first, copies.alias("copies"))
+    seeds = _seeds(items, scheme, _BEYOND_ITEM).join(items.drop("text"), "document")
+    return seeds.toDF("item", "item_word", "seed", "expected", "copies")
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    item_seeds = _seeds(items, scheme, _BEYOND_ITEM).toDF("item", "item_word", "seed", "expected")
-    item_seeds = materialize(item_seeds, "seeds")
+    item_seeds = materialize(_item_seeds(benchmark, scheme), "seeds")
     wanted = broadcast_bloom_filter(item_seeds, F.col("seed"))
     if item_seeds.count() <= MAX_BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    hits = _seeds(docs, scheme, _BEYOND_DOCUMENT, wanted).join(item_seeds, "seed")
+    hits = _seeds(keyed_texts(docs), scheme, _BEYOND_DOCUMENT, wanted).join(item_seeds, "seed")
     return (
         _verified(hits, scheme)
-        .groupBy("document", "item", (F.col("word") - F.col("item_word")).alias("shift"))
+        .groupBy("document", "item", "copies", (F.col("word") - F.col("item_word")).alias("shift"))
         .agg(
             F.min("first_word").alias("first_word"),
             F.max("last_word").alias("last_word"),
@@ -183,10 +192,10 @@ def _verified(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
 
 
 def _seeds(
-    docs: DataFrame, scheme: SeedScheme, beyond: int, wanted: Broadcast[BloomFilter] | None = None
+    texts: DataFrame, scheme: SeedScheme, beyond: int, wanted: Broadcast[BloomFilter] | None = None
 ) -> DataFrame:
     schema = f"document {DOCUMENT_TYPE}, word long, seed long, context array<int>"
-    return map_texts(keyed_texts(docs), partial(_slice_seeds, scheme, beyond, wanted), schema)
+    return map_texts(texts, partial(_slice_seeds, scheme, beyond, wanted), schema)
 
 
 def _slice_seeds(

@@ -70,7 +70,7 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, huge_benchmark):
     passages = [prose(f"item {n}", 8 + 3 * n) for n in range(9)]
     items = [*enumerate(map(" ".join, passages)), (20, None), (21, ""), (22, "la " * 15)]
     items += [items[5], (None, sentence("no id", 30)), (23, sentence("twice", 20))]
-    items.append((24, sentence("long 139", 500)[-120:]))
+    items += [(24, sentence("long 139", 500)[-120:]), (25, items[8][1]), (None, items[8][1])]
     docs = odd_documents() + [(100, "la " * 40), (101, " ".join(passages[8] * 2).upper())]
     for n in range(60):
         passage = swapped(passages[n % 9], *range(n % 5, 40, 2 + n % 6))[n % 4 :]
@@ -90,6 +90,15 @@ def test_every_row_is_flagged_or_kept_with_its_columns(spark):
     assert bag(drop_contaminated(docs, items)) == bag(docs.where("not doc_id <=> 9005"))
 
 
+def test_copies_of_an_item_are_counted_but_matched_once(spark):
+    passage, other = sentence("quoted", 20), sentence("other", 20)
+    docs = corpus(spark, [(n, f"{passage} {other} {passage}") for n in range(30)])
+    items = benchmark(spark, [(1, other), *((n, passage) for n in range(2, 302))] * 2)
+    assert decontamination._overlaps(docs, items, SeedScheme()).count() == 3 * 30
+    flagged = flag_contamination(docs, items)
+    assert bag(flagged) == Counter((n, True, 301, 2, 0, 19) for n in range(30))
+
+
 def test_empty_tables(spark):
     docs, items = [(1, sentence(1, 20))], [(1, sentence(1, 20))]
     assert rows(flag_contamination(corpus(spark, []), benchmark(spark, items))) == []
