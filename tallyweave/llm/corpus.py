@@ -36,7 +36,12 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 def keyed_texts(docs: DataFrame, *carried: str) -> DataFrame:
     """Each row's ``document`` key, which is never null, and its ``text`` as valid UTF-8."""
-    return docs.select(_document(), F.make_valid_utf8(_text()).alias("text"), *carried)
+    return docs.select(_document(), valid_text().alias("text"), *carried)
+
+
+def valid_text() -> Column:
+    """A row's text as valid UTF-8, and never null."""
+    return F.make_valid_utf8(_text())
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -44,11 +49,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(_document(), F.struct("*").alias("row"))
 
 
-def with_doc_id(rows: DataFrame) -> DataFrame:
-    """Put ``doc_id`` in the place of the ``document`` key."""
-    return rows.select("document.doc_id", *(name for name in rows.columns if name != "document"))
-
-
 def map_texts(
     texts: DataFrame, work: Callable[[pa.RecordBatch], Columns | Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -17,14 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.corpus import (
-    DOCUMENT_TYPE,
-    keyed_rows,
-    keyed_texts,
-    map_texts,
-    settled,
-    with_doc_id,
-)
+from tallyweave.llm.corpus import keyed_texts, map_texts, valid_text
 
 SAMPLE_ROWS = 5000
 
@@ -137,26 +130,29 @@ def judge_quality(
     row is judged on its own, however long or often repeated. If several rules reject a document,
     ``rejected_by`` names the one that came first, which may differ from run to run.
     """
-    return with_doc_id(_judged(docs, rules, report)).withColumn("kept", F.isnull("rejected_by"))
+    counts = "".join(f"{name} long, " for name in report)
+    cascade = partial(_run_cascade, order_rules(docs, rules, report), report)
+    judged = map_texts(keyed_texts(docs), cascade, f"doc_id long, {counts}rejected_by string")
+    return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with all their columns."""
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
 
-    def rejected() -> DataFrame:
-        return _judged(docs, rules, ()).where(F.isnotnull("rejected_by")).select("document")
+    Rows are filtered where they are read, so no text is shuffled.
+    """
+    ordered = order_rules(docs, rules)
 
-    return keyed_rows(docs).join(
-        settled(docs, rejected, "junk"), "document", "anti"
-    ).select("row.*")
+    @F.arrow_udf("boolean")
+    def passes_rules(texts: pa.Array) -> pa.Array:
+        verdicts = (_first_rejection(ordered, Measures(text=text.as_py())) for text in texts)
+        return pa.array([verdict is None for verdict in verdicts], pa.bool_())
 
+    return docs.where(passes_rules(valid_text().cast("binary")))
 
-def _judged(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]) -> DataFrame:
-    counts = "".join(f"{name} long, " for name in report)
-    cascade = partial(_run_cascade, order_rules(docs, rules, report), report)
-    return map_texts(
-        keyed_texts(docs), cascade, f"document {DOCUMENT_TYPE}, {counts}rejected_by string"
-    )
+
+def _first_rejection(rules: Sequence[Rule], measures: Measures) -> str | None:
+    return next((rule.name for rule in rules if rule.rejects(measures)), None)
 
 
 def _run_cascade(
@@ -167,8 +163,8 @@ def _run_cascade(
         measures = Measures(text=text)
         for name in report:
             columns[name].append(measures[name])
-        columns["rejected_by"].append(next((r.name for r in rules if r.rejects(measures)), None))
-    return {"document": rows["document"], **columns}
+        columns["rejected_by"].append(_first_rejection(rules, measures))
+    return {"doc_id": rows["document"].field("doc_id"), **columns}
 
 
 def _time_rules(

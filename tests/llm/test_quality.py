@@ -9,7 +9,7 @@ from tallyweave.llm import quality, queries
 from tallyweave.llm.quality import Rule
 from tallyweave.statements import statement
 from tests.llm.support import corpus, odd_documents, prose, sentence, stored
-from tests.support.results import bag, rows
+from tests.support.results import bag, physical_plan, rows
 
 
 def assert_as_stated(spark, data_dir, pattern=""):
@@ -94,6 +94,13 @@ def test_kept_rows_keep_their_columns_and_repeats(spark):
     assert bag(quality.drop_low_quality(docs)) == bag(docs.where("length(text) > 100"))
 
 
+def test_dropping_junk_moves_no_row(spark, small_data):
+    docs = queries.load(spark, small_data, "documents")
+    kept = quality.drop_low_quality(docs)
+    assert "Exchange" not in physical_plan(kept)
+    assert bag(kept, "doc_id") == bag(quality.judge_quality(docs).where("kept"), "doc_id")
+
+
 def test_empty_table(spark):
     assert quality.order_rules(corpus(spark, [])) == list(quality.RULES)
     assert rows(quality.judge_quality(corpus(spark, []))) == []
