@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyweave.llm.corpus import DOCUMENT_TYPE, keyed_texts, map_texts, share
 from tallyweave.llm.toxicity import SEGMENTS_TYPE, ChanceLaw, Lexicon, ToxicityModel, text_segments
 from tallyweave.llm.words import Words, pattern_hashes
+from tallyweave.operators.skew import one_row_in
 from tallyweave.session import run_together
 from tallyweave.workspace import materialize, short_lived_copies
 
@@ -67,17 +68,25 @@ def train_toxicity(
         return ToxicityModel(whole, chance, *_calibration(unseen, chance))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """The ``text``, label and ``fold`` of the documents that are first in all their bands."""
-    chosen = (
+def chosen_labels(labels: DataFrame, max_labels: int) -> DataFrame:
+    """The labels to learn from: one for each of the ``max_labels`` ids with the smallest hashes.
+
+    Large hashes are left out first, so that the task which ranks the rest does not read them all.
+    """
+    distinct = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labels)
     )
+    thinning = max(distinct.count() // (2 * max_labels + 1), 1)
+    contenders = distinct.where(one_row_in(thinning, ["doc_id"]))
+    return contenders.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """The ``text``, label and ``fold`` of the documents that are first in all their bands."""
     texts = keyed_texts(docs, "doc_id")
-    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    labelled = texts.join(F.broadcast(chosen_labels(labels, max_labels)), "doc_id")
     schema = f"document {DOCUMENT_TYPE}, toxic boolean, band long"
     firsts = (
         map_texts(labelled, _bands, schema)

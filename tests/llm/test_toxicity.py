@@ -6,13 +6,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyweave.llm import queries
 from tallyweave.llm.segments import maximal_segments
 from tallyweave.llm.toxicity import score_toxicity
-from tallyweave.llm.toxicity_training import train_toxicity
+from tallyweave.llm.toxicity_training import chosen_labels, train_toxicity
 from tests.llm.support import corpus, odd_documents, prose, sentence, stored, table
-from tests.support.results import rows
+from tests.support.results import bag, rows
 
 INSULTS = ("grawlix", "zounderkite", "fopdoodle")
 
@@ -89,6 +90,13 @@ def test_without_labels_all_texts_score_alike(spark):
     assert first == second and 0 < first[0] < 0.3
 
 
+@pytest.mark.parametrize("bound", [50, 4000, 9000])
+def test_the_labels_with_the_smallest_hashes_are_learnt_from(spark, bound):
+    marks = labels(spark, [(number, number % 2) for number in range(5000)])
+    smallest = marks.orderBy(F.xxhash64("doc_id")).limit(bound)
+    assert bag(chosen_labels(marks.union(marks), bound)) == bag(smallest, "doc_id", "toxic")
+
+
 def test_held_out_accuracy(spark, large_data):
     truth = dict(stored(large_data, "labels", "doc_id", "toxic"))
     scored = rows(
