@@ -56,6 +56,11 @@ def with_simhash(rows: DataFrame, hashes: str) -> DataFrame:
     return counted.select(*keys, fingerprint.alias("fingerprint"))
 
 
+def allowed_edits(longer: Column, similarity: float) -> Column:
+    """How many words two similar lines may differ in, given the length of the longer."""
+    return F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+
+
 def edit_similar(first: Column, second: Column, similarity: float) -> Column:
     """Whether the edit distance of two arrays of word hashes is small beside the longer one.
 
@@ -65,7 +70,7 @@ def edit_similar(first: Column, second: Column, similarity: float) -> Column:
     """
     sizes = (F.size(first), F.size(second))
     shorter, longer = F.least(*sizes), F.greatest(*sizes)
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(longer, similarity)
     from_left = _equal_places(first, second)
     from_right = _equal_places(F.reverse(first), F.reverse(second))
     at_the_ends = F.array_position(from_left, False) + F.array_position(from_right, False) - 2

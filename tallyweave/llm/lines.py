@@ -22,6 +22,7 @@ from tallyweave.llm.corpus import keyed_rows, settled
 from tallyweave.llm.line_similarity import (
     FINGERPRINT_BITS,
     WORD,
+    allowed_edits,
     edit_similar,
     with_simhash,
     word_hashes,
@@ -34,6 +35,7 @@ from tallyweave.workspace import materialize, materialize_result
 
 # What makes a line a likely partner: how often its fingerprint occurs, then how often it does.
 _STANDING = ("weight", "copies", "line", "fingerprint")
+_SIGN_BIT = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     group is the occurrence that stays.
     """
     texts = keyed_rows(docs).select("document", "row.text")
-    occurrences = materialize_result(partial(_occurrences, texts), "line-occurrences")
+    occurrences = materialize_result(partial(_occurrences, texts, matching), "line-occurrences")
     crowded = materialize(_crowded_buckets(occurrences.where("is_first"), matching), "buckets")
     suspects = materialize(_suspects(occurrences, crowded, texts), "suspects")
 
@@ -116,17 +118,24 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("removed"))
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """Each line that has words. Its fingerprint ``is_mixed`` if different lines share it."""
+def _occurrences(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line that has words. Its fingerprint ``is_mixed`` if different lines share it.
+
+    A line too short to bear an edit, such as "Page 17", is similar only to its copies. Its own hash
+    with the sign bit set stands in for its fingerprint, which keeps it out of the search.
+    """
     place, line_hash = F.col("place"), F.col("line_hash")
+    is_short = allowed_edits(F.size("words") + 1, matching.similarity) == 0
     lines = (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .withColumn("words", word_hashes(F.col("text")))
-        .select("document.*", "line_no", F.xxhash64("words"), F.array_distinct("words"))
-        .toDF("doc_id", "text_hash", "line_no", "line_hash", "features")
+        .select("document.*", "line_no", F.xxhash64("words"), is_short, F.array_distinct("words"))
+        .toDF("doc_id", "text_hash", "line_no", "line_hash", "is_short", "features")
     )
     placed = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no").alias("place")
-    marked = with_simhash(lines, "features").select(placed, line_hash, "fingerprint")
+    stand_in = F.when(F.col("is_short"), line_hash.bitwiseOR(_SIGN_BIT))
+    fingerprint = F.coalesce(stand_in, "fingerprint").alias("fingerprint")
+    marked = with_simhash(lines, "features").select(placed, line_hash, fingerprint)
     stats = {
         "first": F.min(place),
         "weight": F.count("*"),
@@ -146,7 +155,7 @@ def _crowded_buckets(firsts: DataFrame, matching: LineMatching) -> DataFrame:
     masks = table_masks(FINGERPRINT_BITS, matching.blocks, matching.radius)
     members, mixed = (
         rows.select("fingerprint", buckets("fingerprint", masks))
-        for rows in (firsts, firsts.where("is_mixed"))
+        for rows in (firsts.where("fingerprint >= 0"), firsts.where("is_mixed"))
     )
     is_other = F.col("own.fingerprint") != F.col("other.fingerprint")
     met = _meet(members, is_other, "semi", matching).select(*members.columns)

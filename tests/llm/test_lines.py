@@ -107,6 +107,8 @@ def test_drifting_and_shuffled_lines_among_odd_rows(spark, tiny_slices):
         shorter, rotated = words[:at] + words[at + 1 :], words[at:] + words[:at]
         pool.append(pick.choice([swapped(words, at), swapped(words, at), shorter, rotated]))
     texts = [*map(" ".join, pool), "", "---", "Read more.", "READ  MORE!\r"] * 2
+    # Four words are the fewest that bear an edit.
+    texts += ["up we go now", "up up we go now", "off we go", "off off we go"]
     pick.shuffle(texts)
     docs = odd_documents() + [(n, "\n".join(texts[n::50])) for n in range(50)]
 
@@ -115,14 +117,28 @@ def test_drifting_and_shuffled_lines_among_odd_rows(spark, tiny_slices):
     assert bag(lines.remove_duplicate_lines(corpus(spark, docs)), *COLUMNS) == expected
 
 
-def test_a_cloud_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
-    words, verified, verify = prose("cloud", 200), [], lines._verified
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs that each step of verifying is given."""
+    counts, verify = [], lines._verified
 
     def counting(pairs, *rest):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(lines, "_verified", counting)
+    return counts
+
+
+def test_lines_too_short_for_an_edit_are_not_paired(spark, verified):
+    docs = [(n, f"Page {n % 4000}\nsee note {n}\nnote {n} see") for n in range(5000)]
+    removed = lines.duplicate_lines(corpus(spark, docs))
+    assert bag(removed) == Counter((n, 0) for n in range(4000, 5000))
+    assert verified == [0, 0]
+
+
+def test_a_cloud_of_near_copies_is_not_verified_pair_by_pair(spark, verified):
+    words = prose("cloud", 200)
     docs = [(n, " ".join([*words, f"visit{n}"])) for n in range(1500)]
     removed = lines.duplicate_lines(corpus(spark, docs))
     assert bag(removed) == Counter((n, 0) for n in range(1, 1500))
