@@ -78,7 +78,7 @@ def mine_rules(
         total, tasks = examples.count(), shuffle_partitions(labelled.sparkSession)
         frequent = _frequent_tokens(examples, min_support * total)
         baskets = materialize(_baskets(examples, frequent, basket), "baskets")
-        itemsets = baskets.withColumn("freq", F.lit(0))
+        itemsets = baskets.groupBy("items").agg(F.count("*").alias("freq"))
         if total:
             miner = FPGrowth(minSupport=min_support, numPartitions=tasks)
             itemsets = materialize(miner.fit(baskets).freqItemsets, "itemsets")
