@@ -62,11 +62,15 @@ def check(spark, name, data_dir):
 
 @pytest.fixture(scope="module", params=["medium_data", "odd_data", "empty_data"])
 def checks(spark, request):
-    """All checks on one folder, run side by side. The odd rows take the paths for hot keys."""
+    """The selected checks on one folder, run side by side. Odd rows take the paths for hot keys."""
     data_dir = request.getfixturevalue(request.param)
     slicing = {SLICE_ROWS_SETTING: "4"} if request.param == "odd_data" else {}
+    tests = (item for item in request.session.items if item.parent is request.node)
+    cases = (test.callspec.params for test in tests if "checks" in test.fixturenames)
+    names = [case["name"] for case in cases if case["checks"] == request.param]
     with configured(spark, slicing), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, spark, name, data_dir) for name in WITH_SQL}
+        yield {name: pool.submit(check, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
