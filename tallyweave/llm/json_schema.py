@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import operator
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from decimal import Decimal
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Schema = Mapping[str, Any]
+Schema = Mapping[str, Any] | bool
 
 _TYPES_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -31,53 +34,72 @@ _BOUNDS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
 }
 _KEYWORDS = {
     *_BOUNDS,
-    *("type", "enum", "pattern", "items", "properties", "required", "additionalProperties"),
-    *("title", "description", "default", "examples", "format"),
+    *("type", "enum", "const", "pattern", "multipleOf"),
+    *("items", "prefixItems", "uniqueItems", "properties", "required", "additionalProperties"),
+    *("allOf", "anyOf", "oneOf", "not", "$ref", "$defs", "definitions"),
+    *("$schema", "$comment", "title", "description", "default", "examples", "format"),
+    *("deprecated", "readOnly", "writeOnly"),
 }
 
 
 def violations(value: Column, schema: Schema, placeholder: str | None = None) -> Column:
     """The ways in which a variant breaks ``schema``, as texts such as ``$.days: maximum``.
 
-    A missing value breaks nothing. Neither does one whose JSON text matches ``placeholder``, which
-    stands for a value not known yet. Raises for a keyword that is not supported, such as ``$ref``.
+    A missing value breaks nothing. Neither does one whose whole JSON text matches ``placeholder``,
+    which stands for a value not known yet. ``$ref`` may point anywhere within ``schema``. Raises
+    for any other reference, for a recursive one, and for a keyword that is not supported.
     """
-    return F.array_distinct(_violations(value, schema, "$", placeholder))
-
-
-def _json_type(text: Column) -> Column:
-    """The type of a value in compact JSON. Integers are numbers."""
-    first = F.substring(text, 1, 1)
-    named = (F.when(first == mark, name) for mark, name in _TYPES_BY_FIRST_CHARACTER.items())
-    return F.coalesce(*named, F.when(text.isNotNull(), "number"))
-
-
-def _violations(value: Column, schema: Schema, path: str, placeholder: str | None) -> Column:
+    return F.array_distinct(_violations(value, schema, _Scope(schema, placeholder)))
+
+
+@dataclass(frozen=True)
+class _Scope:
+    """The ``path`` of a value, and the references that were ``followed`` to its schema."""
+
+    root: Schema
+    placeholder: str | None
+    path: str = "$"
+    followed: tuple[str, ...] = ()
+
+    def below(self, step: str) -> _Scope:
+        return replace(self, path=self.path + step)
+
+    def follow(self, reference: str) -> tuple[Schema, _Scope]:
+        problem = f"Unsupported $ref at {self.path}: {reference}"
+        if reference in self.followed:
+            raise ValueError(f"{problem} is recursive.")
+        target = {"#": self.root}
+        try:
+            for step in unquote(reference).split("/"):
+                name = step.replace("~1", "/").replace("~0", "~")
+                target = target[int(name) if isinstance(target, list) else name]
+        except (LookupError, TypeError, ValueError):
+            raise ValueError(f"{problem} is not within the schema.") from None
+        return target, replace(self, followed=(*self.followed, reference))
+
+
+def _violations(value: Column, schema: Schema, scope: _Scope) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
     if unknown := schema.keys() - _KEYWORDS:
-        raise ValueError(f"Unsupported keywords at {path}: {', '.join(sorted(unknown))}.")
-    text = F.to_json(value)
-    own = (F.when(broken, f"{path}{where}") for where, broken in _checks(value, text, schema))
-    found = [F.array_compact(F.array(F.lit(None).cast("string"), *own))]
-    for name, part in schema.get("properties", {}).items():
-        field = F.try_element_at(_fields(value), F.lit(name))
-        found.append(_violations(field, part, f"{path}.{name}", placeholder))
-    none = F.array().cast("array<string>")
-    if "items" in schema:
-        each = F.transform(
-            _elements(value), lambda item: _violations(
-                item, schema["items"], f"{path}[]", placeholder
-            )
-        )
-        found.append(F.coalesce(F.flatten(each), none))
-    is_known = ~text.rlike(placeholder) if placeholder else value.isNotNull()
-    return F.when(is_known, F.concat(*found)).otherwise(none)
+        raise ValueError(f"Unsupported keywords at {scope.path}: {', '.join(sorted(unknown))}.")
+    checks = (*_checks(value, schema), *_choices(value, schema, scope))
+    own = (F.when(broken, f"{scope.path}{where}") for where, broken in checks)
+    found = F.array_compact(F.array(F.lit(None).cast("string"), *own))
+    is_known = value.isNotNull()
+    if scope.placeholder:
+        is_known = ~F.to_json(value).rlike(f"^(?:{scope.placeholder})$")
+    return F.when(is_known, F.concat(found, *_parts(value, schema, scope))).otherwise(_texts([]))
 
 
-def _checks(value: Column, text: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
+def _checks(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
     """Each test of the value itself: how to name it, and whether it fails."""
+    text, fields, elements = F.to_json(value), _fields(value), _elements(value)
     kind, number = _json_type(text), text.try_cast("double")
     string = F.try_variant_get(value, "$", "string")
     if "type" in schema:
@@ -88,22 +110,84 @@ def _checks(value: Column, text: Column, schema: Schema) -> Iterator[tuple[str,
         )
         yield ": type", ~reduce(operator.or_, fits)
     if "enum" in schema:
-        choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        yield ": enum", ~text.isin(choices)
+        yield ": enum", ~text.isin(list(map(_canonical, schema["enum"])))
+    if "const" in schema:
+        yield ": const", text != _canonical(schema["const"])
     if "pattern" in schema:
         yield ": pattern", (kind == "string") & ~string.rlike(schema["pattern"])
-    sizes = {"number": number, "string": F.length(string), "array": F.size(_elements(value))}
+    if step := schema.get("multipleOf"):
+        # In binary fractions 0.07 would not be a multiple of 0.01.
+        exact = text.try_cast("decimal(38, 18)") % F.lit(Decimal(str(step)))
+        yield ": multipleOf", (kind == "number") & F.coalesce(exact != 0, number % step != 0)
+    sizes = {
+        "number": number,
+        "string": F.length(string),
+        "array": F.size(elements),
+        "object": F.size(fields),
+    }
     for keyword, (bounded, breaks) in _BOUNDS.items():
         if keyword in schema:
             yield f": {keyword}", (kind == bounded) & breaks(sizes[bounded], schema[keyword])
+    if schema.get("uniqueItems"):
+        distinct = F.array_distinct(F.transform(elements, lambda item: F.to_json(item)))
+        yield ": uniqueItems", F.size(distinct) < F.size(elements)
     for name in schema.get("required", ()):
-        yield f".{name}: required", ~F.map_contains_key(_fields(value), name)
-    if schema.get("additionalProperties", True) is False:
-        declared = F.lit(list(schema.get("properties", {}))).cast("array<string>")
-        others = F.array_except(F.map_keys(_fields(value)), declared)
-        yield ": additionalProperties", F.size(others) > 0
-    elif schema.get("additionalProperties", True) is not True:
-        raise ValueError("additionalProperties must be true or false.")
+        yield f".{name}: required", ~F.map_contains_key(fields, name)
+    if schema.get("additionalProperties") is False:
+        yield ": additionalProperties", F.size(_undeclared(value, schema)) > 0
+
+
+def _choices(value: Column, schema: Schema, scope: _Scope) -> Iterator[tuple[str, Column]]:
+    """The tests of how many other schemas fit. A value with a placeholder never fits too many."""
+
+    def fitting(options: list[Schema]) -> Column:
+        fits = (F.size(_violations(value, option, scope)) == 0 for option in options)
+        return sum((fit.cast("int") for fit in fits), F.lit(0))
+
+    is_whole = ~F.to_json(value).rlike(scope.placeholder) if scope.placeholder else F.lit(True)
+    if "anyOf" in schema:
+        yield ": anyOf", fitting(schema["anyOf"]) == 0
+    if "oneOf" in schema:
+        yield ": oneOf", F.least(fitting(schema["oneOf"]), F.when(~is_whole, 1)) != 1
+    if "not" in schema:
+        yield ": not", is_whole & (fitting([schema["not"]]) == 1)
+
+
+def _parts(value: Column, schema: Schema, scope: _Scope) -> Iterator[Column]:
+    """The violations of each further schema that the value, or something in it, must meet."""
+    if "$ref" in schema:
+        yield _violations(value, *scope.follow(schema["$ref"]))
+    for part in schema.get("allOf", ()):
+        yield _violations(value, part, scope)
+    for name, part in schema.get("properties", {}).items():
+        field = F.try_element_at(_fields(value), F.lit(name))
+        yield _violations(field, part, scope.below(f".{name}"))
+    if isinstance(part := schema.get("additionalProperties"), Mapping):
+        yield _of_each(_undeclared(value, schema), part, scope.below(".*"))
+    leading = schema.get("prefixItems", ())
+    for place, part in enumerate(leading):
+        yield _violations(F.get(_elements(value), place), part, scope.below(f"[{place}]"))
+    if "items" in schema:
+        others = F.filter(_elements(value), lambda _, place: place >= len(leading))
+        yield _of_each(others, schema["items"], scope.below("[]"))
+
+
+def _of_each(values: Column, schema: Schema, scope: _Scope) -> Column:
+    each = F.transform(values, lambda value: _violations(value, schema, scope))
+    return F.coalesce(F.flatten(each), _texts([]))
+
+
+def _json_type(text: Column) -> Column:
+    """The type of a value in compact JSON. Integers are numbers."""
+    first = F.substring(text, 1, 1)
+    named = (F.when(first == mark, name) for mark, name in _TYPES_BY_FIRST_CHARACTER.items())
+    return F.coalesce(*named, F.when(text.isNotNull(), "number"))
+
+
+def _undeclared(value: Column, schema: Schema) -> Column:
+    declared = _texts(list(schema.get("properties", {})))
+    others = F.map_filter(_fields(value), lambda name, _: ~F.array_contains(declared, name))
+    return F.map_values(others)
 
 
 def _fields(value: Column) -> Column:
@@ -112,3 +196,11 @@ def _fields(value: Column) -> Column:
 
 def _elements(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
+
+
+def _canonical(constant: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+
+
+def _texts(texts: list[str]) -> Column:
+    return F.lit(texts).cast("array<string>")

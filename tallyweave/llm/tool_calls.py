@@ -211,7 +211,7 @@ def _call_messages(linked: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         "cyclic_dependency": F.isnull("wave"),
     }
     broken = (
-        F.when(tool == name, violations(arguments, schema, f"^{_REFERENCE}$"))
+        F.when(tool == name, violations(arguments, schema, _REFERENCE))
         for name, schema in tools.items()
     )
     call = F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), tool.alias("name"))

@@ -196,8 +196,8 @@ def test_schema_violations(spark):
     assert dict(
         rows(frame.select("text", violations(F.parse_json("text"), TRIP, '^"later"$')))
     ) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.parse_json("text"), {"properties": {"a": {"oneOf": []}}})
+    with pytest.raises(ValueError, match="contains"):
+        violations(F.parse_json("text"), {"properties": {"a": {"contains": {}}}})
 
 
 def test_empty_table(spark):
