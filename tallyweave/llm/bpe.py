@@ -30,12 +30,13 @@ from tallyweave.llm.corpus import (
     share,
 )
 from tallyweave.llm.membership import BloomFilter, broadcast_bloom_filter
-from tallyweave.operators.skew import with_group_stats
+from tallyweave.operators.skew import lookup, with_group_stats
 from tallyweave.workspace import materialize
 
 CHUNK_CHARS = 512
 
 _IDS_AT_ONCE = 2**18
+_PLACE = ("document", "start")
 
 
 def encode_documents(
@@ -85,10 +86,10 @@ def _shared_chunks(texts: DataFrame, chunk_chars: int) -> DataFrame:
     """Each place of a chunk that occurs more than once. One of them ``is_source`` of its text."""
     schema = f"document {DOCUMENT_TYPE}, start int, end int, digest binary"
     places = materialize(map_texts(texts, partial(_cut, chunk_chars), schema), "chunks")
-    place = F.struct("document", "start")
+    place = F.struct(*_PLACE)
     stats = {"uses": F.count("*"), "source": F.min(place)}
     return (
-        with_group_stats(places, ["digest"], stats, ["document", "start"])
+        with_group_stats(places, ["digest"], stats, _PLACE)
         .where("uses > 1")
         .select(*places.columns, (place == F.col("source")).alias("is_source"))
         .distinct()
@@ -96,13 +97,16 @@ def _shared_chunks(texts: DataFrame, chunk_chars: int) -> DataFrame:
 
 
 def _reused_chunks(sharing: DataFrame, shared: DataFrame, codec: Broadcast[Codec]) -> DataFrame:
-    """For each ``document``, its shared ``chunks`` in order, with their ids."""
+    """For each ``document``, its shared ``chunks`` in order, with their ids.
+
+    The places of a chunk that much of the corpus holds are dealt over many tasks to get its ids.
+    """
     wanted = F.collect_list(F.struct("start", "end", "digest")).alias("chunks")
     sources = sharing.join(shared.where("is_source").groupBy("document").agg(wanted), "document")
     sources = sources.dropDuplicates(["document"])
     encoded = map_texts(sources, partial(_encode_chunks, codec), "digest binary, ids binary")
     return (
-        shared.join(materialize(encoded, "chunk-ids"), "digest")
+        lookup(shared, materialize(encoded, "chunk-ids"), ["digest"], "inner", _PLACE)
         .groupBy("document")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("chunks"))
     )
