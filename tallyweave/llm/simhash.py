@@ -14,7 +14,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm.bit_planes import group_leaders
@@ -66,17 +66,27 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Keep one row, with all its columns, of the first document of each near-duplicate group."""
+    """Keep one row, with all its columns, of the first document of each near-duplicate group.
 
-    def first_documents() -> DataFrame:
-        groups = _rooted(docs, shingle_words, radius).groupBy("root")
-        return groups.agg(F.min("document").alias("document")).select("document")
+    The texts are joined only with the keys of the copies, so they are not shuffled while those are
+    few enough for Spark to broadcast. A repeated row is thinned out by a partial aggregate.
+    """
 
-    # With the stored keys' very type the join needs no cast, and the window no shuffle of its own.
-    rows = keyed_rows(docs).withColumn("document", F.col("document").cast(DOCUMENT_TYPE))
-    kept = rows.join(settled(docs, first_documents, "originals"), "document")
-    listing = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return kept.withColumn("listing", listing).where("listing = 1").select("row.*")
+    def copied_documents() -> DataFrame:
+        listed = _rooted(docs, shingle_words, radius).groupBy("root", "document").count()
+        first = {"first": F.min("document")}
+        return (
+            with_group_stats(materialize(listed, "groups"), ["root"], first, ["document"])
+            .withColumn("is_first", F.col("document") == F.col("first"))
+            .where(~F.col("is_first") | (F.col("count") > 1))
+            .select("document", "is_first")
+        )
+
+    rows, copied = keyed_rows(docs), settled(docs, copied_documents, "copies")
+    kept, repeated = rows.join(copied, "document", "anti"), copied.where("is_first")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "document", "semi").dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def fingerprint_links(

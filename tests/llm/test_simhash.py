@@ -102,10 +102,22 @@ def test_one_whole_row_of_each_group_stays(spark):
 def test_dropping_duplicates_moves_the_texts_once(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(simhash.drop_near_duplicates(corpus(spark, [(1, "one")])))
-    # Once the rows, and once the keys of those that stay.
+    # Once the rows, and once the keys of the copies.
     assert plan.count("Exchange hashpartitioning") == 2, plan
 
 
+def test_few_copies_are_dropped_without_moving_the_texts(spark):
+    kept = simhash.drop_near_duplicates(corpus(spark, [(1, "one"), (2, "ONE"), (3, "two")]))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert sorted(rows(kept, "doc_id")) == [(1,), (3,)]
+
+
+def test_a_much_repeated_row_stays_once_unless_it_is_a_copy(spark, tiny_slices):
+    docs = [(None, None), (1, "one"), (2, "ONE")] * 100 + [(3, "two"), (4, "")]
+    kept = simhash.drop_near_duplicates(corpus(spark, docs).selectExpr("*", "map(1, 2) tags"))
+    assert bag(kept, "doc_id", "text") == Counter([(None, None), (1, "one"), (3, "two")])
+
+
 def test_empty_table(spark):
     assert rows(simhash.near_duplicate_groups(corpus(spark, []))) == []
 
