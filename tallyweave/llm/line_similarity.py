@@ -65,8 +65,9 @@ def edit_similar(first: Column, second: Column, similarity: float) -> Column:
     """Whether the edit distance of two arrays of word hashes is small beside the longer one.
 
     Most near copies are settled in linear time, by an alignment that only substitutes words or
-    edits in one place. The others are spelled with a character per word and measured in full; there
-    two different words pass for equal about once in a million times.
+    edits in one place, and most unrelated lines by their words alone. The others are spelled with a
+    character per word and measured in full; there two different words pass for equal about once in
+    a million times.
     """
     sizes = (F.size(first), F.size(second))
     shorter, longer = F.least(*sizes), F.greatest(*sizes)
@@ -79,6 +80,7 @@ def edit_similar(first: Column, second: Column, similarity: float) -> Column:
     return (
         F.when(longer - shorter > allowed, False)
         .when(longer - untouched <= allowed, True)
+        .when(F.size(F.array_except(first, second)) > allowed, False)
         .otherwise(distance >= 0)
     )
 

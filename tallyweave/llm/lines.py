@@ -1,13 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or nearly. Built-in functions only.
 
-A line is read as its words: runs of letters, marks and digits, in lower case. Its fingerprint is a
-63-bit SimHash of its distinct words. Two lines are linked if their fingerprints meet in a
-pigeonhole bucket, differ in few bits, and few word edits turn one into the other. Of each connected
-group the first occurrence stays.
-
-Exact copies collapse before anything is paired. Each line is then verified against the leaders of
-its buckets, and only the candidates that still lie in different groups after that are paired at
-all. That gives the groups of all links, while a cloud of near copies costs a few checks per line.
+A line is read as its words: runs of letters, marks and digits, in lower case. Two lines are linked
+if few word edits turn one into the other. Of each connected group the first occurrence stays.
+
+Exact copies collapse before anything is paired. The others are dealt into buckets by runs of their
+words, where all similar lines are bound to meet. Each line that meets a possible partner is
+verified against the leaders of those buckets and of its SimHash buckets, and only the candidates
+that still lie in different groups after that are paired at all. That gives the groups of all links,
+while a cloud of near copies costs a few checks per line.
 """
 
 from __future__ import annotations
@@ -15,37 +15,36 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.llm.corpus import keyed_rows, settled
+from tallyweave.llm.line_filters import may_be_similar, run_buckets, sketch, word_codes
 from tallyweave.llm.line_similarity import (
     FINGERPRINT_BITS,
     WORD,
-    allowed_edits,
     edit_similar,
     with_simhash,
     word_hashes,
 )
-from tallyweave.llm.membership import possibly_among
+from tallyweave.llm.membership import not_among, possibly_among
 from tallyweave.llm.pigeonhole import buckets, table_masks
 from tallyweave.operators.components import component_roots
 from tallyweave.operators.skew import find_hot_keys, with_group_stats
-from tallyweave.workspace import materialize, materialize_result
+from tallyweave.workspace import LoopState, materialize
 
-# What makes a line a likely partner: how often its fingerprint occurs, then how often it does.
-_STANDING = ("weight", "copies", "line", "fingerprint")
-_SIGN_BIT = -(2**63)
+# The commonest line of a bucket is the likeliest partner.
+_STANDING = ("copies", "line", "line_hash", "sketch")
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines are linked.
 
-    Their fingerprints must be equal in all but ``radius`` of ``blocks`` blocks, as those within
-    ``radius`` bits always are, and differ in ``max_bits`` at most. One minus their word edit
-    distance over the longer length must reach ``similarity``. Five blocks suit up to some billions
-    of distinct lines, and each further block about fifty times as many.
+    One minus their word edit distance over the longer length must reach ``similarity``. The other
+    settings choose pairs to try first, and never change the result: those whose 63-bit SimHash
+    fingerprints are equal in all but ``radius`` of ``blocks`` blocks, and differ in ``max_bits``
+    at most.
     """
 
     blocks: int = 5
@@ -100,78 +99,82 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     A distinct ``line`` is named by the place of its first occurrence, so the smallest line of a
     group is the occurrence that stays.
     """
+    masks = table_masks(FINGERPRINT_BITS, matching.blocks, matching.radius)
     texts = keyed_rows(docs).select("document", "row.text")
-    occurrences = materialize_result(partial(_occurrences, texts, matching), "line-occurrences")
-    crowded = materialize(_crowded_buckets(occurrences.where("is_first"), matching), "buckets")
-    suspects = materialize(_suspects(occurrences, crowded, texts), "suspects")
-
-    likely = _likely_pairs(suspects, crowded, matching)
+    lines = LoopState(_occurrences(texts, matching), "lines")
+    copies = materialize(_later_copies(lines.rows), "copies")
+    crowded = _crowded_buckets(not_among(lines.rows, copies, "line"), matching)
+    crowded = materialize(crowded, "buckets")
+    lines.replace(_wanted_by_document(lines.rows, crowded))
+    suspects = materialize(_suspects(lines.rows, texts), "suspects")
+
+    likely = _likely_pairs(suspects, crowded, masks, matching)
     roots = component_roots(_verified(likely, suspects, matching))
     remaining = _pairs_across_groups(suspects, crowded, roots, matching)
     bridges = materialize(_verified(remaining, suspects, matching), "bridges")
     if not bridges.isEmpty():
         roots = roots.union(component_roots(bridges))
 
-    later = occurrences.where("not is_first")
-    copies = later.where("is_mixed").join(suspects, F.col("place") == F.col("line"), "anti")
-    places = later.where("not is_mixed").union(copies).select("place").union(roots.select("node"))
-    return places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("removed"))
+    removed = copies.union(roots.select("node"))
+    return removed.groupBy("line.document").agg(F.collect_set("line.line_no").alias("removed"))
 
 
 def _occurrences(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line that has words. Its fingerprint ``is_mixed`` if different lines share it.
-
-    A line too short to bear an edit, such as "Page 17", is similar only to its copies. Its own hash
-    with the sign bit set stands in for its fingerprint, which keeps it out of the search.
-    """
-    place, line_hash = F.col("place"), F.col("line_hash")
-    is_short = allowed_edits(F.size("words") + 1, matching.similarity) == 0
-    lines = (
+    """Each ``line`` that has words, with its ``line_hash``, ``sketch`` and ``buckets``."""
+    codes = F.col("codes")
+    return (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .withColumn("words", word_hashes(F.col("text")))
-        .select("document.*", "line_no", F.xxhash64("words"), is_short, F.array_distinct("words"))
-        .toDF("doc_id", "text_hash", "line_no", "line_hash", "is_short", "features")
-    )
-    placed = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no").alias("place")
-    stand_in = F.when(F.col("is_short"), line_hash.bitwiseOR(_SIGN_BIT))
-    fingerprint = F.coalesce(stand_in, "fingerprint").alias("fingerprint")
-    marked = with_simhash(lines, "features").select(placed, line_hash, fingerprint)
-    stats = {
-        "first": F.min(place),
-        "weight": F.count("*"),
-        "lowest": F.min(line_hash),
-        "highest": F.max(line_hash),
-    }
-    return with_group_stats(materialize(marked, "lines"), ["fingerprint"], stats, ["place"]).select(
-        *marked.columns,
-        "weight",
-        (place == F.col("first")).alias("is_first"),
-        (F.col("lowest") != F.col("highest")).alias("is_mixed"),
+        # As a generator the words are read once, and not again for each use.
+        .withColumn("codes", F.explode(F.array(word_codes(F.col("text")))))
+        .where(F.size(codes) > 0)
+        .select(
+            F.struct("document", "line_no").alias("line"),
+            F.xxhash64(codes).alias("line_hash"),
+            sketch(codes).alias("sketch"),
+            run_buckets(codes, matching.similarity).alias("buckets"),
+        )
     )
 
 
-def _crowded_buckets(firsts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``bucket`` in which a ``fingerprint`` meets a close one, or has several lines itself."""
-    masks = table_masks(FINGERPRINT_BITS, matching.blocks, matching.radius)
-    members, mixed = (
-        rows.select("fingerprint", buckets("fingerprint", masks))
-        for rows in (firsts.where("fingerprint >= 0"), firsts.where("is_mixed"))
-    )
-    is_other = F.col("own.fingerprint") != F.col("other.fingerprint")
-    met = _meet(members, is_other, "semi", matching).select(*members.columns)
-    return met.union(mixed).distinct()
+def _later_copies(occurrences: DataFrame) -> DataFrame:
+    """Each ``line`` that has the same words as an earlier one."""
+    hashed, first = occurrences.select("line", "line_hash"), {"first": F.min("line")}
+    placed = with_group_stats(hashed, ["line_hash"], first, ["line"])
+    return placed.where(F.col("line") != F.col("first")).select("line")
 
 
-def _suspects(occurrences: DataFrame, crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct lines that need verifying, with their ``words`` read back from the documents."""
+def _crowded_buckets(firsts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``bucket`` in which a ``line_hash`` meets a possible partner, and every hot one.
+
+    Most keys occur once, so the keys are counted on their own before any sketch is moved.
+    """
+    members = firsts.select("line_hash", "sketch", F.explode("buckets").alias("bucket"))
+    hot = find_hot_keys(members, F.col("bucket"), ["line_hash"])
+    ordinary = members.where(~hot.holds_row())
+    counted = ordinary.select("bucket").repartition("bucket").groupBy("bucket").count()
+    shared = materialize(counted.where("count > 1").select("bucket"), "shared-buckets")
+    sharing = possibly_among(ordinary, shared, F.col("bucket"))
+    is_other = F.col("own.line_hash") != F.col("other.line_hash")
+    met = _meet(sharing, sharing, ["bucket"], is_other, "semi", matching)
+    # Near copies meet in many buckets. Named after their members, those become one.
+    name = F.bit_xor("line_hash").over(Window.partitionBy("bucket"))
+    crowded = met.select("line_hash", name.alias("bucket")).distinct()
+    return crowded.union(members.where(hot.holds_row()).drop("sketch")) if hot else crowded
+
+
+def _wanted_by_document(occurrences: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The distinct lines that need verifying, as ``wanted`` from their first ``document``."""
     lines = (
-        possibly_among(occurrences, crowded, F.col("fingerprint"))
-        .groupBy("fingerprint", "weight", "line_hash")
-        .agg(F.min("place").alias("line"), F.count("*").alias("copies"))
-        .join(crowded, "fingerprint", "semi")
+        possibly_among(occurrences, crowded, F.col("line_hash"))
+        .groupBy("line_hash", "sketch")
+        .agg(F.min("line").alias("line"), F.count("*").alias("copies"))
+        .join(crowded, "line_hash", "semi")
     )
-    wanted = F.collect_list(F.struct(*_STANDING)).alias("wanted")
-    by_document = materialize(lines.groupBy("line.document").agg(wanted), "wanted-lines")
+    return lines.groupBy("line.document").agg(F.collect_list(F.struct(*_STANDING)).alias("wanted"))
+
+
+def _suspects(by_document: DataFrame, texts: DataFrame) -> DataFrame:
+    """The wanted lines, with their ``words`` read back from the documents."""
 
     def with_words(line: Column) -> Column:
         return line.withField("words", word_hashes(F.col("lines")[line["line"]["line_no"]]))
@@ -186,13 +189,20 @@ def _suspects(occurrences: DataFrame, crowded: DataFrame, texts: DataFrame) -> D
     )
 
 
-def _likely_pairs(suspects: DataFrame, crowded: DataFrame, matching: LineMatching) -> DataFrame:
+def _likely_pairs(
+    suspects: DataFrame, crowded: DataFrame, masks: list[int], matching: LineMatching
+) -> DataFrame:
     """Pair each line with the commonest line of each of its buckets, if that is close."""
-    members = materialize(suspects.drop("words").join(crowded, "fingerprint"), "members")
-    leader = {"leader": F.max(F.struct(*_STANDING))}
+    marked = with_simhash(suspects.withColumn("words", F.array_distinct("words")), "words")
+    by_bits = marked.select("*", buckets("fingerprint", masks))
+    by_runs = suspects.drop("words").join(crowded, "line_hash")
+    members = materialize(by_bits.unionByName(by_runs, allowMissingColumns=True), "members")
+    leader = {"leader": F.max(F.struct(*_STANDING, "fingerprint"))}
+    bits_apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("leader.fingerprint")))
     return (
         with_group_stats(members, ["bucket"], leader, ["line"])
-        .where(_are_close("fingerprint", "leader.fingerprint", matching))
+        .where(F.isnull("fingerprint") | (bits_apart <= matching.max_bits))
+        .where(may_be_similar(F.col("sketch"), F.col("leader.sketch"), matching.similarity))
         .where(F.col("line") != F.col("leader.line"))
         .select("line", F.col("leader.line").alias("partner"))
         .distinct()
@@ -203,35 +213,44 @@ def _likely_pairs(suspects: DataFrame, crowded: DataFrame, matching: LineMatchin
 def _pairs_across_groups(
     suspects: DataFrame, crowded: DataFrame, roots: DataFrame, matching: LineMatching
 ) -> DataFrame:
-    """Every pair of close lines in a bucket that the links so far do not connect."""
-    members = suspects.join(roots.toDF("line", "root"), "line", "left")
-    members = members.select("fingerprint", F.coalesce("root", "line").alias("from"), "line")
-    members = materialize(members, "members")
-    groups = members.select("fingerprint", "from").distinct().join(crowded, "fingerprint")
-    groups = materialize(groups, "groups")
+    """Every pair of possible partners in a bucket that the links so far do not connect.
+
+    The lines of a bucket's largest group are not compared with each other.
+    """
+    rooted = suspects.join(roots.toDF("line", "root"), "line", "left")
+    rooted = rooted.select("line_hash", "line", "sketch", F.coalesce("root", "line").alias("root"))
+    rooted = materialize(rooted, "groups")
+    weighed = with_group_stats(rooted, ["root"], {"weight": F.count("*")}, ["line"])
+    rank = F.struct("weight", "root").alias("rank")
+    members = weighed.join(crowded, "line_hash").select("bucket", "line", "sketch", rank)
+    ends = {"smallest": F.min("rank"), "largest": F.max("rank")}
+    members = with_group_stats(materialize(members, "members"), ["bucket"], ends, ["line"])
+    own = materialize(members.where("smallest != largest").drop("smallest"), "members")
+    other, keys = own.where(F.col("rank") != F.col("largest")), ["bucket"]
+    if hot := find_hot_keys(own, F.col("bucket"), ["line"]):
+        own = own.withColumn("slice", hot.own_slice(["line"]))
+        other, keys = other.withColumn("slice", hot.every_slice()), ["bucket", "slice"]
     return (
-        _meet(groups, F.col("own.from") < F.col("other.from"), "inner", matching)
-        .select("own.fingerprint", "own.from", "other.fingerprint", "other.from")
-        .toDF("fingerprint", "from", "neighbour", "to")
+        _meet(own, other, keys, F.col("own.rank") > F.col("other.rank"), "inner", matching)
+        .select("own.line", "other.line", "own.rank.root", "other.rank.root")
+        .toDF("line", "partner", "from", "to")
         .distinct()
-        .join(members, ["fingerprint", "from"])
-        .join(members.toDF("neighbour", "to", "partner"), ["neighbour", "to"])
     )
 
 
-def _meet(members: DataFrame, condition: Column, how: str, matching: LineMatching) -> DataFrame:
-    """Join a bucket's members (``own``) with the close ones (``other``), in slices if it is hot."""
-    own, other, keys = members, members, ["bucket"]
-    if hot := find_hot_keys(members, F.col("bucket"), ["fingerprint"]):
-        own = members.withColumn("slice", hot.own_slice(["fingerprint"]))
-        other, keys = members.withColumn("slice", hot.every_slice()), ["bucket", "slice"]
+def _meet(
+    own: DataFrame,
+    other: DataFrame,
+    keys: list[str],
+    condition: Column,
+    how: str,
+    matching: LineMatching,
+) -> DataFrame:
+    """Join a bucket's ``own`` members with those ``other`` ones that may be similar."""
     meets = [F.col(f"own.{key}") == F.col(f"other.{key}") for key in keys]
-    meets += [_are_close("own.fingerprint", "other.fingerprint", matching), condition]
-    return own.alias("own").join(other.alias("other"), meets, how)
-
-
-def _are_close(first: str, second: str, matching: LineMatching) -> Column:
-    return F.bit_count(F.col(first).bitwiseXOR(F.col(second))) <= matching.max_bits
+    is_close = may_be_similar(F.col("own.sketch"), F.col("other.sketch"), matching.similarity)
+    other = other.hint("merge").alias("other")
+    return own.alias("own").join(other, [*meets, is_close, condition], how)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:

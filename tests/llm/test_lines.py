@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tallyweave.llm import lines, queries
@@ -45,7 +44,7 @@ def is_similar(first, second):
     return 5 * edit_distance(first, second) <= max(len(first), len(second))
 
 
-def deduplicated(docs, matching=LineMatching()):
+def deduplicated(docs, percent=80):
     """Rows that share an id must not share lines, since their order is not modelled here."""
     documents = sorted(set(docs), key=lambda doc: (doc[0] is not None, doc[0] or 0))
     firsts = {}
@@ -53,17 +52,15 @@ def deduplicated(docs, matching=LineMatching()):
         for line_no, line in enumerate((text or "").split("\n")):
             if words := tuple(plain_words(line)):
                 firsts.setdefault(words, (number, line_no))
-    prints = {
-        words: majority([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(words)])
-        for words in firsts
-    }
+    vocabulary = {words: set(words) for words in firsts}
 
     def is_linked(first, second):
-        differing = prints[first] ^ prints[second]
-        if differing.bit_count() > matching.max_bits:
-            return False
-        blocks = {bit % matching.blocks for bit in range(63) if differing >> bit & 1}
-        return len(blocks) <= matching.radius and is_similar(first, second)
+        allowed = max(len(first), len(second)) * (100 - percent) // 100
+        return (
+            abs(len(first) - len(second)) <= allowed
+            and len(vocabulary[first] - vocabulary[second]) <= allowed
+            and edit_distance(first, second) <= allowed
+        )
 
     links = [(firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if is_linked(a, b)]
     staying, results = set(smallest_connected(firsts.values(), links).values()), {}
@@ -117,6 +114,33 @@ def test_drifting_and_shuffled_lines_among_odd_rows(spark, tiny_slices):
     assert bag(lines.remove_duplicate_lines(corpus(spark, docs)), *COLUMNS) == expected
 
 
+def test_evenly_spread_edits_are_found_up_to_the_threshold_and_no_further(spark):
+    originals, within, beyond = [], [], []
+    for size in (*range(5, 45), 120, 400):
+        first, second, third, fourth = (prose(f"{kind} {size}", size) for kind in "abcd")
+        places = range(2, size - 2, 5)
+        originals += [first, second, third, fourth]
+        within.append(swapped(first, *places))
+        within.append([word for at, word in enumerate(second) if at not in places])
+        within.append([f"{word} added" if at % 4 == 3 else word for at, word in enumerate(third)])
+        beyond.append(swapped(fourth, 0, *places))
+    texts = ["\n".join(map(" ".join, each)) for each in (originals, within, beyond)]
+    removed = lines.duplicate_lines(corpus(spark, list(enumerate(texts))))
+    assert bag(removed) == Counter((1, line_no) for line_no in range(len(within)))
+
+
+@pytest.mark.parametrize("percent", [40, 60])
+def test_lower_similarities_lose_no_pair(spark, percent):
+    pick, docs = random.Random(percent), []
+    for seed in range(60):
+        words = prose(seed, 2 + seed // 3)
+        edited = swapped(words, *pick.sample(range(len(words)), pick.randrange(len(words))))
+        docs.append((seed, f"{' '.join(words)}\n{' '.join(edited).replace('other', f'n{seed}x')}"))
+    matching = LineMatching(similarity=percent / 100)
+    found = lines.remove_duplicate_lines(corpus(spark, docs), matching)
+    assert bag(found, *COLUMNS) == deduplicated(docs, percent)[0]
+
+
 @pytest.fixture
 def verified(monkeypatch):
     """The number of pairs that each step of verifying is given."""
