@@ -10,7 +10,7 @@ from tallyweave import workspace
 from tallyweave.llm.licenses import scan_licenses
 from tallyweave.llm.lines import remove_duplicate_lines
 from tallyweave.llm.tool_calls import link_tool_calls
-from tests.llm.support import corpus, odd_documents, sentence, table
+from tests.llm.support import corpus, odd_documents, prose, sentence, swapped, table
 from tests.support.results import physical_plan, rows
 
 
@@ -58,6 +58,18 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert decoded.count("</w>") == 50
 
 
+def test_a_near_copy_with_edits_in_several_lines_leaves_no_fragment(spark, tmp_path):
+    original = [prose(f"line {number}", 15 + 5 * number) for number in range(8)]
+    edits = [(3,), (), (2, 11), (7,), (), (0, 20), (9, 30), (5,)]
+    near_copy = [swapped(words, *places) for words, places in zip(original, edits)]
+    texts = ["\n".join(map(" ".join, each)) for each in (original, near_copy)]
+    data_dir = folder(spark, tmp_path, list(enumerate(texts)), [(1, sentence("item", 20))])
+
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    assert corpus_pipeline.filter_quality(spark, documents, data_dir).count() == 2
+    assert rows(corpus_pipeline.run(spark, data_dir), "doc_id") == [(0,)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, folder(spark, tmp_path, [], []))
     assert encoded.columns == ["doc_id", "ids", "decoded", "n_tokens"] and rows(encoded) == []
