@@ -9,9 +9,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.rows import union_all
 from tallyweave.operators.skew import lookup
 from tallyweave.session import shuffle_partitions
-from tallyweave.workspace import materialize, materialize_result
+from tallyweave.workspace import LoopState, materialize, materialize_result
 
 ALLOW, BLOCK = "allow", "block"
 # An index of more rules than this is joined through a shuffle.
@@ -66,30 +67,26 @@ def mine_rules(
     ``min_confidence`` of those that have its tokens, and beat every rule that lacks one of its
     tokens. Rows with a null are ignored, and a repeated URL counts once per verdict.
 
-    A URL is mined with the ``basket`` frequent tokens that say most about the verdict. That bounds
-    the number of combinations, which doubles with each token of a much-used URL template. Support
-    and confidence are then counted again on all tokens.
+    Tokens that always occur together are one item, written ``a|b``, and any one of them fits it.
+    FP-growth lists every frequent combination, and their number doubles with each item of a
+    much-used URL template. So if a URL has more than ``basket`` frequent items, only the
+    combinations that can be rules are grown. Both ways find every rule.
     """
 
     def mine() -> DataFrame:
         distinct = labelled.select("url", "verdict").dropna().distinct()
-        examples = distinct.select(url_tokens("url"), "verdict").toDF("present", "label")
-        examples = materialize(examples, "urls")
+        examples = distinct.select(F.xxhash64("url", "verdict"), url_tokens("url"), "verdict")
+        examples = materialize(examples.toDF("example", "present", "label"), "urls")
         total, tasks = examples.count(), shuffle_partitions(labelled.sparkSession)
-        frequent = _frequent_tokens(examples, min_support * total)
-        baskets = materialize(_baskets(examples, frequent, basket), "baskets")
-        itemsets = baskets.groupBy("items").agg(F.count("*").alias("freq"))
-        if total:
+        frequent = materialize(_frequent_items(examples, min_support * total), "items")
+        baskets = materialize(_baskets(examples, frequent), "baskets")
+        if total and baskets.where(F.size("items") > basket).isEmpty():
+            transactions = baskets.select(F.array_append("items", F.col("label")).alias("items"))
             miner = FPGrowth(minSupport=min_support, numPartitions=tasks)
-            itemsets = materialize(miner.fit(baskets).freqItemsets, "itemsets")
-        proposed = materialize(_confident_rules(itemsets, min_confidence), "url-rules")
-        agreeing = F.count_if(F.col("label") == F.col("verdict"))
-        return (
-            _matches(examples, proposed)
-            .groupBy(*proposed.columns)
-            .agg((agreeing / total).alias("support"), (agreeing / F.count("*")).alias("confidence"))
-            .where(F.col("confidence") >= min_confidence)
-        )
+            itemsets = miner.fit(transactions).freqItemsets
+        else:
+            itemsets = _minimal_itemsets(baskets, min_support * total)
+        return _confident_rules(materialize(itemsets, "itemsets"), frequent, total, min_confidence)
 
     return materialize_result(mine, "url-rules")
 
@@ -127,30 +124,78 @@ def url_tokens(url: str) -> Column:
     return F.array_distinct(F.concat(*map(words, parts)))
 
 
-def _frequent_tokens(examples: DataFrame, min_count: float) -> DataFrame:
-    """The tokens that can be part of a rule, with how unusual their blocked share is."""
-    is_blocked = (F.col("label") == BLOCK).cast("double")
-    (usual,) = examples.agg(F.avg(is_blocked)).first()
+def _frequent_items(examples: DataFrame, min_count: float) -> DataFrame:
+    """Each ``item`` of frequent tokens that occur in the same examples, and its first ``token``."""
+    item = F.array_join(F.sort_array(F.collect_list("token")), "|")
     return (
-        examples.select(F.explode("present").alias("token"), "label")
+        examples.select(F.explode("present").alias("token"), "example")
         .groupBy("token")
-        .agg(F.count("*").alias("uses"), F.abs(F.avg(is_blocked) - F.lit(usual)).alias("telling"))
+        .agg(F.count("*").alias("uses"), F.bit_xor("example").alias("examples"))
         .where(F.col("uses") >= min_count)
+        .groupBy("uses", "examples")
+        .agg(F.min("token").alias("token"), item.alias("item"))
     )
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, basket: int) -> DataFrame:
-    """Each example's most telling tokens and its verdict, as the ``items`` of one transaction.
+def _baskets(examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each example's ``label`` and all its frequent ``items``, each named by its first token.
 
     There are at most the mean number of tokens over the support threshold of frequent tokens,
     however many URLs there are. FP-growth holds the same list on every machine.
     """
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    chosen = F.slice(F.array_intersect(frequent.agg(ranked).scalar(), "present"), 1, basket)
-    return examples.select(F.array_append(chosen, F.col("label")).alias("items"))
+    tokens = frequent.agg(F.sort_array(F.collect_list("token"))).scalar()
+    return examples.select(F.array_intersect(tokens, "present").alias("items"), "label")
+
 
+def _minimal_itemsets(baskets: DataFrame, min_count: float) -> DataFrame:
+    """The frequent sets that can be rules, with and without a verdict, grown an item at a time.
 
-def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    A set can beat its subsets only if each item narrows it, and none of them is always right.
+    Where that fails, it fails for every larger set too.
+    """
+    tokens, items = F.col("tokens"), F.col("items")
+    distinct = baskets.groupBy("items", "label").agg(F.count("*").alias("freq"))
+    fits = LoopState(distinct.withColumn("tokens", F.array().cast("array<string>")), "fits")
+    onward = {
+        "tokens": F.array_append(tokens, F.col("col")),
+        "items": F.slice(items, F.col("pos") + 2, F.size(items)),
+    }
+    judged = F.struct(F.array_append(tokens, F.col("label")).alias("items"), "freq")
+    levels, growing = [], None
+    while True:
+        longer = fits.rows.select("*", F.posexplode(items)).withColumns(onward).drop("pos", "col")
+        sets = (
+            longer.groupBy("tokens", "label")
+            .agg(F.sum("freq").alias("freq"))
+            .groupBy("tokens")
+            .agg(F.sum("freq"), F.max("freq"), F.collect_list(judged))
+            .toDF("tokens", "covered", "agreeing", "judged")
+            .where(F.col("agreeing") >= min_count)
+        )
+        if levels:
+            sets = (
+                sets.withColumn("token", F.explode(tokens))
+                .withColumn("rest", F.array_remove(tokens, F.col("token")))
+                .join(growing.toDF("rest", "wider"), "rest")
+                .where("covered < wider")
+                .groupBy(*sets.columns)
+                .count()
+                .where(F.col("count") == F.size(tokens))
+                .drop("count")
+            )
+        levels.append(materialize(sets, "itemsets"))
+        growing = levels[-1].where("agreeing < covered").select("tokens", "covered")
+        if growing.isEmpty():
+            break
+        fits.replace(lookup(longer, growing.select("tokens"), ["tokens"], "semi", ["items"]))
+    found = union_all(levels)
+    with_verdict = found.select(F.inline("judged")).where(F.col("freq") >= min_count)
+    return with_verdict.union(found.select("tokens", "covered"))
+
+
+def _confident_rules(
+    itemsets: DataFrame, frequent: DataFrame, total: int, min_confidence: float
+) -> DataFrame:
     verdicts = F.lit([ALLOW, BLOCK])
     sets = itemsets.select(
         F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
@@ -161,30 +206,43 @@ def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     rules = (
         sets.where(F.isnotnull("verdict"))
         .join(covered, "tokens")
-        .select("tokens", "verdict", (F.col("freq") / F.col("covered")).alias("confidence"))
+        .select("tokens", "verdict", F.col("freq") / total, F.col("freq") / F.col("covered"))
+        .toDF("tokens", "verdict", "support", "confidence")
         .where(F.col("confidence") >= min_confidence)
     )
-    token_uses = covered.where(F.size("tokens") == 1).select(F.col("tokens")[0], "covered")
-    shorter = rules.toDF("rest", "verdict", "to_beat")
+    shorter = rules.drop("support").toDF("rest", "verdict", "to_beat")
     return (
         rules.withColumn("token", F.explode("tokens"))
         .withColumn("rest", F.array_remove("tokens", F.col("token")))
         .join(shorter, ["rest", "verdict"], "left")
-        .join(token_uses.toDF("token", "uses"), "token")
+        .join(frequent, "token")
         .groupBy(*rules.columns)
-        .agg(F.max("to_beat").alias("to_beat"), F.min(F.struct("uses", "token")).alias("rarest"))
+        .agg(
+            F.max("to_beat").alias("to_beat"),
+            F.sort_array(F.collect_list("item")).alias("items"),
+            F.min(F.struct("uses", "item"))["item"].alias("rarest_token"),
+        )
         .where(F.coalesce(F.col("confidence") > F.col("to_beat"), F.lit(True)))
-        .select("tokens", "verdict", F.col("rarest.token").alias("rarest_token"))
+        .select(F.col("items").alias("tokens"), "verdict", "rarest_token", "support", "confidence")
     )
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look the tokens ``present`` up in an index that lists every rule under its rarest token."""
-    index = F.broadcast(rules) if rules.count() <= MAX_BROADCAST_RULES else rules
+    """Look the tokens ``present`` up in an index that lists every rule under its rarest item.
+
+    The ``tokens`` of a match are the first one present of each of the rule's items.
+    """
+
+    def first_present(item: Column) -> Column:
+        return F.array_min(F.array_intersect(F.split(item, r"\|"), "present"))
+
+    index = rules.withColumn("rarest_token", F.explode(F.split("rarest_token", r"\|")))
+    index = F.broadcast(index) if index.count() <= MAX_BROADCAST_RULES else index
     return (
         urls.withColumn("rarest_token", F.explode("present"))
         .join(index, "rarest_token")
-        .where(F.size(F.array_except("tokens", "present")) == 0)
+        .withColumn("tokens", F.sort_array(F.transform("tokens", first_present)))
+        .where(F.forall("tokens", F.isnotnull))
     )
 
 

@@ -119,6 +119,28 @@ def test_a_long_template_does_not_multiply_the_rules(spark):
     assert mined.count() < 20 and rows(judged, "verdict") == [("block",)]
 
 
+def test_every_token_of_a_long_template_decides_on_its_own(spark):
+    parts = [f"part{n}" for n in range(30)]
+    examples = [(f"https://a.biz/{'/'.join(parts)}/{n}", "block") for n in range(30)]
+    examples += [(f"https://a.biz/{n}", "allow") for n in range(30, 90)]
+    mined = urls.mine_rules(labelled(spark, examples), min_support=0.1)
+    found = pages(spark, [(n, f"https://b.org/{part}") for n, part in enumerate(parts)])
+    expected = Counter(("block", f"path:{part}") for part in parts)
+    assert bag(urls.judge_urls(found, [], mined), "verdict", "mined_rule") == expected
+
+
+def test_a_long_template_whose_tokens_also_occur_apart_yields_all_its_rules(spark):
+    parts = sorted(f"part{n}" for n in range(40))
+    examples = [(f"https://a.biz/{'/'.join(parts)}/{n}", "block") for n in range(20)]
+    examples += [(f"https://a.biz/{'/'.join(parts)}/", "allow")]
+    examples += [(f"https://a.biz/{part}/{part}x{n}", "allow") for part in parts for n in range(3)]
+    mined = urls.mine_rules(labelled(spark, examples), min_support=0.1)
+    assert {(tuple(found), *rest) for found, *rest in rows(mined.drop("rarest_token"))} == {
+        ((f"path:{first}", f"path:{second}"), "block", 20 / 141, 20 / 21)
+        for first, second in combinations(parts, 2)
+    }
+
+
 def test_empty_tables(spark):
     mined = urls.mine_rules(labelled(spark, []))
     assert rows(urls.judge_urls(pages(spark, []), queries.URL_LIST, mined)) == []
