@@ -169,6 +169,24 @@ def test_a_cloud_of_near_copies_is_not_verified_pair_by_pair(spark, verified):
     assert verified[0] <= 10 * len(docs) and verified[1] < len(docs)
 
 
+def test_lines_that_share_only_common_words_are_not_paired(spark, verified):
+    pick, common = random.Random(4), [f"nevertheless{n}" for n in range(5)]
+    docs = [
+        (n, " ".join([*pick.choices(common, k=140), *(f"{n}x{at}" for at in range(260))]))
+        for n in range(40)
+    ]
+    assert bag(lines.drop_duplicate_lines(corpus(spark, docs)), "doc_id", "text") == Counter(docs)
+    assert verified == [0, 0]
+
+
+def test_lines_that_share_only_a_stock_phrase_are_not_paired(spark, verified):
+    pick, usual = random.Random(5), [f"w{n}" for n in range(300)]
+    phrase = "redistribution permitted without modification".split()
+    docs = [(n, " ".join([*pick.choices(usual, k=400), *phrase])) for n in range(40)]
+    assert rows(lines.duplicate_lines(corpus(spark, docs))) == []
+    assert sum(verified) < len(docs)
+
+
 def test_only_rows_that_lose_all_their_words_are_dropped(spark):
     first, second = sentence(1, 9), sentence(2, 9)
     docs = [
