@@ -187,6 +187,22 @@ def test_lines_that_share_only_a_stock_phrase_are_not_paired(spark, verified):
     assert sum(verified) < len(docs)
 
 
+def test_nearly_similar_lines_are_not_paired_again_in_every_bucket(spark, monkeypatch):
+    counts, meet = {}, lines._meet
+
+    def counting(own, other, keys, condition, how, matching):
+        met = meet(own, other, keys, condition, how, matching)
+        counts[how] = met.count()
+        return met
+
+    monkeypatch.setattr(lines, "_meet", counting)
+    words = prose("halves", 100)
+    clouds = [swapped(each, 3 * n) for each in (words, words[50:] + words[:50]) for n in range(30)]
+    removed = lines.duplicate_lines(corpus(spark, list(enumerate(map(" ".join, clouds)))))
+    assert bag(removed) == Counter((n, 0) for n in range(60) if n % 30)
+    assert counts["inner"] < 2 * 30 * 30
+
+
 def test_only_rows_that_lose_all_their_words_are_dropped(spark):
     first, second = sentence(1, 9), sentence(2, 9)
     docs = [
