@@ -29,6 +29,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Labels and days fit a small dictionary. Identifiers are smaller and faster to write without one.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 2**14}
 
 
 class SavedReport:
@@ -75,7 +77,7 @@ class ReportDraft:
         """Write one table now, and return it as read back for others to be derived from."""
         is_text, location = self._format == "csv", f"{self._path}/{self._run}/{name}"
         rows = _without_nesting(rows) if is_text else rows
-        rows.write.save(location, self._format, **(_CSV_OPTIONS if is_text else {}))
+        rows.write.save(location, self._format, **(_CSV_OPTIONS if is_text else _PARQUET_OPTIONS))
         self._schemas[name] = rows.schema
         return _read(self._spark, location, self._format, rows.schema)
 

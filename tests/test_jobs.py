@@ -196,3 +196,14 @@ def test_the_command_line_lists_and_runs_queries(spark, example_data, capsys):
     assert "break_aging" in capsys.readouterr().out
     main(["query", "--name=break_aging", f"--data-dir={example_data}", "--as-of=2024-09-30"])
     assert "|31-60 " in capsys.readouterr().out
+
+
+def test_saved_identifiers_take_far_less_room_than_by_default(spark, tmp_path):
+    table = spark.range(50_000, numPartitions=1).select(F.md5(F.col("id").cast("string")))
+    table.write.parquet(f"{tmp_path}/plain")
+    saved = write_report({"T": table}, f"{tmp_path}/report")
+    plain, packed = (
+        sum(file.stat().st_size for file in Path(folder).glob("*.parquet"))
+        for folder in (f"{tmp_path}/plain", saved.location("T"))
+    )
+    assert packed < 0.7 * plain and bag(saved.read("T")) == bag(table)
