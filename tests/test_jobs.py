@@ -207,3 +207,16 @@ def test_saved_identifiers_take_far_less_room_than_by_default(spark, tmp_path):
         for folder in (f"{tmp_path}/plain", saved.location("T"))
     )
     assert packed < 0.7 * plain and bag(saved.read("T")) == bag(table)
+
+
+def test_the_chosen_gateway_key_is_not_counted_twice(spark, example_data, tmp_path, monkeypatch):
+    counted, count = [], reports.chain_summary_by_counting
+
+    def recording(*tables, gateway_key):
+        counted.append(gateway_key)
+        return count(*tables, gateway_key=gateway_key)
+
+    monkeypatch.setattr(reports, "chain_summary_by_counting", recording)
+    totals = reports.run_gateway_key_choice(spark, table_locations(example_data), str(tmp_path))
+    assert_as_stated(totals, "chain_gateway_key_choice", example_data)
+    assert rows(totals.where("NOT chosen AND position = 1"), "gateway_key") == [tuple(counted)]
