@@ -11,7 +11,7 @@ from tallyweave.feeds import Locations
 from tallyweave.jobs.reports import run_chain_report, save_report
 from tallyweave.operators.rows import union_all
 from tallyweave.plans import reports
-from tallyweave.session import run_together
+from tallyweave.session import run_together, small_splits
 from tallyweave.sources.reports import SavedReport
 from tallyweave.sources.tables import fingerprint, read_exports
 from tallyweave.sources.time_layouts import configured_layouts
@@ -47,7 +47,8 @@ def run_close(
         for report, build in independent.items()
         if not is_finished(report)
     ]
-    run_together(spark, unfinished)
+    with small_splits(spark):
+        run_together(spark, unfinished)
     if not is_finished(CHAIN_REPORT):
         folders = Locations(*(f"{output}/{report}" for report in SOURCE_REPORTS))
         run_chain_report(spark, folders, f"{output}/{CHAIN_REPORT}", format, label=label)

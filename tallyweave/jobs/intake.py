@@ -11,6 +11,7 @@ from tallyweave.plans.estimates import daily_key_sketches
 from tallyweave.plans.ledger import ledger_entries
 from tallyweave.plans.quality import unreadable_cells
 from tallyweave.plans.reports import Report, Share, presence_report
+from tallyweave.session import small_splits
 from tallyweave.sources.delivered import (
     check_files,
     decode_files,
@@ -55,7 +56,8 @@ def run_presence_from_files(
     def build(share: Share) -> Report:
         return {**presence_report(decoded.exports(), share), REJECTED_FILES: rejected}
 
-    return save_report(spark, build, output, format)
+    with small_splits(spark):
+        return save_report(spark, build, output, format)
 
 
 def run_cell_quarantine(spark: SparkSession, inputs: Locations, output: str) -> SavedReport:

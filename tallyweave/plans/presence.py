@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.labels import IN_ALL_SOURCES, available_count, describe_match
-from tallyweave.functions.money import or_zero, total
+from tallyweave.functions.money import total
+from tallyweave.operators.rows import union_all
 from tallyweave.operators.summaries import aggregate_rows, kpi_table, order_report, stack_summaries
 from tallyweave.plans.ledger import (
     CHECKOUT_SOURCE,
@@ -136,24 +137,25 @@ def presence_patterns(status: DataFrame) -> DataFrame:
 def source_totals(ledger: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """Rows, amount and distinct recon keys per source, then a grand total over all of them.
 
-    Grouping by recon key once serves both levels, where a rollup would shuffle each row twice.
+    Nearly every row has a recon key of its own, so a key carries only a bit per source, which
+    serves both levels. Rows and amounts are added up without grouping.
     """
     scopes = {s.report_name: s.owns_row() for s in sorted(sources)} | {GRAND_TOTAL: F.lit(True)}
-    per_key = ledger.groupBy("recon_key").agg(
-        *(F.count_if(scope).alias(f"rows_{at}") for at, scope in enumerate(scopes.values())),
-        *(total("amount", scope).alias(f"amount_{at}") for at, scope in enumerate(scopes.values())),
-    )
+    bits = sum(F.when(scope, 1 << at).otherwise(0) for at, scope in enumerate(scopes.values()))
+    keys = ledger.groupBy("recon_key").agg(F.bit_or(bits).alias("scopes")).select("scopes")
+    rows = ledger.select("report_group", "amount")
+    is_row = F.isnull("scopes")
     layout = [
         {
             "label": F.lit(label),
-            "row_count": or_zero(F.sum(f"rows_{at}")),
-            "total_amount": total(f"amount_{at}"),
-            "unique_recon_keys": F.count_if(F.col(f"rows_{at}") > 0),
+            "row_count": F.count_if(is_row & scope),
+            "total_amount": total("amount", scope),
+            "unique_recon_keys": F.count_if(F.col("scopes").bitwiseAND(1 << at) != 0),
         }
-        for at, label in enumerate(scopes)
+        for at, (label, scope) in enumerate(scopes.items())
     ]
     shown = (F.col("row_count") > 0) | (F.col("label") == GRAND_TOTAL)
-    return aggregate_rows(per_key, layout).where(shown)
+    return aggregate_rows(union_all([rows, keys]), layout).where(shown)
 
 
 def presence_summary(ledger: DataFrame, status: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, StructType, TimestampNTZType
 
 from tallyweave.functions.times import datetime_text
 from tallyweave.operators.rows import quoted
-from tallyweave.session import run_together
+from tallyweave.session import SMALL_SPLIT_BYTES, run_together
 from tallyweave.sources.commits import CommitLog
 
 FORMATS = ("parquet", "csv")
@@ -29,8 +29,13 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# Labels and days fit a small dictionary. Identifiers are smaller and faster to write without one.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 2**14}
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    # Labels and days fit a small dictionary. Identifiers are smaller and faster without one.
+    "parquet.dictionary.page.size": 2**14,
+    # A split is never smaller than a row group.
+    "parquet.block.size": SMALL_SPLIT_BYTES,
+}
 
 
 class SavedReport:

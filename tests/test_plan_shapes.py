@@ -5,10 +5,11 @@ from functools import partial
 
 import pytest
 
-from tallyweave.jobs.reports import save_report
+from tallyweave.jobs.reports import run_presence_report, save_report
 from tallyweave.plans import queries, reports
+from tallyweave.session import SPLIT_SETTING
 from tallyweave.sources.reports import ReportDraft
-from tallyweave.sources.tables import load_exports
+from tallyweave.sources.tables import load_exports, table_locations
 from tests.support.results import physical_plan
 
 
@@ -80,3 +81,18 @@ def test_report_tables_reuse_what_their_report_has_computed(
     own_work = plans[table].split("InMemoryRelation")[0]
     assert len(re.findall("Exchange (hash|range)partitioning", own_work)) == keyed_shuffles
     assert not re.search(r"Exchange hashpartitioning\(reference.*\n.*partial_min_by", plans[table])
+
+
+def test_presence_tasks_hold_few_and_slim_keys(spark, small_data, tmp_path, monkeypatch):
+    seen, write = {}, ReportDraft.write
+
+    def recording(draft, name, rows):
+        seen[name] = physical_plan(rows.select("*")), spark.conf.get(SPLIT_SETTING)
+        return write(draft, name, rows)
+
+    monkeypatch.setattr(ReportDraft, "write", recording)
+    run_presence_report(spark, table_locations(small_data), str(tmp_path))
+    plan, split = seen["Summary"]
+    per_key = re.findall(r"Aggregate\(keys?=\[recon_key.*", plan)
+    assert per_key and not any("sum(" in aggregate for aggregate in per_key)
+    assert int(split) <= 2**24 and spark.conf.get(SPLIT_SETTING, None) is None
