@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.feeds import Exports
+from tallyweave.operators.duplicates import possibly_repeated
 from tallyweave.operators.summaries import order_report
 from tallyweave.plans import chain, checkout, cms, gl, presence, signoff, transactions
 from tallyweave.plans.ledger import common_ledger, ledger_entries
@@ -65,6 +66,9 @@ def transaction_report(raw: DataFrame, share: Share = unshared) -> Report:
     """Posted and unposted totals and lists, duplicate identifiers, and the clean transactions."""
     txn = share(transactions.clean_transactions(_in_file_order(raw)))
     posted, not_posted = transactions.split_posted(transactions.txn_posting_split(txn))
+    by_auth, by_capt, by_ref = (
+        possibly_repeated(txn, [column]) for column in ("rrn_auth", "rrn_capt", "way4_ref")
+    )
     return {
         "Summary": transactions.txn_summary(txn),
         "By_Posting_Status": order_report(
@@ -74,9 +78,9 @@ def transaction_report(raw: DataFrame, share: Share = unshared) -> Report:
         "Daily_Summary": order_report(transactions.txn_daily(txn), ["created_date"]),
         "Not_Posted": not_posted,
         "Posted": posted,
-        "Duplicate_RRNAuth": _in_file_order(transactions.duplicate_rrns(txn, "rrn_auth")),
-        "Duplicate_RRNCapt": _in_file_order(transactions.duplicate_rrns(txn, "rrn_capt")),
-        "Duplicate_WAY4Ref": _in_file_order(transactions.duplicate_posted_refs(txn)),
+        "Duplicate_RRNAuth": _in_file_order(transactions.duplicate_rrns(by_auth, "rrn_auth")),
+        "Duplicate_RRNCapt": _in_file_order(transactions.duplicate_rrns(by_capt, "rrn_capt")),
+        "Duplicate_WAY4Ref": _in_file_order(transactions.duplicate_posted_refs(by_ref)),
         "Clean_Data": txn,
     }
 

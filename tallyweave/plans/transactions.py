@@ -103,36 +103,24 @@ def duplicate_posted_refs(txn: DataFrame) -> DataFrame:
 
 
 def txn_summary(txn: DataFrame) -> DataFrame:
-    """Control totals and the sizes of the three duplicate lists, from one scan and one shuffle."""
+    """Control totals and the sizes of the three duplicate lists. Only identifiers are shuffled."""
     kinds = (*RETRIEVAL_NUMBERS, "way4_ref")
     identifiers = F.array(*RETRIEVAL_NUMBERS, F.when(is_posted(), F.col("way4_ref")))
-    mentions = txn.select(
-        "is_way4_posted", "amount", F.posexplode(identifiers).alias("kind", "identifier")
-    ).where(F.col("identifier").isNotNull())
-
-    # Every transaction has exactly one mention of the first kind, which carries it into the totals.
-    once = F.col("kind") == 0
-    per_identifier = mentions.groupBy("kind", "identifier").agg(
-        F.count("*").alias("rows"),
-        total("amount", once).alias("amount"),
-        F.count_if(once & is_posted()).alias("posted_rows"),
-        total("amount", once & is_posted()).alias("posted_amount"),
-        F.count_if(once & is_not_posted()).alias("unposted_rows"),
-        total("amount", once & is_not_posted()).alias("unposted_amount"),
-    )
+    mentions = txn.select(F.posexplode(identifiers).alias("kind", "identifier")).dropna()
+    per_identifier = mentions.groupBy("kind", "identifier").agg(F.count("*").alias("rows"))
 
     def duplicates_of(column: str) -> Column:
         return total("rows", (F.col("kind") == kinds.index(column)) & (F.col("rows") > 1))
 
     return kpi_table(
-        per_identifier,
+        union_all([txn.select("is_way4_posted", "amount"), per_identifier.select("kind", "rows")]),
         {
-            "Total rows": total("rows", once),
+            "Total rows": F.count_if(F.isnull("kind")),
             "Total amount": total("amount"),
-            "Posted rows": total("posted_rows"),
-            "Posted amount": total("posted_amount"),
-            "Not posted rows": total("unposted_rows"),
-            "Not posted amount": total("unposted_amount"),
+            "Posted rows": F.count_if(is_posted()),
+            "Posted amount": total("amount", is_posted()),
+            "Not posted rows": F.count_if(is_not_posted()),
+            "Not posted amount": total("amount", is_not_posted()),
             "Duplicate RRNAuth rows": duplicates_of("rrn_auth"),
             "Duplicate RRNCapt rows": duplicates_of("rrn_capt"),
             "Duplicate WAY4Ref rows": duplicates_of("way4_ref"),

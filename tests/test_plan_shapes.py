@@ -96,3 +96,11 @@ def test_presence_tasks_hold_few_and_slim_keys(spark, small_data, tmp_path, monk
     per_key = re.findall(r"Aggregate\(keys?=\[recon_key.*", plan)
     assert per_key and not any("sum(" in aggregate for aggregate in per_key)
     assert int(split) <= 2**24 and spark.conf.get(SPLIT_SETTING, None) is None
+
+
+def test_the_processor_report_shuffles_only_what_may_be_a_duplicate(spark, small_data):
+    report = reports.transaction_report(load_exports(spark, small_data).txn)
+    for table in ("Duplicate_RRNAuth", "Duplicate_RRNCapt", "Duplicate_WAY4Ref"):
+        assert re.search("(?s)Window.*BroadcastHashJoin.*LeftSemi", physical_plan(report[table]))
+    per_identifier = re.findall(r"Aggregate\(keys?=\[kind.*", physical_plan(report["Summary"]))
+    assert per_identifier and not any("sum(" in aggregate for aggregate in per_identifier)
