@@ -203,6 +203,12 @@ def test_nearly_similar_lines_are_not_paired_again_in_every_bucket(spark, monkey
     assert counts["inner"] < 2 * 30 * 30
 
 
+def test_a_repeated_row_keeps_its_links_to_near_copies(spark):
+    words = prose("repeated", 40)
+    docs = [(1, " ".join(words))] * 2 + [(2, " ".join(swapped(words, 7)))]
+    assert rows(lines.duplicate_lines(corpus(spark, docs))) == [(2, 0)]
+
+
 def test_only_rows_that_lose_all_their_words_are_dropped(spark):
     first, second = sentence(1, 9), sentence(2, 9)
     docs = [
