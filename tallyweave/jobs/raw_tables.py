@@ -86,7 +86,8 @@ def _append(decoded: DecodedFiles, ranges: DataFrame, feed: Feed, output: str) -
     rows = numbered.select(row_id, "exported_at", *feed.cells, *_PLACE)
     if (stored := _stored(ranges.sparkSession, path)) is not None:
         (first_new,) = ranges.agg(F.min("file_id")).first()
-        rows = rows.join(stored.where(F.col("file_id") >= F.lit(first_new)), _PLACE, "anti")
+        loaded = stored.where(F.col("file_id") >= F.lit(first_new))
+        rows = rows.join(loaded, _PLACE, "anti").select(*rows.columns)
     rows.write.parquet(path, mode="append")
 
 
