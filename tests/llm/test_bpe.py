@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -16,7 +17,7 @@ from tallyweave.llm.chunks import chunk_spans
 from tallyweave.llm.codec import Codec
 from tallyweave.llm.corpus import keyed_texts
 from tests.llm.support import corpus, odd_documents, sentence, stored
-from tests.support.results import bag, rows
+from tests.support.results import bag, physical_plan, rows
 
 TOKENIZERS = ("word_bpe_49k.json", "byte_bpe_50k.json")
 AWKWARD = (
@@ -131,3 +132,10 @@ def test_digests_of_a_whole_table(spark, medium_data):
         for ids, decoded in [whole(TOKENIZERS[0], text)]
     )
     assert bag(queries.token_digests(spark, medium_data)) == expected
+
+
+def test_a_shuffle_parts_the_python_steps_so_that_a_task_needs_one_worker(spark):
+    docs = spark.range(3).selectExpr("id doc_id", f"'{sentence('shared', 300)}' text")
+    plan = physical_plan(bpe.encode_documents(docs, queries.tokenizer_file()))
+    steps = re.findall(r"MapInArrow|\bExchange", plan)
+    assert steps[:3] == ["MapInArrow", "Exchange", "MapInArrow"]

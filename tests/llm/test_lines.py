@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweave import workspace
 from tallyweave.llm import lines, queries
 from tallyweave.llm.line_similarity import edit_similar, with_simhash
 from tallyweave.llm.lines import LineMatching
@@ -21,7 +22,7 @@ from tests.llm.support import (
     stored,
     swapped,
 )
-from tests.support.results import bag, rows
+from tests.support.results import bag, physical_plan, rows
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_removed_lines")
 
@@ -203,6 +204,27 @@ def test_nearly_similar_lines_are_not_paired_again_in_every_bucket(spark, monkey
     assert counts["inner"] < 2 * 30 * 30
 
 
+@pytest.fixture(scope="module")
+def plans(spark):
+    """The plan of each table that is written on the way to a copy and a near copy."""
+    recorded, copy = [], workspace._copy
+
+    def recording(frame, purpose):
+        recorded.append(physical_plan(frame))
+        return copy(frame, purpose)
+
+    words = prose("planned", 40)
+    docs = list(enumerate(map(" ".join, (words, words, swapped(words, 7)))))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "_copy", recording)
+        assert sorted(rows(lines.duplicate_lines(corpus(spark, docs)))) == [(1, 0), (2, 0)]
+    return recorded
+
+
+def test_exact_copies_are_filtered_out_only_once(plans):
+    assert sum("LeftAnti" in plan for plan in plans) == 1
+
+
 def test_a_repeated_row_keeps_its_links_to_near_copies(spark):
     words = prose("repeated", 40)
     docs = [(1, " ".join(words))] * 2 + [(2, " ".join(swapped(words, 7)))]

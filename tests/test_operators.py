@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators import ordered
+from tallyweave.operators.bloom import not_among, possibly_among
 from tallyweave.operators.components import component_roots
 from tallyweave.operators.duplicates import dedup_keep_first
 from tallyweave.operators.rows import MissingColumnsError, conform_columns, drop_total_rows
@@ -152,3 +153,19 @@ def test_headers_are_trimmed_renamed_and_kept(spark):
 def test_only_the_exact_label_marks_a_footer(spark):
     cells = spark.createDataFrame([("Total",), ("total",), ("Total ",), (None,)], "label string")
     assert rows(drop_total_rows(cells, "label")) == [("total",), ("Total ",), (None,)]
+
+
+def test_the_filter_of_many_keys_is_broadcast_in_few_rows_and_loses_none(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+
+    def counting(frame):
+        sizes.append(frame.count())
+        return broadcast(frame)
+
+    monkeypatch.setattr(F, "broadcast", counting)
+    numbers, even = spark.range(400_000), spark.range(0, 400_000, 2)
+    parity = F.col("id") % 2
+    passed = dict(rows(possibly_among(numbers, even, F.xxhash64("id")).groupBy(parity).count()))
+    assert passed[0] == 200_000 and passed.get(1, 0) < 100
+    assert rows(not_among(numbers, even, "id").groupBy(parity).count()) == [(1, 200_000)]
+    assert max(sizes) <= 2**16
