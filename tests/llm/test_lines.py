@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against a comparison of every pair of lines. All texts are made up."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -225,6 +226,11 @@ def test_exact_copies_are_filtered_out_only_once(plans):
     assert sum("LeftAnti" in plan for plan in plans) == 1
 
 
+def test_the_tables_of_rarity_are_neither_spelled_out_in_plans_nor_copied_into_rows(plans):
+    assert max(map(len, plans)) < 50_000
+    assert not re.search(r"Subquery subquery#\d+, \[id=#\d+\] AS ", "".join(plans))
+
+
 def test_a_repeated_row_keeps_its_links_to_near_copies(spark):
     words = prose("repeated", 40)
     docs = [(1, " ".join(words))] * 2 + [(2, " ".join(swapped(words, 7)))]
