@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweave import workspace
 from tallyweave.llm import lines, queries
-from tallyweave.llm.line_similarity import edit_similar, with_simhash
+from tallyweave.llm.line_similarity import edit_similar, with_simhash, wording
 from tallyweave.llm.lines import LineMatching
 from tests.llm.support import (
     corpus,
@@ -84,6 +84,14 @@ def test_packed_counters_equal_counting_each_bit(spark):
     assert sorted(rows(with_simhash(frame, "hashes"))) == list(enumerate(map(majority, lists)))
 
 
+def test_wording_has_the_words_of_any_line_however_long(spark):
+    pick = random.Random(6)
+    texts = ["".join(pick.choices("aZé7漢𐐀\u0301   \t,-_🙂", k=n % 30)) for n in range(2000)]
+    texts += [sentence("endless", 100_000), "aé" * 100_000]
+    found = corpus(spark, list(enumerate(texts))).select("doc_id", wording(F.col("text")))
+    assert sorted(rows(found)) == [(n, " ".join(plain_words(text))) for n, text in enumerate(texts)]
+
+
 def test_edit_similarity_equals_the_full_table(spark):
     pick, pairs = random.Random(2), []
     for _ in range(1500):
@@ -226,6 +234,11 @@ def test_exact_copies_are_filtered_out_only_once(plans):
     assert sum("LeftAnti" in plan for plan in plans) == 1
 
 
+def test_runs_are_ranked_only_after_exact_copies_are_gone(plans):
+    (ranking,) = (plan for plan in plans if "AS rank_limit" in plan)
+    assert "LeftAnti" in ranking
+
+
 def test_the_tables_of_rarity_are_neither_spelled_out_in_plans_nor_copied_into_rows(plans):
     assert max(map(len, plans)) < 50_000
     assert not re.search(r"Subquery subquery#\d+, \[id=#\d+\] AS ", "".join(plans))
@@ -237,6 +250,16 @@ def test_a_repeated_row_keeps_its_links_to_near_copies(spark):
     assert rows(lines.duplicate_lines(corpus(spark, docs))) == [(2, 0)]
 
 
+def test_the_earliest_line_stays_when_groups_are_joined_late(spark, monkeypatch, verified):
+    likely, is_kept = lines._likely_pairs, F.pmod(F.hash("from", "to"), 2) == 0
+    monkeypatch.setattr(lines, "_likely_pairs", lambda *given: likely(*given).where(is_kept))
+    chains = [prose(f"chain {seed}", 40) for seed in range(8)]
+    texts = [swapped(words, *range(5 * step)) for step in (2, 0, 3, 1) for words in chains]
+    removed = lines.duplicate_lines(corpus(spark, list(enumerate(map(" ".join, texts)))))
+    assert bag(removed) == Counter((n, 0) for n in range(len(chains), len(texts)))
+    assert all(verified)
+
+
 def test_only_rows_that_lose_all_their_words_are_dropped(spark):
     first, second = sentence(1, 9), sentence(2, 9)
     docs = [
